@@ -5,6 +5,10 @@ class RekindleError(Exception):
     """Base class of every error this library raises on purpose."""
 
 
+class ConfigError(RekindleError, ValueError):
+    """A setting is missing, unknown or unusable."""
+
+
 class MissingInputError(RekindleError, FileNotFoundError):
     """A source, stored stage or model version is absent, or its write never finished."""
 

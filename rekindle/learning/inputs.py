@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rekindle.session import checkpoint
 
 _MEMBERS_PER_PARTITION = 100_000
+_LEAST_PARTITIONS = 4
 
 
 def as_vector(values: Sequence[Column | str]) -> Column:
@@ -23,5 +24,5 @@ def in_fixed_layout(members: DataFrame) -> DataFrame:
 
     MLlib's sampling and floating-point sums follow the layout, so this is what makes a fit repeatable.
     """
-    partitions = max(1, math.ceil(members.count() / _MEMBERS_PER_PARTITION))
+    partitions = max(_LEAST_PARTITIONS, math.ceil(members.count() / _MEMBERS_PER_PARTITION))
     return checkpoint(members.repartition(partitions, "id").sortWithinPartitions("id"))

@@ -19,7 +19,10 @@ from rekindle.session import small_table, together
 from rekindle.sources.files import write_parquet
 from rekindle.sources.location import Location
 
-_RIDGE_PENALTY = 0.03
+# The ridge penalty weighs as much as this many members, so it fades as evidence grows. The floor keeps the
+# near-duplicate inputs from slowing convergence on large populations.
+_PRIOR_MEMBERS = 100
+_LEAST_PENALTY = 0.01
 
 
 def predictors(scorecard: Scorecard = DEFAULT_SCORECARD) -> dict[str, Column]:
@@ -56,23 +59,22 @@ def _fit(members: DataFrame, width: int) -> PropensityModel:
     if not 0 < returned < size:
         smoothed_odds = (returned + 0.5) / (size - returned + 0.5)
         return PropensityModel(math.log(smoothed_odds), (0.0,) * width)
-    estimator = LogisticRegression(labelCol="returned", regParam=_RIDGE_PENALTY, tol=1e-4)
+    estimator = LogisticRegression(labelCol="returned", regParam=max(_PRIOR_MEMBERS / size, _LEAST_PENALTY), tol=1e-4)
     fitted = estimator.fit(members.select("returned", array_to_vector(F.col("inputs")).alias("features")))
     return PropensityModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
 
 def cross_fit_propensity(
-    outcomes: DataFrame, folder: Location, folds: int = 4, scorecard: Scorecard = DEFAULT_SCORECARD
+    outcomes: DataFrame, folder: Location, folds: int = 3, scorecard: Scorecard = DEFAULT_SCORECARD
 ) -> DataFrame:
     """`id, returned, fold, probability`, each member scored by a model that was fitted on the other folds.
 
-    Folds come from a hash of the id. The models and their held-out quality are stored under `folder`.
+    Members are dealt to the folds in turn, in an order that depends on their ids alone. The models and their
+    held-out quality are stored under `folder`.
     """
     terms = predictors(scorecard)
-    fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
-    members = in_fixed_layout(
-        outcomes.select("id", "returned", fold.alias("fold"), F.array(*terms.values()).alias("inputs"))
-    )
+    members = in_fixed_layout(outcomes.select("id", "returned", F.array(*terms.values()).alias("inputs")))
+    members = members.withColumn("fold", (F.monotonically_increasing_id() % folds).cast("int"))
 
     def fit_and_test(held_out: int) -> tuple[PropensityModel, float]:
         model = _fit(members.where(F.col("fold") != held_out), len(terms))

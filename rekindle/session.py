@@ -19,13 +19,19 @@ from rekindle.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A run generates a few hundred classes and uses many of them again; Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("rekindle").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName("rekindle").config(map={**_SESSION_DEFAULTS, **(options or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def _shared_folder(spark: SparkSession) -> str:

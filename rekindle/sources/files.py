@@ -53,6 +53,16 @@ def read_hand_kept_file(spark: SparkSession, path: str, schema: str) -> DataFram
     return rows.withColumns({name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"})
 
 
+def read_sheets(spark: SparkSession, clv_path: str, reactivations_path: str) -> DataFrame:
+    """The two hand-kept files as one `sheet_rows` table. `row_no` follows the order of the rows within a file."""
+    ratings = read_hand_kept_file(spark, clv_path, "id string, clv_range string")
+    returns = read_hand_kept_file(spark, reactivations_path, "id string, reactivated_on date")
+    sheets = ratings.select(F.lit("clv").alias("sheet"), "*").unionByName(
+        returns.select(F.lit("reactivations").alias("sheet"), "*"), allowMissingColumns=True
+    )
+    return sheets.select(F.monotonically_increasing_id().alias("row_no"), "*")
+
+
 def write_parquet(rows: DataFrame, folder: Location) -> DataFrame:
     """Make `rows` the content of an output folder and return them as stored."""
     rows.write.mode("overwrite").options(**_MARK_WHEN_FINISHED).parquet(folder.path)

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any
 
-from rekindle.errors import MissingInputError, VersionExistsError
+from rekindle.errors import ConfigError, MissingInputError, VersionExistsError
 from rekindle.months import Month
 from rekindle.scorecard.bounds import Bounds
 from rekindle.scorecard.cuts import Cuts
@@ -20,7 +20,7 @@ from rekindle.sources.location import Location
 def checked_version(version: str) -> str:
     """A version names files and folders, so it must be a plain name that cannot point anywhere else."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", version):
-        raise ValueError(f"version {version!r} may hold only letters, digits, dots, dashes and underscores")
+        raise ConfigError(f"version {version!r} may hold only letters, digits, dots, dashes and underscores")
     return version
 
 
