@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.functions.numbers import total
@@ -38,6 +38,19 @@ def contributions(scaled: DataFrame, scorecard: Scorecard) -> DataFrame:
     return scored.selectExpr("id", f"inline(array({parts}))").where("points IS NOT NULL")
 
 
+def score_changes(before: DataFrame, after: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """For members scored in both runs, the `change` in score and the points of it that each dimension accounts for."""
+
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        return scores.where("score IS NOT NULL").select("id", F.struct("score", *weights).alias(name))
+
+    def moved(column: str) -> Column:
+        return F.col("after")[column] - F.col("before")[column]
+
+    points = ((moved(name) * (100 * weight)).alias(name) for name, weight in weights.items())
+    return side(before, "before").join(side(after, "after"), "id").select("id", moved("score").alias("change"), *points)
+
+
 def weight_scenarios(weights: Mapping[str, float]) -> dict[str, dict[str, float]]:
     """Equal weights, and each dimension left out in turn with the others scaled up."""
     scenarios = {"equal": dict.fromkeys(weights, 1 / len(weights))}

@@ -35,7 +35,8 @@ def monthly_flows(timelines: DataFrame, member_status: DataFrame) -> DataFrame:
         )
     )
     snapshots = member_status.select(month_index("load_date").alias("month")).distinct()
-    return snapshots.join(flows, "month", "left").fillna(0).select(period_text(month).alias("snapshot"), *flows.columns[1:])
+    every_snapshot = snapshots.join(flows, "month", "left").fillna(0)
+    return every_snapshot.select(period_text(month).alias("snapshot"), "inactive", "entered", "first_time", "exited")
 
 
 def spells(timelines: DataFrame, member_status: DataFrame) -> DataFrame:

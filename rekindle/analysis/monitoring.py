@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import period_index
-from rekindle.operators.ordering import running_totals
+from rekindle.operators.ordering import running_totals, with_position
 from rekindle.operators.quantiles import as_series
 from rekindle.operators.rows import stack_named
 from rekindle.scorecard.bounds import Bounds
@@ -32,6 +32,20 @@ def with_previous_month(scores: DataFrame) -> DataFrame:
     )
 
 
+def late_first_scores(scores: DataFrame) -> DataFrame:
+    """Members whose first run could not score them but a later one did, with that first `score` and `band`.
+
+    They entered the master without a score, so no list of new members ever shows them with one.
+    """
+    first_score = F.min(F.when(F.isnotnull("score"), F.struct("period", "score", "band")))
+    return (
+        scores.groupBy("id")
+        .agg(F.min("period").alias("entered_period"), first_score.alias("first"))
+        .where("first.period > entered_period")
+        .select("id", "entered_period", F.col("first.period").alias("scored_period"), "first.score", "first.band")
+    )
+
+
 def band_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Members and mean scores per pair of states in two runs. A state is a band, 'Unscored' or 'Absent'."""
 
@@ -77,7 +91,12 @@ def measure_drift(
     gap = F.abs(F.try_divide("in_training", "known_training") - F.try_divide("in_current", "known_current"))
     gaps = cumulative.join(one_row_per_feature, "variable").groupBy("variable").agg(F.max(gap).alias("max_gap"))
     return counts.join(gaps, "variable", "left").select(
-        F.col("variable").alias("feature"), "null_share_training", "null_share_current", "below_lo", "above_hi", "max_gap"
+        F.col("variable").alias("feature"),
+        "null_share_training",
+        "null_share_current",
+        "below_lo",
+        "above_hi",
+        "max_gap",
     )
 
 
@@ -131,3 +150,28 @@ def returns_by_tier(outcomes: DataFrame) -> DataFrame:
         [(name, members, returned, returned / members, lift(returned / members)) for name, members, returned in tiers],
         "tier string, members long, returned long, return_rate double, lift double",
     )
+
+
+def gains(outcomes: DataFrame, steps: int = 10) -> DataFrame:
+    """Work down the scored members in `steps` equal parts, best first: how many who `returned` are reached by each?
+
+    Equal scores are ordered by id, so the parts are equal however many members tie.
+    """
+    scored = checkpoint(outcomes.where("score IS NOT NULL").select("id", "score", "returned"))
+    members, returned = scored.agg(F.count("*"), F.expr("count_if(returned = 1)")).first()
+    own_step = F.expr(f"int((position - 1) * {steps} div {members} + 1)")
+    parts = (
+        with_position(scored, [F.round("score", 9).desc(), "id"])
+        .groupBy(own_step.alias("own_step"))
+        .agg(F.count("*").alias("members"), F.sum("returned").alias("returned"), F.min("score").alias("score"))
+    )
+    return (
+        parts.withColumn("step", F.explode(F.sequence("own_step", F.lit(steps))))
+        .groupBy("step")
+        .agg(
+            F.min("score").alias("lowest_score"),
+            F.sum("members").alias("contacted"),
+            F.sum("returned").alias("reached"),
+            F.try_divide(F.sum("returned"), F.lit(returned)).alias("share_reached"),
+        )
+    )

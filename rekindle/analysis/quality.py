@@ -12,6 +12,16 @@ from rekindle.functions.numbers import finite
 from rekindle.operators.rows import identified, stack_named
 
 
+def snapshot_sizes(rows: DataFrame) -> DataFrame:
+    """The rows, distinct members and first and last load date of each `snapshot`."""
+    return rows.groupBy("snapshot").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("members"),
+        F.min("load_date").alias("first_load"),
+        F.max("load_date").alias("last_load"),
+    )
+
+
 def audit_loads(facts: DataFrame, known_codes: DataFrame) -> DataFrame:
     """Per snapshot, how many rows lack an id, have a bad period or an unknown code, came late or are repeats.
 

@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rekindle", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     parsers = {name: commands.add_parser(name, help=meaning, parents=[common]) for name, meaning in _COMMANDS.items()}
-    parsers["score"].add_argument("--resume", action="store_true", help="reuse the month's stored features, if finished")
+    parsers["score"].add_argument("--resume", action="store_true", help="reuse the month's features, if stored")
     return parser
 
 
@@ -87,7 +87,7 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
         case "versions":
             for model in map(workspace.models.load, workspace.models.versions()):
                 cuts = model.band_cuts
-                print(f"{model.version}: trained on {model.trained_period}, bands cut at {cuts.low:g} and {cuts.high:g}")
+                print(f"{model.version}: trained on {model.trained_period}, cuts at {cuts.low:g} and {cuts.high:g}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

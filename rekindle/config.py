@@ -36,7 +36,7 @@ class DatabaseConfig:
 
 @dataclass(frozen=True)
 class TableConfig:
-    """A source table that is not in the sources folder: a `file`, or a `table` of a `database` with its own `columns`."""
+    """A source table outside the sources folder: a `file`, or a `table` of a `database` with its own `columns`."""
 
     file: str | None = None
     database: str | None = None
@@ -90,7 +90,8 @@ class Config:
     def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> DataFrame:
         if table.file:
             return read_file(spark, table.file, SOURCE_SCHEMAS[name])
-        return self.databases[table.database].connect().read(spark, table.table or name, SOURCE_SCHEMAS[name], table.columns)
+        database = self.databases[table.database].connect()
+        return database.read(spark, table.table or name, SOURCE_SCHEMAS[name], table.columns)
 
 
 def _section(kind: type, settings: Mapping[str, Any]) -> Any:

@@ -88,5 +88,5 @@ def cross_fit_propensity(
         "fold int, terms array<string>, coefficients array<double>, intercept double, held_out_auc double",
     )
     write_parquet(stored.coalesce(1), folder)
-    by_own_fold = (F.when(F.col("fold") == number, model.probability("inputs")) for number, (model, _) in fitted.items())
+    by_own_fold = (F.when(F.col("fold") == fold, model.probability("inputs")) for fold, (model, _) in fitted.items())
     return members.select("id", "returned", "fold", F.coalesce(*by_own_fold).alias("probability"))

@@ -44,7 +44,8 @@ def _cluster(points: DataFrame, dimensions: Sequence[str], segments: int, seed:
 
     k-means can come back with a centre too few or an unused one; the point farthest from all others then fills in.
     """
-    fitted = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3).fit(points.select(as_vector(dimensions).alias("features")))
+    vectors = points.select(as_vector(dimensions).alias("features"))
+    fitted = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3).fit(vectors)
     centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     while True:
         means = _segment_means(points, dimensions, centres)

@@ -23,7 +23,7 @@ def pair_with_tenure(demographics: DataFrame, segments: DataFrame, *, keep_repea
     """Finances beside the tenure of the same snapshot, period and member; a row without a partner drops out.
 
     Features use only the first pair, so each side is cut to its first row before the join and repeats cannot
-    multiply. The audit copy of an extraction asks to `keep_repeats`.
+    multiply. An extraction made for auditing asks to `keep_repeats`.
     """
     finances = _measurements(demographics, "income", "instalments_paid", "balance")
     tenure = _measurements(segments, "tenure_years")

@@ -26,6 +26,9 @@ from rekindle.sources.tables import Sources
 
 Snapshots = Mapping[date, Month]
 
+# This many ids take some tens of megabytes on each executor.
+BROADCAST_MEMBERS = 500_000
+
 
 def extract_holdings(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
     """Each run's product counts, from `months` snapshots up to its newest."""
@@ -50,18 +53,50 @@ def extract_demographics(sources: Sources, snapshots: Snapshots, *, keep_repeats
     return snapshots_for_runs(pair_with_tenure(finances, tenure, keep_repeats=keep_repeats), snapshots)
 
 
+def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each run's population with its `months_inactive`: a first look that needs only the status tables and the log."""
+    population = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
+    return population.join(time_inactive(sources["member_records"], run_dates), RUN_MEMBER, "left")
+
+
 def _newest_snapshot(history: DataFrame, newest: Snapshots) -> DataFrame:
     run_date, snapshot = F.col("run_date"), F.col("snapshot")
     return history.where(any_of((run_date == day) & (snapshot == str(month)) for day, month in newest.items()))
 
 
+def _ungated_tables(sources: Sources, run_dates: Sequence[date], rules: Rules) -> dict[str, DataFrame]:
+    """The extracts that need no snapshot to be chosen."""
+    tables = sources.open_all()
+    return {
+        "exit_intents": count_exit_intents(tables["contacts"], run_dates, rules),
+        "reactivations": reactivation_months(tables["sheet_rows"], run_dates),
+        "plans": summarise_plans(tables["member_plans"], run_dates, rules),
+        "tickets": count_tickets(tables["contacts"], run_dates, rules),
+        "inactivity": time_inactive(tables["member_records"], run_dates),
+        "clv": for_runs(value_ratings(tables["sheet_rows"]), dict.fromkeys(run_dates, F.lit(True))),
+    }
+
+
+def _without_outsiders(sources: Sources, population: DataFrame) -> Sources:
+    """Drop other people's lines right at the scan, if the population is small enough to send to every task.
+
+    This only saves work. A larger population is applied by a shuffle join, once the lines are totalled per
+    member, so that an account with a large share of them never reaches that join.
+    """
+    if population.count() > BROADCAST_MEMBERS:
+        return sources
+    ids, tables = F.broadcast(population.select("id")), sources.open_all()
+    narrowed = {name: tables[name].join(ids, "id", "left_semi") for name in ("holdings", "invoices", "payments")}
+    return Sources(sources.spark, tables=tables | narrowed)
+
+
 class RawTables(Mapping[str, DataFrame]):
     """The raw tables of one or more runs, by name. Each has `run_date` and `id`, and is made on first use.
 
     Creating this checks that the runs can go ahead: it fails on a missing source, an empty population or a
     source with no complete snapshot, before anything is written.
 
-    With a `store`, each table is cut down to the population and handed to it, as the audit copy of the run.
+    With a `store`, each table is cut down to the population and handed to it, as the record of the run.
     Without one, only the two histories are, and they are checkpointed: their newest period depends on who is
     in them. The other tables then still cover everyone, which the feature joins put right at no extra cost.
     """
@@ -71,32 +106,38 @@ class RawTables(Mapping[str, DataFrame]):
         sources: Sources,
         run_dates: Sequence[date],
         rules: Rules = DEFAULT_RULES,
+        *,
         store: Callable[[str, DataFrame], DataFrame] | None = None,
+        keep_repeats: bool = False,
     ):
-        self._population, snapshots, _ = together(
-            lambda: require_population(sources["member_status"], sources["lookups"], run_dates, rules),
+        def find_members() -> tuple[DataFrame, Sources]:
+            members = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
+            return members, _without_outsiders(sources, members)
+
+        (population, narrowed), snapshots, ungated = together(
+            find_members,
             lambda: require_snapshots(sources, run_dates, rules=rules),
-            sources.open_all,
+            lambda: _ungated_tables(sources, run_dates, rules),
         )
 
         def demographics() -> DataFrame:
-            pairs = extract_demographics(sources, snapshots["demographics"], keep_repeats=store is not None)
-            return pairs.join(count_exit_intents(sources["contacts"], run_dates, rules), RUN_MEMBER, "left")
+            pairs = extract_demographics(sources, snapshots["demographics"], keep_repeats=keep_repeats)
+            return pairs.join(ungated["exit_intents"].hint("merge"), RUN_MEMBER, "left")
 
-        self._store = store
+        self._population, self._store = population, store
         self._tables: dict[str, DataFrame] = {}
         self._plans: dict[str, Callable[[], DataFrame]] = {
-            "population": lambda: self._population,
+            "population": lambda: population,
             "product_counts": lambda: _newest_snapshot(self["product_history"], snapshots["holdings"]),
-            "product_history": lambda: extract_holdings(sources, snapshots["holdings"], rules.holdings_months),
+            "product_history": lambda: extract_holdings(narrowed, snapshots["holdings"], rules.holdings_months),
             "profile": lambda: extract_profiles(sources, snapshots["profiles"]),
             "demographics": demographics,
-            "billing": lambda: extract_billing(sources, snapshots["billing"], rules.billing_months),
-            "reactivations": lambda: reactivation_months(sources["sheet_rows"], run_dates),
-            "plans": lambda: summarise_plans(sources["member_plans"], run_dates, rules),
-            "tickets": lambda: count_tickets(sources["contacts"], run_dates, rules),
-            "inactivity": lambda: time_inactive(sources["member_records"], run_dates),
-            "clv": lambda: for_runs(value_ratings(sources["sheet_rows"]), dict.fromkeys(run_dates, F.lit(True))),
+            "billing": lambda: extract_billing(narrowed, snapshots["billing"], rules.billing_months),
+            "reactivations": lambda: ungated["reactivations"],
+            "plans": lambda: ungated["plans"],
+            "tickets": lambda: ungated["tickets"],
+            "inactivity": lambda: ungated["inactivity"],
+            "clv": lambda: ungated["clv"],
         }
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -111,9 +152,8 @@ class RawTables(Mapping[str, DataFrame]):
         return len(self._plans)
 
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        # The population is applied after the large sources are totalled per member, so an account that holds
-        # a large share of their lines never reaches a join. The ratings keep their ids as typed.
         if self._store:
+            # The first two hold nobody else already, and the ratings keep their ids as they were typed.
             as_is = name in ("population", "product_counts", "clv")
             return self._store(name, rows if as_is else of_population(rows, self._population))
         if name in ("product_history", "billing"):

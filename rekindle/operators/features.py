@@ -59,25 +59,33 @@ _ZERO_WHEN_ABSENT = (
 
 
 def build_features(raw: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`period, id` and the 23 features for every member of the population, from a run's stored raw tables."""
-    return _assemble(_member_attributes(raw, rules), _product_summaries(raw, rules), _billing(raw, rules), rules)
+    """`period, id` and the 23 features for every member of the population, from the raw tables.
+
+    The small sources and the two long histories are boiled down side by side, and then joined.
+    """
+    members, products, billing = together(
+        lambda: checkpoint(_member_attributes(raw, rules)),
+        lambda: checkpoint(_product_features(raw, rules)),
+        lambda: checkpoint(trailing_averages(raw["billing"], rules)),
+    )
+    across_sources = {
+        "protection_ratio": protection_to_income(F.col("protection_value"), F.col("income")),
+        # Someone who never came back has gone their whole membership without a reactivation.
+        "months_since_reactivation": F.coalesce("months_since_reactivation", F.col("tenure_years") * 12),
+    }
+    defaults = dict.fromkeys(_ZERO_WHEN_ABSENT, 0) | {"months_since_upgrade": rules.holdings_months}
+    features = _attach(members, [products, billing]).withColumns(across_sources).fillna(defaults)
+    return features.select("period", "id", *FEATURE_TYPES)
 
 
 def compute_features(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The feature tables of one or more runs, checkpointed, for analyses and backfills that need no audit copy.
+    """The feature tables of one or more runs, checkpointed, for analyses and backfills that store no raw tables.
 
-    Each source is extracted once however many runs there are, and the small sources are worked through while
-    the two long histories are still being totalled.
+    Each source is extracted once however many runs there are.
     """
     if len({Month.of(day) for day in run_dates}) != len(run_dates):
         raise ValueError("features are kept by period, so run dates must fall in different months")
-    raw = RawTables(sources, run_dates, rules)
-    members, products, billing = together(
-        lambda: checkpoint(_member_attributes(raw, rules)),
-        lambda: _product_summaries(raw, rules),
-        lambda: _billing(raw, rules),
-    )
-    return checkpoint(_assemble(members, products, billing, rules))
+    return checkpoint(build_features(RawTables(sources, run_dates, rules), rules))
 
 
 def _attach(members: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
@@ -106,21 +114,6 @@ def _member_attributes(raw: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     return _attach(raw["population"], summaries)
 
 
-def _product_summaries(raw: Mapping[str, DataFrame], rules: Rules) -> list[DataFrame]:
+def _product_features(raw: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     upgrades = upgrade_recency(raw["product_history"], rules).select(*RUN_MEMBER, "months_since_upgrade")
-    return [upgrades, current_product_count(raw["product_counts"])]
-
-
-def _billing(raw: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    return trailing_averages(raw["billing"], rules)
-
-
-def _assemble(members: DataFrame, products: Sequence[DataFrame], billing: DataFrame, rules: Rules) -> DataFrame:
-    across_sources = {
-        "protection_ratio": protection_to_income(F.col("protection_value"), F.col("income")),
-        # Someone who never came back has gone their whole membership without a reactivation.
-        "months_since_reactivation": F.coalesce("months_since_reactivation", F.col("tenure_years") * 12),
-    }
-    defaults = dict.fromkeys(_ZERO_WHEN_ABSENT, 0) | {"months_since_upgrade": rules.holdings_months}
-    features = _attach(members, [*products, billing]).withColumns(across_sources).fillna(defaults)
-    return features.select("period", "id", *FEATURE_TYPES)
+    return _attach(upgrades, [current_product_count(raw["product_counts"])])

@@ -94,7 +94,8 @@ def _first_bins(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _finer_bins(values: DataFrame, keys: Sequence[str], too_wide: Sequence[tuple]) -> DataFrame:
     """Split bins evenly. A bin's smallest and largest values always part, so narrowing comes to an end."""
     key_types = values.select(*keys).schema.toDDL()
-    spans = small_table(values.sparkSession, too_wide, f"{key_types}, n long, start long, span_lo double, span_hi double")
+    schema = f"{key_types}, n long, start long, span_lo double, span_hi double"
+    spans = small_table(values.sparkSession, too_wide, schema)
     return (
         values.join(F.broadcast(spans), list(keys))
         .where("value BETWEEN span_lo AND span_hi")

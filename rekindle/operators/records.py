@@ -14,7 +14,8 @@ from rekindle.operators.rows import RUN_MEMBER, for_runs, identified
 
 def _of_newest_record(value: Column | str) -> Column:
     """Aggregate to the newest record's value. An undated record counts as newest; of equals, the first delivered."""
-    recency = F.struct(F.isnull("created_at").alias("undated"), "created_at", F.bitwise_not("row_no").alias("earliness"))
+    undated, earliness = F.isnull("created_at").alias("undated"), F.bitwise_not("row_no").alias("earliness")
+    recency = F.struct(undated, "created_at", earliness)
     return F.max_by(value, recency)
 
 

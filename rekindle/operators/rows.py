@@ -39,16 +39,15 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where("id IS NOT NULL")
 
 
-def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, but a later filter reads the new columns instead of repeating their formulas.
+def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows with `columns` last, arranged so that a later filter reads them and does not derive them again.
 
     Spark pushes a filter below a projection by copying the projection's formulas into it, and then infers
     constraints for every mix of formulas and names. With twenty features that exhausts the planner's memory.
     Filters are not pushed through a generator, so the values pass through one that yields a single row.
     """
-    computed = rows.withColumns(dict(columns))
-    others = [f"`{name}`" for name in computed.columns if name not in columns]
-    return computed.selectExpr(*others, f"inline(array(struct({', '.join(f'`{name}`' for name in columns)})))")
+    others = (f"`{name}`" for name in rows.columns if name not in columns)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(f'`{name}`' for name in columns)})))")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "row_no") -> DataFrame:

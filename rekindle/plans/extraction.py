@@ -21,12 +21,13 @@ log = logging.getLogger(__name__)
 
 
 def run_extraction(
-    sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES
+    sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES, *, keep_repeats: bool = True
 ) -> dict[str, DataFrame]:
     """Store the run's eleven raw tables under its period and return them as stored.
 
     Nothing is written if a source is missing, the population is empty or a snapshot cannot be resolved.
-    A rerun replaces that period only.
+    A rerun replaces that period only. `keep_repeats` stores every pairing of a member's repeated demographics
+    and segments rows, for auditing; without it, only the pairs that features can use.
     """
     period = Month.of(run_date)
 
@@ -34,16 +35,18 @@ def run_extraction(
         table = workspace.raw(name)
         return table.replace(period, rows).drop(table.column)
 
-    raw = RawTables(sources, [run_date], rules, store)
+    raw = RawTables(sources, [run_date], rules, store=store, keep_repeats=keep_repeats)
     # The current product counts are cut from the stored history, so asking for them stores both.
     together(*(partial(getitem, raw, name) for name in raw if name != "product_history"))
     log.info("stored the raw tables of %s in %s", period, workspace.folder)
     return dict(raw)
 
 
-def run_feature_build(sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def run_feature_build(
+    sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Extract, then store the run's feature table under its period and return it as stored."""
-    raw = run_extraction(sources, workspace, run_date, rules)
+    raw = run_extraction(sources, workspace, run_date, rules, keep_repeats=False)
     features = workspace.features.replace(Month.of(run_date), build_features(raw, rules))
     log.info("stored the features of %s in %s", Month.of(run_date), workspace.folder)
     return features

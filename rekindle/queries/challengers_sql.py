@@ -12,7 +12,8 @@ passes(pass, cut_low, cut_high, settled) AS (
         abs(next_low - cut_low) <= 1e-9 AND abs(next_high - cut_high) <= 1e-9
     FROM (
         SELECT pass, cut_low, cut_high, avg(score) FILTER ({band("score")} = 'Low') AS low,
-            avg(score) FILTER ({band("score")} = 'Medium') AS medium, avg(score) FILTER ({band("score")} = 'High') AS high
+            avg(score) FILTER ({band("score")} = 'Medium') AS medium,
+            avg(score) FILTER ({band("score")} = 'High') AS high
         FROM passes JOIN june ON pass < 20 AND NOT settled GROUP BY ALL
     ) WHERE low + medium + high IS NOT NULL
 ),

@@ -13,9 +13,26 @@ from rekindle.months import Month
 from rekindle.operators.billing import period_totals
 from rekindle.operators.rows import identified
 from rekindle.plans.reports import profiled_columns, write_band_profiles, write_histogram
-from rekindle.queries.schedule import JUNE, SEPTEMBER, CURRENT_VERSION, features_on, new_folder, new_workspace, training_bands, training_scores
+from rekindle.queries.schedule import (
+    CURRENT_VERSION,
+    JUNE,
+    SEPTEMBER,
+    features_on,
+    new_folder,
+    new_workspace,
+    training_bands,
+    training_scores,
+)
 from rekindle.scorecard.bounds import estimate_bounds, fit_bounds, scale, scaled_value, winsorize_by_month
-from rekindle.scorecard.cuts import HIGH, PRIORITIES, band_cuts_from, priority_cuts_from, priority_of, score_spread, tally_bands
+from rekindle.scorecard.cuts import (
+    HIGH,
+    PRIORITIES,
+    band_cuts_from,
+    priority_cuts_from,
+    priority_of,
+    score_spread,
+    tally_bands,
+)
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Feature, Scaling
 from rekindle.scorecard.model import with_scores
 from rekindle.scorecard.profiling import estimate_band_medians
@@ -114,7 +131,8 @@ def frozen_demographic_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = new_folder(spark) / "bounds.json"
     save_bounds(fit_bounds(finances.where(loaded_in(Month.of(JUNE) - 1)), list(scaled_as)), stored)
     bounds = load_bounds(stored)
-    return finances.select("row_no", *(scaled_value(feature, bounds).alias(name) for feature, name in scaled_as.items()))
+    scaled = (scaled_value(feature, bounds).alias(name) for feature, name in scaled_as.items())
+    return finances.select("row_no", *scaled)
 
 
 def zero_inflated_arrears_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

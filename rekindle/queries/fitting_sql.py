@@ -5,7 +5,9 @@ from rekindle.queries.shared_sql import DIMENSIONS, FINANCES, MODELS, VALID_PERI
 
 _SCORED_FEATURES = [name for name in FEATURE_TYPES if name not in ("avg_billed", "avg_overdue")]
 
-SCALER_BOUNDS = statement(MODELS, "SELECT feature, kind, n, lo, hi FROM bounds WHERE model_version = 'v1' AND kind <> 'none'")
+SCALER_BOUNDS = statement(
+    MODELS, "SELECT feature, kind, n, lo, hi FROM bounds WHERE model_version = 'v1' AND kind <> 'none'"
+)
 
 SCALED_FEATURES = statement(
     MODELS,
@@ -36,7 +38,8 @@ SCORE_HISTOGRAM = statement(
     MODELS,
     """
 bins AS (
-    SELECT bin::INTEGER AS bin, lo + (bin - 1) * (hi - lo) / 40 AS lower_edge, lo + bin * (hi - lo) / 40 AS upper_edge, total
+    SELECT bin::INTEGER AS bin, total,
+        lo + (bin - 1) * (hi - lo) / 40 AS lower_edge, lo + bin * (hi - lo) / 40 AS upper_edge
     FROM (
         SELECT if(min(score) = max(score), 0.5, 0) AS margin, min(score) - margin AS lo, max(score) + margin AS hi,
             count(*) AS total, unnest(generate_series(1, 40)) AS bin
@@ -50,14 +53,17 @@ LEFT JOIN june ON score >= lower_edge - 1e-9 AND (score < upper_edge - 1e-9 OR b
 )
 
 BAND_PROFILE_TABLES = f"""{MODELS},
-profiled AS (SELECT band, features.* EXCLUDE (period, id), {DIMENSIONS}, score FROM june JOIN features USING (period, id)),
+profiled AS (
+    SELECT band, features.* EXCLUDE (period, id), {DIMENSIONS}, score FROM june JOIN features USING (period, id)
+),
 profiled_values AS (
     SELECT * FROM (SELECT band, COLUMNS(* EXCLUDE (band, clv_band))::DOUBLE FROM profiled)
     UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (band))))
 ),
 modes AS (
     SELECT variable, band, round(value, 6) AS mode FROM profiled_values WHERE value IS NOT NULL AND band IS NOT NULL
-    GROUP BY variable, band, mode QUALIFY row_number() OVER (PARTITION BY variable, band ORDER BY count(*) DESC, mode) = 1
+    GROUP BY variable, band, mode
+    QUALIFY row_number() OVER (PARTITION BY variable, band ORDER BY count(*) DESC, mode) = 1
 ),
 use_mode AS (
     SELECT variable FROM profiled_values GROUP BY variable HAVING count(DISTINCT round(value, 6)) <= 2
@@ -72,8 +78,10 @@ profile AS (
         END AS representative
     FROM profiled_values LEFT JOIN modes USING (variable, band) WHERE band IS NOT NULL GROUP BY variable, band, mode
     UNION ALL
-    SELECT 'clv_band', band, sum(size)::BIGINT, NULL, NULL, NULL, NULL, first(clv_band ORDER BY size DESC, clv_band), NULL
-    FROM (SELECT band, clv_band, count(clv_band) AS size FROM profiled WHERE band IS NOT NULL GROUP BY ALL) GROUP BY band
+    SELECT 'clv_band', band, sum(size)::BIGINT, NULL, NULL, NULL, NULL,
+        first(clv_band ORDER BY size DESC, clv_band), NULL
+    FROM (SELECT band, clv_band, count(clv_band) AS size FROM profiled WHERE band IS NOT NULL GROUP BY ALL)
+    GROUP BY band
 )"""
 
 _WIDE_CELLS = ", ".join(
@@ -103,14 +111,16 @@ def _winsorized(value: str) -> str:
 WINSORIZED_FINANCES = statement(
     FINANCES,
     f"""
-SELECT row_no, strftime(month, '%Y%m') AS snapshot, {_winsorized("income")}, {_winsorized("balance")} FROM finance_rows""",
+SELECT row_no, strftime(month, '%Y%m') AS snapshot, {_winsorized("income")}, {_winsorized("balance")}
+FROM finance_rows""",
 )
 
 
 def _scaled(value: str, fitted_on: str, transform: str) -> str:
     lo, hi = (f"(SELECT quantile_cont({value}, {level}) FROM {fitted_on})" for level in (0.05, 0.95))
     here, start, end = (transform.format(term) for term in (_clipped(value, lo, hi), lo, hi))
-    return f"CASE WHEN {value} IS NULL THEN NULL WHEN {lo} = {hi} THEN 0 ELSE ({here} - {start}) / ({end} - {start}) END"
+    share = f"({here} - {start}) / ({end} - {start})"
+    return f"CASE WHEN {value} IS NULL THEN NULL WHEN {lo} = {hi} THEN 0 ELSE {share} END"
 
 
 FROZEN_SCALED_FINANCES = statement(
@@ -118,14 +128,16 @@ FROZEN_SCALED_FINANCES = statement(
     "may AS (SELECT * FROM finance_rows WHERE month = DATE '2026-05-01')",
     f"""
 SELECT row_no, {_scaled("instalments_paid", "may", "({})")} AS instalments_scaled,
-    {_scaled("income", "may", "ln(1 + {})")} AS income_scaled, {_scaled("balance", "may", "ln(1 + {})")} AS balance_scaled
+    {_scaled("income", "may", "ln(1 + {})")} AS income_scaled,
+    {_scaled("balance", "may", "ln(1 + {})")} AS balance_scaled
 FROM finance_rows""",
 )
 
 SCALED_ARREARS = statement(
     f"""
 arrears AS (
-    SELECT id, period, sum(overdue)::DOUBLE AS overdue FROM invoices WHERE id IS NOT NULL AND {VALID_PERIOD} GROUP BY ALL
+    SELECT id, period, sum(overdue)::DOUBLE AS overdue
+    FROM invoices WHERE id IS NOT NULL AND {VALID_PERIOD} GROUP BY ALL
 ),
 positive AS (SELECT * FROM arrears WHERE overdue > 0)""",
     f"SELECT *, if(overdue > 0, 0.9 - 0.9 * {_scaled('overdue', 'positive', 'ln(1 + {})')}, 1) AS scaled FROM arrears",

@@ -33,7 +33,9 @@ INACTIVITY_SPELLS = statement(
     """
 spells AS (
     SELECT id, min(month) AS began, max(month) AS ended, count(*)::INTEGER AS months
-    FROM (SELECT *, month - to_months(row_number() OVER (PARTITION BY id ORDER BY month)::INTEGER) AS island FROM inactive)
+    FROM (
+        SELECT *, month - to_months(row_number() OVER (PARTITION BY id ORDER BY month)::INTEGER) AS island FROM inactive
+    )
     GROUP BY id, island
 )""",
     f"""
@@ -67,7 +69,8 @@ states AS (
 ),
 names AS (SELECT unnest(['Inactive', 'Active', 'Other']) AS state),
 moves AS (
-    SELECT a.state, b.state AS next_state FROM states a JOIN states b ON a.id = b.id AND b.month = a.month + INTERVAL 1 MONTH
+    SELECT a.state, b.state AS next_state
+    FROM states a JOIN states b ON a.id = b.id AND b.month = a.month + INTERVAL 1 MONTH
 ),
 rates AS (
     SELECT a.state, b.state AS next_state,
@@ -76,7 +79,8 @@ rates AS (
 ),
 forecast(step, state, expected_members) AS (
     SELECT 0, state, count(id)::DOUBLE
-    FROM names LEFT JOIN (SELECT * FROM states WHERE month = (SELECT max(month) FROM states)) USING (state) GROUP BY state
+    FROM names LEFT JOIN (SELECT * FROM states WHERE month = (SELECT max(month) FROM states)) USING (state)
+    GROUP BY state
     UNION ALL
     SELECT step + 1, next_state, sum(expected_members * rate) FROM forecast JOIN rates USING (state)
     WHERE step < 12 GROUP BY step, next_state
@@ -92,7 +96,8 @@ numbered AS (
     FROM held_groups WHERE {VALID_PERIOD}
 ),
 carried AS (
-    SELECT DISTINCT a.id, b.period, a.product_group FROM numbered a JOIN numbered b ON a.id = b.id AND b.step = a.step + 1
+    SELECT DISTINCT a.id, b.period, a.product_group
+    FROM numbered a JOIN numbered b ON a.id = b.id AND b.step = a.step + 1
 )""",
     """
 SELECT period, product_group, count(step) AS holders, count(*) FILTER (step > 1 AND carried.id IS NULL) AS gained,
@@ -127,7 +132,8 @@ steps AS (
     FROM period_totals
 ),
 rolled AS (
-    SELECT *, greatest(reported, 0) AS opening, greatest(opening + billed - paid, 0) AS closing FROM steps WHERE step = 1
+    SELECT *, greatest(reported, 0) AS opening, greatest(opening + billed - paid, 0) AS closing
+    FROM steps WHERE step = 1
     UNION ALL
     SELECT s.*, r.closing, greatest(r.closing + s.billed - s.paid, 0)
     FROM rolled r JOIN steps s ON s.id = r.id AND s.step = r.step + 1

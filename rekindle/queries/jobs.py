@@ -46,7 +46,9 @@ def _workspace_with(spark: SparkSession, *models: Model) -> Workspace:
 
 def _sizes(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """`row_count` and distinct `members` of `rows` for each `expected` key; 0 where there are none."""
-    sizes = rows.groupBy(*expected.columns).agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("members"))
+    sizes = rows.groupBy(*expected.columns).agg(
+        F.count("*").alias("row_count"), F.count_distinct("id").alias("members")
+    )
     return expected.join(sizes, expected.columns, "left").fillna(0)
 
 
@@ -84,7 +86,8 @@ def model_version_store(spark: SparkSession, data_dir: str) -> DataFrame:
         parameters = {name: (bounds.lo, bounds.hi) for name, bounds in model.bounds.items()}
         parameters |= {"band_cuts": astuple(model.band_cuts), "priority_cuts": astuple(model.priority_cuts)}
         rows += [(model.version, name, str(model.trained_period), *pair) for name, pair in parameters.items()]
-    return small_table(spark, rows, "model_version string, parameter string, trained_period string, lo double, hi double")
+    schema = "model_version string, parameter string, trained_period string, lo double, hi double"
+    return small_table(spark, rows, schema)
 
 
 def infer_job(spark: SparkSession, data_dir: str) -> DataFrame:

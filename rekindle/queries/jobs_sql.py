@@ -16,8 +16,12 @@ _RAW_TABLES = {
     "population": "population",
     "product_counts": f"newest_counts {IN_POPULATION}",
     "product_history": "product_history",
-    "profile": f"resolved JOIN member_profiles ON {LOAD_MONTH} = newest {IN_POPULATION} WHERE source_group = 'profiles'",
-    "demographics": f"resolved JOIN finance_pairs ON month = newest {IN_POPULATION} WHERE source_group = 'demographics'",
+    "profile": (
+        f"resolved JOIN member_profiles ON {LOAD_MONTH} = newest {IN_POPULATION} WHERE source_group = 'profiles'"
+    ),
+    "demographics": (
+        f"resolved JOIN finance_pairs ON month = newest {IN_POPULATION} WHERE source_group = 'demographics'"
+    ),
     "billing": "billing_history",
     "reactivations": f"reactivation_months {IN_POPULATION}",
     "plans": f"plans {IN_POPULATION}",
@@ -51,7 +55,9 @@ SELECT model_version, parameter, trained_period, lo, hi FROM versions JOIN (
 ) USING (model_version)""",
 )
 
-MONTHLY_SCORES = statement(MODELS, f"SELECT period, id, {DIMENSIONS}, score, band, model_version, is_new FROM september")
+MONTHLY_SCORES = statement(
+    MODELS, f"SELECT period, id, {DIMENSIONS}, score, band, model_version, is_new FROM september"
+)
 
 PRIORITY_WORKLIST = statement(
     MODELS,
@@ -91,7 +97,8 @@ OUTPUT_SIZES = statement(
     MODELS,
     """
 SELECT period, output, count(*) FILTER (
-        CASE WHEN output = 'priorities' THEN band = 'High' WHEN output IN ('new_members', 'master') THEN is_new ELSE true END
+        CASE output WHEN 'priorities' THEN band = 'High' WHEN 'new_members' THEN is_new WHEN 'master' THEN is_new
+            ELSE true END
     ) AS row_count, row_count AS members
 FROM (
     SELECT *, unnest(['features', 'scores', 'new_members', 'master', 'priorities']) AS output

@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rekindle.analysis.explanation import contributions, correlations, rebanding, weight_scenarios
-from rekindle.analysis.monitoring import band_moves, compare_versions, measure_drift, returns_by_tier, with_previous_month
+from rekindle.analysis.explanation import contributions, correlations, rebanding, score_changes, weight_scenarios
+from rekindle.analysis.monitoring import (
+    band_moves,
+    compare_versions,
+    gains,
+    late_first_scores,
+    measure_drift,
+    returns_by_tier,
+    with_previous_month,
+)
 from rekindle.operators.rows import stack
 from rekindle.queries.schedule import (
     AUGUST,
@@ -16,6 +24,7 @@ from rekindle.queries.schedule import (
     fit_both_versions,
     fit_version,
     new_workspace,
+    training_scores,
     with_outcomes,
 )
 from rekindle.scorecard.bounds import fit_bounds, scale
@@ -32,6 +41,19 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_previous_month(new_workspace(spark).scores.load(scores).select("period", "id", "score", "band"))
 
 
+def missed_first_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who were new in a month that could not score them, and the first score they got afterwards."""
+    features = features_on(spark, data_dir, *RUN_DATES)
+    return late_first_scores(fit_version(features).apply(stack(features.values())))
+
+
+def score_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each member's score moved from August to September, in points per dimension."""
+    features = features_on(spark, data_dir, JUNE, AUGUST, SEPTEMBER)
+    model = fit_version(features)
+    return score_changes(model.apply(features[AUGUST]), model.apply(features[SEPTEMBER]), model.scorecard.weights)
+
+
 def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How members moved between bands, and into or out of the population, from August to September."""
     features = features_on(spark, data_dir, JUNE, AUGUST, SEPTEMBER)
@@ -54,7 +76,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each feature adds to each member's September score."""
     features = features_on(spark, data_dir, JUNE, SEPTEMBER)
-    return contributions(scale(features[SEPTEMBER], _FEATURES, fit_bounds(features[JUNE], _FEATURES)), DEFAULT_SCORECARD)
+    scaled = scale(features[SEPTEMBER], _FEATURES, fit_bounds(features[JUNE], _FEATURES))
+    return contributions(scaled, DEFAULT_SCORECARD)
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +97,8 @@ def band_reactivation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of June's members in each tier were active again within three months."""
     features = features_on(spark, data_dir, JUNE)
     return returns_by_tier(with_outcomes(fit_version(features).apply(features[JUNE]), data_dir))
+
+
+def contact_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of June's returners found in the best tenth of scores, the best two tenths and so on."""
+    return gains(with_outcomes(training_scores(spark, data_dir), data_dir))

@@ -10,6 +10,23 @@ SELECT a.period, a.id, a.score, a.band, b.score AS previous_score, b.band AS pre
 FROM history a LEFT JOIN history b ON a.id = b.id AND b.month = a.month - INTERVAL 1 MONTH""",
 )
 
+MISSED_FIRST_SCORES = statement(
+    MODELS,
+    """
+SELECT id, entered_period, period AS scored_period, score, band
+FROM (SELECT *, min(period) OVER (PARTITION BY id) AS entered_period FROM scores WHERE model_version = 'v1')
+WHERE score IS NOT NULL QUALIFY period = min(period) OVER (PARTITION BY id) AND period > entered_period""",
+)
+
+SCORE_CHANGES = statement(
+    MODELS,
+    """
+SELECT id, s.score - a.score AS change, 22 * (s.d1_severity - a.d1_severity) AS d1_severity,
+    22 * (s.d2_engagement - a.d2_engagement) AS d2_engagement, 22 * (s.d3_recency - a.d3_recency) AS d3_recency,
+    22 * (s.d4_bond - a.d4_bond) AS d4_bond, 12 * (s.d5_external - a.d5_external) AS d5_external
+FROM august a JOIN september s USING (id) WHERE change IS NOT NULL""",
+)
+
 BAND_MIGRATION = statement(
     MODELS,
     """
@@ -32,7 +49,8 @@ FEATURE_DRIFT = statement(
 compared AS (
     SELECT feature, kind, period = '202606' AS training, value, lo, hi,
         count(value) FILTER (training) OVER so_far / nullif(count(value) FILTER (training) OVER whole, 0)
-        - count(value) FILTER (NOT training) OVER so_far / nullif(count(value) FILTER (NOT training) OVER whole, 0) AS gap
+        - count(value) FILTER (NOT training) OVER so_far / nullif(count(value) FILTER (NOT training) OVER whole, 0)
+        AS gap
     FROM feature_values JOIN bounds USING (feature, kind)
     WHERE model_version = 'v1' AND period IN ('202606', '202609') AND kind NOT IN ('none', 'ordinal')
     WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY round(value, 6))
@@ -77,7 +95,8 @@ FEATURE_CORRELATIONS = statement(
     MODELS,
     "training AS (SELECT id, feature, scaled_value FROM scaled WHERE model_version = 'v1' AND period = '202606')",
     """
-SELECT feature_a, feature_b, count(x) AS n, if(least(max(x) - min(x), max(y) - min(y)) >= 1e-9, corr(x, y), NULL) AS correlation
+SELECT feature_a, feature_b, count(x) AS n,
+    if(least(max(x) - min(x), max(y) - min(y)) >= 1e-9, corr(x, y), NULL) AS correlation
 FROM (
     SELECT a.feature AS feature_a, b.feature AS feature_b,
         a.scaled_value + 0 * b.scaled_value AS x, b.scaled_value + 0 * a.scaled_value AS y
@@ -87,7 +106,8 @@ FROM (
 
 OUTCOME_TABLES = f"""{MODELS},
 outcomes AS (
-    SELECT *, (id IN (SELECT id FROM active WHERE month BETWEEN DATE '2026-07-01' AND DATE '2026-09-01'))::INTEGER AS back
+    SELECT *,
+        (id IN (SELECT id FROM active WHERE month BETWEEN DATE '2026-07-01' AND DATE '2026-09-01'))::INTEGER AS back
     FROM june
 )"""
 
@@ -98,3 +118,16 @@ SELECT tier, count(*) AS members, sum(back)::BIGINT AS returned, avg(back) AS re
     return_rate / (SELECT nullif(avg(back), 0) FROM outcomes) AS lift
 FROM outcomes GROUP BY tier""",
 )
+
+CONTACT_GAINS = statement(
+    OUTCOME_TABLES,
+    """
+ranked AS (
+    SELECT score, back, (row_number() OVER (ORDER BY round(score, 9) DESC, id) - 1) * 10 // count(*) OVER () AS tenth
+    FROM outcomes WHERE score IS NOT NULL
+)""",
+    """
+SELECT step::INTEGER AS step, min(score) AS lowest_score, count(*) AS contacted, sum(back)::BIGINT AS reached,
+    reached / (SELECT nullif(sum(back), 0) FROM ranked) AS share_reached
+FROM generate_series(1, 10) AS steps(step) JOIN ranked ON tenth < step GROUP BY step""",
+)

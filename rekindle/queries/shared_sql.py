@@ -133,7 +133,9 @@ LEDGER = f"""
 kept_invoices AS (SELECT *, {LOAD_MONTH} AS month FROM invoices WHERE {_KEPT_LINE}),
 kept_payments AS (SELECT *, {LOAD_MONTH} AS month FROM payments WHERE {_KEPT_LINE}),
 snapshot_totals AS (
-    SELECT * FROM (SELECT month, period, id, sum(overdue) AS overdue, sum(billed) AS billed FROM kept_invoices GROUP BY ALL)
+    SELECT * FROM (
+        SELECT month, period, id, sum(overdue) AS overdue, sum(billed) AS billed FROM kept_invoices GROUP BY ALL
+    )
     FULL JOIN (
         SELECT month, period, id, sum(overdue_paid) AS overdue_paid, sum(paid) AS paid FROM kept_payments GROUP BY ALL
     ) USING (month, period, id)
@@ -192,7 +194,8 @@ def finite(*columns: str) -> str:
 
 
 def _alert(column: str) -> str:
-    return f"coalesce(regexp_replace(lower({column}), '^{_WHITE_SPACE}+', '') ^@ 'con alerta', false)::INTEGER AS {column}"
+    text = f"regexp_replace(lower({column}), '^{_WHITE_SPACE}+', '')"
+    return f"coalesce(starts_with({text}, 'con alerta'), false)::INTEGER AS {column}"
 
 
 PROFILES = f"""
@@ -224,7 +227,9 @@ finances AS (
 )"""
 
 PROTECTION = """
-run_profiles AS (SELECT run_period, p.* FROM resolved JOIN profiles p ON month = newest WHERE source_group = 'profiles'),
+run_profiles AS (
+    SELECT run_period, p.* FROM resolved JOIN profiles p ON month = newest WHERE source_group = 'profiles'
+),
 run_finances AS (
     SELECT run_period, f.* FROM resolved JOIN finances f ON month = newest WHERE source_group = 'demographics'
 ),

@@ -13,7 +13,7 @@ from rekindle.errors import FitError
 from rekindle.functions.numbers import clip
 from rekindle.functions.scaling import label_code, scale_linear, scale_log, scale_zero_inflated
 from rekindle.operators.quantiles import as_series, exact_quantiles
-from rekindle.operators.rows import with_computed
+from rekindle.operators.rows import computed_once
 from rekindle.scorecard.definition import Feature, Scaling
 from rekindle.session import small_table
 
@@ -97,7 +97,8 @@ def scaled_value(feature: Feature, bounds: Mapping[str, Bounds]) -> Column:
 
 def scale(rows: DataFrame, features: Sequence[Feature], bounds: Mapping[str, Bounds]) -> DataFrame:
     """Replace each feature's column by its scaled value."""
-    return with_computed(rows, {feature.name: scaled_value(feature, bounds) for feature in features})
+    scaled = {feature.name: scaled_value(feature, bounds) for feature in features}
+    return computed_once(rows.withColumns(scaled), list(scaled))
 
 
 def winsorize_by_month(rows: DataFrame, columns: Sequence[str], month: str) -> DataFrame:

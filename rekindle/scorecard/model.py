@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rekindle.functions.numbers import mean_of_present, total
 from rekindle.months import Month
 from rekindle.operators.ordering import with_position
-from rekindle.operators.rows import with_computed
+from rekindle.operators.rows import computed_once
 from rekindle.scorecard.bounds import Bounds, fit_bounds, scaled_value
 from rekindle.scorecard.cuts import HIGH, Cuts, band_cuts_from, band_of, priority_cuts_from, priority_of, score_spread
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
@@ -29,12 +29,8 @@ def with_scores(features: DataFrame, scorecard: Scorecard, bounds: Mapping[str,
     averaged = {dimension.name: [feature.name for feature in dimension.features] for dimension in scorecard.dimensions}
     averaged["priority_score"] = list(scorecard.priority_features)
     means = {column: mean_of_present([f"scaled_{name}" for name in names]) for column, names in averaged.items()}
-    return (
-        with_computed(features, scaled)
-        .withColumns(means)
-        .drop(*scaled)
-        .withColumn("score", weighted_score(scorecard.weights))
-    )
+    scored = features.withColumns(scaled).withColumns(means).withColumn("score", weighted_score(scorecard.weights))
+    return computed_once(scored.drop(*scaled), [*means, "score"])
 
 
 @dataclass(frozen=True)

@@ -82,7 +82,11 @@ def _band_statistics(members: DataFrame) -> DataFrame:
     value_counts = (
         stack([numbers, *labels])
         .groupBy("variable", "band", "label", F.round("value", MODE_DECIMALS).alias("rounded"))
-        .agg(F.count("*").alias("size"), F.sum("value").alias("amount"), F.expr("count_if(value != 0)").alias("nonzero"))
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("value").alias("amount"),
+            F.count_if(F.col("value") != 0).alias("nonzero"),
+        )
     )
     known = F.expr("rounded IS NOT NULL OR label IS NOT NULL")
     n = F.sum(F.when(known, F.col("size")).otherwise(0))
@@ -132,6 +136,7 @@ def wide_profile(profile: DataFrame, variables: Sequence[tuple[str, str]]) -> Da
     def cell(name: str, statistic: str) -> str:
         return f"max({statistic}) FILTER (WHERE variable = '{name}')"
 
-    cells = [f"{cell(name, 'mode_text' if kind == 'string' else 'representative')} AS {name}" for name, kind in variables]
+    shown = {name: "mode_text" if kind == "string" else "representative" for name, kind in variables}
+    cells = [f"{cell(name, statistic)} AS {name}" for name, statistic in shown.items()]
     wide = profile.groupBy("band").agg(*map(F.expr, [f"{cell('score', 'n')} AS members", *cells]))
     return all_bands(profile.sparkSession).join(wide, "band", "left")

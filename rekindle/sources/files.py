@@ -25,12 +25,12 @@ _CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, *, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read CSV strictly: a header that differs from the schema, or a malformed row, is an error.
 
-    A file whose values may hold `line_breaks` cannot be split, so large inputs should come as several files.
+    Values may hold line breaks, so a file cannot be split; a large input should come as a folder of several.
     """
-    strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": line_breaks}
+    strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
     return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(path)
 
 

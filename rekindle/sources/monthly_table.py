@@ -47,14 +47,10 @@ class MonthlyTable:
         return stored.select(F.lit(str(month)).alias(self.column), "*")
 
     def load(self, rows: DataFrame) -> DataFrame:
-        """Replace every month that occurs in `rows`, in one pass, and return them as stored.
-
-        The write is rebalanced, so a small month makes one file and a very large one is spread over many tasks.
-        """
+        """Replace every month that occurs in `rows`, in one pass with no shuffle, and return them as stored."""
         seen = Observation()
         (
-            rows.hint("rebalance", self.column)
-            .observe(seen, F.collect_set(self.column).alias("periods"))
+            rows.observe(seen, F.collect_set(self.column).alias("periods"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.column)

@@ -15,7 +15,7 @@ class Workspace:
     """The output folder of one deployment.
 
     ```
-    raw/<table>/run_period=YYYYMM/    the audit copy of each run's inputs
+    raw/<table>/run_period=YYYYMM/    what each run read from the sources
     features/period=YYYYMM/           and likewise scores, new_members, master and priorities
     models/<version>.json             published model versions
     training/<version>/               a training run's own raw, features, scores, priorities and reports

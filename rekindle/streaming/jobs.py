@@ -19,6 +19,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -64,7 +65,6 @@ class LiveTable:
     aggregate: DataFrame
     keys: tuple[str, ...]
     folder: Location
-    output_mode: str = "update"
     before_store: Callable[[DataFrame], DataFrame] = _unchanged
     after_load: Callable[[DataFrame], DataFrame] = _unchanged
 
@@ -72,11 +72,12 @@ class LiveTable:
     def _table(self) -> UpsertTable:
         return UpsertTable(self.folder / "table", self.keys)
 
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        self._table.upsert(self.before_store(changed), batch)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the sources, with a batch `every` so often (say '5 minutes'), or else until caught up."""
-        writer = self.aggregate.writeStream.outputMode(self.output_mode).foreachBatch(
-            lambda changed, batch: self._table.upsert(self.before_store(changed), batch)
-        )
+        writer = self.aggregate.writeStream.outputMode("update").foreachBatch(self._store)
         with _state_on_disk(self.folder.spark):
             return with_progress(writer, self.folder, every).start()
 
@@ -86,3 +87,21 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         return self.after_load(self._table.read())
+
+
+@dataclass(frozen=True, kw_only=True)
+class LiveSummary(LiveTable):
+    """A `LiveTable` whose `after_load` is a small summary. It is stored after every batch, so reading it is free."""
+
+    summary_keys: tuple[str, ...]
+
+    @property
+    def _summary(self) -> UpsertTable:
+        return UpsertTable(self.folder / "summary", self.summary_keys)
+
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        super()._store(changed, batch)
+        self._summary.upsert(super().read(), batch)
+
+    def read(self) -> DataFrame:
+        return self._summary.read()

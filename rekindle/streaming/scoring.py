@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rekindle.operators.features import FEATURE_TYPES
@@ -10,7 +11,7 @@ from rekindle.sources.location import Location
 from rekindle.sources.workspace import Workspace
 from rekindle.streaming.jobs import with_progress
 
-_FEATURE_SCHEMA = ", ".join(["period string", "id string", *(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())])
+_FEATURE_SCHEMA = ", ".join(["id string", *(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())])
 
 
 class LiveScores:
@@ -25,7 +26,9 @@ class LiveScores:
         reader = folder.spark.readStream.schema(_FEATURE_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        scored = model.apply(reader.parquet(workspace.features.folder.path))
+        # The period comes from the path, because Spark cannot discover partitions that do not exist yet.
+        period = F.regexp_extract("_metadata.file_path", "period=([0-9]{6})/[^/]+$", 1)
+        scored = model.apply(reader.parquet(f"{workspace.features.folder}/period=*").withColumn("period", period))
         self._scores = scored.select("period", "id", "score", "band", "priority_score", "priority", "model_version")
         self._folder = folder
 

@@ -23,18 +23,25 @@ from rekindle.operators.rows import by_period
 from rekindle.operators.snapshots import counted_rows, flag_complete
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.sources.location import Location
-from rekindle.streaming.jobs import LiveTable
+from rekindle.streaming.jobs import LiveSummary, LiveTable
 
 
-def live_billing_gate(invoices: DataFrame, payments: DataFrame, folder: Location, rules: Rules = DEFAULT_RULES) -> LiveTable:
+def live_billing_gate(
+    invoices: DataFrame, payments: DataFrame, folder: Location, rules: Rules = DEFAULT_RULES
+) -> LiveTable:
     """Per snapshot, the members invoiced and paying, and whether both loads are complete enough to be `ready`.
 
-    A late row can change the next month's verdict too, so every batch restates the census: two rows a month.
+    The state is each member's set of (table, snapshot), which the calendar bounds. A late row can change the
+    next month's verdict too, so all verdicts are restated after every batch.
     """
-    members = counted_rows({"invoices": invoices, "payments": payments}).dropDuplicates()
-    census = members.groupBy("source_table", "month").agg(F.count("*").alias("members"))
+    presence = (
+        counted_rows({"invoices": invoices, "payments": payments})
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("source_table", "month")).alias("loads"))
+    )
 
-    def verdicts(counts: DataFrame) -> DataFrame:
+    def verdicts(members: DataFrame) -> DataFrame:
+        counts = members.select(F.inline("loads")).groupBy("source_table", "month").agg(F.count("*").alias("members"))
         return (
             flag_complete(counts, rules)
             .groupBy(period_text(F.col("month")).alias("snapshot"))
@@ -45,7 +52,7 @@ def live_billing_gate(invoices: DataFrame, payments: DataFrame, folder: Location
             )
         )
 
-    return LiveTable(census, ("snapshot",), folder, output_mode="complete", before_store=verdicts)
+    return LiveSummary(presence, ("id",), folder, after_load=verdicts, summary_keys=("snapshot",))
 
 
 def live_inactive_members(

@@ -42,7 +42,8 @@ class UpsertTable:
 
     def _newest_rows(self) -> DataFrame:
         base = self._finished("compacted")[-1:]
-        names = [f"compacted-{batch}" for batch in base] + [f"changes-{batch}" for batch in self._finished("changes", *base)]
+        later = self._finished("changes", after=max(base, default=-1))
+        names = [f"compacted-{batch}" for batch in base] + [f"changes-{batch}" for batch in later]
         if not names:
             raise MissingInputError(f"{self.folder} has no finished batch yet")
         versions = self.folder.spark.read.parquet(*((self.folder / name).path for name in names))

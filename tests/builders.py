@@ -63,7 +63,8 @@ class Tables:
             return Decimal(str(given)) if isinstance(field.dataType, DecimalType) and given is not None else given
 
         filled = [{**_DEFAULTS, "row_no": number, **row} for number, row in enumerate(rows)]
-        return small_table(self.spark, [[value(row, field) for field in fields] for row in filled], SOURCE_SCHEMAS[name])
+        values = [[value(row, field) for field in fields] for row in filled]
+        return small_table(self.spark, values, SOURCE_SCHEMAS[name])
 
     def evaluate(self, expression: Column, schema: str, *rows) -> list:
         """The expression's value on each row, in order."""

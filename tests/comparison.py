@@ -40,7 +40,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        differences = {name: (a, b) for name, a, b in zip(actual.column_names, got, wanted, strict=True) if not _same(a, b)}
+        cells = zip(actual.column_names, got, wanted, strict=True)
+        differences = {name: (left, right) for name, left, right in cells if not _same(left, right)}
         assert not differences, f"{differences} in {got}"
 
 

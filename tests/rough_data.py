@@ -15,7 +15,7 @@ from rekindle.sources.schemas import SOURCE_SCHEMAS
 _NEVER_NULL = {"kind", "sheet", "row_no", "load_date"}
 _NOT_FINITE = [math.nan, math.inf, -math.inf, -0.0]
 _ODD_VALUES = {
-    ("sheet_rows", "id"): ["+7", "-0", "7.", ".7e1", "70e-1", "1e19", "9223372036854775807", "9223372036854775808", "."],
+    ("sheet_rows", "id"): ["+7", "-0", "7.", ".7e1", "70e-1", "1e19", str(2**63 - 1), str(2**63), "."],
     ("sheet_rows", "clv_range"): ['1. "Low"\r\n', "\\", ".", "..", "4.\N{IDEOGRAPHIC SPACE}Top\N{EM SPACE}"],
     ("holdings", "period"): ["202605\n", " 202605", "202609", "202701", "199912"],
     ("invoices", "period"): ["202605\n", "202600", "202608", "202609"],

@@ -67,10 +67,14 @@ def test_a_state_without_moves_keeps_its_members(make):
 
 def test_an_overpayment_is_not_carried_forward(make):
     invoices = make.source(
-        "invoices", monthly("202601", billed=10, overdue=5), monthly("202604", billed=7, overdue=1), monthly("202605", billed=2)
+        "invoices",
+        monthly("202601", billed=10, overdue=5),
+        monthly("202604", billed=7, overdue=1),
+        monthly("202605", billed=2),
     )
     payments = make.source("payments", monthly("202602", paid=100))
-    assert listed(roll_forward(ledger_lines(invoices, payments, make.lookups)), "period", "opening", "closing", "gap") == [
+    rolled = roll_forward(ledger_lines(invoices, payments, make.lookups))
+    assert listed(rolled, "period", "opening", "closing", "gap") == [
         ("202601", 5, 15, 0),
         ("202602", 15, 0, None),
         ("202604", 0, 7, 1),
@@ -80,8 +84,9 @@ def test_an_overpayment_is_not_carried_forward(make):
 
 @pytest.mark.parametrize("other_groups", [0, 130])
 def test_group_changes_skip_gaps_and_the_first_period(make, other_groups):
-    others = ({"kind": "product", "product_key": 10 + n, "product_group": f"{'ag'[n % 2]}{n}"} for n in range(other_groups))
-    holdings = make.source("holdings", monthly("202601", product_key=3), *(monthly("202604", product_key=k) for k in (1, 2)))
+    others = (dict(kind="product", product_key=10 + n, product_group=f"{'ag'[n % 2]}{n}") for n in range(other_groups))
+    held = [("202601", 3), ("202604", 1), ("202604", 2)]
+    holdings = make.source("holdings", *(monthly(period, product_key=key) for period, key in held))
     assert listed(group_changes(holdings, make.lookups.union(make.source("lookups", *others)))) == [
         ("202601", "credit", 1, 0, 0),
         ("202601", "health", 1, 0, 0),

@@ -48,6 +48,7 @@ def test_a_table_can_come_from_its_own_file(spark, tmp_path):
 
 
 def test_database_url_must_be_in_the_environment(spark, tmp_path):
-    config = config_from(tmp_path, "[databases.main]\nurl_variable = 'NOT_SET_HERE'\n[tables.holdings]\ndatabase = 'main'")
+    settings = "[databases.main]\nurl_variable = 'NOT_SET_HERE'\n[tables.holdings]\ndatabase = 'main'"
+    config = config_from(tmp_path, settings)
     with pytest.raises(ConfigError, match="NOT_SET_HERE"):
         config.open_sources(spark)

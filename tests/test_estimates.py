@@ -63,7 +63,8 @@ def test_bounds_estimate(spark, data_dir):
         SELECT feature, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) FROM fitted_values
         WHERE model_version = 'v1' AND kind NOT IN ('none', 'ordinal') GROUP BY feature""",
     )
-    estimated, exact = by_key(fitting.approx_scaler_bounds(spark, data_dir).toArrow(), 1), by_key(run_sql(sql, data_dir), 1)
+    estimated = by_key(fitting.approx_scaler_bounds(spark, data_dir).toArrow(), 1)
+    exact = by_key(run_sql(sql, data_dir), 1)
     assert estimated.keys() == exact.keys()
     for key, (n, lo, hi) in estimated.items():
         (ordered,) = exact[key]
@@ -79,7 +80,8 @@ def test_median_estimate(spark, data_dir):
         SELECT variable, band, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) FROM profiled_values
         WHERE band IS NOT NULL GROUP BY ALL""",
     )
-    estimated, exact = by_key(fitting.approx_band_medians(spark, data_dir).toArrow(), 2), by_key(run_sql(sql, data_dir), 2)
+    estimated = by_key(fitting.approx_band_medians(spark, data_dir).toArrow(), 2)
+    exact = by_key(run_sql(sql, data_dir), 2)
     assert estimated.keys() == exact.keys()
     for key, (n, median) in estimated.items():
         (ordered,) = exact[key]

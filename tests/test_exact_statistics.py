@@ -36,7 +36,8 @@ def _awkward_series() -> dict[str, np.ndarray]:
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_quantiles_equal_those_of_sorting(make, partitions):
     series = _awkward_series()
-    rows = make.table("name string, value double", *((name, float(v)) for name, values in series.items() for v in values))
+    pairs = [(name, float(value)) for name, values in series.items() for value in values]
+    rows = make.table("name string, value double", *pairs)
     found = exact_quantiles(rows.repartition(partitions), ["name"], LEVELS)
     for name, values in series.items():
         ordered = [Fraction(value) for value in sorted(values)]
@@ -72,6 +73,8 @@ def test_running_totals_restart_for_each_group(make, many_slices):
     rows = [(name, step, step % 7) for name, size in sizes.items() for step in range(size)]
     totals = running_totals(make.table("name string, step int, amount long", *rows), "name", "step", ["amount"])
     expected = [
-        (name, step, so_far) for name, size in sizes.items() for step, so_far in enumerate(accumulate(s % 7 for s in range(size)))
+        (name, step, so_far)
+        for name, size in sizes.items()
+        for step, so_far in enumerate(accumulate(step % 7 for step in range(size)))
     ]
     assert listed(totals) == sorted(expected, key=repr)

@@ -107,7 +107,7 @@ def test_flags_count_only_exact_spellings(make):
 
 
 def test_alerts_ignore_case_and_leading_space(make):
-    notes = [" CON ALERTA ", "\N{NO-BREAK SPACE}\tcon alerta: x", "Con  alerta", "Antes\ncon alerta", "Sin alerta", None]
+    notes = [" CON ALERTA ", "\N{NBSP}\tcon alerta: x", "Con  alerta", "Antes\ncon alerta", "Sin alerta", None]
     assert make.evaluate(text.opens_with(F.col("t"), "con alerta"), "t string", *notes) == [1, 1, 0, 0, 0, 0]
 
 

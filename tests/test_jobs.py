@@ -21,7 +21,8 @@ def contents(workspace: Workspace) -> dict[str, list]:
 
 
 def csv_rows(folder: Path) -> list[dict]:
-    return [row for file in sorted(folder.glob("*.csv")) for row in csv.DictReader(file.read_text("utf-8").splitlines())]
+    texts = (file.read_text("utf-8") for file in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,8 @@ def test_stored_version_reproduces_its_training_scores_in_any_batch(deployed):
     trained, model = deployed.training("v1"), deployed.models.load("v1")
     scores, features = trained.scores.read(), trained.scoring_input(model.scorecard)
     halves = [features.where("id < '5'"), features.where("id >= '5'").repartition(3)]
-    assert sorted((row for half in halves for row in listed(model.apply(half), *scores.columns)), key=repr) == listed(scores)
+    rescored = [row for half in halves for row in listed(model.apply(half), *scores.columns)]
+    assert sorted(rescored, key=repr) == listed(scores)
 
 
 def test_existing_version_is_not_trained_again(sources, deployed):
@@ -117,7 +119,8 @@ def test_restart_after_a_stop_equals_an_unbroken_run(sources, deployed, fresh, r
             raise InterruptedError
 
     august = Month.of(AUGUST)
-    publish_scores(fresh.features.replace(august, deployed.features.read(august)), fresh.models.load("v1"), fresh, august)
+    features = fresh.features.replace(august, deployed.features.read(august))
+    publish_scores(features, fresh.models.load("v1"), fresh, august)
     with pytest.raises(InterruptedError):
         run_scoring(sources, fresh, SEPTEMBER, "v1", on_stage=stop)
     assert listed(fresh.master.read_all()) == listed(deployed.master.read(august))

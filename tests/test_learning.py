@@ -27,7 +27,8 @@ OUTCOMES = statement(OUTCOME_TABLES, "SELECT * FROM outcomes")
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    pairs_in_order = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (len(labels) - positives))
 
 
 def newton_logistic(points: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
@@ -88,7 +89,8 @@ def members_with_balances(make, outcomes: list[int]):
 def test_a_members_own_outcome_does_not_reach_its_probability(make, folder):
     members = members_with_balances(make, [0, 0, 1] * 20)
     flipped = members.withColumn("returned", F.expr("if(id = '0', 1, returned)")).repartition(3)
-    before, after = (cross_fit_propensity(rows, folder / "models").toPandas().set_index("id") for rows in (members, flipped))
+    before = cross_fit_propensity(members, folder / "models").toPandas().set_index("id")
+    after = cross_fit_propensity(flipped, folder / "models").toPandas().set_index("id")
     same_fold = before.fold == before.fold["0"]
     assert before.probability[same_fold].equals(after.probability[same_fold])
     assert (before.probability[~same_fold] != after.probability[~same_fold]).all()

@@ -66,6 +66,9 @@ STATEMENTS = {
     fitting.zero_inflated_arrears_scaling: fitting_sql.SCALED_ARREARS,
     monitoring.score_history: monitoring_sql.SCORE_HISTORY,
     monitoring.band_migration: monitoring_sql.BAND_MIGRATION,
+    monitoring.missed_first_scores: monitoring_sql.MISSED_FIRST_SCORES,
+    monitoring.score_change_breakdown: monitoring_sql.SCORE_CHANGES,
+    monitoring.contact_gains: monitoring_sql.CONTACT_GAINS,
     monitoring.version_comparison: monitoring_sql.VERSION_COMPARISON,
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     monitoring.score_contributions: monitoring_sql.SCORE_CONTRIBUTIONS,

@@ -13,13 +13,20 @@ from tests.builders import listed
 
 SCORECARD = Scorecard(
     (
-        Dimension("usage", 0.75, (Feature("visits", Scaling.LINEAR, null_is_zero=True), Feature("spend", Scaling.LINEAR))),
+        Dimension(
+            "usage", 0.75, (Feature("visits", Scaling.LINEAR, null_is_zero=True), Feature("spend", Scaling.LINEAR))
+        ),
         Dimension("risk", 0.25, (Feature("alert", Scaling.NONE, inverted=True),)),
     ),
     priority_features=("visits",),
 )
 MODEL = Model(
-    "test", Month.parse("202606"), SCORECARD, dict.fromkeys(["visits", "spend"], Bounds(9, 0.0, 10.0)), Cuts(30, 60), Cuts(0.6, 0.9)
+    version="test",
+    trained_period=Month.parse("202606"),
+    scorecard=SCORECARD,
+    bounds=dict.fromkeys(["visits", "spend"], Bounds(9, 0.0, 10.0)),
+    band_cuts=Cuts(30, 60),
+    priority_cuts=Cuts(0.6, 0.9),
 )
 MEMBER_SCHEMA = "id string, visits int, spend double, alert int"
 
@@ -37,7 +44,8 @@ def test_zero_inflated_bounds_come_from_positive_values_only(make):
 
 
 def test_constant_feature_scales_to_zero_or_inverted_to_one(make):
-    assert fit_and_scale(make, Feature("x", Scaling.LINEAR, inverted=True), [5.0, 5.0], [4.0, 6.0, None]) == [1, 1, None]
+    feature = Feature("x", Scaling.LINEAR, inverted=True)
+    assert fit_and_scale(make, feature, [5.0, 5.0], [4.0, 6.0, None]) == [1, 1, None]
 
 
 def test_feature_unknown_in_training_stays_unknown(make):
@@ -111,14 +119,16 @@ def test_score_skips_unknown_features_but_not_unknown_dimensions(make):
 
 
 def test_worklist_orders_by_priority_then_score_then_id_as_text(make):
-    members = make.table(MEMBER_SCHEMA, ("9", 10, 9.0, 0), ("10", 50, 9.0, 0), ("2", 5, 9.0, 0), ("3", 8, 9.0, 0), ("4", 0, 0.0, 1))
+    rows = [("9", 10, 9.0, 0), ("10", 50, 9.0, 0), ("2", 5, 9.0, 0), ("3", 8, 9.0, 0), ("4", 0, 0.0, 1)]
+    members = make.table(MEMBER_SCHEMA, *rows)
     worklist = MODEL.worklist(MODEL.apply(members)).select("position", "id", "visits", "priority")
-    assert [tuple(row) for row in worklist.collect()] == [(1, "10", 50, 1), (2, "9", 10, 1), (3, "3", 8, 2), (4, "2", 5, 3)]
+    assert worklist.collect() == [(1, "10", 50, 1), (2, "9", 10, 1), (3, "3", 8, 2), (4, "2", 5, 3)]
 
 
 def test_histogram_keeps_empty_bins_and_folds_in_the_maximum(make):
     bins = histogram(make.table("score double", 0.0, 2 - 1e-12, 4.0, None), Cuts(1, 3), bins=4)
-    assert listed(bins, "bin", "lower_edge", "members", "total") == [(1, 0, 1, 4), (2, 1, 0, 4), (3, 2, 1, 4), (4, 3, 1, 4)]
+    assert listed(bins, "bin", "lower_edge", "members") == [(1, 0, 1), (2, 1, 0), (3, 2, 1), (4, 3, 1)]
+    assert set(listed(bins, "cut_low", "cut_high", "total")) == {(1, 3, 4)}
 
 
 def test_histogram_widens_a_constant_range(make):

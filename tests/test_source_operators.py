@@ -171,7 +171,8 @@ def test_demographics_come_from_the_first_row_that_has_a_partner(make, keep_repe
     tenure = make.source("segments", monthly("202608", tenure_years=None), monthly("202608", tenure_years=6.0))
     pairs = demographics.pair_with_tenure(finances, tenure, keep_repeats=keep_repeats)
     assert pairs.count() == (4 if keep_repeats else 1)
-    assert listed(demographics.summarise_demographics(pairs, ["id"]), "id", "income", "tenure_years") == [("1", 2, None)]
+    summary = demographics.summarise_demographics(pairs, ["id"])
+    assert listed(summary, "id", "income", "tenure_years") == [("1", 2, None)]
 
 
 def test_paid_ratio(make):
@@ -240,7 +241,7 @@ def test_inactivity_comes_from_the_newest_record_at_the_run(make):
 
 def test_reactivations_count_earlier_months_under_any_spelling(make):
     returns = [("7", date(2026, 3, 1)), ("007", date(2026, 3, 30)), ("7.0", date(2024, 1, 5)), ("7", date(2026, 9, 1))]
-    rows = make.source("sheet_rows", *({"sheet": "reactivations", "id": i, "reactivated_on": day} for i, day in returns))
+    rows = make.source("sheet_rows", *(dict(sheet="reactivations", id=who, reactivated_on=on) for who, on in returns))
     summary = sheets.summarise_reactivations(sheets.reactivation_months(rows, [RUN_DATE]))
     assert listed(summary, "id", "reactivation_count", "months_since_reactivation") == [("7", 2, 6)]
 
@@ -275,7 +276,8 @@ def sparse_features(make):
 
 def test_member_without_source_rows_gets_only_the_defaults(sparse_features):
     known = {name: value for name, value in sparse_features["2"].items() if value is not None}
-    zeros = ["arrears_ratio", "avg_paid", "avg_billed", "avg_overdue", "product_count", "company_count", "reactivation_count"]
+    zeros = ["arrears_ratio", "avg_paid", "avg_billed", "avg_overdue"]
+    zeros += ["product_count", "company_count", "reactivation_count"]
     assert known == {"period": "202609", "id": "2", "months_since_upgrade": 12} | dict.fromkeys(zeros, 0)
 
 

@@ -75,7 +75,8 @@ def test_half_written_master_period_stops_later_runs(make, folder):
 @pytest.mark.parametrize(("name", "write"), [("input.CSV", write_csv), ("input.Parquet", write_parquet)])
 def test_hand_kept_text_comes_back_unchanged(make, folder, name, write):
     # Made-up cell contents that tend to break CSV readers.
-    cells = ["007", "7.0", " 7\t", " ", 'say "x", y', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#1", "ñ¢", "null"]
+    cells = ["007", "7.0", " 7\t", " ", "#1", "ñ¢", "null"]
+    cells += ['say "x", y', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"']
     rows = [*enumerate(cells), (98, ""), (99, None)]
     write(make.table("row_no long, cell string", *rows).coalesce(1), folder / name)
     loaded = read_hand_kept_file(make.spark, (folder / name).path, "row_no long, cell string")
@@ -120,7 +121,8 @@ def test_foreign_columns_are_renamed_and_cast(make):
 def model():
     scorecard = DEFAULT_SCORECARD.with_labels("clv_band", ["Pequeño", "Grande"])
     bounds = {"balance": Bounds(3, 0.1 + 0.2, 1e300), "avg_paid": Bounds()}
-    return Model("v1.0", JULY, scorecard.with_weights(dict.fromkeys(scorecard.weights, 0.2)), bounds, Cuts(44, 53), Cuts(1 / 3, 2 / 3))
+    reweighted = scorecard.with_weights(dict.fromkeys(scorecard.weights, 0.2))
+    return Model("v1.0", JULY, reweighted, bounds, Cuts(44, 53), Cuts(1 / 3, 2 / 3))
 
 
 def test_versions_load_exactly_and_never_change(folder, model):

@@ -80,7 +80,8 @@ def test_late_status_moves_the_first_snapshot_back(make, folder, feed):
     status = feed("member_status")
     members = live.live_inactive_members(status.stream, make.lookups, folder / "live")
     for period in ("202608", "202601"):
-        status.deliver(*(monthly(p, status_key=INACTIVE) for p in (period, "202608")), monthly("202512", status_key=ACTIVE))
+        repeats = [monthly("202608", status_key=INACTIVE), monthly("202512", status_key=ACTIVE)]
+        status.deliver(monthly(period, status_key=INACTIVE), *repeats)
         members.catch_up()
     assert listed(members.read()) == [("1", "202601", "202608", 2)]
 
@@ -101,7 +102,10 @@ def test_older_record_delivered_later_does_not_replace_the_newest(folder, feed):
     newest = live.live_member_records(log.stream, folder / "live")
     log.deliver({"row_no": 5, "created_at": datetime(2026, 5, 1)})
     newest.catch_up()
-    log.deliver(*({"row_no": 6 + n, "created_at": datetime(2026, 5 - n, 1), "status_changed_at": datetime(2026, 1, 1)} for n in (0, 1)))
+    log.deliver(
+        {"row_no": 6, "created_at": datetime(2026, 5, 1), "status_changed_at": datetime(2026, 1, 1)},
+        {"row_no": 7, "created_at": datetime(2026, 4, 1), "status_changed_at": datetime(2026, 1, 1)},
+    )
     newest.catch_up()
     assert listed(newest.read()) == [("1", 5, datetime(2026, 5, 1), None, 3)]
 
