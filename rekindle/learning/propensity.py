@@ -70,7 +70,7 @@ def cross_fit_propensity(
     """`id, returned, fold, probability`, each member scored by a model that was fitted on the other folds.
 
     Members are dealt to the folds in turn, in an order that depends on their ids alone. The models and their
-    held-out quality are stored under `folder`.
+    held-out quality are stored in `folder`, which must be new.
     """
     terms = predictors(scorecard)
     members = in_fixed_layout(outcomes.select("id", "returned", F.array(*terms.values()).alias("inputs")))

@@ -63,7 +63,7 @@ def _cluster(points: DataFrame, dimensions: Sequence[str], segments: int, seed:
 def segment_members(
     scores: DataFrame, dimensions: Sequence[str], folder: Location, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each scored member's `segment` and `distance` to that segment's mean. The means are stored under `folder`."""
+    """Each scored member's `segment` and `distance` to that segment's mean. The means go to the new `folder`."""
     points = in_fixed_layout(scores.select("id", *dimensions)).dropna()
     centres, means = ([], []) if points.isEmpty() else _cluster(points, dimensions, segments, seed)
     write_parquet(small_table(folder.spark, enumerate(means), "segment int, centre array<double>").coalesce(1), folder)

@@ -58,10 +58,10 @@ def trailing_averages(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
     `history` holds each run's snapshot totals and is read twice, so it should be stored or checkpointed.
     """
-    age = F.col("anchor_month") - period_index("period")
+    month = period_index("period")
     averages = (
-        with_anchor_month(history, history)
-        .where(age.between(0, rules.billing_months - 1))
+        with_anchor_month(history, month)
+        .where((F.col("anchor_month") - month).between(0, rules.billing_months - 1))
         .groupBy(*RUN_MEMBER)
         .agg(*_averages(F.sum("billed"), F.sum("paid"), F.sum("overdue"), F.count("overdue"), rules.billing_months))
     )

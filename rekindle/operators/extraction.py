@@ -31,9 +31,11 @@ BROADCAST_MEMBERS = 500_000
 
 
 def extract_holdings(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
-    """Each run's product counts, from `months` snapshots up to its newest."""
+    """Each run's product counts, from `months` snapshots up to the one that `is_newest`."""
     counts = count_product_groups(in_snapshots(sources["holdings"], newest, months), sources["lookups"])
-    return snapshots_for_runs(counts, newest, months)
+    run_date, snapshot = F.col("run_date"), F.col("snapshot")
+    is_newest = any_of((run_date == day) & (snapshot == str(month)) for day, month in newest.items())
+    return snapshots_for_runs(counts, newest, months).withColumn("is_newest", is_newest)
 
 
 def extract_billing(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
@@ -59,11 +61,6 @@ def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules
     return population.join(time_inactive(sources["member_records"], run_dates), RUN_MEMBER, "left")
 
 
-def _newest_snapshot(history: DataFrame, newest: Snapshots) -> DataFrame:
-    run_date, snapshot = F.col("run_date"), F.col("snapshot")
-    return history.where(any_of((run_date == day) & (snapshot == str(month)) for day, month in newest.items()))
-
-
 def _ungated_tables(sources: Sources, run_dates: Sequence[date], rules: Rules) -> dict[str, DataFrame]:
     """The extracts that need no snapshot to be chosen."""
     tables = sources.open_all()
@@ -97,8 +94,8 @@ class RawTables(Mapping[str, DataFrame]):
     source with no complete snapshot, before anything is written.
 
     With a `store`, each table is cut down to the population and handed to it, as the record of the run.
-    Without one, only the two histories are, and they are checkpointed: their newest period depends on who is
-    in them. The other tables then still cover everyone, which the feature joins put right at no extra cost.
+    Without one, only the two histories are cut down, because their newest period depends on who is in them.
+    The other tables then still cover everyone, which the feature joins put right at no extra cost.
     """
 
     def __init__(
@@ -128,7 +125,7 @@ class RawTables(Mapping[str, DataFrame]):
         self._tables: dict[str, DataFrame] = {}
         self._plans: dict[str, Callable[[], DataFrame]] = {
             "population": lambda: population,
-            "product_counts": lambda: _newest_snapshot(self["product_history"], snapshots["holdings"]),
+            "product_counts": lambda: self["product_history"].where("is_newest").drop("is_newest"),
             "product_history": lambda: extract_holdings(narrowed, snapshots["holdings"], rules.holdings_months),
             "profile": lambda: extract_profiles(sources, snapshots["profiles"]),
             "demographics": demographics,
@@ -156,6 +153,6 @@ class RawTables(Mapping[str, DataFrame]):
             # The first two hold nobody else already, and the ratings keep their ids as they were typed.
             as_is = name in ("population", "product_counts", "clv")
             return self._store(name, rows if as_is else of_population(rows, self._population))
-        if name in ("product_history", "billing"):
-            return checkpoint(of_population(rows, self._population))
-        return rows
+        if name == "billing":
+            return checkpoint(of_population(rows, self._population).drop("overdue_paid"))
+        return of_population(rows, self._population) if name == "product_history" else rows

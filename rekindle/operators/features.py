@@ -12,7 +12,7 @@ from rekindle.months import Month
 from rekindle.operators.billing import trailing_averages
 from rekindle.operators.demographics import protection_to_income, summarise_demographics
 from rekindle.operators.extraction import RawTables
-from rekindle.operators.holdings import current_product_count, upgrade_recency
+from rekindle.operators.holdings import summarise_holdings
 from rekindle.operators.profiles import summarise_profiles
 from rekindle.operators.rows import RUN_MEMBER
 from rekindle.operators.sheets import summarise_reactivations, value_labels
@@ -65,7 +65,7 @@ def build_features(raw: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -
     """
     members, products, billing = together(
         lambda: checkpoint(_member_attributes(raw, rules)),
-        lambda: checkpoint(_product_features(raw, rules)),
+        lambda: summarise_holdings(raw["product_history"], rules),
         lambda: checkpoint(trailing_averages(raw["billing"], rules)),
     )
     across_sources = {
@@ -91,8 +91,8 @@ def compute_features(sources: Sources, run_dates: Sequence[date], rules: Rules =
 def _attach(members: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
     """Join tables that have at most one row per run and member, so no key is hot and no row multiplies.
 
-    They grow with the membership and come out of aggregates on these same keys, so a merge join needs no
-    further shuffle and nothing is broadcast.
+    They grow with the membership, so none is broadcast. Those that come straight out of an aggregate on these
+    same keys are merged without a further shuffle.
     """
     for summary in summaries:
         members = members.join(summary.hint("merge"), RUN_MEMBER, "left")
@@ -112,8 +112,3 @@ def _member_attributes(raw: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
         demographics,
     ]
     return _attach(raw["population"], summaries)
-
-
-def _product_features(raw: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    upgrades = upgrade_recency(raw["product_history"], rules).select(*RUN_MEMBER, "months_since_upgrade")
-    return _attach(upgrades, [current_product_count(raw["product_counts"])])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
-from rekindle.operators.rows import RUN_MEMBER, identified, with_anchor_month
+from rekindle.operators.rows import RUN_MEMBER, identified, latest_before_run, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
+from rekindle.session import checkpoint
 
 _BITS_IN_LONG = 64
 
@@ -47,11 +48,6 @@ def count_product_groups(holdings: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def current_product_count(counts: DataFrame) -> DataFrame:
-    """Each member's count in a run's snapshot. Late rows can add older periods to it; the latest one counts."""
-    return counts.groupBy(*RUN_MEMBER).agg(F.max_by("product_count", period_index("period")).alias("product_count"))
-
-
 def flag_upgrades(counts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Set each count beside the member's previous observed one, and flag a rise as an `upgrade`.
 
@@ -64,15 +60,21 @@ def flag_upgrades(counts: DataFrame, keys: Sequence[str], order: Sequence[str])
     return compared.withColumn("upgrade", F.expr("(product_count > previous_count) IS TRUE"))
 
 
-def upgrade_recency(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Months from each member's last upgrade to the end of the history; its whole length if there was none.
+def summarise_holdings(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per run and member, the current `product_count` and the months from the last upgrade to the history's end.
 
-    `history` holds each run's product counts and is read twice, so it should be stored or checkpointed.
+    Late rows can add older periods to the newest snapshot; its latest period gives the count. A member with no
+    upgrade gets the whole length of the history. The history is read once, and only the summary is checkpointed.
     """
-    last_upgrades = (
+    month = period_index("period")
+    members = checkpoint(
         flag_upgrades(history, RUN_MEMBER, ["period", "snapshot"])
         .groupBy(*RUN_MEMBER)
-        .agg(F.max(F.when(F.col("upgrade"), period_index("period"))).alias("upgrade_month"))
+        .agg(
+            F.max_by("product_count", F.when(F.col("is_newest"), month)).alias("product_count"),
+            F.max(F.when(F.col("upgrade"), month)).alias("upgrade_month"),
+            latest_before_run(month).alias("latest_month"),
+        )
     )
-    distance = F.coalesce(F.expr("anchor_month - upgrade_month"), F.lit(rules.holdings_months))
-    return with_anchor_month(last_upgrades, history).withColumn("months_since_upgrade", distance)
+    distance = F.coalesce(F.col("anchor_month") - F.col("upgrade_month"), F.lit(rules.holdings_months))
+    return with_anchor_month(members, F.col("latest_month")).withColumn("months_since_upgrade", distance)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.calendar import loaded_in, month_index, period_index, period_of
+from rekindle.functions.calendar import loaded_in, month_index, period_of
 from rekindle.months import Month
 
 RUN_MEMBER = ["run_date", "id"]
@@ -92,15 +92,17 @@ def of_population(rows: DataFrame, population: DataFrame) -> DataFrame:
     return rows.join(population, RUN_MEMBER, "left_semi")
 
 
-def with_anchor_month(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `anchor_month`: the latest period before the run's own that anyone has in the run's `history`.
+def latest_before_run(month: Column) -> Column:
+    """Aggregate to the latest month index that is before the run's own month."""
+    return F.max(F.when(month < month_index("run_date"), month))
+
+
+def with_anchor_month(rows: DataFrame, month: Column) -> DataFrame:
+    """Add `anchor_month`: the latest `month` before the run's own that any of the run's rows has.
 
     Windows end there rather than at a fixed month, so they move back whole when a late load makes the run
-    use an older snapshot. A history with no earlier period anchors at the month before the run.
+    use an older snapshot. With no earlier month, it is the month before the run. `rows` is read twice.
     """
-    run_month, month = month_index("run_date"), period_index("period")
-    anchors = history.groupBy("run_date").agg(
-        F.coalesce(F.max(F.when(month < run_month, month)), run_month - 1).alias("anchor_month")
-    )
-    one_row_per_run = F.broadcast(anchors)
+    anchor = F.coalesce(latest_before_run(month), month_index("run_date") - 1)
+    one_row_per_run = F.broadcast(rows.groupBy("run_date").agg(anchor.alias("anchor_month")))
     return rows.join(one_row_per_run, "run_date")

@@ -20,7 +20,7 @@ def run_delivery(workspace: Workspace, period: Month, delivery_folder: str) -> d
 
     def deliver(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = Location(spark, delivery_folder) / str(period) / name
-        write_csv(rows, folder)
+        write_csv(rows, folder, replace=True)
         return name, read_csv(spark, folder.path, rows.schema)
 
     return dict(

@@ -13,7 +13,7 @@ from rekindle.scorecard.cuts import BANDS, Cuts
 from rekindle.scorecard.definition import Scorecard
 from rekindle.scorecard.profiling import band_profile, histogram, wide_profile
 from rekindle.session import checkpoint, together
-from rekindle.sources.files import read_csv, write_csv
+from rekindle.sources.files import write_csv
 from rekindle.sources.location import Location
 from rekindle.sources.workspace import Workspace
 
@@ -29,9 +29,10 @@ def profiled_columns(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
 
 
 def _write_report(report: DataFrame, folder: Location, *order: Column | str) -> DataFrame:
-    """Write one sorted CSV file and return it as stored. Reports have under a hundred rows for any population."""
-    write_csv(report.repartition(1).sortWithinPartitions(*order), folder)
-    return read_csv(folder.spark, folder.path, report.schema)
+    """Write one sorted CSV file and return its rows. Reports have under a hundred for any population."""
+    in_order = checkpoint(report.repartition(1).sortWithinPartitions(*order))
+    write_csv(in_order, folder, replace=True)
+    return in_order
 
 
 def write_histogram(scored: DataFrame, cuts: Cuts, reports: Location) -> DataFrame:

@@ -11,7 +11,7 @@ from rekindle.operators.billing import AMOUNTS, ledger_lines, rolling_averages,
 from rekindle.operators.contacts import count_exit_intents, count_tickets
 from rekindle.operators.demographics import pair_with_tenure, protection_to_income, summarise_demographics
 from rekindle.operators.extraction import extract_billing, extract_demographics, extract_holdings, extract_profiles
-from rekindle.operators.holdings import count_product_groups, upgrade_recency
+from rekindle.operators.holdings import count_product_groups, summarise_holdings
 from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows, summarise_profiles
 from rekindle.operators.records import time_inactive
@@ -110,8 +110,8 @@ def months_since_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each member last took up more product groups, as September's run sees it."""
     sources = Sources(spark, data_dir)
     newest = require_snapshots(sources, [SEPTEMBER], ["holdings"])["holdings"]
-    history = checkpoint(extract_holdings(sources, newest, DEFAULT_RULES.holdings_months))
-    return upgrade_recency(history).select(
+    history = extract_holdings(sources, newest, DEFAULT_RULES.holdings_months)
+    return summarise_holdings(history).select(
         "id",
         period_text(F.col("anchor_month")).alias("reference_period"),
         period_text(F.col("upgrade_month")).alias("upgrade_period"),

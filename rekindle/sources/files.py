@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,15 +63,20 @@ def read_sheets(spark: SparkSession, clv_path: str, reactivations_path: str) ->
     return sheets.select(F.monotonically_increasing_id().alias("row_no"), "*")
 
 
-def write_parquet(rows: DataFrame, folder: Location) -> DataFrame:
-    """Make `rows` the content of an output folder and return them as stored."""
-    rows.write.mode("overwrite").options(**_MARK_WHEN_FINISHED).parquet(folder.path)
+def _writer(rows: DataFrame, replace: bool) -> DataFrameWriter:
+    """Only the folders that a job names itself, such as one period of one of its tables, are ever replaced."""
+    return rows.write.mode("overwrite" if replace else "errorifexists").options(**_MARK_WHEN_FINISHED)
+
+
+def write_parquet(rows: DataFrame, folder: Location, *, replace: bool = False) -> DataFrame:
+    """Write `rows` to a new folder, unless told to `replace` an earlier output, and return them as stored."""
+    _writer(rows, replace).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def write_csv(rows: DataFrame, folder: Location) -> None:
-    """Make `rows` the content of an output folder: one UTF-8 file per partition, named in partition order."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, **_MARK_WHEN_FINISHED).csv(folder.path)
+def write_csv(rows: DataFrame, folder: Location, *, replace: bool = False) -> None:
+    """Like `write_parquet`, but as one UTF-8 file per partition, named in partition order."""
+    _writer(rows, replace).options(**_CSV_DIALECT).csv(folder.path)
 
 
 def is_finished(folder: Location) -> bool:

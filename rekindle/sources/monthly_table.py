@@ -43,7 +43,7 @@ class MonthlyTable:
 
     def replace(self, month: Month, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of one month, even if there are none, and return them as stored."""
-        stored = write_parquet(rows.drop(self.column), self.month_folder(month))
+        stored = write_parquet(rows.drop(self.column), self.month_folder(month), replace=True)
         return stored.select(F.lit(str(month)).alias(self.column), "*")
 
     def load(self, rows: DataFrame) -> DataFrame:

@@ -38,16 +38,22 @@ def with_progress(writer: DataStreamWriter, folder: Location, every: str | None)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `_STATE_DEFAULTS` where the session sets nothing. A stream copies its settings as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings for a stream that is about to start. It copies them, so the caller's session gets its own back."""
+    settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -75,15 +81,19 @@ class LiveTable:
     def _store(self, changed: DataFrame, batch: int) -> None:
         self._table.upsert(self.before_store(changed), batch)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Follow the sources, with a batch `every` so often (say '5 minutes'), or else until caught up."""
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Follow the sources, with a batch `every` so often (say '5 minutes'), or else until caught up.
+
+        The first start fixes the number of `state_partitions` for good; by default it is the session's number of
+        shuffle partitions. Every batch commits each of them, so more than the cluster has cores only adds delay.
+        """
         writer = self.aggregate.writeStream.outputMode("update").foreachBatch(self._store)
-        with _state_on_disk(self.folder.spark):
+        with _state_settings(self.folder.spark, state_partitions):
             return with_progress(writer, self.folder, every).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Work through everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
 
     def read(self) -> DataFrame:
         return self.after_load(self._table.read())

@@ -27,10 +27,11 @@ class UpsertTable:
         self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        write_parquet(rows.withColumn("batch", F.lit(batch).cast("long")), self.folder / f"changes-{batch}")
+        stamped = rows.withColumn("batch", F.lit(batch).cast("long"))
+        write_parquet(stamped, self.folder / f"changes-{batch}", replace=True)
         compacted = self.folder / f"compacted-{batch}"
         if (batch + 1) % self.compact_every == 0 and not is_finished(compacted):
-            write_parquet(self._newest_rows(), compacted)
+            write_parquet(self._newest_rows(), compacted, replace=True)
 
     def read(self) -> DataFrame:
         return self._newest_rows().drop("batch")

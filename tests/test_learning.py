@@ -89,7 +89,7 @@ def members_with_balances(make, outcomes: list[int]):
 def test_a_members_own_outcome_does_not_reach_its_probability(make, folder):
     members = members_with_balances(make, [0, 0, 1] * 20)
     flipped = members.withColumn("returned", F.expr("if(id = '0', 1, returned)")).repartition(3)
-    before = cross_fit_propensity(members, folder / "models").toPandas().set_index("id")
+    before = cross_fit_propensity(members, folder / "earlier").toPandas().set_index("id")
     after = cross_fit_propensity(flipped, folder / "models").toPandas().set_index("id")
     same_fold = before.fold == before.fold["0"]
     assert before.probability[same_fold].equals(after.probability[same_fold])

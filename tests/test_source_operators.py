@@ -107,8 +107,12 @@ def test_upgrades_skip_gaps_and_count_from_the_end_of_the_history(make):
         ("dated ahead", "202606", "202606", 1),
         ("dated ahead", "202610", "202607", 2),
     )
-    recency = holdings.upgrade_recency(for_the_run(history))
-    assert listed(recency, "id", "months_since_upgrade") == [("dated ahead", -3), ("first product", 12), ("rose", 3)]
+    summary = holdings.summarise_holdings(for_the_run(history).withColumn("is_newest", F.col("snapshot") == "202607"))
+    assert listed(summary, "id", "months_since_upgrade", "product_count") == [
+        ("dated ahead", -3, 2),
+        ("first product", 12, None),
+        ("rose", 3, 2),
+    ]
 
 
 def test_billing_keeps_one_sided_months_and_exact_cents(make):
@@ -252,8 +256,8 @@ def test_first_rating_wins_even_without_a_label(make):
     assert listed(sheets.value_labels(sheets.value_ratings(rows))) == [("7", None)]
 
 
-@pytest.fixture(scope="module")
-def sparse_features(make):
+@pytest.fixture(scope="module", params=[2, 1], ids=["population broadcast", "population too large to broadcast"])
+def sparse_features(make, request):
     """Member 1 is in every gated source and member 2 in none; only the outsider 3 has a line for August."""
     rows = {
         "member_status": [monthly("202609", id=member, status_key=INACTIVE) for member in ("1", "2")],
@@ -269,7 +273,9 @@ def sparse_features(make):
         "segments": [monthly("202608", tenure_years=2.0)],
     }
     tables = {name: make.source(name, *rows.get(name, [])) for name in SOURCE_SCHEMAS} | {"lookups": make.lookups}
-    features = compute_features(Sources(make.spark, tables=tables), [RUN_DATE])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rekindle.operators.extraction.BROADCAST_MEMBERS", request.param)
+        features = compute_features(Sources(make.spark, tables=tables), [RUN_DATE])
     assert features.dtypes == [("period", "string"), ("id", "string"), *FEATURE_TYPES.items()]
     return {row.id: row.asDict() for row in features.collect()}
 

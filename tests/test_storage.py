@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError, MissingInputError, RekindleError, UnsupportedFormatError, VersionExistsError
@@ -83,6 +84,14 @@ def test_hand_kept_text_comes_back_unchanged(make, folder, name, write):
     assert dict(loaded.collect()) == dict(enumerate(cells)) | {98: None, 99: None}
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_an_existing_folder_is_not_written_over(make, folder, write):
+    (folder / "notes.txt").touch()
+    with pytest.raises(AnalysisException, match="already exists"):
+        write(make.table("id string", "1"), folder)
+    assert folder.children() == ["notes.txt"]
+
+
 def test_csv_keeps_every_digit_of_a_double(make, folder):
     values = [0.1 + 0.2, 1e-300, 2 / 3]
     write_csv(make.table("x double", *values), folder / "out")
@@ -172,6 +181,7 @@ def test_a_failing_step_waits_for_the_others(spark):
 @pytest.fixture(scope="module")
 def database_url(spark):
     """An embedded, in-memory Derby database with made-up rows. It opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
     statement.execute("CREATE TABLE log (seq BIGINT, member VARCHAR(20), loaded DATE, made TIMESTAMP)")

@@ -113,7 +113,7 @@ def test_older_record_delivered_later_does_not_replace_the_newest(folder, feed):
 def test_a_running_stream_keeps_contact_counts_current(spark, folder, feed):
     contacts = feed("contacts")
     counts = live.live_contact_counts(contacts.stream, [RUN_DATE.replace(month=8), RUN_DATE], folder / "live")
-    query = counts.start(every="100 milliseconds")
+    query = counts.start(every="100 milliseconds", state_partitions=3)
     try:
         contacts.deliver({"kind": "ticket", "category": "Queja", "registered_at": datetime(2026, 1, 1)})
         query.processAllAvailable()
@@ -122,7 +122,9 @@ def test_a_running_stream_keeps_contact_counts_current(spark, folder, feed):
     finally:
         query.stop()
     assert listed(counts.read()) == [("202608", "1", 1, 0), ("202609", "1", 1, 1)]
-    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    state = query.lastProgress["stateOperators"][0]
+    assert "rocksdbGetCount" in state["customMetrics"] and state["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
