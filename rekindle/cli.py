@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from rekindle.config import Config, load_config
 from rekindle.errors import ConfigError, RekindleError
 from rekindle.months import Month
@@ -16,6 +18,7 @@ from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_scoring
 from rekindle.plans.training import run_training
+from rekindle.scorecard.cuts import HIGH
 from rekindle.session import build_session
 from rekindle.sources.workspace import Workspace
 
@@ -58,6 +61,11 @@ def _required(config: Config, name: str) -> str:
     return getattr(config, name)
 
 
+def _summary(scores: DataFrame) -> str:
+    counts = scores.selectExpr("count(*)", "count_if(is_new)", f"count_if(band = '{HIGH}')", "count_if(score IS NULL)")
+    return "{} inactive members: {} new, {} to contact, {} without a score".format(*counts.first())
+
+
 def _run(arguments: argparse.Namespace, config: Config) -> None:
     folder, run_date = _required(config, "workspace"), arguments.run_date
     spark = build_session()
@@ -67,7 +75,7 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
             version, sources = _required(config, "version"), config.open_sources(spark)
             run_training(sources, workspace, run_date, version, scorecard=config.scorecard, rules=config.rules)
         case "score":
-            run_scoring(
+            scores = run_scoring(
                 config.open_sources(spark),
                 workspace,
                 run_date,
@@ -76,6 +84,7 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
                 rules=config.rules,
                 resume=arguments.resume,
             )
+            print(_summary(scores))
         case "extract":
             run_extraction(config.open_sources(spark), workspace, run_date, config.rules)
         case "features":

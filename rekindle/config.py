@@ -15,7 +15,7 @@ from rekindle.errors import ConfigError
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.sources.database import Database
-from rekindle.sources.files import read_file, read_sheets
+from rekindle.sources.files import read_sheets
 from rekindle.sources.schemas import SOURCE_SCHEMAS
 from rekindle.sources.tables import Sources
 
@@ -87,9 +87,9 @@ class Config:
             tables["sheet_rows"] = read_sheets(spark, self.sheets.clv, self.sheets.reactivations)
         return Sources(spark, self.sources, tables)
 
-    def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> DataFrame:
+    def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> str | DataFrame:
         if table.file:
-            return read_file(spark, table.file, SOURCE_SCHEMAS[name])
+            return table.file
         database = self.databases[table.database].connect()
         return database.read(spark, table.table or name, SOURCE_SCHEMAS[name], table.columns)
 

@@ -25,10 +25,11 @@ def run_extraction(
 ) -> dict[str, DataFrame]:
     """Store the run's eleven raw tables under its period and return them as stored.
 
-    Nothing is written if a source is missing, the population is empty or a snapshot cannot be resolved.
+    Nothing is written if a source or column is missing, the population is empty or a snapshot cannot be resolved.
     A rerun replaces that period only. `keep_repeats` stores every pairing of a member's repeated demographics
     and segments rows, for auditing; without it, only the pairs that features can use.
     """
+    sources.check()
     period = Month.of(run_date)
 
     def store(name: str, rows: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def run_scoring(
     model = workspace.models.load(version)
     period = Month.of(run_date)
     if resume and workspace.features.has(period):
+        log.info("resuming from the stored features of %s", period)
         features = workspace.scoring_input(model.scorecard, period)
     else:
         features = run_feature_build(sources, workspace, run_date, rules)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rekindle.errors import RekindleError
+from rekindle.errors import ConfigError
 from rekindle.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,7 +41,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise RekindleError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            raise ConfigError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rekindle-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

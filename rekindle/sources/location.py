@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from rekindle.errors import ConfigError
+
 
 class Location:
     """A file or folder, for the little bookkeeping that DataFrame readers and writers do not cover."""
@@ -14,8 +16,9 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        if not self.path:
-            raise ValueError("a location needs a path below the root of its file system")
+        # Spark would write to a path with wildcards literally, but read back whatever they match.
+        if not self.path or set(self.path) & set("*?[]{}"):
+            raise ConfigError(f"{path!r} must be a path below the root of its file system, without wildcards")
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

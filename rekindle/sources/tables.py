@@ -3,35 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rekindle.errors import MissingInputError
+from rekindle.errors import ConfigError, MissingInputError
+from rekindle.session import together
 from rekindle.sources.files import read_file
 from rekindle.sources.schemas import SOURCE_SCHEMAS
 
 
 class Sources:
-    """Source tables by name, opened on first use.
+    """Source tables by name, opened on first use with their declared schemas.
 
-    A table comes from `<folder>/<name>.parquet`, unless `tables` supplies it, say from a database or a CSV file.
+    A table comes from `<folder>/<name>.parquet`, unless `tables` gives it another file or a ready DataFrame, such
+    as one read from a database.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, str | DataFrame] | None = None
+    ):
+        given = {name: f"{folder}/{name}.parquet" for name in SOURCE_SCHEMAS if folder} | dict(tables or {})
+        if unknown := sorted(set(given) - set(SOURCE_SCHEMAS)):
+            raise ConfigError(f"not source tables: {', '.join(unknown)}")
         self.spark = spark
-        self._folder = folder
-        self._tables = dict(tables or {})
-        unknown = sorted(set(self._tables) - set(SOURCE_SCHEMAS))
-        if unknown:
-            raise ValueError(f"not source tables: {', '.join(unknown)}")
+        self._files = {name: source for name, source in given.items() if isinstance(source, str)}
+        self._tables = {name: source for name, source in given.items() if not isinstance(source, str)}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self._folder is None:
+            if name not in self._files:
                 raise MissingInputError(f"no source is given for table {name}")
-            self._tables[name] = read_file(self.spark, f"{self._folder}/{name}.parquet", SOURCE_SCHEMAS[name])
+            self._tables[name] = read_file(self.spark, self._files[name], SOURCE_SCHEMAS[name])
         return self._tables[name]
 
     def open_all(self) -> dict[str, DataFrame]:
-        """Open every table now, so that a missing one stops a job before it has written anything."""
         return {name: self[name] for name in SOURCE_SCHEMAS}
+
+    def check(self) -> None:
+        """Fail unless every table is there with all of its declared columns.
+
+        Spark reads a column that a Parquet file lacks as null, so one renamed upstream would otherwise pass for
+        members who have no arrears or no products.
+        """
+        together(*(partial(self._check_columns, name) for name in SOURCE_SCHEMAS))
+
+    def _check_columns(self, name: str) -> None:
+        rows, file = self[name], self._files.get(name, "")
+        stored = self.spark.read.parquet(file) if file.lower().endswith(".parquet") else rows
+        present = {column.lower() for column in stored.columns}
+        if missing := [column for column in StructType.fromDDL(SOURCE_SCHEMAS[name]).names if column not in present]:
+            raise MissingInputError(f"table {name} lacks the columns {', '.join(missing)}")

@@ -162,6 +162,13 @@ def test_a_missing_source_stops_the_run_before_any_write(spark, sources, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+def test_a_renamed_column_is_not_read_as_nulls(spark, source_dir, sources, tmp_path):
+    renamed = f"{tmp_path}/invoices.parquet"
+    sources["invoices"].withColumnRenamed("overdue", "arrears").write.parquet(renamed)
+    with pytest.raises(MissingInputError, match="invoices lacks the columns overdue"):
+        run_extraction(Sources(spark, source_dir, {"invoices": renamed}), Workspace(spark, str(tmp_path)), SEPTEMBER)
+
+
 def test_command_line_lists_versions_and_reports_refusals(deployed, capsys, caplog):
     assert main(["versions", "--workspace", deployed.folder.path]) == 0
     assert capsys.readouterr().out.startswith("v1: trained on 202606")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from rekindle.errors import ConfigError, MissingInputError, RekindleError, UnsupportedFormatError, VersionExistsError
+from rekindle.errors import ConfigError, MissingInputError, UnsupportedFormatError, VersionExistsError
 from rekindle.functions.calendar import loaded_in
 from rekindle.months import Month
 from rekindle.plans.master import merge_into_master
@@ -20,6 +20,7 @@ from rekindle.scorecard.model import Model
 from rekindle.session import scratch_folder, together
 from rekindle.sources.database import Database
 from rekindle.sources.files import read_csv, read_hand_kept_file, read_sheets, write_csv, write_parquet
+from rekindle.sources.location import Location
 from rekindle.sources.model_store import ModelStore
 from rekindle.sources.monthly_table import MonthlyTable
 from rekindle.sources.schemas import conform
@@ -159,10 +160,16 @@ def test_version_names_cannot_leave_the_store(folder, version):
         ModelStore(folder).load(version)
 
 
+@pytest.mark.parametrize("path", ["", "/", "/data/run[1]", "/data/*"])
+def test_root_and_wildcard_paths_are_refused(spark, path):
+    with pytest.raises(ConfigError):
+        Location(spark, path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A made-up stand-in for a cluster session that has no checkpoint folder.
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RekindleError, match="spark.checkpoint.dir"):
+    with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
 
 
