@@ -22,7 +22,7 @@ def restatements(lines: DataFrame) -> DataFrame:
     per_member = lines.groupBy(*ledger_period, "id", delay.alias("delay")).agg(
         F.count("*").alias("lines"), F.sum(_or_zero("billed", "paid")).alias("amount")
     )
-    first_delay = F.min("delay").over(Window.partitionBy(*ledger_period, "id"))
+    first_delay = F.min("delay").over(Window.partitionBy("id", *ledger_period))
     loads = (
         per_member.withColumn("is_first", F.col("delay") == first_delay)
         .groupBy(*ledger_period, "delay")

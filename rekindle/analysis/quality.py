@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_of, period_text
 from rekindle.functions.numbers import finite
+from rekindle.operators.broadcasts import broadcast_if_short
 from rekindle.operators.rows import identified, stack_named
 
 
@@ -29,7 +30,7 @@ def audit_loads(facts: DataFrame, known_codes: DataFrame) -> DataFrame:
     finds the repeats and leaves each test to be made once per distinct row.
     """
     (code,) = known_codes.columns
-    known = known_codes.distinct().withColumn("known", F.lit(True))
+    known = broadcast_if_short(known_codes).distinct().withColumn("known", F.lit(True))
     distinct_rows = facts.groupBy(*facts.columns).agg(F.count("*").alias("copies")).join(known, code, "left")
     valid = F.coalesce(is_valid_period(F.col("period")), F.lit(False))
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDING = " \t\r\n"
-_SHORT_INTEGER = r"\A[0-9]{1,18}(?:\.0*)?\z"
-_DECIMAL_NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+_PADDING = r"[ \t\r\n]*+"
+_DECIMAL_NUMBER = rf"\A{_PADDING}([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?{_PADDING}\z"
+# Nearly every id is of this kind, where the group is the answer as it stands.
+_SHORT_INTEGER = rf"\A{_PADDING}0*+([0-9]{{1,18}})(?:\.0*+)?{_PADDING}\z"
 _LONG_DIGITS = 19
 
 
@@ -17,11 +18,10 @@ def normalize_id(raw: Column) -> Column:
     Anything that is not a whole number within 64 bits gives null, so it can never match a member.
     No floating point is involved, so long numbers keep every digit.
     """
-    text = F.btrim(raw.cast("string"), F.lit(_PADDING))
-    digits = F.when(text.rlike(_SHORT_INTEGER), F.substring_index(text, ".", 1)).when(
-        text.rlike(_DECIMAL_NUMBER), _whole_digits(text)
-    )
-    return digits.try_cast("long").cast("string")
+    text = raw.cast("string")
+    short = F.nullif(F.regexp_extract(text, _SHORT_INTEGER, 1), F.lit(""))
+    any_other = F.when(text.rlike(_DECIMAL_NUMBER), _whole_digits(text).try_cast("long").cast("string"))
+    return F.coalesce(short, any_other)
 
 
 def _whole_digits(number: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
-from rekindle.operators.rows import RUN_MEMBER, identified, stack_named, with_anchor_month
+from rekindle.operators.broadcasts import broadcast_if_short
+from rekindle.operators.rows import MEMBER_RUN, identified, stack_named, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
 
 AMOUNTS = ("overdue", "billed", "overdue_paid", "paid")
@@ -20,7 +21,7 @@ def ledger_lines(invoices: DataFrame, payments: DataFrame, lookups: DataFrame) -
     The other side's amounts are null on each line, so one grouping of this table does the work of two
     groupings and a full outer join.
     """
-    concepts = lookups.where("kind = 'concept'").select("concept")
+    concepts = broadcast_if_short(lookups.where("kind = 'concept'").select("concept"))
     lines = identified(stack_named({"invoices": invoices, "payments": payments}))
     return lines.where(is_valid_period(F.col("period"))).join(concepts, "concept", "left_semi")
 
@@ -62,7 +63,7 @@ def trailing_averages(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     averages = (
         with_anchor_month(history, month)
         .where((F.col("anchor_month") - month).between(0, rules.billing_months - 1))
-        .groupBy(*RUN_MEMBER)
+        .groupBy(*MEMBER_RUN)
         .agg(*_averages(F.sum("billed"), F.sum("paid"), F.sum("overdue"), F.count("overdue"), rules.billing_months))
     )
     overdue = F.col("avg_overdue")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import midnight, period_of
 from rekindle.months import Month, year_before
-from rekindle.operators.rows import RUN_MEMBER, for_runs, identified
+from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
 from rekindle.rules import DEFAULT_RULES, Rules
 
 
@@ -43,13 +43,13 @@ def _counts_as_exit_intent(run_date: date, rules: Rules) -> Column:
 def count_tickets(contacts: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """`ticket_count` per run and member with at least one request or complaint."""
     counted = for_runs(identified(contacts), {day: _counts_as_ticket(day, rules) for day in run_dates})
-    return counted.groupBy(*RUN_MEMBER).agg(F.count("*").alias("ticket_count"))
+    return counted.groupBy(*MEMBER_RUN).agg(F.count("*").alias("ticket_count"))
 
 
 def count_exit_intents(contacts: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """`exit_intents` per run and member with at least one stated wish to leave."""
     counted = for_runs(identified(contacts), {day: _counts_as_exit_intent(day, rules) for day in run_dates})
-    return counted.groupBy(*RUN_MEMBER).agg(F.count("*").alias("exit_intents"))
+    return counted.groupBy(*MEMBER_RUN).agg(F.count("*").alias("exit_intents"))
 
 
 def count_contacts(contacts: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -58,7 +58,7 @@ def count_contacts(contacts: DataFrame, run_dates: Sequence[date], rules: Rules
     is_ticket = F.col("kind") == "ticket"
     return (
         for_runs(identified(contacts), reads)
-        .groupBy(*RUN_MEMBER)
+        .groupBy(*MEMBER_RUN)
         .agg(F.count_if(is_ticket).alias("ticket_count"), F.count_if(~is_ticket).alias("exit_intents"))
     )
 

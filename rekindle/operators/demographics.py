@@ -11,7 +11,7 @@ from rekindle.functions.calendar import period_of
 from rekindle.functions.numbers import finite, ratio_to_thousandths
 from rekindle.operators.rows import first_per_key
 
-_PAIR_KEYS = ["snapshot", "period", "id"]
+_PAIR_KEYS = ["id", "snapshot", "period"]
 
 
 def _measurements(rows: DataFrame, *columns: str) -> DataFrame:
@@ -29,14 +29,16 @@ def pair_with_tenure(demographics: DataFrame, segments: DataFrame, *, keep_repea
     tenure = _measurements(segments, "tenure_years")
     if not keep_repeats:
         finances, tenure = first_per_key(finances, _PAIR_KEYS), first_per_key(tenure, _PAIR_KEYS)
-    return finances.join(tenure.withColumnRenamed("row_no", "segment_row_no"), _PAIR_KEYS)
+    return finances.join(tenure.withColumnRenamed("row_no", "segment_row_no").hint("merge"), _PAIR_KEYS)
 
 
 def summarise_demographics(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first-delivered pair of each key, with its `paid_ratio`."""
-    first = first_per_key(pairs.drop("period"), keys, F.struct("row_no", "segment_row_no"))
+    order = ["row_no", "segment_row_no"]
+    values = [name for name in pairs.columns if name not in (*keys, *_PAIR_KEYS, *order)]
+    first = pairs.groupBy(*keys).agg(F.min(F.struct(*order, *values)).alias("first")).select(*keys, "first.*")
     ratio = paid_ratio(F.col("instalments_paid"), F.col("tenure_years"))
-    return first.withColumn("paid_ratio", ratio).drop("row_no", "segment_row_no", "instalments_paid")
+    return first.withColumn("paid_ratio", ratio).drop(*order, "instalments_paid")
 
 
 def paid_ratio(instalments_paid: Column, tenure_years: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,24 +10,36 @@ from pyspark.sql import functions as F
 
 from rekindle.months import Month
 from rekindle.operators.billing import ledger_lines, snapshot_totals
+from rekindle.operators.broadcasts import ids_fit_broadcast
 from rekindle.operators.contacts import count_exit_intents, count_tickets
 from rekindle.operators.demographics import pair_with_tenure
 from rekindle.operators.holdings import count_product_groups
 from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows
 from rekindle.operators.records import time_inactive
-from rekindle.operators.rows import RUN_MEMBER, any_of, for_runs, in_snapshots, of_population, snapshots_for_runs
+from rekindle.operators.rows import MEMBER_RUN, any_of, for_runs, in_snapshots, of_population, snapshots_for_runs
 from rekindle.operators.savings import summarise_plans
 from rekindle.operators.sheets import reactivation_months, value_ratings
-from rekindle.operators.snapshots import require_snapshots
+from rekindle.operators.snapshots import GATED_TABLES, require_snapshots
 from rekindle.rules import DEFAULT_RULES, Rules
-from rekindle.session import checkpoint, together
+from rekindle.session import together
 from rekindle.sources.tables import Sources
 
 Snapshots = Mapping[date, Month]
 
-# This many ids take some tens of megabytes on each executor.
-BROADCAST_MEMBERS = 500_000
+RAW_TABLES = (
+    "population",
+    "product_counts",
+    "product_history",
+    "profile",
+    "demographics",
+    "billing",
+    "reactivations",
+    "plans",
+    "tickets",
+    "inactivity",
+    "clv",
+)
 
 
 def extract_holdings(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
@@ -38,6 +50,10 @@ def extract_holdings(sources: Sources, newest: Snapshots, months: int) -> DataFr
     return snapshots_for_runs(counts, newest, months).withColumn("is_newest", is_newest)
 
 
+def newest_counts(product_history: DataFrame) -> DataFrame:
+    return product_history.where("is_newest").drop("is_newest")
+
+
 def extract_billing(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
     """Each run's invoice and payment totals, from `months` snapshots up to its newest."""
     lines = ledger_lines(sources["invoices"], sources["payments"], sources["lookups"])
@@ -58,7 +74,8 @@ def extract_demographics(sources: Sources, snapshots: Snapshots, *, keep_repeats
 def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run's population with its `months_inactive`: a first look that needs only the status tables and the log."""
     population = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
-    return population.join(time_inactive(sources["member_records"], run_dates), RUN_MEMBER, "left")
+    inactivity = time_inactive(sources["member_records"], run_dates)
+    return population.join(inactivity, MEMBER_RUN, "left").select(*population.columns, "months_inactive")
 
 
 def _ungated_tables(sources: Sources, run_dates: Sequence[date], rules: Rules) -> dict[str, DataFrame]:
@@ -80,79 +97,55 @@ def _without_outsiders(sources: Sources, population: DataFrame) -> Sources:
     This only saves work. A larger population is applied by a shuffle join, once the lines are totalled per
     member, so that an account with a large share of them never reaches that join.
     """
-    if population.count() > BROADCAST_MEMBERS:
+    if not ids_fit_broadcast(population):
         return sources
     ids, tables = F.broadcast(population.select("id")), sources.open_all()
-    narrowed = {name: tables[name].join(ids, "id", "left_semi") for name in ("holdings", "invoices", "payments")}
+    narrowed = {name: tables[name].join(ids, "id", "left_semi") for name in (*GATED_TABLES, "segments")}
     return Sources(sources.spark, tables=tables | narrowed)
 
 
-class RawTables(Mapping[str, DataFrame]):
-    """The raw tables of one or more runs, by name. Each has `run_date` and `id`, and is made on first use.
-
-    Creating this checks that the runs can go ahead: it fails on a missing source, an empty population or a
-    source with no complete snapshot, before anything is written.
+class Extraction:
+    """The plans for the raw tables of one or more runs. Each table has `run_date` and `id`.
 
-    With a `store`, each table is cut down to the population and handed to it, as the record of the run.
-    Without one, only the two histories are cut down, because their newest period depends on who is in them.
-    The other tables then still cover everyone, which the feature joins put right at no extra cost.
+    Creating this finds the population and the snapshots to read. It fails on a missing source, an empty
+    population or a source with no complete snapshot, so a job stops before it has written anything.
     """
 
     def __init__(
-        self,
-        sources: Sources,
-        run_dates: Sequence[date],
-        rules: Rules = DEFAULT_RULES,
-        *,
-        store: Callable[[str, DataFrame], DataFrame] | None = None,
-        keep_repeats: bool = False,
+        self, sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES, *, keep_repeats: bool = False
     ):
         def find_members() -> tuple[DataFrame, Sources]:
             members = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
             return members, _without_outsiders(sources, members)
 
-        (population, narrowed), snapshots, ungated = together(
+        self._rules, self._keep_repeats = rules, keep_repeats
+        (self._population, self._sources), self._snapshots, self._ungated = together(
             find_members,
             lambda: require_snapshots(sources, run_dates, rules=rules),
             lambda: _ungated_tables(sources, run_dates, rules),
         )
 
-        def demographics() -> DataFrame:
-            pairs = extract_demographics(sources, snapshots["demographics"], keep_repeats=keep_repeats)
-            return pairs.join(ungated["exit_intents"].hint("merge"), RUN_MEMBER, "left")
-
-        self._population, self._store = population, store
-        self._tables: dict[str, DataFrame] = {}
-        self._plans: dict[str, Callable[[], DataFrame]] = {
-            "population": lambda: population,
-            "product_counts": lambda: self["product_history"].where("is_newest").drop("is_newest"),
-            "product_history": lambda: extract_holdings(narrowed, snapshots["holdings"], rules.holdings_months),
-            "profile": lambda: extract_profiles(sources, snapshots["profiles"]),
-            "demographics": demographics,
-            "billing": lambda: extract_billing(narrowed, snapshots["billing"], rules.billing_months),
-            "reactivations": lambda: ungated["reactivations"],
-            "plans": lambda: ungated["plans"],
-            "tickets": lambda: ungated["tickets"],
-            "inactivity": lambda: ungated["inactivity"],
-            "clv": lambda: ungated["clv"],
-        }
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._keep(name, self._plans[name]())
-        return self._tables[name]
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._plans)
-
-    def __len__(self) -> int:
-        return len(self._plans)
-
-    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        if self._store:
-            # The first two hold nobody else already, and the ratings keep their ids as they were typed.
-            as_is = name in ("population", "product_counts", "clv")
-            return self._store(name, rows if as_is else of_population(rows, self._population))
-        if name == "billing":
-            return checkpoint(of_population(rows, self._population).drop("overdue_paid"))
-        return of_population(rows, self._population) if name == "product_history" else rows
+    def table(self, name: str) -> DataFrame:
+        """One of `RAW_TABLES`, cut down to the population. The ratings stay whole, with their ids as typed."""
+        rows = self.unrestricted(name)
+        return rows if name in ("population", "clv") else of_population(rows, self._population)
+
+    def unrestricted(self, name: str) -> DataFrame:
+        """Like `table`, but other members may be in it too, for a caller that joins to the population anyway."""
+        sources, snapshots, rules = self._sources, self._snapshots, self._rules
+        match name:
+            case "population":
+                return self._population
+            case "product_counts":
+                return newest_counts(extract_holdings(sources, snapshots["holdings"], months=1))
+            case "product_history":
+                return extract_holdings(sources, snapshots["holdings"], rules.holdings_months)
+            case "billing":
+                return extract_billing(sources, snapshots["billing"], rules.billing_months)
+            case "profile":
+                return extract_profiles(sources, snapshots["profiles"])
+            case "demographics":
+                pairs = extract_demographics(sources, snapshots["demographics"], keep_repeats=self._keep_repeats)
+                return pairs.join(self._ungated["exit_intents"].hint("merge"), MEMBER_RUN, "left")
+            case _:
+                return self._ungated[name]

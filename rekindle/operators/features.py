@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from rekindle.months import Month
 from rekindle.operators.billing import trailing_averages
 from rekindle.operators.demographics import protection_to_income, summarise_demographics
-from rekindle.operators.extraction import RawTables
+from rekindle.operators.extraction import Extraction
 from rekindle.operators.holdings import summarise_holdings
 from rekindle.operators.profiles import summarise_profiles
-from rekindle.operators.rows import RUN_MEMBER
+from rekindle.operators.rows import MEMBER_RUN
 from rekindle.operators.sheets import summarise_reactivations, value_labels
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint, together
 from rekindle.sources.tables import Sources
 
+RawReader = Callable[[str], DataFrame]
+
 FEATURE_TYPES = {
     "months_inactive": "bigint",
     "arrears_ratio": "double",
@@ -58,15 +60,15 @@ _ZERO_WHEN_ABSENT = (
 )
 
 
-def build_features(raw: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`period, id` and the 23 features for every member of the population, from the raw tables.
+def build_features(raw: RawReader, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`period, id` and the 23 features for every member of the population; `raw` gives a raw table by name.
 
-    The small sources and the two long histories are boiled down side by side, and then joined.
+    The small sources and the two long histories are boiled down side by side and checkpointed, and then joined.
     """
     members, products, billing = together(
         lambda: checkpoint(_member_attributes(raw, rules)),
-        lambda: summarise_holdings(raw["product_history"], rules),
-        lambda: checkpoint(trailing_averages(raw["billing"], rules)),
+        lambda: summarise_holdings(raw("product_history"), rules),
+        lambda: checkpoint(trailing_averages(raw("billing"), rules)),
     )
     across_sources = {
         "protection_ratio": protection_to_income(F.col("protection_value"), F.col("income")),
@@ -85,7 +87,15 @@ def compute_features(sources: Sources, run_dates: Sequence[date], rules: Rules =
     """
     if len({Month.of(day) for day in run_dates}) != len(run_dates):
         raise ValueError("features are kept by period, so run dates must fall in different months")
-    return checkpoint(build_features(RawTables(sources, run_dates, rules), rules))
+    extraction = Extraction(sources, run_dates, rules)
+
+    def raw(name: str) -> DataFrame:
+        # Where a history ends depends on who is in it, so only those two must be cut down to the population.
+        if name == "billing":
+            return checkpoint(extraction.table(name).drop("overdue_paid"))
+        return extraction.table(name) if name == "product_history" else extraction.unrestricted(name)
+
+    return checkpoint(build_features(raw, rules))
 
 
 def _attach(members: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
@@ -95,20 +105,20 @@ def _attach(members: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
     same keys are merged without a further shuffle.
     """
     for summary in summaries:
-        members = members.join(summary.hint("merge"), RUN_MEMBER, "left")
+        members = members.join(summary.hint("merge"), MEMBER_RUN, "left")
     return members
 
 
-def _member_attributes(raw: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
+def _member_attributes(raw: RawReader, rules: Rules) -> DataFrame:
     # Exit intents travel with the demographics: they are 0 for a member who has that row and unknown otherwise.
-    demographics = summarise_demographics(raw["demographics"].drop("snapshot"), RUN_MEMBER).fillna({"exit_intents": 0})
+    demographics = summarise_demographics(raw("demographics"), MEMBER_RUN).fillna({"exit_intents": 0})
     summaries = [
-        raw["inactivity"],
-        raw["plans"],
-        raw["tickets"],
-        summarise_reactivations(raw["reactivations"]),
-        value_labels(raw["clv"], RUN_MEMBER),
-        summarise_profiles(raw["profile"], RUN_MEMBER, rules),
+        raw("inactivity"),
+        raw("plans"),
+        raw("tickets"),
+        summarise_reactivations(raw("reactivations")),
+        value_labels(raw("clv"), MEMBER_RUN),
+        summarise_profiles(raw("profile"), MEMBER_RUN, rules),
         demographics,
     ]
-    return _attach(raw["population"], summaries)
+    return _attach(raw("population"), summaries)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
-from rekindle.operators.rows import RUN_MEMBER, identified, latest_before_run, with_anchor_month
+from rekindle.operators.broadcasts import broadcast_if_short
+from rekindle.operators.rows import MEMBER_RUN, identified, latest_before_run, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint
 
@@ -22,7 +23,7 @@ def product_groups(lookups: DataFrame) -> DataFrame:
 
 def held_groups(holdings: DataFrame, groups: DataFrame) -> DataFrame:
     """Holdings still held, once for each of the `groups` that the product is listed under. Works on streams too."""
-    return identified(holdings).where("held = 1").join(groups, "product_key")
+    return identified(holdings).where("held = 1").join(broadcast_if_short(groups), "product_key")
 
 
 def count_product_groups(holdings: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -68,8 +69,8 @@ def summarise_holdings(history: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     """
     month = period_index("period")
     members = checkpoint(
-        flag_upgrades(history, RUN_MEMBER, ["period", "snapshot"])
-        .groupBy(*RUN_MEMBER)
+        flag_upgrades(history, MEMBER_RUN, ["period", "snapshot"])
+        .groupBy(*MEMBER_RUN)
         .agg(
             F.max_by("product_count", F.when(F.col("is_newest"), month)).alias("product_count"),
             F.max(F.when(F.col("upgrade"), month)).alias("upgrade_month"),

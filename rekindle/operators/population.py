@@ -1,8 +1,4 @@
-"""Who is inactive, read from the monthly status snapshots.
-
-Joins to the code lists carry no broadcast hint, here or elsewhere: Spark broadcasts them after checking
-their size, and shuffles them should they ever outgrow its limit.
-"""
+"""Who is inactive, read from the monthly status snapshots."""
 
 from __future__ import annotations
 
@@ -15,17 +11,19 @@ from pyspark.sql import functions as F
 from rekindle.errors import EmptyPopulationError
 from rekindle.functions.calendar import loaded_in, month_index, period_of
 from rekindle.months import Month
-from rekindle.operators.rows import RUN_MEMBER, for_runs, identified
+from rekindle.operators.broadcasts import broadcast_if_short
+from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint
 
 
 def _membership_statuses(lookups: DataFrame, rules: Rules) -> DataFrame:
-    return lookups.where(
+    statuses = lookups.where(
         (F.col("kind") == "status")
         & (F.col("status_type") == rules.membership_status_type)
         & (F.col("source") == rules.membership_source)
-    ).select("status_key", "status")
+    )
+    return broadcast_if_short(statuses.select("status_key", "status"))
 
 
 def _current_rows(member_status: DataFrame, rules: Rules) -> DataFrame:
@@ -52,8 +50,9 @@ def inactive_members(
     inactive = rows_with_status(member_status, lookups, rules.inactive_status, rules)
     return (
         for_runs(inactive, {day: loaded_in(status_snapshot(day)) for day in run_dates})
-        .groupBy(*RUN_MEMBER)
+        .groupBy(*MEMBER_RUN)
         .agg(period_of("run_date").alias("period"), period_of(F.max("load_date")).alias("snapshot"))
+        .select("run_date", "id", "period", "snapshot")
     )
 
 

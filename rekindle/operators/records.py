@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import elapsed_months, midnight
-from rekindle.operators.rows import RUN_MEMBER, for_runs, identified
+from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
 
 
 def _of_newest_record(value: Column | str) -> Column:
@@ -35,4 +35,4 @@ def time_inactive(member_records: DataFrame, run_dates: Sequence[date]) -> DataF
     created_at = F.col("created_at")
     existing = {day: created_at.isNull() | (created_at <= midnight(day)) for day in run_dates}
     months = elapsed_months(_of_newest_record("status_changed_at"), F.col("run_date"))
-    return for_runs(identified(member_records), existing).groupBy(*RUN_MEMBER).agg(months.alias("months_inactive"))
+    return for_runs(identified(member_records), existing).groupBy(*MEMBER_RUN).agg(months.alias("months_inactive"))

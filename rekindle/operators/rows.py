@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from rekindle.functions.calendar import loaded_in, month_index, period_of
 from rekindle.months import Month
 
-RUN_MEMBER = ["run_date", "id"]
+# The id leads because Spark sorts on a prefix of the first key and compares whole rows only when that ties.
+MEMBER_RUN = ["id", "run_date"]
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -50,12 +51,13 @@ def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(f'`{name}`' for name in columns)})))")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "row_no") -> DataFrame:
-    """Each key's first row by `order`, which must be unique within a key.
+def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first-delivered row: the one with the smallest `row_no`.
 
     This is an aggregate rather than a window, so a key with very many rows shrinks before the shuffle.
     """
-    return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in rows.columns if name not in keys))
+    firsts = (F.min_by(name, "row_no").alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*firsts)
 
 
 def for_runs(rows: DataFrame, reads: Mapping[date, Column]) -> DataFrame:
@@ -89,7 +91,7 @@ def by_period(rows: DataFrame) -> DataFrame:
 
 def of_population(rows: DataFrame, population: DataFrame) -> DataFrame:
     """The rows whose member is in their run's population."""
-    return rows.join(population, RUN_MEMBER, "left_semi")
+    return rows.join(population, MEMBER_RUN, "left_semi")
 
 
 def latest_before_run(month: Column) -> Column:

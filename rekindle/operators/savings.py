@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import calendar_months, loaded_in
 from rekindle.months import Month
-from rekindle.operators.rows import RUN_MEMBER, for_runs, identified
+from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
 from rekindle.rules import DEFAULT_RULES, Rules
 
 
@@ -23,7 +23,7 @@ def summarise_plans(member_plans: DataFrame, run_dates: Sequence[date], rules: R
     reads = {day: loaded_in(Month.of(day) - rules.plan_lag_months) for day in run_dates}
     summary = (
         for_runs(identified(member_plans), reads)
-        .groupBy(*RUN_MEMBER)
+        .groupBy(*MEMBER_RUN)
         .agg(
             F.sum("capitalized").cast("double").alias("capitalized_value"),
             calendar_months("run_date", F.max("maturity_date")).cast("long").alias("months_to_maturity"),

@@ -12,11 +12,11 @@ from rekindle.functions.calendar import month_index, period_index, period_of
 from rekindle.functions.ids import normalize_id
 from rekindle.functions.text import numbered_label
 from rekindle.months import Month
-from rekindle.operators.rows import RUN_MEMBER, first_per_key, for_runs, identified
+from rekindle.operators.rows import MEMBER_RUN, computed_once, first_per_key, for_runs, identified
 
 
 def _with_clean_ids(rows: DataFrame) -> DataFrame:
-    return identified(rows.withColumn("id", normalize_id(F.col("id"))))
+    return identified(computed_once(rows.withColumn("id", normalize_id(F.col("id"))), ["id"]))
 
 
 def value_ratings(sheet_rows: DataFrame) -> DataFrame:
@@ -34,12 +34,12 @@ def reactivation_months(sheet_rows: DataFrame, run_dates: Sequence[date]) -> Dat
     """One row per run, member and earlier `period` in which the member became active again."""
     returns = _with_clean_ids(sheet_rows.where("sheet = 'reactivations'"))
     earlier = {day: F.col("reactivated_on") < Month.of(day).first_day for day in run_dates}
-    return for_runs(returns, earlier).select(*RUN_MEMBER, period_of("reactivated_on").alias("period")).distinct()
+    return for_runs(returns, earlier).select(*MEMBER_RUN, period_of("reactivated_on").alias("period")).distinct()
 
 
 def summarise_reactivations(months: DataFrame) -> DataFrame:
     """How many months had a reactivation, which was the `last_month`, and how long before the run that was."""
-    summary = months.groupBy(*RUN_MEMBER).agg(
+    summary = months.groupBy(*MEMBER_RUN).agg(
         F.count("*").alias("reactivation_count"), F.max(period_index("period")).alias("last_month")
     )
     return summary.withColumn("months_since_reactivation", month_index("run_date") - F.col("last_month"))

@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
-from operator import getitem
 
 from pyspark.sql import DataFrame
 
 from rekindle.months import Month
-from rekindle.operators.extraction import RawTables
+from rekindle.operators.extraction import RAW_TABLES, Extraction, newest_counts
 from rekindle.operators.features import build_features
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import together
@@ -30,17 +29,21 @@ def run_extraction(
     and segments rows, for auditing; without it, only the pairs that features can use.
     """
     sources.check()
-    period = Month.of(run_date)
+    extraction = Extraction(sources, [run_date], rules, keep_repeats=keep_repeats)
+    period, stored = Month.of(run_date), {}
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
+    def store(name: str, rows: DataFrame) -> None:
         table = workspace.raw(name)
-        return table.replace(period, rows).drop(table.column)
+        stored[name] = table.replace(period, rows).drop(table.column)
 
-    raw = RawTables(sources, [run_date], rules, store=store, keep_repeats=keep_repeats)
-    # The current product counts are cut from the stored history, so asking for them stores both.
-    together(*(partial(getitem, raw, name) for name in raw if name != "product_history"))
+    def extract(name: str) -> None:
+        store(name, extraction.table(name))
+
+    together(*(partial(extract, name) for name in RAW_TABLES if name != "product_counts"))
+    # The current counts are part of the stored history, so the largest source need not be read again.
+    store("product_counts", newest_counts(stored["product_history"]))
     log.info("stored the raw tables of %s in %s", period, workspace.folder)
-    return dict(raw)
+    return {name: stored[name] for name in RAW_TABLES}
 
 
 def run_feature_build(
@@ -48,6 +51,6 @@ def run_feature_build(
 ) -> DataFrame:
     """Extract, then store the run's feature table under its period and return it as stored."""
     raw = run_extraction(sources, workspace, run_date, rules, keep_repeats=False)
-    features = workspace.features.replace(Month.of(run_date), build_features(raw, rules))
+    features = workspace.features.replace(Month.of(run_date), build_features(raw.get, rules))
     log.info("stored the features of %s in %s", Month.of(run_date), workspace.folder)
     return features

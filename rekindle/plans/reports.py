@@ -64,5 +64,5 @@ def run_reports(workspace: Workspace, version: str) -> BandProfiles:
     model = workspace.models.load(version)
     training = workspace.training(version)
     scores, features = training.scores.read(model.trained_period), training.features.read(model.trained_period)
-    scored = checkpoint(scores.join(features, ["period", "id"], "left"))
+    scored = checkpoint(scores.join(features, ["id", "period"], "left"))
     return write_reports(scored, model.scorecard, model.band_cuts, training.reports)

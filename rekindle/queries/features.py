@@ -15,7 +15,7 @@ from rekindle.operators.holdings import count_product_groups, summarise_holdings
 from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows, summarise_profiles
 from rekindle.operators.records import time_inactive
-from rekindle.operators.rows import RUN_MEMBER, by_period
+from rekindle.operators.rows import MEMBER_RUN, by_period
 from rekindle.operators.savings import summarise_plans
 from rekindle.operators.sheets import reactivation_months, summarise_reactivations, value_labels, value_ratings
 from rekindle.operators.snapshots import require_snapshots
@@ -79,17 +79,18 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finances, tenure and the share of instalments paid of each member, in every snapshot."""
     sources = Sources(spark, data_dir)
-    return summarise_demographics(pair_with_tenure(sources["demographics"], sources["segments"]), ["snapshot", "id"])
+    summary = summarise_demographics(pair_with_tenure(sources["demographics"], sources["segments"]), ["id", "snapshot"])
+    return summary.select("snapshot", "id", "income", "balance", "tenure_years", "paid_ratio")
 
 
 def protection_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insured sum over income for each monthly run, each taken from its own newest complete snapshot."""
     sources = Sources(spark, data_dir)
     snapshots = require_snapshots(sources, RUN_DATES, ["profiles", "demographics"])
-    profiles = summarise_profiles(extract_profiles(sources, snapshots["profiles"]), RUN_MEMBER)
-    finances = summarise_demographics(extract_demographics(sources, snapshots["demographics"]), RUN_MEMBER)
+    profiles = summarise_profiles(extract_profiles(sources, snapshots["profiles"]), MEMBER_RUN)
+    finances = summarise_demographics(extract_demographics(sources, snapshots["demographics"]), MEMBER_RUN)
     ratio = protection_to_income(F.col("protection_value"), F.col("income"))
-    return by_period(profiles.join(finances, RUN_MEMBER, "left").select(*RUN_MEMBER, ratio.alias("protection_ratio")))
+    return by_period(profiles.join(finances, MEMBER_RUN, "left").select(*MEMBER_RUN, ratio.alias("protection_ratio")))
 
 
 def billing_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rekindle.errors import MissingInputError
+from rekindle.session import small_table
 from rekindle.sources.location import Location
 from rekindle.sources.schemas import SOURCE_SCHEMAS
 from rekindle.streaming.upserts import UpsertTable
@@ -95,9 +97,17 @@ class LiveTable:
         """Work through everything that has arrived, then stop."""
         self.start(state_partitions=state_partitions).awaitTermination()
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         return self.after_load(self._table.read())
 
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch; empty before the first."""
+        try:
+            return self._stored()
+        except MissingInputError:
+            nothing = small_table(self.folder.spark, [], self.aggregate.schema.toDDL())
+            return self.after_load(self.before_store(nothing))
+
 
 @dataclass(frozen=True, kw_only=True)
 class LiveSummary(LiveTable):
@@ -111,7 +121,7 @@ class LiveSummary(LiveTable):
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         super()._store(changed, batch)
-        self._summary.upsert(super().read(), batch)
+        self._summary.upsert(super()._stored(), batch)
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         return self._summary.read()

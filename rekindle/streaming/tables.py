@@ -76,14 +76,14 @@ def live_inactive_members(
 def live_billing_totals(invoices: DataFrame, payments: DataFrame, lookups: DataFrame, folder: Location) -> LiveTable:
     """Each member's `overdue`, `billed` and `paid` totals per period."""
     totals = period_totals(ledger_lines(invoices, payments, lookups).drop("overdue_paid"))
-    return LiveTable(totals, ("period", "id"), folder)
+    return LiveTable(totals, ("id", "period"), folder)
 
 
 def live_contact_counts(
     contacts: DataFrame, run_dates: Sequence[date], folder: Location, rules: Rules = DEFAULT_RULES
 ) -> LiveTable:
     """Each member's trailing `ticket_count` and `exit_intents` for every run."""
-    return LiveTable(by_period(count_contacts(contacts, run_dates, rules)), ("period", "id"), folder)
+    return LiveTable(by_period(count_contacts(contacts, run_dates, rules)), ("id", "period"), folder)
 
 
 def live_member_records(member_records: DataFrame, folder: Location) -> LiveTable:

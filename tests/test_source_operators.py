@@ -218,7 +218,7 @@ def test_ticket_year_includes_both_midnights_in_any_time_zone(make, configure, z
         *({"kind": "ticket", "category": "Queja", "registered_at": time} for time in times),
         *({"kind": "ticket", "category": label, "registered_at": datetime(2026, 1, 1), "id": "2"} for label in labels),
     )
-    assert listed(contacts.count_tickets(tickets, [RUN_DATE])) == [(RUN_DATE, "1", 2), (RUN_DATE, "2", 1)]
+    assert listed(contacts.count_tickets(tickets, [RUN_DATE])) == [("1", RUN_DATE, 2), ("2", RUN_DATE, 1)]
 
 
 def test_exit_intents_span_thirteen_months(make):
@@ -256,7 +256,7 @@ def test_first_rating_wins_even_without_a_label(make):
     assert listed(sheets.value_labels(sheets.value_ratings(rows))) == [("7", None)]
 
 
-@pytest.fixture(scope="module", params=[2, 1], ids=["population broadcast", "population too large to broadcast"])
+@pytest.fixture(scope="module", params=[True, False], ids=["small population", "population too large to broadcast"])
 def sparse_features(make, request):
     """Member 1 is in every gated source and member 2 in none; only the outsider 3 has a line for August."""
     rows = {
@@ -274,7 +274,7 @@ def sparse_features(make, request):
     }
     tables = {name: make.source(name, *rows.get(name, [])) for name in SOURCE_SCHEMAS} | {"lookups": make.lookups}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("rekindle.operators.extraction.BROADCAST_MEMBERS", request.param)
+        patch.setattr("rekindle.operators.extraction.ids_fit_broadcast", lambda _: request.param)
         features = compute_features(Sources(make.spark, tables=tables), [RUN_DATE])
     assert features.dtypes == [("period", "string"), ("id", "string"), *FEATURE_TYPES.items()]
     return {row.id: row.asDict() for row in features.collect()}

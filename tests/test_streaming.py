@@ -89,6 +89,8 @@ def test_late_status_moves_the_first_snapshot_back(make, folder, feed):
 def test_late_holding_cancels_an_upgrade(make, folder, feed):
     holdings = feed("holdings")
     upgrades = live.live_upgrades(holdings.stream, make.lookups, folder / "live")
+    upgrades.catch_up()
+    assert listed(upgrades.read(), "id", "previous_count") == []
     holdings.deliver(monthly("202603", product_key=1), monthly("202606", product_key=3))
     upgrades.catch_up()
     assert listed(upgrades.read()) == [("1", "202606", 2, "202603", 1)]
