@@ -5,7 +5,7 @@ from rekindle.operators.features import compute_features
 from rekindle.plans.delivery import run_delivery
 from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
-from rekindle.plans.scoring import run_scoring
+from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_training
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
@@ -24,6 +24,7 @@ __all__ = [
     "Workspace",
     "compute_features",
     "fit_model",
+    "run_backfill",
     "run_delivery",
     "run_extraction",
     "run_feature_build",

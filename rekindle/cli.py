@@ -16,7 +16,7 @@ from rekindle.months import Month
 from rekindle.plans.delivery import run_delivery
 from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
-from rekindle.plans.scoring import run_scoring
+from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_training
 from rekindle.scorecard.cuts import HIGH
 from rekindle.session import build_session
@@ -27,6 +27,7 @@ log = logging.getLogger("rekindle")
 _COMMANDS = {
     "train": "fit and publish a new model version",
     "score": "the monthly run: score, find new members, prioritise and deliver",
+    "backfill": "score several months in one pass over the sources",
     "extract": "store a run's raw tables only",
     "features": "store a run's raw tables and features only",
     "report": "write a version's histogram and band profiles again",
@@ -47,11 +48,13 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--config", help="TOML file with the deployment's settings; the flags below override it")
     for name, meaning in _SETTINGS.items():
         common.add_argument(f"--{name}", help=meaning)
-    common.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default today")
     parser = argparse.ArgumentParser(prog="rekindle", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     parsers = {name: commands.add_parser(name, help=meaning, parents=[common]) for name, meaning in _COMMANDS.items()}
+    for name in ("train", "score", "extract", "features", "deliver"):
+        parsers[name].add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     parsers["score"].add_argument("--resume", action="store_true", help="reuse the month's features, if stored")
+    parsers["backfill"].add_argument("run_dates", nargs="+", type=date.fromisoformat, help="one date for each month")
     return parser
 
 
@@ -67,7 +70,7 @@ def _summary(scores: DataFrame) -> str:
 
 
 def _run(arguments: argparse.Namespace, config: Config) -> None:
-    folder, run_date = _required(config, "workspace"), arguments.run_date
+    folder, run_date = _required(config, "workspace"), getattr(arguments, "run_date", None)
     spark = build_session()
     workspace = Workspace(spark, folder)
     match arguments.command:
@@ -85,6 +88,9 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
                 resume=arguments.resume,
             )
             print(_summary(scores))
+        case "backfill":
+            version, sources = _required(config, "version"), config.open_sources(spark)
+            run_backfill(sources, workspace, arguments.run_dates, version, config.rules)
         case "extract":
             run_extraction(config.open_sources(spark), workspace, run_date, config.rules)
         case "features":

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rekindle.errors import ConfigError
 from rekindle.months import Month
 from rekindle.operators.billing import trailing_averages
 from rekindle.operators.demographics import protection_to_income, summarise_demographics
@@ -86,7 +87,7 @@ def compute_features(sources: Sources, run_dates: Sequence[date], rules: Rules =
     Each source is extracted once however many runs there are.
     """
     if len({Month.of(day) for day in run_dates}) != len(run_dates):
-        raise ValueError("features are kept by period, so run dates must fall in different months")
+        raise ConfigError("features are kept by period, so run dates must fall in different months")
     extraction = Extraction(sources, run_dates, rules)
 
     def raw(name: str) -> DataFrame:

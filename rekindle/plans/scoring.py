@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from rekindle.months import Month
+from rekindle.operators.features import compute_features
 from rekindle.plans.delivery import run_delivery
 from rekindle.plans.extraction import run_feature_build
 from rekindle.plans.master import flag_new, only_new
@@ -59,6 +60,20 @@ def run_scoring(
     return scores
 
 
+def run_backfill(
+    sources: Sources, workspace: Workspace, run_dates: Sequence[date], version: str, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Catch up on several months in one pass over the sources, whose histories overlap almost entirely.
+
+    The outputs are those of monthly runs in date order, except that no raw tables are stored and nothing is delivered.
+    """
+    model = workspace.models.load(version)
+    workspace.features.load(compute_features(sources, run_dates, rules))
+    for period in sorted(map(Month.of, run_dates)):
+        publish_scores(workspace.scoring_input(model.scorecard, period), model, workspace, period)
+        log.info("backfilled %s", period)
+
+
 def publish_scores(
     features: DataFrame, model: Model, workspace: Workspace, period: Month, on_stage: Progress = _log_stage
 ) -> DataFrame:

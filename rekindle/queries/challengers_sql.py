@@ -1,7 +1,10 @@
-"""The one query of `challengers` that has a single right answer, stated in DuckDB's SQL."""
+"""For `challengers`, in DuckDB's SQL: the refined cuts, and the outcomes that the learned models are checked on."""
 
+from rekindle.queries.monitoring_sql import OUTCOME_TABLES
 from rekindle.queries.shared_sql import MODELS, band, statement
 
+TRAINING_OUTCOMES = statement(OUTCOME_TABLES, "SELECT * FROM outcomes")
+
 NATURAL_BAND_CUTS = statement(
     MODELS,
     f"""

@@ -9,6 +9,16 @@ SCALER_BOUNDS = statement(
     MODELS, "SELECT feature, kind, n, lo, hi FROM bounds WHERE model_version = 'v1' AND kind <> 'none'"
 )
 
+_SORTED_VALUES = "coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) AS sorted_values"
+
+# The values among which `approx_scaler_bounds` must land near the right rank.
+SORTED_FITTED_VALUES = statement(
+    MODELS,
+    f"""
+SELECT feature, {_SORTED_VALUES} FROM fitted_values
+WHERE model_version = 'v1' AND kind NOT IN ('none', 'ordinal') GROUP BY feature""",
+)
+
 SCALED_FEATURES = statement(
     MODELS,
     f"""
@@ -84,6 +94,12 @@ profile AS (
     GROUP BY band
 )"""
 
+# The values among which `approx_band_medians` must land near the middle.
+SORTED_BAND_VALUES = statement(
+    BAND_PROFILE_TABLES,
+    f"SELECT variable, band, {_SORTED_VALUES} FROM profiled_values WHERE band IS NOT NULL GROUP BY ALL",
+)
+
 _WIDE_CELLS = ", ".join(
     f"max({'mode_text' if name == 'clv_band' else 'representative'}) FILTER (variable = '{name}') AS {name}"
     for name in [*FEATURE_TYPES, *DIMENSIONS.split(", "), "score"]

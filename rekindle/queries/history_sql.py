@@ -105,6 +105,16 @@ SELECT period, product_group, count(step) AS holders, count(*) FILTER (step > 1
 FROM numbered FULL JOIN carried USING (id, period, product_group) GROUP BY ALL""",
 )
 
+# The exact counts that `approx_trailing_holders` estimates.
+TRAILING_HOLDERS = statement(
+    HELD_GROUPS,
+    """
+SELECT product_group, strftime(ends.month, '%Y%m') AS snapshot,
+    count(DISTINCT held.month) AS snapshots, count(DISTINCT id) AS holders
+FROM (SELECT DISTINCT product_group, month FROM held_groups) ends JOIN held_groups held USING (product_group)
+WHERE date_diff('month', held.month, ends.month) BETWEEN 0 AND 11 GROUP BY ALL""",
+)
+
 BILLING_RESTATEMENTS = statement(
     LEDGER,
     f"""

@@ -15,6 +15,11 @@ SNAPSHOT_CENSUS = statement(
     CENSUS, "SELECT source_table, strftime(month, '%Y%m') AS snapshot, members, previous_members, complete FROM census"
 )
 
+# The exact counts that `approx_snapshot_census` estimates.
+SNAPSHOT_SIZES = statement(
+    CENSUS, "SELECT source_table, strftime(month, '%Y%m') AS snapshot, row_count, members FROM census"
+)
+
 RESOLVED_SNAPSHOTS = statement(
     runs(*(f"2026-{month:02d}-15" for month in range(6, 12))),
     RESOLVED,

@@ -4,9 +4,7 @@ import math
 
 import pytest
 
-from rekindle.queries import fitting, history, loads
-from rekindle.queries.fitting_sql import BAND_PROFILE_TABLES
-from rekindle.queries.shared_sql import CENSUS, HELD_GROUPS, MODELS, statement
+from rekindle.queries import fitting, fitting_sql, history, history_sql, loads, loads_sql
 from tests.comparison import run_sql
 
 pytestmark = pytest.mark.usefixtures("shared_features")
@@ -38,33 +36,21 @@ def data_dir(request, rough_dir, data_root) -> str:
     return rough_dir if request.param == "rough" else f"{data_root}/sf0.1"
 
 
-def test_census_estimate(spark, data_dir):
-    sql = statement(CENSUS, "SELECT source_table, strftime(month, '%Y%m'), row_count, members FROM census")
-    estimated = loads.approx_snapshot_census(spark, data_dir).toArrow()
-    assert_counts_close(by_key(estimated, 2), by_key(run_sql(sql, data_dir), 2), 0.03)
-
-
-def test_trailing_holders_estimate(spark, data_dir):
-    sql = statement(
-        HELD_GROUPS,
-        """
-        SELECT product_group, strftime(ends.month, '%Y%m'), count(DISTINCT held.month), count(DISTINCT id)
-        FROM (SELECT DISTINCT product_group, month FROM held_groups) ends JOIN held_groups held USING (product_group)
-        WHERE date_diff('month', held.month, ends.month) BETWEEN 0 AND 11 GROUP BY ALL""",
-    )
-    estimated = history.approx_trailing_holders(spark, data_dir).toArrow()
-    assert_counts_close(by_key(estimated, 2), by_key(run_sql(sql, data_dir), 2), 0.03)
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (loads.approx_snapshot_census, loads_sql.SNAPSHOT_SIZES),
+        (history.approx_trailing_holders, history_sql.TRAILING_HOLDERS),
+    ],
+    ids=["census", "trailing holders"],
+)
+def test_distinct_count_estimate(spark, data_dir, query, sql):
+    assert_counts_close(by_key(query(spark, data_dir).toArrow(), 2), by_key(run_sql(sql, data_dir), 2), 0.03)
 
 
 def test_bounds_estimate(spark, data_dir):
-    sql = statement(
-        MODELS,
-        """
-        SELECT feature, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) FROM fitted_values
-        WHERE model_version = 'v1' AND kind NOT IN ('none', 'ordinal') GROUP BY feature""",
-    )
     estimated = by_key(fitting.approx_scaler_bounds(spark, data_dir).toArrow(), 1)
-    exact = by_key(run_sql(sql, data_dir), 1)
+    exact = by_key(run_sql(fitting_sql.SORTED_FITTED_VALUES, data_dir), 1)
     assert estimated.keys() == exact.keys()
     for key, (n, lo, hi) in estimated.items():
         (ordered,) = exact[key]
@@ -74,14 +60,8 @@ def test_bounds_estimate(spark, data_dir):
 
 
 def test_median_estimate(spark, data_dir):
-    sql = statement(
-        BAND_PROFILE_TABLES,
-        """
-        SELECT variable, band, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) FROM profiled_values
-        WHERE band IS NOT NULL GROUP BY ALL""",
-    )
     estimated = by_key(fitting.approx_band_medians(spark, data_dir).toArrow(), 2)
-    exact = by_key(run_sql(sql, data_dir), 2)
+    exact = by_key(run_sql(fitting_sql.SORTED_BAND_VALUES, data_dir), 2)
     assert estimated.keys() == exact.keys()
     for key, (n, median) in estimated.items():
         (ordered,) = exact[key]

@@ -11,6 +11,7 @@ from rekindle.cli import main
 from rekindle.errors import EmptyPopulationError, IncompleteSnapshotError, MissingInputError, VersionExistsError
 from rekindle.plans import training
 from rekindle.plans.scoring import publish_scores
+from rekindle.streaming.scoring import LiveScores
 from tests.builders import listed
 
 JUNE, AUGUST, SEPTEMBER = date(2026, 6, 15), date(2026, 8, 15), date(2026, 9, 15)
@@ -128,6 +129,23 @@ def test_restart_after_a_stop_equals_an_unbroken_run(sources, deployed, fresh, r
     assert contents(fresh) == contents(deployed)
 
 
+def test_backfill_equals_monthly_runs_in_date_order(source_dir, deployed, fresh):
+    settings = ["--sources", source_dir, "--workspace", fresh.folder.path, "--version", "v1"]
+    assert main(["backfill", *settings, str(SEPTEMBER), str(SEPTEMBER.replace(day=2))]) == 1
+    assert main(["backfill", *settings, str(SEPTEMBER), str(AUGUST)]) == 0
+    assert contents(fresh) == contents(deployed)
+
+
+def test_live_scores_can_start_before_the_first_month_and_equal_the_batch_ones(deployed, fresh):
+    live = LiveScores(fresh, "v1", fresh.folder / "live", files_per_batch=1)
+    live.catch_up()
+    for period in deployed.features.months():
+        fresh.features.replace(period, deployed.features.read(period).repartition(2))
+        live.catch_up()
+    columns = ["period", "id", "score", "band", "model_version"]
+    assert listed(live.read(), *columns) == listed(deployed.scores.read_all(), *columns)
+
+
 def test_priority_list_is_written_even_when_nobody_is_high(deployed, fresh):
     period = Month.of(SEPTEMBER)
     others = deployed.features.read(period).join(deployed.priorities.read(period), "id", "left_anti")

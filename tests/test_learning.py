@@ -11,9 +11,8 @@ from rekindle.learning.segments import assign_segments, load_centres, segment_me
 from rekindle.learning.weights import fit_dimension_weights
 from rekindle.operators.features import FEATURE_TYPES
 from rekindle.queries import challengers
+from rekindle.queries.challengers_sql import TRAINING_OUTCOMES
 from rekindle.queries.fitting_sql import ENGAGEMENT_SCORES
-from rekindle.queries.monitoring_sql import OUTCOME_TABLES
-from rekindle.queries.shared_sql import statement
 from rekindle.scorecard.cuts import Cuts
 from rekindle.scorecard.definition import DEFAULT_SCORECARD
 from tests.builders import listed
@@ -22,7 +21,6 @@ from tests.comparison import run_sql
 pytestmark = pytest.mark.usefixtures("shared_features")
 
 DIMENSIONS = list(DEFAULT_SCORECARD.weights)
-OUTCOMES = statement(OUTCOME_TABLES, "SELECT * FROM outcomes")
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
@@ -48,7 +46,7 @@ def test_cuts_settle_between_clusters_or_stay_if_a_band_is_empty(make):
 
 
 def test_weights_minimise_the_penalised_loss(spark, rough_dir):
-    scored = run_sql(OUTCOMES, rough_dir).to_pandas().dropna(subset="score")
+    scored = run_sql(TRAINING_OUTCOMES, rough_dir).to_pandas().dropna(subset="score")
     learned = challengers.learned_dimension_weights(spark, rough_dir).toPandas()
     best = newton_logistic(scored[DIMENSIONS].to_numpy(), scored.back.to_numpy(), 0.0005)
     assert list(learned.term) == ["intercept", *DIMENSIONS]
@@ -71,7 +69,7 @@ def test_no_weights_when_everyone_has_the_same_outcome(make):
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.62), ("sf0.1", 0.70)])
 def test_propensity_ranks_held_out_members_and_is_calibrated(spark, data_root, scale, least_area):
     predicted = challengers.reactivation_propensity(spark, f"{data_root}/{scale}").toPandas()
-    outcomes = run_sql(OUTCOMES, f"{data_root}/{scale}").to_pandas()
+    outcomes = run_sql(TRAINING_OUTCOMES, f"{data_root}/{scale}").to_pandas()
     assert sorted(zip(predicted.id, predicted.returned)) == sorted(zip(outcomes.id, outcomes.back))
     assert predicted.probability.between(0, 1).all()
     assert area_under_curve(predicted.returned, predicted.probability) >= least_area
