@@ -20,9 +20,10 @@ def as_vector(values: Sequence[Column | str]) -> Column:
 
 
 def in_fixed_layout(members: DataFrame) -> DataFrame:
-    """Checkpoint the rows in an order and partitioning that depend on their ids alone.
+    """Checkpoint the rows in an order and partitioning that depend on their ids alone, numbered by `serial`.
 
     MLlib's seeded sampling follows the layout, so this is what makes a fit repeatable.
     """
     partitions = max(_LEAST_PARTITIONS, math.ceil(members.count() / _MEMBERS_PER_PARTITION))
-    return checkpoint(members.repartition(partitions, "id").sortWithinPartitions("id"))
+    arranged = members.repartition(partitions, "id").sortWithinPartitions("id")
+    return checkpoint(arranged.withColumn("serial", F.monotonically_increasing_id()))

@@ -36,7 +36,7 @@ def predictors(scorecard: Scorecard = DEFAULT_SCORECARD) -> dict[str, Column]:
         if kind == "string":
             terms |= {f"{name}={label}": F.col(name).eqNullSafe(label).cast("double") for label in labels[name]}
         else:
-            terms[name] = F.expr(f"coalesce(asinh({name}), 0D)")
+            terms[name] = F.expr(f"coalesce(signum({name}) * log1p(abs({name})), 0D)")
             terms[f"{name} unknown"] = F.expr(f"double({name} IS NULL)")
     return terms
 
@@ -74,7 +74,7 @@ def cross_fit_propensity(
     """
     terms = predictors(scorecard)
     members = in_fixed_layout(outcomes.select("id", "returned", F.array(*terms.values()).alias("inputs")))
-    members = members.withColumn("fold", (F.monotonically_increasing_id() % folds).cast("int"))
+    members = members.withColumn("fold", (F.col("serial") % folds).cast("int"))
 
     def fit_and_test(held_out: int) -> tuple[PropensityModel, float]:
         model = _fit(members.where(F.col("fold") != held_out), len(terms))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
 from rekindle.operators.broadcasts import broadcast_if_short
-from rekindle.operators.rows import MEMBER_RUN, identified, stack_named, with_anchor_month
+from rekindle.operators.rows import identified, stack_named
+from rekindle.operators.runs import MEMBER_RUN, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
 
 AMOUNTS = ("overdue", "billed", "overdue_paid", "paid")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import midnight, period_of
 from rekindle.months import Month, year_before
-from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
+from rekindle.operators.rows import identified
+from rekindle.operators.runs import MEMBER_RUN, for_runs
 from rekindle.rules import DEFAULT_RULES, Rules
 
 

@@ -17,7 +17,8 @@ from rekindle.operators.holdings import count_product_groups
 from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows
 from rekindle.operators.records import time_inactive
-from rekindle.operators.rows import MEMBER_RUN, any_of, for_runs, in_snapshots, of_population, snapshots_for_runs
+from rekindle.operators.rows import any_of
+from rekindle.operators.runs import MEMBER_RUN, for_runs, in_snapshots, of_population, snapshots_for_runs
 from rekindle.operators.savings import summarise_plans
 from rekindle.operators.sheets import reactivation_months, value_ratings
 from rekindle.operators.snapshots import GATED_TABLES, require_snapshots

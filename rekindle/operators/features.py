@@ -15,7 +15,7 @@ from rekindle.operators.demographics import protection_to_income, summarise_demo
 from rekindle.operators.extraction import Extraction
 from rekindle.operators.holdings import summarise_holdings
 from rekindle.operators.profiles import summarise_profiles
-from rekindle.operators.rows import MEMBER_RUN
+from rekindle.operators.runs import MEMBER_RUN
 from rekindle.operators.sheets import summarise_reactivations, value_labels
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint, together

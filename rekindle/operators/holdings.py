@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
 from rekindle.operators.broadcasts import broadcast_if_short
-from rekindle.operators.rows import MEMBER_RUN, identified, latest_before_run, with_anchor_month
+from rekindle.operators.rows import identified
+from rekindle.operators.runs import MEMBER_RUN, latest_before_run, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint
 

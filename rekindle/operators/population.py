@@ -12,7 +12,8 @@ from rekindle.errors import EmptyPopulationError
 from rekindle.functions.calendar import loaded_in, month_index, period_of
 from rekindle.months import Month
 from rekindle.operators.broadcasts import broadcast_if_short
-from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
+from rekindle.operators.rows import identified
+from rekindle.operators.runs import MEMBER_RUN, for_runs
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import elapsed_months, midnight
-from rekindle.operators.rows import MEMBER_RUN, for_runs, identified
+from rekindle.operators.rows import identified
+from rekindle.operators.runs import MEMBER_RUN, for_runs
 
 
 def _of_newest_record(value: Column | str) -> Column:

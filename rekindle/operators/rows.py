@@ -1,25 +1,14 @@
-"""Row-set operators that every source shares.
-
-Extracts carry a `run_date` column. One plan can therefore serve several monthly runs and still scan each
-source once; an ordinary run is the case with one date.
-"""
+"""Row-set operators that every source shares."""
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.calendar import loaded_in, month_index, period_of
-from rekindle.months import Month
-
-# The id leads because Spark sorts on a prefix of the first key and compares whole rows only when that ties.
-MEMBER_RUN = ["id", "run_date"]
-
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
@@ -58,53 +47,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     firsts = (F.min_by(name, "row_no").alias(name) for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*firsts)
-
-
-def for_runs(rows: DataFrame, reads: Mapping[date, Column]) -> DataFrame:
-    """Give each row once for every run whose condition it meets, tagged with that `run_date`."""
-    return _tag_runs(rows.where(any_of(reads.values())), reads)
-
-
-def _tag_runs(rows: DataFrame, reads: Mapping[date, Column]) -> DataFrame:
-    # A lone run is exploded too. Spark would drop a literal date from grouping keys but not from join keys,
-    # and then shuffle a second time between the two.
-    run_dates = F.array(*(F.when(condition, F.lit(run_date)) for run_date, condition in reads.items()))
-    return rows.select(F.explode(run_dates).alias("run_date"), "*").where("run_date IS NOT NULL")
-
-
-def in_snapshots(rows: DataFrame, newest: Mapping[date, Month], months: int = 1) -> DataFrame:
-    """Source rows that some run reads, when each run reads `months` snapshots up to its `newest`."""
-    return rows.where(any_of(loaded_in(last - (months - 1), last) for last in sorted(set(newest.values()))))
-
-
-def snapshots_for_runs(rows: DataFrame, newest: Mapping[date, Month], months: int = 1) -> DataFrame:
-    """Hand rows that have a `snapshot` to the runs that read it; the counterpart of `in_snapshots`."""
-    snapshot = F.col("snapshot")
-    reads = {day: snapshot.between(str(last - (months - 1)), str(last)) for day, last in newest.items()}
-    return _tag_runs(rows, reads)
-
-
-def by_period(rows: DataFrame) -> DataFrame:
-    """Label rows by their run's `period` in place of its date."""
-    return rows.select(period_of("run_date").alias("period"), *(name for name in rows.columns if name != "run_date"))
-
-
-def of_population(rows: DataFrame, population: DataFrame) -> DataFrame:
-    """The rows whose member is in their run's population."""
-    return rows.join(population, MEMBER_RUN, "left_semi")
-
-
-def latest_before_run(month: Column) -> Column:
-    """Aggregate to the latest month index that is before the run's own month."""
-    return F.max(F.when(month < month_index("run_date"), month))
-
-
-def with_anchor_month(rows: DataFrame, month: Column) -> DataFrame:
-    """Add `anchor_month`: the latest `month` before the run's own that any of the run's rows has.
-
-    Windows end there rather than at a fixed month, so they move back whole when a late load makes the run
-    use an older snapshot. With no earlier month, it is the month before the run. `rows` is read twice.
-    """
-    anchor = F.coalesce(latest_before_run(month), month_index("run_date") - 1)
-    one_row_per_run = F.broadcast(rows.groupBy("run_date").agg(anchor.alias("anchor_month")))
-    return rows.join(one_row_per_run, "run_date")

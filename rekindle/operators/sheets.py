@@ -12,7 +12,8 @@ from rekindle.functions.calendar import month_index, period_index, period_of
 from rekindle.functions.ids import normalize_id
 from rekindle.functions.text import numbered_label
 from rekindle.months import Month
-from rekindle.operators.rows import MEMBER_RUN, computed_once, first_per_key, for_runs, identified
+from rekindle.operators.rows import computed_once, first_per_key, identified
+from rekindle.operators.runs import MEMBER_RUN, for_runs
 
 
 def _with_clean_ids(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rekindle.operators.holdings import count_product_groups, summarise_holdings
 from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows, summarise_profiles
 from rekindle.operators.records import time_inactive
-from rekindle.operators.rows import MEMBER_RUN, by_period
+from rekindle.operators.runs import MEMBER_RUN, by_period
 from rekindle.operators.savings import summarise_plans
 from rekindle.operators.sheets import reactivation_months, summarise_reactivations, value_labels, value_ratings
 from rekindle.operators.snapshots import require_snapshots

@@ -28,8 +28,8 @@ class Sources:
         if unknown := sorted(set(given) - set(SOURCE_SCHEMAS)):
             raise ConfigError(f"not source tables: {', '.join(unknown)}")
         self.spark = spark
-        self._files = {name: source for name, source in given.items() if isinstance(source, str)}
-        self._tables = {name: source for name, source in given.items() if not isinstance(source, str)}
+        self._files = {name: str(source) for name, source in given.items() if not isinstance(source, DataFrame)}
+        self._tables = {name: source for name, source in given.items() if isinstance(source, DataFrame)}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -19,7 +19,7 @@ from rekindle.operators.contacts import count_contacts
 from rekindle.operators.holdings import flag_upgrades, held_groups, product_groups
 from rekindle.operators.population import rows_with_status
 from rekindle.operators.records import newest_records
-from rekindle.operators.rows import by_period
+from rekindle.operators.runs import by_period
 from rekindle.operators.snapshots import counted_rows, flag_complete
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.sources.location import Location

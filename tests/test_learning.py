@@ -97,6 +97,12 @@ def test_a_members_own_outcome_does_not_reach_its_probability(make, folder):
         assert stored.held_out_auc[fold] == pytest.approx(area_under_curve(rows.returned, rows.probability), abs=1e-3)
 
 
+def test_propensity_copes_with_extreme_amounts(make, folder):
+    extreme = F.expr("CASE id WHEN '0' THEN -1e300 WHEN '1' THEN 1e300 WHEN '2' THEN -1e9 ELSE balance END")
+    members = members_with_balances(make, [0, 0, 1] * 20).withColumn("balance", extreme)
+    assert cross_fit_propensity(members, folder / "models").toPandas().probability.between(0, 1).all()
+
+
 @pytest.mark.parametrize("outcomes", [[1], [0] * 9, [1] + [0] * 8])
 def test_propensity_with_nothing_to_learn_from(make, folder, outcomes):
     predicted = cross_fit_propensity(members_with_balances(make, outcomes), folder / "models").collect()
