@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import period_of
 from rekindle.functions.numbers import finite, ratio_to_thousandths
-from rekindle.operators.rows import first_per_key
+from rekindle.operators.rows import first_per_key, tiled_join
 
 _PAIR_KEYS = ["id", "snapshot", "period"]
+_SEGMENT_NAMES = {"row_no": "segment_row_no"}
 
 
 def _measurements(rows: DataFrame, *columns: str) -> DataFrame:
@@ -19,17 +20,22 @@ def _measurements(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(period_of("load_date").alias("snapshot"), "period", "id", "row_no", *cleaned)
 
 
-def pair_with_tenure(demographics: DataFrame, segments: DataFrame, *, keep_repeats: bool = False) -> DataFrame:
-    """Finances beside the tenure of the same snapshot, period and member; a row without a partner drops out.
+def finance_rows(demographics: DataFrame) -> DataFrame:
+    return _measurements(demographics, "income", "instalments_paid", "balance")
 
-    Features use only the first pair, so each side is cut to its first row before the join and repeats cannot
-    multiply. An extraction made for auditing asks to `keep_repeats`.
+
+def pair_with_tenure(finances: DataFrame, segments: DataFrame) -> DataFrame:
+    """`finance_rows` beside the tenure of the same snapshot, period and member; a row without a partner drops out.
+
+    Features use only the first pair, so each side is cut to its first row before the join and repeats cannot multiply.
     """
-    finances = _measurements(demographics, "income", "instalments_paid", "balance")
-    tenure = _measurements(segments, "tenure_years")
-    if not keep_repeats:
-        finances, tenure = first_per_key(finances, _PAIR_KEYS), first_per_key(tenure, _PAIR_KEYS)
-    return finances.join(tenure.withColumnRenamed("row_no", "segment_row_no").hint("merge"), _PAIR_KEYS)
+    tenure = first_per_key(_measurements(segments, "tenure_years"), _PAIR_KEYS).withColumnsRenamed(_SEGMENT_NAMES)
+    return first_per_key(finances, _PAIR_KEYS).join(tenure.hint("merge"), _PAIR_KEYS)
+
+
+def pair_with_every_tenure(finances: DataFrame, segments: DataFrame) -> DataFrame:
+    """Like `pair_with_tenure`, but keeping the repeats of both sides, for an audit of what was delivered."""
+    return tiled_join(finances, _measurements(segments, "tenure_years").withColumnsRenamed(_SEGMENT_NAMES), _PAIR_KEYS)
 
 
 def summarise_demographics(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

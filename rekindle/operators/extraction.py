@@ -12,7 +12,7 @@ from rekindle.months import Month
 from rekindle.operators.billing import ledger_lines, snapshot_totals
 from rekindle.operators.broadcasts import ids_fit_broadcast
 from rekindle.operators.contacts import count_exit_intents, count_tickets
-from rekindle.operators.demographics import pair_with_tenure
+from rekindle.operators.demographics import finance_rows, pair_with_every_tenure, pair_with_tenure
 from rekindle.operators.holdings import count_product_groups
 from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows
@@ -66,10 +66,10 @@ def extract_profiles(sources: Sources, snapshots: Snapshots) -> DataFrame:
     return snapshots_for_runs(profile_rows(in_snapshots(sources["member_profiles"], snapshots)), snapshots)
 
 
-def extract_demographics(sources: Sources, snapshots: Snapshots, *, keep_repeats: bool = False) -> DataFrame:
+def extract_demographics(sources: Sources, snapshots: Snapshots) -> DataFrame:
     """Each run's snapshot of finances and tenure."""
-    finances, tenure = (in_snapshots(sources[table], snapshots) for table in ("demographics", "segments"))
-    return snapshots_for_runs(pair_with_tenure(finances, tenure, keep_repeats=keep_repeats), snapshots)
+    finances = finance_rows(in_snapshots(sources["demographics"], snapshots))
+    return snapshots_for_runs(pair_with_tenure(finances, in_snapshots(sources["segments"], snapshots)), snapshots)
 
 
 def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -112,14 +112,12 @@ class Extraction:
     population or a source with no complete snapshot, so a job stops before it has written anything.
     """
 
-    def __init__(
-        self, sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES, *, keep_repeats: bool = False
-    ):
+    def __init__(self, sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES):
         def find_members() -> tuple[DataFrame, Sources]:
             members = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
             return members, _without_outsiders(sources, members)
 
-        self._rules, self._keep_repeats = rules, keep_repeats
+        self._rules = rules
         (self._population, self._sources), self._snapshots, self._ungated = together(
             find_members,
             lambda: require_snapshots(sources, run_dates, rules=rules),
@@ -146,7 +144,16 @@ class Extraction:
             case "profile":
                 return extract_profiles(sources, snapshots["profiles"])
             case "demographics":
-                pairs = extract_demographics(sources, snapshots["demographics"], keep_repeats=self._keep_repeats)
-                return pairs.join(self._ungated["exit_intents"].hint("merge"), MEMBER_RUN, "left")
+                return self._with_exit_intents(extract_demographics(sources, snapshots["demographics"]))
             case _:
                 return self._ungated[name]
+
+    def demographics_with_repeats(self) -> DataFrame:
+        """The table 'demographics' with every pair of repeated rows. Pairing comes last, so no pair is shuffled."""
+        snapshots = self._snapshots["demographics"]
+        finances = snapshots_for_runs(finance_rows(in_snapshots(self._sources["demographics"], snapshots)), snapshots)
+        members = of_population(self._with_exit_intents(finances), self._population)
+        return pair_with_every_tenure(members, in_snapshots(self._sources["segments"], snapshots))
+
+    def _with_exit_intents(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._ungated["exit_intents"].hint("merge"), MEMBER_RUN, "left")

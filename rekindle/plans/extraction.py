@@ -29,7 +29,7 @@ def run_extraction(
     and segments rows, for auditing; without it, only the pairs that features can use.
     """
     sources.check()
-    extraction = Extraction(sources, [run_date], rules, keep_repeats=keep_repeats)
+    extraction = Extraction(sources, [run_date], rules)
     period, stored = Month.of(run_date), {}
 
     def store(name: str, rows: DataFrame) -> None:
@@ -37,7 +37,8 @@ def run_extraction(
         stored[name] = table.replace(period, rows).drop(table.column)
 
     def extract(name: str) -> None:
-        store(name, extraction.table(name))
+        in_full = keep_repeats and name == "demographics"
+        store(name, extraction.demographics_with_repeats() if in_full else extraction.table(name))
 
     together(*(partial(extract, name) for name in RAW_TABLES if name != "product_counts"))
     # The current counts are part of the stored history, so the largest source need not be read again.

@@ -9,7 +9,7 @@ from rekindle.functions.calendar import period_text
 from rekindle.functions.ids import normalize_id
 from rekindle.operators.billing import AMOUNTS, ledger_lines, rolling_averages, snapshot_totals, trailing_averages
 from rekindle.operators.contacts import count_exit_intents, count_tickets
-from rekindle.operators.demographics import pair_with_tenure, protection_to_income, summarise_demographics
+from rekindle.operators.demographics import finance_rows, pair_with_tenure, protection_to_income, summarise_demographics
 from rekindle.operators.extraction import extract_billing, extract_demographics, extract_holdings, extract_profiles
 from rekindle.operators.holdings import count_product_groups, summarise_holdings
 from rekindle.operators.population import require_population
@@ -79,7 +79,8 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finances, tenure and the share of instalments paid of each member, in every snapshot."""
     sources = Sources(spark, data_dir)
-    summary = summarise_demographics(pair_with_tenure(sources["demographics"], sources["segments"]), ["id", "snapshot"])
+    pairs = pair_with_tenure(finance_rows(sources["demographics"]), sources["segments"])
+    summary = summarise_demographics(pairs, ["id", "snapshot"])
     return summary.select("snapshot", "id", "income", "balance", "tenure_years", "paid_ratio")
 
 

@@ -9,6 +9,7 @@ import pytest
 from rekindle import Month, Sources, Workspace, run_delivery, run_extraction, run_reports, run_scoring, run_training
 from rekindle.cli import main
 from rekindle.errors import EmptyPopulationError, IncompleteSnapshotError, MissingInputError, VersionExistsError
+from rekindle.operators.features import build_features
 from rekindle.plans import training
 from rekindle.plans.scoring import publish_scores
 from rekindle.streaming.scoring import LiveScores
@@ -129,6 +130,11 @@ def test_restart_after_a_stop_equals_an_unbroken_run(sources, deployed, fresh, r
     assert contents(fresh) == contents(deployed)
 
 
+def test_an_extraction_with_repeats_gives_the_same_features(sources, deployed, fresh):
+    raw = run_extraction(sources, fresh, SEPTEMBER)
+    assert listed(build_features(raw.get)) == listed(deployed.features.read())
+
+
 def test_backfill_equals_monthly_runs_in_date_order(source_dir, deployed, fresh):
     settings = ["--sources", source_dir, "--workspace", fresh.folder.path, "--version", "v1"]
     assert main(["backfill", *settings, str(SEPTEMBER), str(SEPTEMBER.replace(day=2))]) == 1

@@ -163,8 +163,10 @@ def test_profile_comes_wholly_from_the_first_row(make):
     assert listed(summary, "company_count", "protection_value", "branch_visits", "total_events") == [(2, None, 0, None)]
 
 
-@pytest.mark.parametrize("keep_repeats", [False, True])
-def test_demographics_come_from_the_first_row_that_has_a_partner(make, keep_repeats):
+@pytest.mark.parametrize(
+    ("pair", "size"), [(demographics.pair_with_tenure, 1), (demographics.pair_with_every_tenure, 4)]
+)
+def test_demographics_come_from_the_first_row_that_has_a_partner(make, pair, size):
     finances = make.source(
         "demographics",
         monthly("202606", loaded="202608", income=1.0),
@@ -173,8 +175,8 @@ def test_demographics_come_from_the_first_row_that_has_a_partner(make, keep_repe
         monthly("202608", id="no tenure", income=4.0),
     )
     tenure = make.source("segments", monthly("202608", tenure_years=None), monthly("202608", tenure_years=6.0))
-    pairs = demographics.pair_with_tenure(finances, tenure, keep_repeats=keep_repeats)
-    assert pairs.count() == (4 if keep_repeats else 1)
+    pairs = pair(demographics.finance_rows(finances), tenure)
+    assert pairs.count() == size
     summary = demographics.summarise_demographics(pairs, ["id"])
     assert listed(summary, "id", "income", "tenure_years") == [("1", 2, None)]
 
