@@ -8,16 +8,22 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # A code list of this many rows takes a few megabytes on each executor.
 SHORT_LIST_ROWS = 50_000
 
 
+def short_list(codes: DataFrame) -> list[Row] | None:
+    """All rows of a code list, or None if it is too long to hold in one place."""
+    rows = codes.take(SHORT_LIST_ROWS + 1)
+    return rows if len(rows) <= SHORT_LIST_ROWS else None
+
+
 def broadcast_if_short(codes: DataFrame) -> DataFrame:
     """Mark a code list for broadcast. A longer one is left to a shuffle join and Spark's handling of skew."""
-    return F.broadcast(codes) if len(codes.select().take(SHORT_LIST_ROWS + 1)) <= SHORT_LIST_ROWS else codes
+    return codes if short_list(codes.select()) is None else F.broadcast(codes)
 
 
 def ids_fit_broadcast(members: DataFrame) -> bool:

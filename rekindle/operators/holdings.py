@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
-from rekindle.operators.broadcasts import broadcast_if_short
+from rekindle.operators.broadcasts import broadcast_if_short, short_list
 from rekindle.operators.rows import identified
 from rekindle.operators.runs import MEMBER_RUN, latest_before_run, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
-from rekindle.session import checkpoint
+from rekindle.session import checkpoint, small_table
 
-_BITS_IN_LONG = 64
+_BITS_IN_POSITIVE_LONG = 63
 
 
 def product_groups(lookups: DataFrame) -> DataFrame:
@@ -27,20 +28,27 @@ def held_groups(holdings: DataFrame, groups: DataFrame) -> DataFrame:
     return identified(holdings).where("held = 1").join(broadcast_if_short(groups), "product_key")
 
 
+def _group_bits(groups: DataFrame) -> DataFrame | None:
+    """Each `product_key` with its groups as the bits of a long; None if there are too many groups or products."""
+    listed = short_list(groups)
+    names = sorted({name for _, name in listed or []})
+    if listed is None or len(names) > _BITS_IN_POSITIVE_LONG:
+        return None
+    bits = defaultdict(int)
+    for product, name in listed:
+        bits[product] |= 1 << names.index(name)
+    return small_table(groups.sparkSession, bits.items(), "product_key long, group_bits long")
+
+
 def count_product_groups(holdings: DataFrame, lookups: DataFrame) -> DataFrame:
     """Distinct product groups per `snapshot, period, id`, as `product_count`.
 
     While the groups fit the bits of a long, each member-month is folded into one bit set before a single
     shuffle. A longer list takes Spark's own distinct count, which shuffles twice.
     """
-    groups = product_groups(lookups)
-    names = sorted(row[0] for row in groups.select("product_group").distinct().take(_BITS_IN_LONG + 1))
-    if len(names) <= _BITS_IN_LONG:
-        position = F.array_position(F.lit(names).cast("array<string>"), F.col("product_group")).cast("int")
-        groups = groups.withColumn("group_bit", F.call_function("shiftleft", F.lit(1).cast("long"), position - 1))
-        distinct_groups = F.bit_count(F.bit_or("group_bit")).cast("long")
-    else:
-        distinct_groups = F.count_distinct("product_group")
+    groups, distinct_groups = product_groups(lookups), F.count_distinct("product_group")
+    if (as_bits := _group_bits(groups)) is not None:
+        groups, distinct_groups = as_bits, F.bit_count(F.bit_or("group_bits")).cast("long")
     return (
         held_groups(holdings, groups)
         .where(is_valid_period(F.col("period")))

@@ -89,7 +89,7 @@ def test_product_counts_are_distinct_groups_per_snapshot(make):
     ]
 
 
-@pytest.mark.parametrize("groups", [0, 64, 65])
+@pytest.mark.parametrize("groups", [0, 63, 64, 65])
 def test_product_counts_hold_for_any_number_of_groups(make, groups):
     listing = ({"kind": "product", "product_key": key, "product_group": f"g{key}"} for key in range(groups))
     rows = make.source("holdings", *(monthly("202607", product_key=key) for key in range(70)))
