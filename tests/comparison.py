@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,11 @@ TOLERANCE = 1e-9
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    # Left to itself, DuckDB takes most of the memory that Spark also needs, and spills into the working directory.
+    with (
+        tempfile.TemporaryDirectory() as spill,
+        duckdb.connect(config={"memory_limit": "8GB", "temp_directory": spill}) as connection,
+    ):
         for table in SOURCE_SCHEMAS:
             path = f"{data_dir}/{table}.parquet"
             connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
