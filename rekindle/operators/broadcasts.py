@@ -26,10 +26,17 @@ def broadcast_if_short(codes: DataFrame) -> DataFrame:
     return codes if short_list(codes.select()) is None else F.broadcast(codes)
 
 
-def ids_fit_broadcast(members: DataFrame) -> bool:
-    """Whether the measured size of the `id` column is within the session's own limit for broadcasts."""
-    setting = members.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the measured size of `rows` is within the session's own limit for broadcasts.
+
+    A row counts as its JSON text, whose column names and punctuation stand in for the overhead of a hash table.
+    """
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * 1024 ** ("bkmgtp".index(unit or "b"))
-    row_overhead = 24
-    return limit > 0 and (members.agg(F.sum(F.octet_length("id") + row_overhead)).first()[0] or 0) <= limit
+    return limit > 0 and (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcast if `fits_broadcast`; otherwise they are left to a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

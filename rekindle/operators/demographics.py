@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import period_of
 from rekindle.functions.numbers import finite, ratio_to_thousandths
-from rekindle.operators.rows import first_per_key, tiled_join
+from rekindle.operators.rows import first_per_key
+from rekindle.operators.skew import tiled_join
 
 _PAIR_KEYS = ["id", "snapshot", "period"]
 _SEGMENT_NAMES = {"row_no": "segment_row_no"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rekindle.months import Month
 from rekindle.operators.billing import ledger_lines, snapshot_totals
-from rekindle.operators.broadcasts import ids_fit_broadcast
+from rekindle.operators.broadcasts import fits_broadcast
 from rekindle.operators.contacts import count_exit_intents, count_tickets
 from rekindle.operators.demographics import finance_rows, pair_with_every_tenure, pair_with_tenure
 from rekindle.operators.holdings import count_product_groups
@@ -98,7 +98,7 @@ def _without_outsiders(sources: Sources, population: DataFrame) -> Sources:
     This only saves work. A larger population is applied by a shuffle join, once the lines are totalled per
     member, so that an account with a large share of them never reaches that join.
     """
-    if not ids_fit_broadcast(population):
+    if not fits_broadcast(population.select("id")):
         return sources
     ids, tables = F.broadcast(population.select("id")), sources.open_all()
     narrowed = {name: tables[name].join(ids, "id", "left_semi") for name in (*GATED_TABLES, "segments")}

@@ -47,30 +47,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     firsts = (F.min_by(name, "row_no").alias(name) for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*firsts)
-
-
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 500) -> DataFrame:
-    """An inner join that shares the work of a much-repeated key among tasks. Both sides are read twice.
-
-    Each side of a key is hashed into blocks of about `block_rows`, and every left block meets every right block
-    in a tile of its own. An ordinary key is a single tile, so its rows are not copied.
-    """
-    sides = {"left": left, "right": right}
-    block_counts = (
-        stack_named({side: rows.select(*keys) for side, rows in sides.items()}, "side")
-        .groupBy(*keys)
-        .agg(*(F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(f"{side}_blocks") for side in sides))
-        .where("left_blocks > 0 AND right_blocks > 0")
-    )
-    tile = [*keys, "left_block", "right_block"]
-    # A stated number of partitions, or Spark would merge the tiles again: it sizes tasks by input, not output.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def in_tiles(side: str, other: str) -> DataFrame:
-        columns = sides[side].columns
-        own_block = F.pmod(F.xxhash64(*columns), F.col(f"{side}_blocks")).alias(f"{side}_block")
-        each_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        placed = sides[side].join(block_counts, list(keys)).select(*columns, own_block, each_other_block)
-        return placed.repartition(partitions, *tile)
-
-    return in_tiles("left", "right").join(in_tiles("right", "left").hint("merge"), tile).drop(*tile[-2:])

@@ -276,7 +276,7 @@ def sparse_features(make, request):
     }
     tables = {name: make.source(name, *rows.get(name, [])) for name in SOURCE_SCHEMAS} | {"lookups": make.lookups}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("rekindle.operators.extraction.ids_fit_broadcast", lambda _: request.param)
+        patch.setattr("rekindle.operators.extraction.fits_broadcast", lambda _: request.param)
         features = compute_features(Sources(make.spark, tables=tables), [RUN_DATE])
     assert features.dtypes == [("period", "string"), ("id", "string"), *FEATURE_TYPES.items()]
     return {row.id: row.asDict() for row in features.collect()}
