@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,22 +36,26 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach. Only a single-machine session may fall back to a temporary one."""
+    """The folder that the session names for all executors: its checkpoint folder, or else its SQL warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ConfigError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rekindle-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
+        raise ConfigError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return warehouse
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
-    _shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

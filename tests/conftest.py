@@ -6,15 +6,21 @@ import pytest
 
 from rekindle import compute_features
 from rekindle.queries import schedule
-from rekindle.session import build_session
+from rekindle.session import CHECKPOINT_DIR, build_session
 from rekindle.sources.location import Location
 from tests.builders import Tables
 from tests.rough_data import write_rough_copy
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+def spark(tmp_path_factory):
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -22,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the source tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

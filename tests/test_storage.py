@@ -168,7 +168,8 @@ def test_root_and_wildcard_paths_are_refused(spark, path):
 
 def test_a_cluster_must_name_its_shared_folder():
     # A made-up stand-in for a cluster session that has no checkpoint folder.
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}, sparkContext=context)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
 
