@@ -9,7 +9,7 @@ not depend on partitioning. Each pass narrows about 4,000-fold, so two to four p
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -43,10 +43,29 @@ def exact_quantiles(series: DataFrame, keys: Sequence[str], levels: Sequence[Fra
     The keys name series, such as a variable in a month, and must not be null. Null and non-finite values are
     left out, and a series with no others has no entry. `series` is read once per pass.
     """
-    values = series.select(*keys, "value").where(finite(F.col("value")).isNotNull())
+    return _narrow_down(series, keys, levels, lambda _: series)
+
+
+def column_quantiles(
+    rows: DataFrame, variables: Mapping[str, Column], levels: Sequence[Fraction], by: Sequence[str] = ()
+) -> dict[tuple, Quantiles]:
+    """`exact_quantiles` of named expressions, keyed by name and then `by`. Later passes read only the unsettled ones."""
+
+    def only(unsettled: Sequence[tuple]) -> DataFrame:
+        return as_series(rows, {name: variables[name] for name in sorted({key[0] for key in unsettled})}, by)
+
+    return _narrow_down(as_series(rows, variables, by), ["variable", *by], levels, only)
+
+
+def _narrow_down(
+    series: DataFrame, keys: Sequence[str], levels: Sequence[Fraction], again: Callable[[Sequence[tuple]], DataFrame]
+) -> dict[tuple, Quantiles]:
+    def known_values(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, "value").where(finite(F.col("value")).isNotNull())
+
     sizes: dict[tuple, int] = {}
     at_rank: dict[tuple[tuple, int], float] = {}
-    bins = _first_bins(values, keys)
+    bins = _first_bins(known_values(series), keys)
     while True:
         too_wide = []
         for found in _near_levels(bins, keys, levels):
@@ -60,7 +79,7 @@ def exact_quantiles(series: DataFrame, keys: Sequence[str], levels: Sequence[Fra
                 at_rank.update({(key, rank): value for rank, value in known.items()})
         if not too_wide:
             break
-        bins = _finer_bins(values, keys, too_wide)
+        bins = _finer_bins(known_values(again(too_wide)), keys, too_wide)
 
     def interpolate(key: tuple, position: Fraction) -> float:
         lower, upper = at_rank[key, math.floor(position)], at_rank[key, math.ceil(position)]

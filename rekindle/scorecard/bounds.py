@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rekindle.errors import FitError
 from rekindle.functions.numbers import clip
 from rekindle.functions.scaling import label_code, scale_linear, scale_log, scale_zero_inflated
-from rekindle.operators.quantiles import as_series, exact_quantiles
+from rekindle.operators.quantiles import as_series, column_quantiles
 from rekindle.operators.rows import computed_once
 from rekindle.scorecard.definition import Feature, Scaling
 from rekindle.session import small_table
@@ -44,20 +44,25 @@ def _as_number(feature: Feature) -> Column:
     return F.coalesce(value, F.lit(0)) if feature.null_is_zero else value
 
 
-def fitted_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """`variable, value` rows that bounds are fitted on. Of a zero-inflated feature only positive values count."""
+def _fitted_columns(features: Sequence[Feature]) -> dict[str, Column]:
+    """What bounds are fitted on. Of a zero-inflated feature only positive values count."""
 
     def fitted(feature: Feature) -> Column:
         value = _as_number(feature)
         return F.when(value > 0, value) if feature.scaling is Scaling.ZERO_INFLATED else value
 
-    return as_series(rows, {feature.name: fitted(feature) for feature in features})
+    return {feature.name: fitted(feature) for feature in features}
+
+
+def fitted_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The `variable, value` rows that bounds are fitted on."""
+    return as_series(rows, _fitted_columns(features))
 
 
 def fit_bounds(rows: DataFrame, features: Sequence[Feature]) -> dict[str, Bounds]:
     """Exact bounds of all features that need them, in shared passes. Label codes keep their whole observed range."""
     scaled = [feature for feature in features if feature.scaling is not Scaling.NONE]
-    quantiles = exact_quantiles(fitted_values(rows, scaled), ["variable"], (Fraction(0), *CLIP_LEVELS, Fraction(1)))
+    quantiles = column_quantiles(rows, _fitted_columns(scaled), (Fraction(0), *CLIP_LEVELS, Fraction(1)))
     bounds = {}
     for feature in scaled:
         if (feature.name,) not in quantiles:
@@ -103,11 +108,10 @@ def scale(rows: DataFrame, features: Sequence[Feature], bounds: Mapping[str, Bou
 
 def winsorize_by_month(rows: DataFrame, columns: Sequence[str], month: str) -> DataFrame:
     """Clip columns to the exact percentiles of their own month, which the column `month` names."""
-    series = as_series(rows, {name: F.col(name) for name in columns}, keep=[month])
-    quantiles = exact_quantiles(series, [month, "variable"], CLIP_LEVELS)
+    quantiles = column_quantiles(rows, {name: F.col(name) for name in columns}, CLIP_LEVELS, by=[month])
     limits = [
-        (period, *(quantiles[period, name].values if (period, name) in quantiles else None for name in columns))
-        for period in {period for period, _ in quantiles}
+        (period, *(quantiles[name, period].values if (name, period) in quantiles else None for name in columns))
+        for period in {period for _, period in quantiles}
     ]
     schema = ", ".join([f"{month} string", *(f"{name}_limits array<double>" for name in columns)])
     one_row_per_month = F.broadcast(small_table(rows.sparkSession, limits, schema))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rekindle.operators.quantiles import as_series, exact_quantiles
+from rekindle.operators.quantiles import as_series, column_quantiles
 from rekindle.operators.rows import stack
 from rekindle.scorecard.cuts import BANDS, EDGE_TOLERANCE, Cuts
 from rekindle.session import checkpoint, small_table, together
@@ -50,8 +50,12 @@ def _text_variables(members: DataFrame) -> list[str]:
     return [name for name, kind in members.dtypes if kind == "string" and name != "band"]
 
 
+def _numeric_variables(members: DataFrame) -> dict[str, Column]:
+    return {name: F.col(name) for name, kind in members.dtypes if kind != "string"}
+
+
 def _numeric_series(members: DataFrame) -> DataFrame:
-    return as_series(members, {name: F.col(name) for name, kind in members.dtypes if kind != "string"}, keep=["band"])
+    return as_series(members, _numeric_variables(members), keep=["band"])
 
 
 def estimate_band_medians(members: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -66,8 +70,8 @@ def estimate_band_medians(members: DataFrame, rank_error: float = 0.001) -> Data
 
 
 def _band_medians(members: DataFrame) -> DataFrame:
-    series = _numeric_series(members).where("band IS NOT NULL")
-    medians = exact_quantiles(series, ["variable", "band"], [Fraction(1, 2)])
+    banded = members.where("band IS NOT NULL")
+    medians = column_quantiles(banded, _numeric_variables(members), [Fraction(1, 2)], by=["band"])
     rows = [(*key, *median.values) for key, median in medians.items()]
     return small_table(members.sparkSession, rows, "variable string, band string, median double")
 
