@@ -7,9 +7,10 @@ products or payments, so a run compares each snapshot with the month before and
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rekindle.errors import IncompleteSnapshotError
 from rekindle.functions.calendar import loaded_in, month_index
 from rekindle.months import Month
-from rekindle.operators.rows import identified, stack_named
+from rekindle.operators.rows import any_of, identified, stack_named
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.sources.tables import Sources
 
@@ -73,38 +74,78 @@ def flag_complete(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return compared.withColumn("complete", _is_complete(F.col("members"), F.col("previous_members"), rules))
 
 
-def newest_complete(
+class Rejection(NamedTuple):
+    """A snapshot that failed the gate, with the first table of its group that was too small."""
+
+    snapshot: Month
+    source_table: str
+    members: int
+    previous_members: int
+
+    @property
+    def reason(self) -> str:
+        return "incomplete" if self.members else "empty"
+
+    def __str__(self) -> str:
+        counts = f"{self.members} members against {self.previous_members} the month before"
+        return f"snapshot {self.snapshot} of {self.source_table} is {self.reason}, with {counts}"
+
+
+class Verdict(NamedTuple):
+    """The `snapshot` that a run can read, if any, and the newer ones that were `rejected` on the way to it."""
+
+    snapshot: Month | None
+    rejected: list[Rejection]
+
+
+def _count_members(sources: Sources, loads: set[tuple[str, Month]]) -> dict[tuple[str, Month], int]:
+    """The members of each pair of table and month, in one pass over those months only."""
+    months = defaultdict(list)
+    for table, month in sorted(loads):
+        months[table].append(loaded_in(month))
+    counts = census({table: sources[table].where(any_of(wanted)) for table, wanted in months.items()})
+    return dict.fromkeys(loads, 0) | {(row.source_table, Month(row.month)): row.members for row in counts.collect()}
+
+
+def judge_snapshots(
     sources: Sources, periods: Sequence[Month], groups: Iterable[str] = SOURCE_GROUPS, rules: Rules = DEFAULT_RULES
-) -> dict[tuple[str, Month], Month | None]:
-    """For each source group and run period, the newest recent snapshot that passes the gate, if any does.
+) -> dict[tuple[str, Month], Verdict]:
+    """The gate's verdict for each source group and run period.
 
-    One census covers every candidate; it has a row per table and candidate month, whatever the size of the data.
+    An older month is only counted for a group whose newer one failed, so complete loads cost two months of each table.
     """
-    tables_of = {group: SOURCE_GROUPS[group] for group in groups}
-    recent = loaded_in(min(periods) - (rules.max_months_back + 2), max(periods) - 1)
-    counts = census({table: sources[table].where(recent) for tables in tables_of.values() for table in tables})
-    members = Counter({(row.source_table, Month(row.month)): row.members for row in counts.collect()})
+    verdicts, members = {(group, period): Verdict(None, []) for group in groups for period in periods}, {}
+    for back in range(1, rules.max_months_back + 2):
+        trying = [(group, period, period - back) for (group, period), (found, _) in verdicts.items() if found is None]
+        loads = {(table, month - lag) for group, _, month in trying for table in SOURCE_GROUPS[group] for lag in (0, 1)}
+        if uncounted := loads - members.keys():
+            members |= _count_members(sources, uncounted)
+        for group, period, month in trying:
+            counts = ((table, members[table, month], members[table, month - 1]) for table in SOURCE_GROUPS[group])
+            if failed := next((count for count in counts if not _is_complete(*count[1:], rules)), None):
+                verdicts[group, period].rejected.append(Rejection(month, *failed))
+            else:
+                verdicts[group, period] = verdicts[group, period]._replace(snapshot=month)
+    return verdicts
 
-    def passes(group: str, month: Month) -> bool:
-        return all(_is_complete(members[table, month], members[table, month - 1], rules) for table in tables_of[group])
 
-    def choose(group: str, period: Month) -> Month | None:
-        candidates = (period - (rules.max_months_back + 1)).through(period - 1)
-        return max((month for month in candidates if passes(group, month)), default=None)
-
-    return {(group, period): choose(group, period) for period in periods for group in tables_of}
+def newest_complete(
+    sources: Sources, periods: Sequence[Month], groups: Iterable[str] = SOURCE_GROUPS, rules: Rules = DEFAULT_RULES
+) -> dict[tuple[str, Month], Month | None]:
+    """For each source group and run period, the newest recent snapshot that passes the gate, if any does."""
+    return {key: verdict.snapshot for key, verdict in judge_snapshots(sources, periods, groups, rules).items()}
 
 
 def require_snapshots(
     sources: Sources, run_dates: Sequence[date], groups: Iterable[str] = SOURCE_GROUPS, rules: Rules = DEFAULT_RULES
 ) -> dict[str, dict[date, Month]]:
-    """The snapshot that each run reads, by source group and run date. Fails if one cannot be found."""
-    chosen = newest_complete(sources, [Month.of(day) for day in run_dates], groups, rules)
-    for (group, period), snapshot in chosen.items():
+    """The snapshot that each run reads, by source group and run date. Logs every rejection; fails if none passes."""
+    verdicts = judge_snapshots(sources, [Month.of(day) for day in run_dates], groups, rules)
+    for (_, period), (snapshot, rejected) in verdicts.items():
+        for rejection in rejected:
+            log.warning("%s; the run of %s %s", rejection, period, f"reads {snapshot}" if snapshot else "stops")
+    for (group, period), (snapshot, rejected) in verdicts.items():
         if snapshot is None:
-            raise IncompleteSnapshotError(
-                f"{group}: none of the {rules.max_months_back + 1} snapshots before {period} is complete"
-            )
-        if snapshot != period - 1:
-            log.info("%s: snapshot %s is incomplete, so the run of %s reads %s", group, period - 1, period, snapshot)
-    return {group: {day: chosen[group, Month.of(day)] for day in run_dates} for group, _ in chosen}
+            problem = f"{group}: none of the {len(rejected)} snapshots before {period} is complete"
+            raise IncompleteSnapshotError("; ".join([problem, *map(str, rejected)]))
+    return {group: {day: verdicts[group, Month.of(day)].snapshot for day in run_dates} for group, _ in verdicts}

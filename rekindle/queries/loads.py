@@ -10,11 +10,20 @@ from rekindle.functions.calendar import period_text
 from rekindle.months import Month
 from rekindle.operators.population import inactive_members
 from rekindle.operators.rows import stack_named
-from rekindle.operators.snapshots import GATED_TABLES, census, estimated_census, flag_complete, newest_complete
+from rekindle.operators.snapshots import (
+    GATED_TABLES,
+    census,
+    estimated_census,
+    flag_complete,
+    judge_snapshots,
+    newest_complete,
+)
 from rekindle.queries.schedule import JUNE, SEPTEMBER
 from rekindle.session import checkpoint, small_table
 from rekindle.sources.tables import Sources
 
+_JUNE_TO_NOVEMBER = Month.of(JUNE).through(Month.of(SEPTEMBER) + 2)
+
 
 def _by_snapshot(counts: DataFrame) -> DataFrame:
     return counts.withColumn("month", period_text(F.col("month"))).withColumnRenamed("month", "snapshot")
@@ -34,7 +43,7 @@ def approx_snapshot_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot that each run from June to November would read per source group; null where it would stop."""
-    chosen = newest_complete(Sources(spark, data_dir), Month.of(JUNE).through(Month.of(SEPTEMBER) + 2))
+    chosen = newest_complete(Sources(spark, data_dir), _JUNE_TO_NOVEMBER)
     rows = [
         (str(period), group, *((str(snapshot), (period - 1).index - snapshot.index) if snapshot else (None, None)))
         for (group, period), snapshot in chosen.items()
@@ -42,6 +51,20 @@ def resolve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "period string, source_group string, snapshot string, months_back int")
 
 
+def snapshot_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot that the runs from June to November would reject, with the table at fault and both counts."""
+    rows = [
+        (str(period), group, str(rejection.snapshot), *rejection[1:], rejection.reason, str(used) if used else None)
+        for (group, period), (used, rejected) in judge_snapshots(Sources(spark, data_dir), _JUNE_TO_NOVEMBER).items()
+        for rejection in rejected
+    ]
+    schema = (
+        "period string, source_group string, snapshot string, source_table string, "
+        "members bigint, previous_members bigint, reason string, used_snapshot string"
+    )
+    return small_table(spark, rows, schema)
+
+
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty, late and repeated rows in each monthly load of the three fact tables."""
     sources = Sources(spark, data_dir)

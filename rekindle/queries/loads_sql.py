@@ -79,3 +79,28 @@ SELECT source_table, snapshot, count(p.id) AS population_rows, count(DISTINCT p.
     (SELECT count(*) FROM population) - covered AS missing
 FROM ({_MONTHLY_ROWS}) r LEFT JOIN population p ON p.id = r.id GROUP BY source_table, snapshot""",
 )
+
+REJECTED_SNAPSHOTS = statement(
+    runs(*(f"2026-{month:02d}-15" for month in range(6, 12))),
+    RESOLVED,
+    """
+gated(source_group, source_table) AS (VALUES
+    ('holdings', 'holdings'), ('profiles', 'member_profiles'), ('demographics', 'demographics'),
+    ('billing', 'invoices'), ('billing', 'payments')
+),
+tried AS (
+    SELECT run_period, gated.*, (run_month - to_months(unnest([1, 2, 3])))::DATE AS candidate FROM runs, gated
+),
+counted AS (
+    SELECT tried.*, coalesce(c.members, 0) AS members, coalesce(p.members, 0) AS previous_members
+    FROM tried
+    LEFT JOIN head_counts c ON c.source_table = tried.source_table AND c.month = candidate
+    LEFT JOIN head_counts p ON p.source_table = tried.source_table AND p.month = candidate - INTERVAL 1 MONTH
+)""",
+    """
+SELECT run_period AS period, source_group, strftime(candidate, '%Y%m') AS snapshot, source_table, members,
+    previous_members, if(members = 0, 'empty', 'incomplete') AS reason, strftime(newest, '%Y%m') AS used_snapshot
+FROM counted LEFT JOIN resolved USING (run_period, source_group)
+WHERE (newest IS NULL OR candidate > newest) AND (members = 0 OR 10 * members < 9 * previous_members)
+QUALIFY row_number() OVER (PARTITION BY run_period, source_group, candidate ORDER BY source_table) = 1""",
+)

@@ -74,6 +74,17 @@ def test_invoices_and_payments_must_pass_in_the_same_month(make):
         resolve([9, 1, 9, 1], [9, 9, 1, 9])
 
 
+def test_a_rejected_snapshot_is_reported_with_its_table_and_both_counts(make, caplog):
+    def resolve(payments):
+        tables = {"invoices": loads(make, "invoices", [9, 9, 9, 9]), "payments": loads(make, "payments", payments)}
+        require_snapshots(Sources(make.spark, tables=tables), [RUN_DATE], ["billing"])
+
+    resolve([9, 9, 9, 2])
+    assert "202608 of payments is incomplete, with 2 members against 9" in caplog.text and "reads 202607" in caplog.text
+    with pytest.raises(IncompleteSnapshotError, match="202608 of payments is empty.*202606 of payments .* 5 .* 9"):
+        resolve([9, 5, 2, 0])
+
+
 def test_product_counts_are_distinct_groups_per_snapshot(make):
     rows = make.source(
         "holdings",
