@@ -6,7 +6,7 @@ from rekindle.plans.delivery import run_delivery
 from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_backfill, run_scoring
-from rekindle.plans.training import run_training
+from rekindle.plans.training import run_retraining, run_training
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.scorecard.model import Model, fit_model
@@ -29,6 +29,7 @@ __all__ = [
     "run_extraction",
     "run_feature_build",
     "run_reports",
+    "run_retraining",
     "run_scoring",
     "run_training",
 ]

@@ -17,7 +17,7 @@ from rekindle.plans.delivery import run_delivery
 from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_backfill, run_scoring
-from rekindle.plans.training import run_training
+from rekindle.plans.training import run_retraining, run_training
 from rekindle.scorecard.cuts import HIGH
 from rekindle.session import build_session
 from rekindle.sources.workspace import Workspace
@@ -26,7 +26,8 @@ log = logging.getLogger("rekindle")
 
 _COMMANDS = {
     "train": "fit and publish a new model version",
-    "score": "the monthly run: score, find new members, prioritise and deliver",
+    "retrain": "fit and publish a new version from stored features, without the sources",
+    "score": "the monthly run: score, find new members, prioritise, list the changes and deliver",
     "backfill": "score several months in one pass over the sources",
     "extract": "store a run's raw tables only",
     "features": "store a run's raw tables and features only",
@@ -53,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     parsers = {name: commands.add_parser(name, help=meaning, parents=[common]) for name, meaning in _COMMANDS.items()}
     for name in ("train", "score", "extract", "features", "deliver"):
         parsers[name].add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    parsers["score"].add_argument("--resume", action="store_true", help="reuse the month's features, if stored")
+    parsers["score"].add_argument("--resume", action="store_true", help="reuse this run's features, if stored")
+    parsers["retrain"].add_argument("--period", type=Month.parse, help="YYYYMM; default: the newest that is stored")
+    parsers["retrain"].add_argument("--features-of", metavar="VERSION", help="use that version's training features")
     parsers["backfill"].add_argument("run_dates", nargs="+", type=date.fromisoformat, help="one date for each month")
     return parser
 
@@ -77,6 +80,9 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
         case "train":
             version, sources = _required(config, "version"), config.open_sources(spark)
             run_training(sources, workspace, run_date, version, scorecard=config.scorecard, rules=config.rules)
+        case "retrain":
+            options = {"scorecard": config.scorecard, "features_of": arguments.features_of}
+            run_retraining(workspace, _required(config, "version"), arguments.period, **options)
         case "score":
             scores = run_scoring(
                 config.open_sources(spark),
@@ -86,6 +92,7 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
                 delivery_folder=config.delivery,
                 rules=config.rules,
                 resume=arguments.resume,
+                track_changes=True,
             )
             print(_summary(scores))
         case "backfill":

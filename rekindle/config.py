@@ -17,7 +17,7 @@ from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.sources.database import Database
 from rekindle.sources.files import read_sheets
 from rekindle.sources.schemas import SOURCE_SCHEMAS
-from rekindle.sources.tables import Sources
+from rekindle.sources.tables import Sources, read_source
 
 
 @dataclass(frozen=True)
@@ -36,20 +36,31 @@ class DatabaseConfig:
 
 @dataclass(frozen=True)
 class TableConfig:
-    """A source table outside the sources folder: a `file`, or a `table` of a `database` with its own `columns`."""
+    """A source table outside the sources folder: a `file`, or a `table` of a `database`.
+
+    `columns` gives its own name for each column that it spells differently. A database table is read in ranges of
+    its numeric column `split_by`, if one is named.
+    """
 
     file: str | None = None
     database: str | None = None
     table: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
 
 
 @dataclass(frozen=True)
 class SheetsConfig:
-    """The two hand-kept files, which together make the table `sheet_rows`."""
+    """The two hand-kept files, which together make the table `sheet_rows`, and their own headers."""
 
     clv: str
     reactivations: str
+    clv_columns: Mapping[str, str] = field(default_factory=dict)
+    reactivations_columns: Mapping[str, str] = field(default_factory=dict)
+
+    def open(self, spark: SparkSession) -> DataFrame:
+        headers = {"clv": self.clv_columns, "reactivations": self.reactivations_columns}
+        return read_sheets(spark, self.clv, self.reactivations, headers)
 
 
 @dataclass(frozen=True)
@@ -84,14 +95,14 @@ class Config:
     def open_sources(self, spark: SparkSession) -> Sources:
         tables = {name: self._open_table(spark, name, table) for name, table in self.tables.items()}
         if self.sheets:
-            tables["sheet_rows"] = read_sheets(spark, self.sheets.clv, self.sheets.reactivations)
+            tables["sheet_rows"] = self.sheets.open(spark)
         return Sources(spark, self.sources, tables)
 
-    def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> str | DataFrame:
+    def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> DataFrame:
         if table.file:
-            return table.file
+            return read_source(spark, name, table.file, table.columns)
         database = self.databases[table.database].connect()
-        return database.read(spark, table.table or name, SOURCE_SCHEMAS[name], table.columns)
+        return database.read(spark, table.table or name, SOURCE_SCHEMAS[name], table.columns, table.split_by)
 
 
 def _section(kind: type, settings: Mapping[str, Any]) -> Any:

@@ -11,6 +11,8 @@ import re
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rekindle.session import small_table
+
 # A code list of this many rows takes a few megabytes on each executor.
 SHORT_LIST_ROWS = 50_000
 
@@ -21,6 +23,12 @@ def short_list(codes: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= SHORT_LIST_ROWS else None
 
 
+def held_if_short(codes: DataFrame) -> DataFrame:
+    """A short code list as rows inside the plan, so that measuring and using it never reads its source again."""
+    rows = short_list(codes)
+    return codes if rows is None else small_table(codes.sparkSession, rows, codes.schema.toDDL())
+
+
 def broadcast_if_short(codes: DataFrame) -> DataFrame:
     """Mark a code list for broadcast. A longer one is left to a shuffle join and Spark's handling of skew."""
     return codes if short_list(codes.select()) is None else F.broadcast(codes)

@@ -14,6 +14,8 @@ from rekindle.operators.rows import identified
 from rekindle.operators.runs import MEMBER_RUN, for_runs
 from rekindle.rules import DEFAULT_RULES, Rules
 
+TALLY_KEYS = ("id", "kind", "registered_at", "period")
+
 
 def ticket_group(category: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """'request', 'complaint', 'external' or 'other', by the category's exact text."""
@@ -25,13 +27,17 @@ def ticket_group(category: Column, rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
+def _is_request_or_complaint(rules: Rules) -> Column:
+    return (F.col("kind") == "ticket") & F.col("category").isin(*rules.request_categories, *rules.complaint_categories)
+
+
+def _in_ticket_year(run_date: date) -> Column:
+    """Within the year that ends as the run's day begins."""
+    return F.col("registered_at").between(midnight(year_before(run_date)), midnight(run_date))
+
+
 def _counts_as_ticket(run_date: date, rules: Rules) -> Column:
-    """A request or complaint from the year that ends as the run's day begins."""
-    return (
-        (F.col("kind") == "ticket")
-        & F.col("registered_at").between(midnight(year_before(run_date)), midnight(run_date))
-        & F.col("category").isin(*rules.request_categories, *rules.complaint_categories)
-    )
+    return _is_request_or_complaint(rules) & _in_ticket_year(run_date)
 
 
 def _counts_as_exit_intent(run_date: date, rules: Rules) -> Column:
@@ -53,15 +59,30 @@ def count_exit_intents(contacts: DataFrame, run_dates: Sequence[date], rules: Ru
     return counted.groupBy(*MEMBER_RUN).agg(F.count("*").alias("exit_intents"))
 
 
+def tally_contacts(contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each member's `contacts` by day, for tickets, or by period: all that any run needs. Works on streams too.
+
+    A run counts the midnight at which its day begins but not the rest of that day, which is therefore put at noon.
+    """
+    is_ticket, registered_at = _is_request_or_complaint(rules), F.col("registered_at")
+    day = registered_at.cast("date").cast("timestamp_ntz")
+    moment = F.when(registered_at == day, day).otherwise(day + F.expr("INTERVAL 12 HOURS"))
+    when = F.when(is_ticket, moment).alias("registered_at"), F.when(~is_ticket, F.col("period")).alias("period")
+    counted = identified(contacts).where(is_ticket | (F.col("kind") == "exit_intent"))
+    return counted.select("id", "kind", *when).groupBy(*TALLY_KEYS).agg(F.count("*").alias("contacts"))
+
+
+def counts_from_tallies(tallies: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`ticket_count` and `exit_intents` per run, for the members of `tally_contacts` with either."""
+    reads = {day: _in_ticket_year(day) | _counts_as_exit_intent(day, rules) for day in run_dates}
+    counts = {"ticket_count": "ticket", "exit_intents": "exit_intent"}
+    sums = (F.expr(f"sum(if(kind = '{kind}', contacts, 0))").alias(name) for name, kind in counts.items())
+    return for_runs(tallies, reads).groupBy(*MEMBER_RUN).agg(*sums)
+
+
 def count_contacts(contacts: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Both counts in one aggregate, for members with either. Works on streams too."""
-    reads = {day: _counts_as_ticket(day, rules) | _counts_as_exit_intent(day, rules) for day in run_dates}
-    is_ticket = F.col("kind") == "ticket"
-    return (
-        for_runs(identified(contacts), reads)
-        .groupBy(*MEMBER_RUN)
-        .agg(F.count_if(is_ticket).alias("ticket_count"), F.count_if(~is_ticket).alias("exit_intents"))
-    )
+    """Both counts per run, for members with either."""
+    return counts_from_tallies(tally_contacts(contacts, rules), run_dates, rules)
 
 
 def monthly_ticket_volumes(contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

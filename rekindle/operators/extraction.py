@@ -21,6 +21,7 @@ from rekindle.operators.rows import any_of
 from rekindle.operators.runs import MEMBER_RUN, for_runs, in_snapshots, of_population, snapshots_for_runs
 from rekindle.operators.savings import summarise_plans
 from rekindle.operators.sheets import reactivation_months, value_ratings
+from rekindle.operators.skew import salted_join
 from rekindle.operators.snapshots import GATED_TABLES, require_snapshots
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import together
@@ -93,13 +94,11 @@ def _ungated_tables(sources: Sources, run_dates: Sequence[date], rules: Rules) -
 
 
 def _without_outsiders(sources: Sources, population: DataFrame) -> Sources:
-    """Drop other people's lines right at the scan, if the population is small enough to send to every task.
+    """Drop other people's lines right at the scan, for a population that is small enough to send to every task.
 
     This only saves work. A larger population is applied by a shuffle join, once the lines are totalled per
     member, so that an account with a large share of them never reaches that join.
     """
-    if not fits_broadcast(population.select("id")):
-        return sources
     ids, tables = F.broadcast(population.select("id")), sources.open_all()
     narrowed = {name: tables[name].join(ids, "id", "left_semi") for name in (*GATED_TABLES, "segments")}
     return Sources(sources.spark, tables=tables | narrowed)
@@ -113,24 +112,30 @@ class Extraction:
     """
 
     def __init__(self, sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES):
-        def find_members() -> tuple[DataFrame, Sources]:
+        def find_members() -> tuple[DataFrame, bool]:
             members = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
-            return members, _without_outsiders(sources, members)
+            return members, fits_broadcast(members.select(*MEMBER_RUN))
 
+        sources.open_all()
         self._rules = rules
-        (self._population, self._sources), self._snapshots, self._ungated = together(
+        (self._population, self._few_members), self._snapshots, self._ungated = together(
             find_members,
             lambda: require_snapshots(sources, run_dates, rules=rules),
             lambda: _ungated_tables(sources, run_dates, rules),
         )
+        self._sources = _without_outsiders(sources, self._population) if self._few_members else sources
 
     def table(self, name: str) -> DataFrame:
-        """One of `RAW_TABLES`, cut down to the population. The ratings stay whole, with their ids as typed."""
+        """One of `RAW_TABLES`, cut down to the population, with all repeats. The ratings stay whole and as typed."""
+        if name == "demographics":
+            return self._every_demographics_pair()
         rows = self.unrestricted(name)
+        if name == "profile":
+            return self._join_members(rows, self._population.select(*MEMBER_RUN))
         return rows if name in ("population", "clv") else of_population(rows, self._population)
 
     def unrestricted(self, name: str) -> DataFrame:
-        """Like `table`, but other members may be in it too, for a caller that joins to the population anyway."""
+        """What features need of a `table`: other members may be in it too, and only a first demographics pair is."""
         sources, snapshots, rules = self._sources, self._snapshots, self._rules
         match name:
             case "population":
@@ -148,12 +153,18 @@ class Extraction:
             case _:
                 return self._ungated[name]
 
-    def demographics_with_repeats(self) -> DataFrame:
-        """The table 'demographics' with every pair of repeated rows. Pairing comes last, so no pair is shuffled."""
+    def _every_demographics_pair(self) -> DataFrame:
+        """Pairing comes last, so that no pair is shuffled."""
         snapshots = self._snapshots["demographics"]
         finances = snapshots_for_runs(finance_rows(in_snapshots(self._sources["demographics"], snapshots)), snapshots)
-        members = of_population(self._with_exit_intents(finances), self._population)
+        members = self._join_members(finances, self._with_exit_intents(self._population.select(*MEMBER_RUN)))
         return pair_with_every_tenure(members, in_snapshots(self._sources["segments"], snapshots))
 
+    def _join_members(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        """Join source rows that keep their repeats to a table with a row per member of the population."""
+        if self._few_members:
+            return rows.join(F.broadcast(members), MEMBER_RUN)
+        return salted_join(rows, members, MEMBER_RUN, ["row_no"])
+
     def _with_exit_intents(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._ungated["exit_intents"].hint("merge"), MEMBER_RUN, "left")

@@ -18,7 +18,9 @@ from rekindle.operators.profiles import summarise_profiles
 from rekindle.operators.runs import MEMBER_RUN
 from rekindle.operators.sheets import summarise_reactivations, value_labels
 from rekindle.rules import DEFAULT_RULES, Rules
-from rekindle.session import checkpoint, together
+from rekindle.session import checkpoint, scratch_folder, together
+from rekindle.sources.location import Location
+from rekindle.sources.monthly_table import MonthlyTable
 from rekindle.sources.tables import Sources
 
 RawReader = Callable[[str], DataFrame]
@@ -64,12 +66,12 @@ _ZERO_WHEN_ABSENT = (
 def build_features(raw: RawReader, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """`period, id` and the 23 features for every member of the population; `raw` gives a raw table by name.
 
-    The small sources and the two long histories are boiled down side by side and checkpointed, and then joined.
+    Every source is boiled down to one row per member before it is joined. The result is lazy, so store it.
     """
     members, products, billing = together(
-        lambda: checkpoint(_member_attributes(raw, rules)),
+        lambda: _member_attributes(raw, rules),
         lambda: summarise_holdings(raw("product_history"), rules),
-        lambda: checkpoint(trailing_averages(raw("billing"), rules)),
+        lambda: trailing_averages(raw("billing"), rules),
     )
     across_sources = {
         "protection_ratio": protection_to_income(F.col("protection_value"), F.col("income")),
@@ -82,7 +84,13 @@ def build_features(raw: RawReader, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def compute_features(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The feature tables of one or more runs, checkpointed, for analyses and backfills that store no raw tables.
+    """`plan_features`, stored in shared scratch space by period, so that a reader scans only its months and columns."""
+    features = plan_features(sources, run_dates, rules)
+    return MonthlyTable(Location(sources.spark, scratch_folder(sources.spark))).load(features)
+
+
+def plan_features(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The feature tables of one or more runs, for analyses and backfills that store no raw tables.
 
     Each source is extracted once however many runs there are.
     """
@@ -96,7 +104,7 @@ def compute_features(sources: Sources, run_dates: Sequence[date], rules: Rules =
             return checkpoint(extraction.table(name).drop("overdue_paid"))
         return extraction.table(name) if name == "product_history" else extraction.unrestricted(name)
 
-    return checkpoint(build_features(raw, rules))
+    return build_features(raw, rules)
 
 
 def _attach(members: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:

@@ -44,3 +44,27 @@ def summarise_reactivations(months: DataFrame) -> DataFrame:
         F.count("*").alias("reactivation_count"), F.max(period_index("period")).alias("last_month")
     )
     return summary.withColumn("months_since_reactivation", month_index("run_date") - F.col("last_month"))
+
+
+def listed_returns(sheet_rows: DataFrame) -> DataFrame:
+    """The number of `listed_rows`, repeats included, for each valid id and `month` in the list of returns."""
+    returns = _with_clean_ids(sheet_rows.where("sheet = 'reactivations' AND reactivated_on IS NOT NULL"))
+    return returns.groupBy("id", month_index("reactivated_on").alias("month")).agg(F.count("*").alias("listed_rows"))
+
+
+def clean_sheets(sheets: DataFrame) -> DataFrame:
+    """Every row of the numbered sheets with its clean `id`, `clv_band` and `period`, and whether it is `kept`.
+
+    Features keep a member's first rating, and its first return in each month. `sheets` is read more than once.
+    """
+    cleaned = {
+        "id": normalize_id(F.col("id")),
+        "clv_band": numbered_label(F.col("clv_range")),
+        "period": period_of("reactivated_on"),
+    }
+    rows = computed_once(sheets.withColumns(cleaned).select("sheet", "position", *cleaned), list(cleaned))
+    usable = identified(rows).where("sheet = 'clv' OR period IS NOT NULL")
+    firsts = usable.groupBy("sheet", "id", "period").agg(F.min("position").alias("position"))
+    # Joined back by position, which is unique, so an id that fills a sheet is never gathered in one task.
+    marked = rows.join(firsts.select("sheet", "position", F.lit(True).alias("kept")), ["sheet", "position"], "left")
+    return marked.fillna({"kept": False})

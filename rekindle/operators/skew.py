@@ -14,22 +14,29 @@ from rekindle.session import checkpoint, shuffle_partitions
 TILE = ["left_block", "right_block"]
 
 
-def join_lookup(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with one row per key. Either may be read twice, so checkpoint a costly one.
+    """Join `rows`, which are read twice, to a `lookup` with one row per key.
 
-    A lookup that is measured as small is broadcast. Otherwise each key's rows are salted by `spread_by`, and its
-    lookup row is copied once for each salt that they use, so ordinary keys are not copied at all.
+    Each key's rows are salted by `spread_by`, and its lookup row is copied once for each salt that they use, so
+    ordinary keys are not copied at all.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `salted_join`, or a broadcast if `lookup` is measured as small. Checkpoint a side that is costly to read."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
 def in_tiles(rows: DataFrame, side: str, spread_by: Sequence[str], blocks: Sequence[Column]) -> DataFrame:
     """Add the `TILE` columns to the 'left' or 'right' `side` of a comparison that has so many `blocks` a side.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -13,6 +14,7 @@ from rekindle.operators.extraction import RAW_TABLES, Extraction, newest_counts
 from rekindle.operators.features import build_features
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import together
+from rekindle.sources.monthly_table import Origin
 from rekindle.sources.tables import Sources
 from rekindle.sources.workspace import Workspace
 
@@ -20,15 +22,13 @@ log = logging.getLogger(__name__)
 
 
 def run_extraction(
-    sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES, *, keep_repeats: bool = True
+    sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Store the run's eleven raw tables under its period and return them as stored.
 
     Nothing is written if a source or column is missing, the population is empty or a snapshot cannot be resolved.
-    A rerun replaces that period only. `keep_repeats` stores every pairing of a member's repeated demographics
-    and segments rows, for auditing; without it, only the pairs that features can use.
+    A rerun replaces that period only.
     """
-    sources.check()
     extraction = Extraction(sources, [run_date], rules)
     period, stored = Month.of(run_date), {}
 
@@ -37,8 +37,7 @@ def run_extraction(
         stored[name] = table.replace(period, rows).drop(table.column)
 
     def extract(name: str) -> None:
-        in_full = keep_repeats and name == "demographics"
-        store(name, extraction.demographics_with_repeats() if in_full else extraction.table(name))
+        store(name, extraction.table(name))
 
     together(*(partial(extract, name) for name in RAW_TABLES if name != "product_counts"))
     # The current counts are part of the stored history, so the largest source need not be read again.
@@ -47,11 +46,16 @@ def run_extraction(
     return {name: stored[name] for name in RAW_TABLES}
 
 
+def feature_origin(run_date: date, rules: Rules) -> Origin:
+    """What is stored with a month's features to tell them from those of another run in the same month."""
+    return {"run_date": run_date, "rules": asdict(rules)}
+
+
 def run_feature_build(
     sources: Sources, workspace: Workspace, run_date: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Extract, then store the run's feature table under its period and return it as stored."""
-    raw = run_extraction(sources, workspace, run_date, rules, keep_repeats=False)
-    features = workspace.features.replace(Month.of(run_date), build_features(raw.get, rules))
-    log.info("stored the features of %s in %s", Month.of(run_date), workspace.folder)
+    period, raw = Month.of(run_date), run_extraction(sources, workspace, run_date, rules)
+    features = workspace.features.replace(period, build_features(raw.get, rules), feature_origin(run_date, rules))
+    log.info("stored the features of %s in %s", period, workspace.folder)
     return features

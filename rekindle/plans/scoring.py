@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rekindle.months import Month
-from rekindle.operators.features import compute_features
+from rekindle.operators.features import plan_features
+from rekindle.plans.changes import publish_changes
 from rekindle.plans.delivery import run_delivery
-from rekindle.plans.extraction import run_feature_build
+from rekindle.plans.extraction import feature_origin, run_feature_build
 from rekindle.plans.master import flag_new, only_new
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.model import Model
-from rekindle.session import checkpoint, together
+from rekindle.session import together
 from rekindle.sources.tables import Sources
 from rekindle.sources.workspace import Workspace
 
@@ -37,23 +38,29 @@ def run_scoring(
     delivery_folder: str | None = None,
     rules: Rules = DEFAULT_RULES,
     resume: bool = False,
+    track_changes: bool = False,
     on_stage: Progress = _log_stage,
 ) -> DataFrame:
     """Extract, score and publish one month, and return its stored scores. Nothing is refitted.
 
     Every write replaces the run's own period and nothing else, so a rerun, or a restart after a failure, gives
-    what one unbroken run would. With `resume`, a finished feature table of that period is used as it is instead
-    of being extracted again. `on_stage` hears of 'features', 'scores', 'outputs' and 'delivery' as they finish.
+    what one unbroken run would. With `resume`, stored features are used instead of being extracted again, provided
+    that they were made for the same run date and rules. With `track_changes`, the run also stores how its priority
+    list differs from the last one tracked. `on_stage` hears of 'features', 'scores', 'outputs', 'changes' and
+    'delivery' as they finish.
     """
     model = workspace.models.load(version)
     period = Month.of(run_date)
-    if resume and workspace.features.has(period):
+    if resume and workspace.features.has(period, feature_origin(run_date, rules)):
         log.info("resuming from the stored features of %s", period)
         features = workspace.scoring_input(model.scorecard, period)
     else:
         features = run_feature_build(sources, workspace, run_date, rules)
     on_stage("features")
     scores = publish_scores(features, model, workspace, period, on_stage)
+    if track_changes:
+        publish_changes(workspace, run_date)
+        on_stage("changes")
     if delivery_folder:
         run_delivery(workspace, period, delivery_folder)
         on_stage("delivery")
@@ -68,7 +75,7 @@ def run_backfill(
     The outputs are those of monthly runs in date order, except that no raw tables are stored and nothing is delivered.
     """
     model = workspace.models.load(version)
-    workspace.features.load(compute_features(sources, run_dates, rules))
+    workspace.features.load(plan_features(sources, run_dates, rules))
     for period in sorted(map(Month.of, run_dates)):
         publish_scores(workspace.scoring_input(model.scorecard, period), model, workspace, period)
         log.info("backfilled %s", period)
@@ -77,8 +84,11 @@ def run_backfill(
 def publish_scores(
     features: DataFrame, model: Model, workspace: Workspace, period: Month, on_stage: Progress = _log_stage
 ) -> DataFrame:
-    """Store one period's scores, then its new members, its rows of the master and its priority list."""
-    scored = checkpoint(model.apply(features))
+    """Store one period's scores, then its new members, its rows of the master and its priority list.
+
+    `features` are read twice, so they should be stored.
+    """
+    scored = model.apply(features)
     stamped = scored.select(*model.score_columns, "model_version")
     scores = workspace.scores.replace(period, flag_new(stamped, workspace.master, period))
     on_stage("scores")

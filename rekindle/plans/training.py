@@ -5,13 +5,20 @@ from __future__ import annotations
 import logging
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from rekindle.errors import MissingInputError
 from rekindle.months import Month
 from rekindle.plans.extraction import run_feature_build
 from rekindle.plans.reports import write_reports
 from rekindle.rules import DEFAULT_RULES, Rules
+from rekindle.scorecard.bounds import fit_bounds
+from rekindle.scorecard.cuts import fit_cuts
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
-from rekindle.scorecard.model import Model, fit_model
-from rekindle.session import checkpoint, together
+from rekindle.scorecard.model import Model, with_scores
+from rekindle.session import scratch_folder, together
+from rekindle.sources.files import write_parquet
+from rekindle.sources.location import Location
 from rekindle.sources.tables import Sources
 from rekindle.sources.workspace import Workspace
 
@@ -35,10 +42,42 @@ def run_training(
     again. A version that exists is refused. Without `reports`, `run_reports` can write them later.
     """
     workspace.models.require_unused(version)
-    period, training = Month.of(run_date), workspace.training(version)
-    features = run_feature_build(sources, training, run_date, rules)
-    model = fit_model(features, version, period, scorecard)
-    scored = checkpoint(model.apply(features))
+    features = run_feature_build(sources, workspace.training(version), run_date, rules)
+    return _fit_and_publish(features, workspace, version, Month.of(run_date), scorecard, reports)
+
+
+def run_retraining(
+    workspace: Workspace,
+    version: str,
+    period: Month | None = None,
+    *,
+    scorecard: Scorecard = DEFAULT_SCORECARD,
+    features_of: str | None = None,
+    reports: bool = True,
+) -> Model:
+    """Like `run_training`, but from stored features and with no sources, for instance to try other weights.
+
+    The features are the monthly ones of `period`, or else of the newest finished period; with `features_of`, those
+    that this earlier version was trained on. They are left as they are, and the new version gets its own copy.
+    """
+    workspace.models.require_unused(version)
+    stored = (workspace.training(features_of) if features_of else workspace).features
+    period = period or max(stored.months(), default=None)
+    if period is None:
+        raise MissingInputError(f"{stored.folder} has no finished month to train on")
+    features = workspace.training(version).features.replace(period, stored.read(period))
+    return _fit_and_publish(features, workspace, version, period, scorecard, reports)
+
+
+def _fit_and_publish(
+    features: DataFrame, workspace: Workspace, version: str, period: Month, scorecard: Scorecard, reports: bool
+) -> Model:
+    spark, training = features.sparkSession, workspace.training(version)
+    bounds = fit_bounds(features, scorecard.features)
+    # Scored once, and stored by column: each of the passes that follow reads only a few of them.
+    unbanded = write_parquet(with_scores(features, scorecard, bounds), Location(spark, scratch_folder(spark)) / "scored")
+    model = Model(version, period, scorecard, bounds, *fit_cuts(unbanded))
+    scored = model.classify(unbanded)
     outputs = [
         lambda: training.scores.replace(period, scored.select(*model.score_columns, "priority_score", "priority")),
         lambda: training.priorities.replace(period, model.worklist(scored)),

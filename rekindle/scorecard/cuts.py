@@ -95,3 +95,9 @@ def priority_cuts_from(high_band: DataFrame) -> Cuts:
     if not smallest < low < high < largest:
         raise FitError(f"cuts at {low} and {high} do not split scores of {smallest} to {largest} in three")
     return Cuts(low, high)
+
+
+def fit_cuts(scored: DataFrame) -> tuple[Cuts, Cuts]:
+    """The band cuts, and then the priority cuts, of stored or checkpointed rows with `score` and `priority_score`."""
+    band_cuts = band_cuts_from(score_spread(scored))
+    return band_cuts, priority_cuts_from(scored.where(band_of(F.col("score"), band_cuts) == HIGH))

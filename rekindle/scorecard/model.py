@@ -13,7 +13,7 @@ from rekindle.months import Month
 from rekindle.operators.ordering import with_position
 from rekindle.operators.rows import computed_once
 from rekindle.scorecard.bounds import Bounds, fit_bounds, scaled_value
-from rekindle.scorecard.cuts import HIGH, Cuts, band_cuts_from, band_of, priority_cuts_from, priority_of, score_spread
+from rekindle.scorecard.cuts import HIGH, Cuts, band_of, fit_cuts, priority_of
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.session import checkpoint
 
@@ -54,9 +54,12 @@ class Model:
 
         A member's result depends on its own row alone, so it is the same in any batch or stream.
         """
+        return self.classify(with_scores(features, self.scorecard, self.bounds))
+
+    def classify(self, scored: DataFrame) -> DataFrame:
+        """The second half of `apply`, for rows that `with_scores` has already scored under this model's bounds."""
         return (
-            with_scores(features, self.scorecard, self.bounds)
-            .withColumns({"band": band_of(F.col("score"), self.band_cuts), "model_version": F.lit(self.version)})
+            scored.withColumns({"band": band_of(F.col("score"), self.band_cuts), "model_version": F.lit(self.version)})
             .withColumn("priority_score", F.when(F.col("band") == HIGH, F.col("priority_score")))
             .withColumn("priority", priority_of(F.col("priority_score"), self.priority_cuts))
         )
@@ -72,6 +75,4 @@ def fit_model(features: DataFrame, version: str, period: Month, scorecard: Score
     """Fit bounds, then band cuts, then priority cuts on one period's stored or checkpointed features."""
     bounds = fit_bounds(features, scorecard.features)
     scored = checkpoint(with_scores(features, scorecard, bounds).select("score", "priority_score"))
-    band_cuts = band_cuts_from(score_spread(scored))
-    priority_cuts = priority_cuts_from(scored.where(band_of(F.col("score"), band_cuts) == HIGH))
-    return Model(version, period, scorecard, bounds, band_cuts, priority_cuts)
+    return Model(version, period, scorecard, bounds, *fit_cuts(scored))

@@ -21,8 +21,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Raw tables that keep a member's repeats go through several joins on the same key.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run generates a few hundred classes and uses many of them again; Spark keeps only 100 by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from datetime import UTC, datetime
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rekindle.errors import MissingInputError, UnsupportedFormatError
+from rekindle.operators.ordering import with_position
+from rekindle.operators.rows import stack, stack_named
 from rekindle.sources.location import Location
+from rekindle.sources.schemas import SHEET_SCHEMAS, conformed_columns
 
 FINISHED_MARKER = "_SUCCESS"
+REPLACED_FOLDER = "_replaced"
 
 _MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_HEADER_BYTES = 1 << 16
+_ROW_NUMBERS_PER_SHEET = 1 << 48
 
 # The dialect that spreadsheets read and write (RFC 4180), with no trimming of outer white space.
 _CSV_DIALECT = {
@@ -24,59 +38,169 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# For each declared column that an input spells differently, the input's own name for it.
+Headers = Mapping[str, str]
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read CSV strictly: a header that differs from the schema, or a malformed row, is an error.
 
-    Values may hold line breaks, so a file cannot be split; a large input should come as a folder of several.
-    """
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read back what `write_csv` wrote: a header that differs from the schema, or a malformed row, is an error."""
     strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
     return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(path)
 
 
-def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file, or a folder of part files, in the format that its extension names, in any case."""
-    location = Location(spark, path)
+def require_columns(present: Iterable[str], wanted: Iterable[str], source: object) -> None:
+    """Spark reads a column that a file lacks as null, which would pass for members with no arrears or no products."""
+    known = {name.lower() for name in present}
+    if missing := [name for name in wanted if name.lower() not in known]:
+        raise MissingInputError(f"{source} lacks the columns {', '.join(missing)}")
+
+
+def _format_of(location: Location) -> str:
+    """The extension of a file or folder; for a folder without one, the extension that all its files share."""
+    own = PurePosixPath(location.path).suffix.lower()
+    found = {own} if own else {PurePosixPath(part.path).suffix.lower() for part in location.parts()}
+    if found not in ({".csv"}, {".parquet"}):
+        raise UnsupportedFormatError(f"cannot read {location}: only .csv and .parquet are supported")
+    return found.pop()
+
+
+def _csv_scans(location: Location, wanted: StructType, free_text: bool, label: str | None) -> list[DataFrame]:
+    """One scan for each layout of columns that the parts have."""
+    layouts, types = defaultdict(list), {field.name.lower(): field.dataType for field in wanted}
+    for part in location.parts():
+        opening = io.StringIO(part.read_start(_HEADER_BYTES).decode("utf-8-sig", "replace"), newline="")
+        header = next(filter(None, csv.reader(opening)), [])
+        require_columns(header, wanted.names, label or part)
+        layouts[tuple(header)].append(part.path)
+    if not layouts:
+        raise MissingInputError(f"input {location} has no files")
+
+    def schema(header: Sequence[str]) -> StructType:
+        # The other columns may have no name or the same one, so they are known by their place.
+        names = (name if name.lower() in types else f"unused {place}" for place, name in enumerate(header))
+        return StructType([StructField(name, types.get(name.lower(), StringType())) for name in names])
+
+    reader = location.spark.read.options(**_CSV_DIALECT, mode="FAILFAST", multiLine=free_text)
+    return [reader.schema(schema(header)).csv(paths) for header, paths in layouts.items()]
+
+
+def _parquet_scan(location: Location, wanted: StructType, label: str | None) -> DataFrame:
+    """The columns are checked in the first and the last part, since one renamed upstream shows in the newest."""
+    rows = location.spark.read.parquet(location.path)
+    require_columns(rows.columns, wanted.names, label or location)
+    if len(parts := rows.inputFiles()) > 1:
+        last = location.spark.read.option("basePath", location.path).parquet(unquote(max(parts)))
+        require_columns(last.columns, wanted.names, label or location)
+    return rows
+
+
+def read_file(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    headers: Headers | None = None,
+    *,
+    free_text: bool = True,
+    with_place: bool = False,
+    label: str | None = None,
+) -> DataFrame:
+    """The declared columns of a file, or of a folder of parts, in the format that the extension names in any case.
+
+    Other columns are ignored; a missing one is an error about `label`, or else about the file. CSV with `free_text`
+    may hold line breaks, so each part is read by one task; other CSV is split. `with_place` adds a column `place`
+    that sorts rows by file name and then by their order in the file.
+    """
+    location, headers = Location(spark, path), headers or {}
     if not location.exists():
         raise MissingInputError(f"input {location} does not exist")
-    extension = PurePosixPath(location.path).suffix.lower()
-    if extension == ".parquet":
-        return spark.read.schema(schema).parquet(location.path)
-    if extension == ".csv":
-        return read_csv(spark, location.path, schema)
-    raise UnsupportedFormatError(f"cannot read {location}: only .csv and .parquet are supported")
+    wanted = StructType([StructField(headers.get(f.name, f.name), f.dataType) for f in StructType.fromDDL(schema)])
+    if _format_of(location) == ".csv":
+        scans, serial = _csv_scans(location, wanted, free_text or with_place, label), F.monotonically_increasing_id()
+    else:
+        scans, serial = [_parquet_scan(location, wanted, label)], F.col("_metadata.row_index")
+    place = [F.struct(_file_name().alias("file"), serial.alias("serial")).alias("place")] if with_place else []
+    return stack(scan.select(*conformed_columns(scan, schema, headers), *place) for scan in scans)
 
 
-def read_hand_kept_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file that people maintain. A blank cell is null in either format; other text is left as typed."""
-    rows = read_file(spark, path, schema)
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _blanks_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"})
 
 
-def read_sheets(spark: SparkSession, clv_path: str, reactivations_path: str) -> DataFrame:
-    """The two hand-kept files as one `sheet_rows` table. `row_no` follows the order of the rows within a file."""
-    ratings = read_hand_kept_file(spark, clv_path, "id string, clv_range string")
-    returns = read_hand_kept_file(spark, reactivations_path, "id string, reactivated_on date")
-    sheets = ratings.select(F.lit("clv").alias("sheet"), "*").unionByName(
-        returns.select(F.lit("reactivations").alias("sheet"), "*"), allowMissingColumns=True
-    )
-    return sheets.select(F.monotonically_increasing_id().alias("row_no"), "*")
+def read_hand_kept_file(spark: SparkSession, path: str, schema: str, headers: Headers | None = None) -> DataFrame:
+    """Read a file that people maintain. A blank cell is null in either format; other text is left as typed."""
+    return _blanks_as_null(read_file(spark, path, schema, headers))
+
+
+def read_numbered_sheets(spark: SparkSession, paths: Mapping[str, str], headers: Mapping[str, Headers]) -> DataFrame:
+    """Both hand-kept sheets, each row with its `sheet` and its `position` there, by file name and place in the file."""
+
+    def numbered(sheet: str) -> DataFrame:
+        rows = read_file(spark, paths[sheet], SHEET_SCHEMAS[sheet], headers.get(sheet), with_place=True)
+        return with_position(_blanks_as_null(rows), ["place"]).drop("place")
 
+    return stack_named({sheet: numbered(sheet) for sheet in SHEET_SCHEMAS}, "sheet")
 
-def _writer(rows: DataFrame, replace: bool) -> DataFrameWriter:
-    """Only the folders that a job names itself, such as one period of one of its tables, are ever replaced."""
-    return rows.write.mode("overwrite" if replace else "errorifexists").options(**_MARK_WHEN_FINISHED)
 
+def read_sheets(
+    spark: SparkSession, clv_path: str, reactivations_path: str, headers: Mapping[str, Headers] | None = None
+) -> DataFrame:
+    """The two hand-kept sheets as one `sheet_rows` table, in which `row_no` follows each sheet's own order."""
+    sheets = read_numbered_sheets(spark, {"clv": clv_path, "reactivations": reactivations_path}, headers or {})
+    row_no = F.col("position") + F.when(F.col("sheet") == "clv", 0).otherwise(_ROW_NUMBERS_PER_SHEET)
+    return sheets.select(row_no.alias("row_no"), "*").drop("position")
 
-def write_parquet(rows: DataFrame, folder: Location, *, replace: bool = False) -> DataFrame:
-    """Write `rows` to a new folder, unless told to `replace` an earlier output, and return them as stored."""
-    _writer(rows, replace).parquet(folder.path)
+
+def set_aside(folder: Location) -> Location:
+    """Move an outdated output to the `_replaced` folder beside it, where no reader looks. Nothing is deleted."""
+    kept = folder.parent / REPLACED_FOLDER / f"{folder.name}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    folder.move_to(kept)
+    return kept
+
+
+def swap_in(draft: Location, folder: Location) -> None:
+    """Give a finished `draft` the name of `folder`, and set the earlier output aside."""
+    earlier = set_aside(folder) if folder.exists() else None
+    try:
+        draft.move_to(folder)
+    finally:
+        if earlier and not folder.exists():
+            earlier.move_to(folder)
+
+
+def draft_in(folder: Location) -> Location:
+    return folder / f"_draft-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def replacing(folder: Location) -> Iterator[Location]:
+    """Where to write the next content of `folder`. A write that fails leaves the present content as it is."""
+    draft = draft_in(folder.parent)
+    yield draft
+    swap_in(draft, folder)
+
+
+def write_parquet(
+    rows: DataFrame, folder: Location, *, replace: bool = False, beside: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write `rows` to a new folder, unless told to `replace` an earlier output, and return them as stored.
+
+    `beside` holds small text files, by name, that belong with the rows.
+    """
+    with replacing(folder) if replace else nullcontext(folder) as target:
+        rows.write.options(**_MARK_WHEN_FINISHED).parquet(target.path)
+        for name, text in (beside or {}).items():
+            (target / name).publish_text(text)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def write_csv(rows: DataFrame, folder: Location, *, replace: bool = False) -> None:
     """Like `write_parquet`, but as one UTF-8 file per partition, named in partition order."""
-    _writer(rows, replace).options(**_CSV_DIALECT).csv(folder.path)
+    with replacing(folder) if replace else nullcontext(folder) as target:
+        rows.write.options(**_MARK_WHEN_FINISHED, **_CSV_DIALECT).csv(target.path)
 
 
 def is_finished(folder: Location) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,14 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0] if "/" in self.path else ".")
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -43,6 +52,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def parts(self) -> list[Location]:
+        """This file, or what this folder holds apart from markers and hidden files, in name order."""
+        if self._file_system.getFileStatus(self._hadoop_path).isFile():
+            return [self]
+        return [self / name for name in self.children() if not name.startswith(("_", "."))]
+
     def touch(self) -> None:
         self._file_system.createNewFile(self._hadoop_path)
 
@@ -59,12 +74,14 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(target.path)
 
+    def read_start(self, size: int) -> bytes:
+        """At most so many bytes from the start of this file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readNBytes(size))
+
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create this file under a draft name and then rename it, so readers see all of it or nothing."""

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rekindle.errors import MissingInputError
 from rekindle.months import PERIOD_PATTERN, Month
 from rekindle.session import small_table
-from rekindle.sources.files import FINISHED_MARKER, is_finished, write_parquet
+from rekindle.sources.files import FINISHED_MARKER, REPLACED_FOLDER, draft_in, is_finished, swap_in, write_parquet
 from rekindle.sources.location import Location
 
+_ORIGIN_FILE = "_origin.json"
+
+# Whatever tells one write of a month from another, such as the run date and the rules that it was made with.
+Origin = Mapping[str, Any]
+
+
+def _as_text(origin: Origin) -> str:
+    return json.dumps(origin, indent=2, sort_keys=True, default=str)
+
 
 class MonthlyTable:
     """A table with one `<column>=YYYYMM` folder per month. One writer at a time.
 
-    A month counts only once its write has finished, so readers never see the remains of a stopped run.
+    A month counts only once its write has finished, so readers never see the remains of a stopped run. A new
+    write takes the month's place only when it is complete, and the earlier one is kept under `_replaced`.
     """
 
     def __init__(self, folder: Location, column: str = "period"):
@@ -30,35 +42,37 @@ class MonthlyTable:
         return self.folder / f"{self.column}={month}"
 
     def started_months(self) -> list[Month]:
-        """Months that have a folder, finished or not, oldest first."""
-        matches = (re.fullmatch(f"{self.column}=({PERIOD_PATTERN})", name) for name in self.folder.children())
-        return [Month.parse(match[1]) for match in matches if match]
+        """Months that were ever written to, finished or not, oldest first."""
+        # A month that lost its folder in the instant between two renames must not pass for one that never was.
+        names = [*self.folder.children(), *(name.partition(".")[0] for name in (self.folder / REPLACED_FOLDER).children())]
+        matches = (re.fullmatch(f"{self.column}=({PERIOD_PATTERN})", name) for name in names)
+        return sorted({Month.parse(match[1]) for match in matches if match})
 
     def months(self) -> list[Month]:
         """Finished months, oldest first."""
         return [month for month in self.started_months() if self.has(month)]
 
-    def has(self, month: Month) -> bool:
-        return is_finished(self.month_folder(month))
+    def has(self, month: Month, origin: Origin | None = None) -> bool:
+        """Whether the month is finished and, if an `origin` is given, was stored with exactly that one."""
+        folder = self.month_folder(month)
+        stored = folder / _ORIGIN_FILE
+        return is_finished(folder) and (origin is None or stored.exists() and stored.read_text() == _as_text(origin))
 
-    def replace(self, month: Month, rows: DataFrame) -> DataFrame:
+    def replace(self, month: Month, rows: DataFrame, origin: Origin | None = None) -> DataFrame:
         """Make `rows` the whole content of one month, even if there are none, and return them as stored."""
-        stored = write_parquet(rows.drop(self.column), self.month_folder(month), replace=True)
+        beside = None if origin is None else {_ORIGIN_FILE: _as_text(origin)}
+        stored = write_parquet(rows.drop(self.column), self.month_folder(month), replace=True, beside=beside)
         return stored.select(F.lit(str(month)).alias(self.column), "*")
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Replace every month that occurs in `rows`, in one pass with no shuffle, and return them as stored."""
-        seen = Observation()
-        (
-            rows.observe(seen, F.collect_set(self.column).alias("periods"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.column)
-            .parquet(self.folder.path)
-        )
-        months = sorted(map(Month.parse, seen.get["periods"]))
+        drafts = MonthlyTable(draft_in(self.folder), self.column)
+        drafts.folder.make_temporary_folder()
+        rows.write.mode("append").partitionBy(self.column).parquet(drafts.folder.path)
+        months = [Month.parse(part.name.partition("=")[2]) for part in drafts.folder.parts()]
         for month in months:
-            (self.month_folder(month) / FINISHED_MARKER).touch()
+            (drafts.month_folder(month) / FINISHED_MARKER).touch()
+            swap_in(drafts.month_folder(month), self.month_folder(month))
         return self._scan(months, rows.drop(self.column).schema)
 
     def read(self, month: Month | None = None) -> DataFrame:

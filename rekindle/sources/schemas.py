@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
+from rekindle.errors import MissingInputError
 from rekindle.functions.ids import normalize_id
 
 SOURCE_SCHEMAS = {
@@ -39,16 +40,33 @@ SOURCE_SCHEMAS = {
     "sheet_rows": "row_no bigint, sheet string, id string, clv_range string, reactivated_on date",
 }
 
+# The two hand-kept sheets that `sheet_rows` is made of.
+SHEET_SCHEMAS = {"clv": "id string, clv_range string", "reactivations": "id string, reactivated_on date"}
 
-def conform(rows: DataFrame, schema: str, source_names: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename, order and cast a foreign table's columns to a declared schema.
+# The tables with columns that people type into, and that may therefore hold line breaks.
+FREE_TEXT_TABLES = ("member_profiles", "contacts", "sheet_rows")
+
+
+def conformed_columns(rows: DataFrame, schema: str, source_names: Mapping[str, str] | None = None) -> list[Column | str]:
+    """What to select from a foreign table to get a declared schema's names, order and types.
 
     `source_names` gives the table's own name for each declared column that is spelled differently.
     """
-    fields = StructType.fromDDL(schema).fields
-    named = rows.select(*(F.col(f"`{(source_names or {}).get(f.name, f.name)}`").alias(f.name) for f in fields))
-    found = {field.name: field.dataType for field in named.schema}
-    return named.select(*(_cast(F.col(f.name), found[f.name], f.dataType).alias(f.name) for f in fields))
+    stored, columns = {field.name.lower(): field for field in rows.schema}, []
+    for declared in StructType.fromDDL(schema):
+        name = (source_names or {}).get(declared.name, declared.name)
+        if not (found := stored.get(name.lower())):
+            raise MissingInputError(f"there is no column {name} among {', '.join(rows.columns)}")
+        if (found.name, found.dataType) == (declared.name, declared.dataType):
+            columns.append(declared.name)
+        else:
+            columns.append(_cast(F.col(f"`{found.name}`"), found.dataType, declared.dataType).alias(declared.name))
+    return columns
+
+
+def conform(rows: DataFrame, schema: str, source_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Rename, order and cast a foreign table's columns to a declared schema."""
+    return rows.select(*conformed_columns(rows, schema, source_names))
 
 
 def _cast(value: Column, found, declared) -> Column:

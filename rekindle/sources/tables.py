@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rekindle.errors import ConfigError, MissingInputError
+from rekindle.operators.broadcasts import held_if_short
 from rekindle.session import together
-from rekindle.sources.files import read_file
-from rekindle.sources.schemas import SOURCE_SCHEMAS
+from rekindle.sources.files import Headers, read_file, require_columns
+from rekindle.sources.schemas import FREE_TEXT_TABLES, SOURCE_SCHEMAS
+
+
+def read_source(spark: SparkSession, name: str, path: str, headers: Headers | None = None) -> DataFrame:
+    """A source table from a file or a folder of parts. Fails if a declared column is missing."""
+    free_text = name in FREE_TEXT_TABLES
+    return read_file(spark, path, SOURCE_SCHEMAS[name], headers, free_text=free_text, label=f"table {name}")
 
 
 class Sources:
     """Source tables by name, opened on first use with their declared schemas.
 
     A table comes from `<folder>/<name>.parquet`, unless `tables` gives it another file or a ready DataFrame, such
-    as one read from a database.
+    as one read from a database. Either way, opening it fails if it lacks a declared column.
     """
 
     def __init__(
@@ -28,30 +35,23 @@ class Sources:
         if unknown := sorted(set(given) - set(SOURCE_SCHEMAS)):
             raise ConfigError(f"not source tables: {', '.join(unknown)}")
         self.spark = spark
-        self._files = {name: str(source) for name, source in given.items() if not isinstance(source, DataFrame)}
-        self._tables = {name: source for name, source in given.items() if isinstance(source, DataFrame)}
+        self._given, self._opened = given, {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            if name not in self._files:
-                raise MissingInputError(f"no source is given for table {name}")
-            self._tables[name] = read_file(self.spark, self._files[name], SOURCE_SCHEMAS[name])
-        return self._tables[name]
+        if name not in self._opened:
+            rows = self._open(name)
+            self._opened[name] = held_if_short(rows) if name == "lookups" else rows
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._given:
+            raise MissingInputError(f"no source is given for table {name}")
+        source = self._given[name]
+        if not isinstance(source, DataFrame):
+            return read_source(self.spark, name, str(source))
+        require_columns(source.columns, StructType.fromDDL(SOURCE_SCHEMAS[name]).names, f"table {name}")
+        return source
 
     def open_all(self) -> dict[str, DataFrame]:
+        together(*(partial(self.__getitem__, name) for name in SOURCE_SCHEMAS if name not in self._opened))
         return {name: self[name] for name in SOURCE_SCHEMAS}
-
-    def check(self) -> None:
-        """Fail unless every table is there with all of its declared columns.
-
-        Spark reads a column that a Parquet file lacks as null, so one renamed upstream would otherwise pass for
-        members who have no arrears or no products.
-        """
-        together(*(partial(self._check_columns, name) for name in SOURCE_SCHEMAS))
-
-    def _check_columns(self, name: str) -> None:
-        rows, file = self[name], self._files.get(name, "")
-        stored = self.spark.read.parquet(file) if file.lower().endswith(".parquet") else rows
-        present = {column.lower() for column in stored.columns}
-        if missing := [column for column in StructType.fromDDL(SOURCE_SCHEMAS[name]).names if column not in present]:
-            raise MissingInputError(f"table {name} lacks the columns {', '.join(missing)}")

@@ -9,6 +9,7 @@ from rekindle.scorecard.definition import Scorecard
 from rekindle.sources.location import Location
 from rekindle.sources.model_store import ModelStore, checked_version
 from rekindle.sources.monthly_table import MonthlyTable
+from rekindle.sources.run_table import RunTable
 
 
 class Workspace:
@@ -17,6 +18,7 @@ class Workspace:
     ```
     raw/<table>/run_period=YYYYMM/    what each run read from the sources
     features/period=YYYYMM/           and likewise scores, new_members, master and priorities
+    list_changes/run_date=YYYY-MM-DD/ how each run changed the priority list; issued_lists holds the lists
     models/<version>.json             published model versions
     training/<version>/               a training run's own raw, features, scores, priorities and reports
     ```
@@ -29,6 +31,8 @@ class Workspace:
         self.new_members = MonthlyTable(self.folder / "new_members")
         self.master = MonthlyTable(self.folder / "master")
         self.priorities = MonthlyTable(self.folder / "priorities")
+        self.issued_lists = RunTable(self.folder / "issued_lists")
+        self.list_changes = RunTable(self.folder / "list_changes")
         self.reports = self.folder / "reports"
         self.models = ModelStore(self.folder / "models")
 

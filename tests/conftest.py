@@ -48,7 +48,7 @@ def shared_features(monkeypatch, _built_features) -> None:
     """Build each set of feature tables once, however many of the tested queries start from it."""
 
     def build_once(sources, run_dates):
-        key = (sources["lookups"].inputFiles()[0], tuple(run_dates))
+        key = (sources["member_status"].inputFiles()[0], tuple(run_dates))
         if key not in _built_features:
             _built_features[key] = compute_features(sources, run_dates)
         return _built_features[key]

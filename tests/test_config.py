@@ -47,6 +47,13 @@ def test_a_table_can_come_from_its_own_file(spark, tmp_path):
     assert config.open_sources(spark)["member_plans"].first().id == "007"
 
 
+def test_a_file_can_have_its_own_headers_and_extra_columns(spark, tmp_path):
+    (tmp_path / "plans.csv").write_text("load_date,Note,Value (net),ID,maturity_date\n2026-07-01,x,1.50,007,\n")
+    settings = f"[tables.member_plans]\nfile = '{tmp_path}/plans.csv'\ncolumns = {{ capitalized = 'Value (net)' }}"
+    plan = config_from(tmp_path, settings).open_sources(spark)["member_plans"].first()
+    assert (plan.id, plan.capitalized, plan.load_date.month) == ("007", 1.5, 7)
+
+
 def test_database_url_must_be_in_the_environment(spark, tmp_path):
     settings = "[databases.main]\nurl_variable = 'NOT_SET_HERE'\n[tables.holdings]\ndatabase = 'main'"
     config = config_from(tmp_path, settings)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rekindle.errors import ConfigError, MissingInputError, UnsupportedFormatError, VersionExistsError
 from rekindle.functions.calendar import loaded_in
 from rekindle.months import Month
+from rekindle.operators.sheets import clean_sheets, value_labels, value_ratings
 from rekindle.plans.master import merge_into_master
 from rekindle.scorecard.bounds import Bounds
 from rekindle.scorecard.cuts import Cuts
@@ -19,7 +20,15 @@ from rekindle.scorecard.definition import DEFAULT_SCORECARD
 from rekindle.scorecard.model import Model
 from rekindle.session import scratch_folder, together
 from rekindle.sources.database import Database
-from rekindle.sources.files import read_csv, read_hand_kept_file, read_sheets, write_csv, write_parquet
+from rekindle.sources.files import (
+    read_csv,
+    read_hand_kept_file,
+    read_numbered_sheets,
+    read_sheets,
+    set_aside,
+    write_csv,
+    write_parquet,
+)
 from rekindle.sources.location import Location
 from rekindle.sources.model_store import ModelStore
 from rekindle.sources.monthly_table import MonthlyTable
@@ -74,6 +83,26 @@ def test_half_written_master_period_stops_later_runs(make, folder):
     assert merge_into_master(make.table("id string", "1"), master, JULY).count() == 1
 
 
+@pytest.mark.parametrize("in_bulk", [False, True])
+def test_a_rerun_that_dies_while_writing_leaves_the_month_as_it_was(make, folder, in_bulk):
+    master = MonthlyTable(folder)
+    master.replace(JULY, make.table("id string", "1"))
+    failing = make.spark.range(4).selectExpr("if(id = 3, raise_error('made-up failure'), '2') AS id", "'202607' AS period")
+    with pytest.raises(Exception, match="made-up failure"):
+        master.load(failing) if in_bulk else merge_into_master(failing, master, JULY)
+    assert listed(master.read_all()) == [("202607", "1")]
+    master.replace(JULY, make.table("id string", "3"))
+    assert listed(make.spark.read.parquet(folder.path), "id") == [("3",)]
+
+
+def test_a_month_lost_between_two_renames_stops_later_runs(make, folder):
+    master = MonthlyTable(folder)
+    master.replace(JULY, make.table("id string", "1"))
+    set_aside(master.month_folder(JULY))
+    with pytest.raises(MissingInputError, match="202607"):
+        merge_into_master(make.table("id string", "1"), master, AUGUST)
+
+
 @pytest.mark.parametrize(("name", "write"), [("input.CSV", write_csv), ("input.Parquet", write_parquet)])
 def test_hand_kept_text_comes_back_unchanged(make, folder, name, write):
     # Made-up cell contents that tend to break CSV readers.
@@ -101,13 +130,13 @@ def test_csv_keeps_every_digit_of_a_double(make, folder):
 
 def test_bad_input_files_are_refused(spark, tmp_path):
     (tmp_path / "ratings.xlsx").write_text("id\n1\n")
-    (tmp_path / "swapped.csv").write_text("clv_range,id\n1. Low,7\n")
+    (tmp_path / "ragged.csv").write_text("id,clv_range\n7,1. Low,stray\n")
     with pytest.raises(MissingInputError):
         read_hand_kept_file(spark, str(tmp_path / "absent.csv"), "id string")
     with pytest.raises(UnsupportedFormatError):
         read_hand_kept_file(spark, str(tmp_path / "ratings.xlsx"), "id string")
-    with pytest.raises(Exception, match="swapped.csv"):
-        read_hand_kept_file(spark, str(tmp_path / "swapped.csv"), "id string, clv_range string").collect()
+    with pytest.raises(Exception, match="ragged.csv"):
+        read_hand_kept_file(spark, str(tmp_path / "ragged.csv"), "id string, clv_range string").collect()
 
 
 def test_sheets_saved_from_a_spreadsheet_keep_their_row_order(spark, tmp_path):
@@ -121,6 +150,38 @@ def test_sheets_saved_from_a_spreadsheet_keep_their_row_order(spark, tmp_path):
     ]
 
 
+def test_columns_are_found_by_header_and_not_by_place(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("clv_range,id\n1. Low,7\n")
+    rows = read_hand_kept_file(spark, str(tmp_path / "swapped.csv"), "id string, clv_range string")
+    assert listed(rows) == [("7", "1. Low")]
+
+
+def test_parts_with_their_own_headers_are_read_in_name_order(spark, tmp_path):
+    parts = {
+        "clv/a z.csv": 'Office,No.,Class\nx,7,"1. Low,\nreally"\n',
+        "clv/a#.csv": "Class,,No.,\n" + "4. Top,y,007,z\n" * 200,
+        "reactivations/2026.CSV": "No.,reactivated_on\n7,2026-01-31\n7.0,2026-01-02\n7,\nx,2026-01-02\n",
+    }
+    for name, text in parts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    paths = {sheet: str(tmp_path / sheet) for sheet in ("clv", "reactivations")}
+    headers = {"clv": {"id": "No.", "clv_range": "Class"}, "reactivations": {"id": "No."}}
+    assert listed(value_labels(value_ratings(read_sheets(spark, *paths.values(), headers)))) == [("7", "Low,\nreally")]
+    rows = clean_sheets(read_numbered_sheets(spark, paths, headers))
+    kept = [("clv", 1, "7", "Low,\nreally", None, True), ("reactivations", 1, "7", None, "202601", True)]
+    assert (listed(rows.where("kept")), rows.count()) == (kept, 205)
+    (tmp_path / "clv" / "b.csv").write_text("No.,Rating\n8,1. Low\n")
+    with pytest.raises(MissingInputError, match="b.csv lacks the columns Class"):
+        read_numbered_sheets(spark, paths, headers)
+
+
+def test_a_parquet_sheet_must_have_its_own_columns(make, folder):
+    write_parquet(make.table("id string, rating string", ("7", "1. Low")), folder / "clv.parquet")
+    with pytest.raises(MissingInputError, match="clv.parquet lacks the columns clv_range"):
+        read_sheets(make.spark, (folder / "clv.parquet").path, (folder / "clv.parquet").path)
+
+
 def test_foreign_columns_are_renamed_and_cast(make):
     foreign = make.table("`Member No` double, client boolean, amount int", (1234567890.0, True, 3))
     rows = conform(foreign, "amount double, id string, client string", {"id": "Member No"})
@@ -194,8 +255,10 @@ def database_url(spark):
     statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
     statement.execute("CREATE TABLE log (seq BIGINT, member VARCHAR(20), loaded DATE, made TIMESTAMP)")
     members = [f"'{number}'" for number in range(120)] + ["'o''neil'", "''", "NULL"]
-    rows = (f"({n}, {member}, '2026-0{7 + n % 2}-31', '2026-03-08 02:30:00')" for n, member in enumerate(members))
+    days = [f"'2026-0{7 + n % 2}-{31 - n % 30:02d}'" for n in range(122)] + ["NULL"]
+    rows = (f"({n}, {member}, {days[n]}, '2026-03-08 02:30:00')" for n, member in enumerate(members))
     statement.execute(f"INSERT INTO log VALUES {', '.join(rows)}")
+    statement.execute("CREATE VIEW busy AS SELECT seq, '9' AS id, loaded AS load_date FROM log")
     return url
 
 
@@ -208,6 +271,12 @@ def test_database_rows_are_read_once_over_parallel_connections(spark, database_u
     assert (rows.count(), rows.distinct().count()) == (123, 123)
 
 
+@pytest.mark.parametrize("split_by", [None, "seq"])
+def test_a_busy_accounts_month_comes_over_several_connections(spark, database_url, split_by):
+    rows = Database(database_url, connections=5).read(spark, "busy", "id string, load_date date", split_by=split_by)
+    assert rows.where(loaded_in(JULY)).select(F.spark_partition_id()).distinct().count() == 5
+
+
 def test_database_filters_are_pushed_down_as_values(spark, database_url, capsys):
     names = {"id": "member", "load_date": "loaded", "created_at": "made"}
     rows = Database(database_url).read(spark, "log", "id string, load_date date, created_at timestamp_ntz", names)
