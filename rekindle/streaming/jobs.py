@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from rekindle.errors import MissingInputError
 from rekindle.session import small_table
@@ -24,13 +26,35 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By type, a value that no source holds. Spark puts it, instead of null, in a column that a file does not have.
+_ABSENT = {
+    "string": "'(this file has no such column)'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.23456789E300D",
+    "decimal(18,2)": "-9876543210987654.32",
+    "date": "DATE '8765-04-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '8765-04-03 02:01:00'",
+}
 
-def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream of the Parquet files that land anywhere under `folder`."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", "true")
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None, options: Mapping[str, str]
+) -> DataFrame:
+    """Arriving Parquet files in a declared schema. A file that lacks a column fails its batch before it is stored."""
+    absent = {field: _ABSENT[field.dataType.simpleString()] for field in StructType.fromDDL(schema)}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": sql}) for field, sql in absent.items()]
+    reader = spark.readStream.schema(StructType(marked)).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    lacking = F.concat_ws(", ", *(F.when(F.expr(f"{field.name} = {sql}"), field.name) for field, sql in absent.items()))
+    problem = F.concat("_metadata.file_path", F.lit(" lacks the columns "), lacking)
+    return reader.parquet(path).where(F.assert_true(lacking == "", problem).isNull())
+
+
+def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A source table as a stream of the Parquet files that land anywhere under `folder`."""
+    return stream_parquet(spark, folder, SOURCE_SCHEMAS[table], files_per_batch, {"recursiveFileLookup": "true"})
 
 
 def with_progress(writer: DataStreamWriter, folder: Location, every: str | None) -> DataStreamWriter:
@@ -110,8 +134,12 @@ class LiveTable:
 
 
 @dataclass(frozen=True, kw_only=True)
-class LiveSummary(LiveTable):
-    """A `LiveTable` whose `after_load` is a small summary. It is stored after every batch, so reading it is free."""
+class LiveTotals(LiveTable):
+    """A `LiveTable` of a few running totals, to which each batch adds the amounts that `before_store` gives.
+
+    A batch starts from the totals of the batches before it, so a replay adds nothing twice. What `after_load` makes
+    of the totals is stored too, by `summary_keys`.
+    """
 
     summary_keys: tuple[str, ...]
 
@@ -120,7 +148,11 @@ class LiveSummary(LiveTable):
         return UpsertTable(self.folder / "summary", self.summary_keys)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        super()._store(changed, batch)
+        amounts = self.before_store(changed)
+        with suppress(MissingInputError):
+            amounts = amounts.unionByName(self._table.read(before=batch))
+        totals = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
+        self._table.upsert(amounts.groupBy(*self.keys).agg(*totals), batch)
         self._summary.upsert(super()._stored(), batch)
 
     def _stored(self) -> DataFrame:

@@ -7,40 +7,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rekindle.operators.features import FEATURE_TYPES
+from rekindle.session import small_table
 from rekindle.sources.location import Location
+from rekindle.sources.monthly_table import MonthlyTable
 from rekindle.sources.workspace import Workspace
-from rekindle.streaming.jobs import with_progress
+from rekindle.streaming.jobs import stream_parquet, with_progress
 
 _FEATURE_SCHEMA = ", ".join(["id string", *(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())])
+_SCORE_COLUMNS = ("period", "id", "score", "band", "priority_score", "priority", "model_version")
 
 
 class LiveScores:
     """Follows a workspace's feature table with one frozen version, and keeps the scores by period under `folder`.
 
-    Scoring needs no state, and the file sink records each batch once, so a restart neither loses nor doubles rows.
-    The stream follows new months; a month whose features are built again belongs to the batch run.
+    A month is scored once its write has finished, and always as a whole. Its scores are stored with the names of the
+    files they came from. So a month that is built again replaces its scores, members who left it included, and a
+    batch that is replayed after a stop changes nothing.
     """
 
     def __init__(self, workspace: Workspace, version: str, folder: Location, files_per_batch: int | None = None):
-        model = workspace.models.load(version)
-        reader = folder.spark.readStream.schema(_FEATURE_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        self._model, self._features, self._folder = workspace.models.load(version), workspace.features, folder
+        self._scores = MonthlyTable(folder / "table")
+        # A stopped write leaves broken files, and a rerun moves files away. Neither kind is ever scored.
+        tolerant = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+        rows = stream_parquet(folder.spark, f"{self._features.folder}/period=*", _FEATURE_SCHEMA, files_per_batch, tolerant)
         # The period comes from the path, because Spark cannot discover partitions that do not exist yet.
         period = F.regexp_extract("_metadata.file_path", "period=([0-9]{6})/[^/]+$", 1)
-        scored = model.apply(reader.parquet(f"{workspace.features.folder}/period=*").withColumn("period", period))
-        self._scores = scored.select("period", "id", "score", "band", "priority_score", "priority", "model_version")
-        self._folder = folder
+        self._arrivals = rows.select("*", period.alias("period"), F.col("_metadata.file_name").alias("file"))
+
+    def _no_arrivals(self) -> DataFrame:
+        return small_table(self._folder.spark, [], self._arrivals.schema.toDDL())
+
+    def _score(self, arrived: DataFrame) -> None:
+        for month in self._features.months():
+            files = [part.name for part in self._features.month_folder(month).parts()]
+            origin = {"version": self._model.version, "files": files}
+            if self._scores.has(month, origin):
+                continue
+            streamed = arrived.where((F.col("period") == str(month)) & F.col("file").isin(files))
+            stored = self._features.read(month)
+            # A month that this batch holds only in part does not wait for the others.
+            features = streamed if streamed.count() == stored.count() else stored
+            self._scores.replace(month, self._model.apply(features).select(*_SCORE_COLUMNS), origin)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the features, with a batch `every` so often (say '5 minutes'), or else until caught up."""
-        writer = with_progress(self._scores.writeStream.partitionBy("period"), self._folder, every)
-        return writer.format("parquet").start((self._folder / "table").path)
+        writer = self._arrivals.writeStream.foreachBatch(lambda arrived, _: self._score(arrived))
+        return with_progress(writer, self._folder, every).start()
 
     def catch_up(self) -> None:
         """Score everything that has been stored, then stop."""
         self.start().awaitTermination()
+        # Another writer may mark a month as finished after its files were seen, and a marker starts no batch.
+        self._score(self._no_arrivals())
 
     def read(self) -> DataFrame:
-        stored = self._folder.spark.read.schema(self._scores.schema).parquet((self._folder / "table").path)
-        return stored.select(*self._scores.columns)
+        """The scores of all months; empty before the first."""
+        if self._scores.months():
+            return self._scores.read_all()
+        return self._model.apply(self._no_arrivals()).select(*_SCORE_COLUMNS)

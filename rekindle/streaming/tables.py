@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_text
 from rekindle.operators.billing import ledger_lines, period_totals
-from rekindle.operators.contacts import count_contacts
+from rekindle.operators.contacts import TALLY_KEYS, counts_from_tallies, tally_contacts
 from rekindle.operators.holdings import flag_upgrades, held_groups, product_groups
 from rekindle.operators.population import rows_with_status
 from rekindle.operators.records import newest_records
@@ -23,7 +23,7 @@ from rekindle.operators.runs import by_period
 from rekindle.operators.snapshots import counted_rows, flag_complete
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.sources.location import Location
-from rekindle.streaming.jobs import LiveSummary, LiveTable
+from rekindle.streaming.jobs import LiveTable, LiveTotals
 
 
 def live_billing_gate(
@@ -31,17 +31,19 @@ def live_billing_gate(
 ) -> LiveTable:
     """Per snapshot, the members invoiced and paying, and whether both loads are complete enough to be `ready`.
 
-    The state is each member's set of (table, snapshot), which the calendar bounds. A late row can change the
-    next month's verdict too, so all verdicts are restated after every batch.
+    The state has a key for each table, snapshot and member, and a batch adds only the keys that it is the first to
+    see to the stored counts. A late row can change the next month's verdict too, so all verdicts are restated.
     """
-    presence = (
-        counted_rows({"invoices": invoices, "payments": payments})
-        .groupBy("id")
-        .agg(F.collect_set(F.struct("source_table", "month")).alias("loads"))
-    )
+    # In a stream this is the time of the batch, which a replay repeats. Unlike dropping duplicates, the aggregate
+    # combines a busy account's rows before they are shuffled.
+    seen = counted_rows({"invoices": invoices, "payments": payments}).withColumn("batch_time", F.current_timestamp())
+    load = ("source_table", "month")
+    presence = seen.groupBy("id", *load).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
-    def verdicts(members: DataFrame) -> DataFrame:
-        counts = members.select(F.inline("loads")).groupBy("source_table", "month").agg(F.count("*").alias("members"))
+    def newly_seen(changed: DataFrame) -> DataFrame:
+        return changed.groupBy(*load).agg(F.count_if("is_new").alias("members"))
+
+    def verdicts(counts: DataFrame) -> DataFrame:
         return (
             flag_complete(counts, rules)
             .groupBy(period_text(F.col("month")).alias("snapshot"))
@@ -52,7 +54,7 @@ def live_billing_gate(
             )
         )
 
-    return LiveSummary(presence, ("id",), folder, after_load=verdicts, summary_keys=("snapshot",))
+    return LiveTotals(presence, load, folder, before_store=newly_seen, after_load=verdicts, summary_keys=("snapshot",))
 
 
 def live_inactive_members(
@@ -82,8 +84,16 @@ def live_billing_totals(invoices: DataFrame, payments: DataFrame, lookups: DataF
 def live_contact_counts(
     contacts: DataFrame, run_dates: Sequence[date], folder: Location, rules: Rules = DEFAULT_RULES
 ) -> LiveTable:
-    """Each member's trailing `ticket_count` and `exit_intents` for every run."""
-    return LiveTable(by_period(count_contacts(contacts, run_dates, rules)), ("id", "period"), folder)
+    """Each member's trailing `ticket_count` and `exit_intents` for every run.
+
+    Counts are stored by day and period, and the runs' windows are applied when they are read. So a later start may
+    name other `run_dates`, and they too count everything that has ever arrived.
+    """
+
+    def per_run(tallies: DataFrame) -> DataFrame:
+        return by_period(counts_from_tallies(tallies, run_dates, rules))
+
+    return LiveTable(tally_contacts(contacts, rules), TALLY_KEYS, folder, after_load=per_run)
 
 
 def live_member_records(member_records: DataFrame, folder: Location) -> LiveTable:

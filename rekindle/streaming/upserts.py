@@ -2,51 +2,80 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.errors import MissingInputError
-from rekindle.sources.files import is_finished, write_parquet
+from rekindle.sources.files import is_finished, set_aside, write_parquet
 from rekindle.sources.location import Location
 
 
+class _Part(NamedTuple):
+    """A folder with the newest rows of the batches `first` to `last`."""
+
+    first: int
+    last: int
+    folder: Location
+
+
 class UpsertTable:
     """A table in which a batch replaces all rows of the keys it touches, at a cost that follows the batch's size.
 
     Each batch goes into a folder of its own, and a reader takes each key from the newest batch that has it.
     A batch that Spark replays after a failure lands in the same folder, so nothing is lost or doubled. Every
-    `compact_every` batches the whole table is written out once, and readers skip all that came before.
+    `compact_every` batches are merged into one folder, as many of those into a larger one, and so on. A row is
+    therefore rewritten, and a reader has folders to open, only by the logarithm of the number of batches.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], compact_every: int = 20):
         self.folder = folder
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.compact_every = max(2, compact_every)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         stamped = rows.withColumn("batch", F.lit(batch).cast("long"))
         write_parquet(stamped, self.folder / f"changes-{batch}", replace=True)
-        compacted = self.folder / f"compacted-{batch}"
-        if (batch + 1) % self.compact_every == 0 and not is_finished(compacted):
-            write_parquet(self._newest_rows(), compacted, replace=True)
-
-    def read(self) -> DataFrame:
-        return self._newest_rows().drop("batch")
-
-    def _finished(self, kind: str, after: int = -1) -> list[int]:
-        matches = (re.fullmatch(f"{kind}-([0-9]+)", name) for name in self.folder.children())
-        batches = sorted(int(match[1]) for match in matches if match)
-        return [batch for batch in batches if batch > after and is_finished(self.folder / f"{kind}-{batch}")]
-
-    def _newest_rows(self) -> DataFrame:
-        base = self._finished("compacted")[-1:]
-        later = self._finished("changes", after=max(base, default=-1))
-        names = [f"compacted-{batch}" for batch in base] + [f"changes-{batch}" for batch in later]
-        if not names:
+        span = 1
+        while (batch + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            self._compact(batch + 1 - span, batch)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is, or as it was just `before` the newest batch."""
+        return self._newest_rows(_uncovered(self._finished(before))).drop("batch")
+
+    def _compact(self, first: int, last: int) -> None:
+        # What an earlier compaction made obsolete has stayed until now, for the readers that had already listed it.
+        earlier = self._finished(before=last)
+        for part in set(earlier) - set(_uncovered(earlier)):
+            set_aside(part.folder)
+        compacted = self.folder / (f"compacted-{last}-from-{first}" if first else f"compacted-{last}")
+        if not is_finished(compacted):
+            parts = [part for part in _uncovered(self._finished()) if part.last >= first]
+            write_parquet(self._newest_rows(parts), compacted, replace=True)
+
+    def _finished(self, before: float = math.inf) -> list[_Part]:
+        parts = []
+        for name in self.folder.children():
+            if match := re.fullmatch("(changes|compacted)-([0-9]+)(?:-from-([0-9]+))?", name):
+                kind, last, first = match.groups("0")
+                parts.append(_Part(int(last if kind == "changes" else first), int(last), self.folder / name))
+        return [part for part in parts if part.last < before and is_finished(part.folder)]
+
+    def _newest_rows(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             raise MissingInputError(f"{self.folder} has no finished batch yet")
-        versions = self.folder.spark.read.parquet(*((self.folder / name).path for name in names))
+        versions = self.folder.spark.read.parquet(*(part.folder.path for part in parts))
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return versions.withColumn("age", age).where("age = 1").drop("age")
+
+
+def _uncovered(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts whose batches do not all lie in a larger one."""
+    return [a for a in parts if not any(b is not a and b.first <= a.first and a.last <= b.last for b in parts)]

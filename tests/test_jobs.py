@@ -1,17 +1,37 @@
 """The jobs end to end, on the smallest data set."""
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
-
-from rekindle import Month, Sources, Workspace, run_delivery, run_extraction, run_reports, run_scoring, run_training
+from pyspark.sql import functions as F
+
+from rekindle import (
+    DEFAULT_RULES,
+    Month,
+    Sources,
+    Workspace,
+    compute_features,
+    run_backfill,
+    run_delivery,
+    run_extraction,
+    run_feature_build,
+    run_reports,
+    run_retraining,
+    run_scoring,
+    run_training,
+)
 from rekindle.cli import main
 from rekindle.errors import EmptyPopulationError, IncompleteSnapshotError, MissingInputError, VersionExistsError
+from rekindle.operators.extraction import RAW_TABLES
 from rekindle.operators.features import build_features
 from rekindle.plans import training
+from rekindle.plans.changes import publish_changes
 from rekindle.plans.scoring import publish_scores
+from rekindle.queries.features import billing_reconcile
+from rekindle.sources.schemas import SOURCE_SCHEMAS
 from rekindle.streaming.scoring import LiveScores
 from tests.builders import listed
 
@@ -186,11 +206,97 @@ def test_a_missing_source_stops_the_run_before_any_write(spark, sources, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
-def test_a_renamed_column_is_not_read_as_nulls(spark, source_dir, sources, tmp_path):
-    renamed = f"{tmp_path}/invoices.parquet"
-    sources["invoices"].withColumnRenamed("overdue", "arrears").write.parquet(renamed)
-    with pytest.raises(MissingInputError, match="invoices lacks the columns overdue"):
-        run_extraction(Sources(spark, source_dir, {"invoices": renamed}), Workspace(spark, str(tmp_path)), SEPTEMBER)
+def test_a_renamed_column_is_not_read_as_nulls(spark, source_dir, sources, fresh, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("renamed")
+    sources["invoices"].withColumnRenamed("overdue", "arrears").write.parquet(f"{folder}/invoices.parquet")
+    for table in SOURCE_SCHEMAS.keys() - {"invoices"}:
+        (folder / f"{table}.parquet").symlink_to(f"{source_dir}/{table}.parquet")
+    for job in (
+        lambda: run_extraction(Sources(spark, folder), fresh, SEPTEMBER),
+        lambda: run_backfill(Sources(spark, folder), fresh, [SEPTEMBER], "v1"),
+        lambda: compute_features(Sources(spark, folder), [SEPTEMBER]),
+        lambda: billing_reconcile(spark, str(folder)),
+    ):
+        with pytest.raises(MissingInputError, match="invoices lacks the columns overdue"):
+            job()
+    assert fresh.folder.children() == ["models"]
+
+
+def test_every_job_stores_the_same_raw_tables_with_their_repeats(spark, rough_dir, fresh, configure):
+    def raw_tables(workspace: Workspace) -> dict[str, list]:
+        return {name: listed(workspace.raw(name).read()) for name in RAW_TABLES}
+
+    sources = Sources(spark, rough_dir)
+    pairs = run_extraction(sources, fresh, SEPTEMBER)["demographics"]
+    assert pairs.count() > pairs.select("id", "period").distinct().count()
+    extracted = raw_tables(fresh)
+    run_training(sources, fresh, SEPTEMBER, "v2", reports=False)
+    assert raw_tables(fresh.training("v2")) == extracted
+    run_scoring(sources, fresh, SEPTEMBER, "v2")
+    assert raw_tables(fresh) == extracted
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    run_feature_build(sources, fresh, SEPTEMBER)
+    assert raw_tables(fresh) == extracted
+
+
+def test_resume_ignores_the_features_of_another_run_date_or_other_rules(sources, deployed, fresh):
+    run_feature_build(sources, fresh, SEPTEMBER.replace(day=1))
+    assert listed(fresh.features.read(), "id") != listed(deployed.features.read(), "id")
+    scores = run_scoring(sources, fresh, SEPTEMBER, "v1", resume=True)
+    assert listed(scores.drop("is_new")) == listed(deployed.scores.read().drop("is_new"))
+    other_rules = replace(DEFAULT_RULES, billing_months=3)
+    with pytest.raises(MissingInputError, match="no source is given"):
+        run_scoring(Sources(sources.spark), fresh, SEPTEMBER, "v1", resume=True, rules=other_rules)
+
+
+def test_live_scores_follow_a_rewritten_month_and_wait_for_an_unfinished_one(deployed, fresh):
+    august, september, model = Month.of(AUGUST), Month.of(SEPTEMBER), fresh.models.load("v1")
+    live, features = LiveScores(fresh, "v1", fresh.folder / "live"), deployed.features.read(august)
+    fresh.features.replace(august, features)
+    live.catch_up()
+    (changed,), (removed,) = listed(features.where("alert_credit = 0"), "id")[:2]
+    alerted = F.when(F.col("id") == changed, 1).otherwise(F.col("alert_credit"))
+    fresh.features.replace(august, features.where(F.col("id") != removed).withColumn("alert_credit", alerted))
+    unmarked = deployed.features.read(september).drop("period").write
+    unfinished = fresh.features.month_folder(september)
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished.path)
+    for finished_months in ([august], [august, september]):
+        live.catch_up()
+        in_batch = model.apply(fresh.features.read_months(finished_months))
+        assert listed(live.read()) == listed(in_batch, *live.read().columns)
+        (unfinished / "_SUCCESS").touch()
+
+
+def test_retraining_from_stored_features_equals_a_full_training(deployed, fresh):
+    with pytest.raises(MissingInputError):
+        run_retraining(fresh, "v2")
+    stored = fresh.features.load(deployed.training("v1").features.read().union(deployed.features.read()))
+    files = sorted(stored.inputFiles())
+    assert main(["retrain", "--workspace", fresh.folder.path, "--version", "v2", "--period", "202606"]) == 0
+    assert fresh.models.load("v2") == replace(deployed.models.load("v1"), version="v2")
+    assert listed(fresh.training("v2").priorities.read()) == listed(deployed.training("v1").priorities.read())
+    assert run_retraining(fresh, "v3", reports=False).trained_period == Month.of(SEPTEMBER)
+    assert run_retraining(fresh, "v4", features_of="v2", reports=False).trained_period == Month.of(JUNE)
+    assert sorted(fresh.features.read_all().inputFiles()) == files
+    with pytest.raises(VersionExistsError):
+        run_retraining(fresh, "v1")
+    with pytest.raises(MissingInputError, match="202607"):
+        run_retraining(fresh, "v5", Month.parse("202607"))
+
+
+def test_list_changes_are_against_the_previous_run_even_within_a_month(make, fresh):
+    def run(run_date: date, **priorities: int | None) -> list[tuple]:
+        members = make.table("id string, priority int", *priorities.items())
+        fresh.scores.replace(Month.of(run_date), members)
+        fresh.priorities.replace(Month.of(run_date), members.dropna())
+        return listed(publish_changes(fresh, run_date))
+
+    first = SEPTEMBER.replace(day=1)
+    assert run(AUGUST, a=1, b=2, c=3, d=3) == [(member, "add", None, p, True) for member, p in zip("abcd", (1, 2, 3, 3))]
+    assert run(first, a=1, b=2, c=3, d=3) == []
+    changes = [("b", "move", 2, 1, True), ("c", "drop", 3, None, True), ("d", "drop", 3, None, False)]
+    assert run(SEPTEMBER, a=1, b=1, c=None) == run(SEPTEMBER, a=1, b=1, c=None) == changes
+    assert (fresh.list_changes.run_dates(), fresh.list_changes.read().count()) == ([AUGUST, first, SEPTEMBER], 7)
 
 
 def test_command_line_lists_versions_and_reports_refusals(deployed, capsys, caplog):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rekindle.errors import MissingInputError
+from rekindle.operators.contacts import count_tickets
 from rekindle.sources.workspace import Workspace
 from rekindle.streaming import tables as live
 from rekindle.streaming.jobs import read_arrivals
@@ -42,6 +43,60 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_replays(make, folder):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"compacted-3", "changes-4"}
 
 
+def test_compaction_merges_recent_batches_only_and_keeps_the_folder_short(make, folder):
+    table = UpsertTable(folder, ["id"], compact_every=2)
+    for number in range(6):
+        table.upsert(make.table("id string, value int", ("same", number), (str(number), 0)), number)
+    assert listed(table.read()) == [*((str(number), 0) for number in range(6)), ("same", 5)]
+    assert make.spark.read.parquet((folder / "compacted-5-from-4").path).count() == 3
+    assert [part.name for part in folder.parts()] == ["changes-4", "changes-5", "compacted-3", "compacted-5-from-4"]
+    assert listed(table.read(before=5).where("id = 'same'")) == [("same", 4)]
+
+
+@pytest.mark.parametrize("column", ["overdue", "id", "load_date"])
+def test_a_file_with_a_renamed_column_stops_the_stream_before_it_writes(make, folder, feed, column):
+    invoices, payments = feed("invoices"), feed("payments")
+    totals = live.live_billing_totals(invoices.stream, payments.stream, make.lookups, folder / "live")
+    renamed = make.source("invoices", monthly("202607", billed=1)).withColumnRenamed(column, "other")
+    renamed.write.mode("append").parquet(invoices.landing.path)
+    with pytest.raises(StreamingQueryException, match=f"lacks the columns {column}"):
+        totals.catch_up()
+    assert totals.read().isEmpty()
+
+
+def test_the_gate_stores_only_counts_and_a_replayed_batch_adds_nothing(folder, feed, monkeypatch):
+    invoices, payments = feed("invoices"), feed("payments")
+    gate = live.live_billing_gate(invoices.stream, payments.stream, folder / "live")
+    invoices.deliver(*(monthly("202607", id=str(number)) for number in range(50)))
+    gate.catch_up()
+    invoices.deliver(monthly("202607"), monthly("202607", id="new"), monthly("202607", id="new"))
+    upsert = UpsertTable.upsert
+
+    def write_then_crash(*arguments):
+        upsert(*arguments)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(UpsertTable, "upsert", write_then_crash)
+        gate.catch_up()
+    gate.catch_up()
+    assert listed(gate.read()) == [("202607", 51, 0, False)]
+    assert UpsertTable(folder / "live" / "table", gate.keys).read().count() == 1
+
+
+def test_a_run_date_added_after_a_restart_counts_earlier_arrivals(make, folder, feed):
+    edges = [datetime(year, 9, 15, 0, 0, second) for year in (2025, 2026) for second in (0, 1)]
+    tickets = [{"kind": "ticket", "category": "Queja", "registered_at": at} for at in (*edges, datetime(2025, 9, 14, 23))]
+    contacts, august = feed("contacts"), RUN_DATE.replace(month=8)
+    contacts.deliver(*tickets, {"kind": "exit_intent", "period": 202608, "registered_at": datetime(2026, 1, 1)})
+    live.live_contact_counts(contacts.stream, [august], folder / "live").catch_up()
+    contacts.deliver(*tickets)
+    counts = live.live_contact_counts(contacts.stream, [august, RUN_DATE], folder / "live")
+    counts.catch_up()
+    assert listed(counts.read()) == [("202608", "1", 6, 0), ("202609", "1", 6, 1)]
+    assert count_tickets(make.source("contacts", *tickets * 2), [RUN_DATE]).first().ticket_count == 6
+
+
 def test_a_crash_after_the_write_does_not_double_totals(make, folder, feed, monkeypatch):
     invoices, payments = feed("invoices"), feed("payments")
     totals = live.live_billing_totals(invoices.stream, payments.stream, make.lookups, folder / "live")
