@@ -58,6 +58,27 @@ def spells(timelines: DataFrame, member_status: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_returns(timelines: DataFrame, member_status: DataFrame, listed: DataFrame) -> DataFrame:
+    """The hand-kept `listed_returns` beside those that the snapshots show, for months that have a next snapshot.
+
+    A return shows in a member's last inactive month when the next is active. The `finding` is 'confirmed' if it is
+    both shown and listed, 'unlisted' if it is only shown, and 'unconfirmed' if it is only listed.
+    """
+    loaded = {row[0] for row in member_status.select(month_index("load_date")).dropna().distinct().collect()}
+    checkable = F.col("month").isin([month for month in sorted(loaded) if month + 1 in loaded])
+    spell_ends = F.array_except("inactive", _shifted("inactive", -1))
+    returns = F.explode(F.array_intersect(spell_ends, _shifted("active", -1))).alias("month")
+    shown = timelines.select("id", returns, F.lit(True).alias("shown"))
+    compared = shown.join(listed.where(checkable), ["id", "month"], "full")
+    finding = F.when(F.isnull("shown"), "unconfirmed").when(F.isnull("listed_rows"), "unlisted").otherwise("confirmed")
+    return compared.select(
+        "id",
+        period_text(F.col("month")).alias("period"),
+        F.coalesce("listed_rows", F.lit(0)).alias("listed_rows"),
+        finding.alias("finding"),
+    )
+
+
 def cohort_returns(timelines: DataFrame, member_status: DataFrame) -> DataFrame:
     """For members first inactive in the same month, the share that has been active again by each later month."""
     cohort, months_after = F.col("cohort"), F.col("months_after")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rekindle.analysis.ledger import restatements, roll_forward
-from rekindle.analysis.lifecycle import cohort_returns, forecast_states, monthly_flows, spells
+from rekindle.analysis.lifecycle import cohort_returns, forecast_states, monthly_flows, reconcile_returns, spells
 from rekindle.analysis.products import group_changes, holder_sketches, trailing_holders
 from rekindle.operators.billing import ledger_lines
 from rekindle.operators.contacts import monthly_ticket_volumes
 from rekindle.operators.population import status_timelines
+from rekindle.operators.sheets import listed_returns
 from rekindle.queries.schedule import new_folder
 from rekindle.sources.monthly_table import MonthlyTable
 from rekindle.sources.tables import Sources
@@ -35,6 +36,12 @@ def inactivity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells(_timelines(sources), sources["member_status"])
 
 
+def reactivation_list_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns that the hand-kept list misses, and its entries that the status snapshots do not confirm."""
+    sources = Sources(spark, data_dir)
+    return reconcile_returns(_timelines(sources), sources["member_status"], listed_returns(sources["sheet_rows"]))
+
+
 def inactive_cohort_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's newly inactive members are back after one, two and more months."""
     sources = Sources(spark, data_dir)

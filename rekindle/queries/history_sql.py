@@ -1,6 +1,7 @@
 """The queries of `history`, stated in DuckDB's SQL."""
 
 from rekindle.queries.shared_sql import (
+    CLEAN_SHEETS,
     CONTACTS,
     HELD_GROUPS,
     LEDGER,
@@ -44,6 +45,22 @@ SELECT spells.id, strftime(began, '%Y%m') AS first_snapshot, strftime(ended, '%Y
 FROM spells LEFT JOIN active ON active.id = spells.id AND active.month = ended + INTERVAL 1 MONTH""",
 )
 
+RECONCILED_RETURNS = statement(
+    CLEAN_SHEETS,
+    f"""
+shown AS (SELECT id, last_snapshot AS period, outcome FROM ({INACTIVITY_SPELLS}) WHERE outcome = 'reactivated'),
+loaded AS (SELECT DISTINCT {LOAD_MONTH} AS month FROM member_status),
+listed AS (
+    SELECT id, strftime(reactivated_on, '%Y%m') AS period, count(*) AS listed_rows
+    FROM clean_sheets WHERE sheet = 'reactivations' AND id IS NOT NULL GROUP BY ALL
+)""",
+    """
+SELECT id, period, coalesce(listed_rows, 0) AS listed_rows,
+    CASE WHEN outcome IS NULL THEN 'unconfirmed' WHEN listed_rows IS NULL THEN 'unlisted' ELSE 'confirmed' END AS finding
+FROM shown FULL JOIN listed USING (id, period)
+WHERE period IN (SELECT strftime(month, '%Y%m') FROM loaded WHERE month + INTERVAL 1 MONTH IN (FROM loaded))""",
+)
+
 COHORT_RETURNS = statement(
     STATUSES,
     """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.months import Month
+from rekindle.operators.features import plan_features
 from rekindle.operators.population import inactive_members
 from rekindle.operators.rows import stack_named
 from rekindle.plans.delivery import run_delivery
@@ -16,7 +17,7 @@ from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.master import merge_into_master
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import publish_scores, run_scoring
-from rekindle.plans.training import run_training
+from rekindle.plans.training import run_retraining, run_training
 from rekindle.queries.schedule import (
     AUGUST,
     CURRENT_VERSION,
@@ -30,8 +31,9 @@ from rekindle.queries.schedule import (
     fit_version,
     new_workspace,
 )
+from rekindle.scorecard.definition import DEFAULT_SCORECARD
 from rekindle.scorecard.model import Model
-from rekindle.session import checkpoint, small_table
+from rekindle.session import checkpoint, small_table, together
 from rekindle.sources.tables import Sources
 from rekindle.sources.workspace import Workspace
 from rekindle.streaming.scoring import LiveScores
@@ -71,6 +73,19 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.training(CURRENT_VERSION).scores.read()
 
 
+def train_from_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training scores of two versions fitted on stored features alone: June's, and the newest with other weights."""
+    workspace = new_workspace(spark)
+    workspace.features.load(plan_features(Sources(spark, data_dir), [JUNE, AUGUST]))
+    trial = DEFAULT_SCORECARD.with_weights(dict(zip(DEFAULT_SCORECARD.weights, (0.30, 0.25, 0.20, 0.15, 0.10))))
+    together(
+        lambda: run_retraining(workspace, CURRENT_VERSION, Month.of(JUNE), reports=False),
+        lambda: run_retraining(workspace, "v3", scorecard=trial, reports=False),
+    )
+    trained = {version: workspace.training(version).scores.read() for version in workspace.models.versions()}
+    return stack_named(trained, "model_version")
+
+
 def band_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long report on a trained version: every variable's statistics in each band."""
     workspace = new_workspace(spark)
@@ -107,6 +122,15 @@ def priority_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.priorities.replace(Month.of(SEPTEMBER), worklist).drop("period")
 
 
+def worklist_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to add, drop or move after August's run, a run on 1 September, and the run that replaces it mid-month."""
+    sources = Sources(spark, data_dir)
+    workspace = _workspace_with(spark, fit_version(features_on(spark, data_dir, JUNE)))
+    for run_date in (AUGUST, SEPTEMBER.replace(day=1), SEPTEMBER):
+        run_scoring(sources, workspace, run_date, CURRENT_VERSION, track_changes=True)
+    return workspace.list_changes.read()
+
+
 def master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after scoring July to September, and then September again with the retrained version."""
     features = features_on(spark, data_dir, *RUN_DATES)

@@ -7,9 +7,12 @@ from rekindle.queries.shared_sql import (
     IN_POPULATION,
     LOAD_MONTH,
     MODELS,
+    SCORING,
     SEPTEMBER_RUN,
     STATUSES,
+    runs,
     statement,
+    versions,
 )
 
 _RAW_TABLES = {
@@ -112,3 +115,31 @@ STREAMED_SCORES = statement(
 SELECT period, id, score, band, priority_score, priority, model_version FROM scores
 WHERE model_version = 'v1' AND period IN ('202608', '202609')""",
 )
+
+RETRAINED_SCORES = statement(
+    runs("2026-06-15", "2026-08-15"),
+    versions("'v3', '202608', [30, 25, 20, 15, 10]"),
+    SCORING,
+    f"""
+SELECT model_version, period, id, {DIMENSIONS}, score, band, priority_score, priority
+FROM scores JOIN versions USING (model_version) WHERE period = trained_period""",
+)
+
+
+def _priorities_on(day: str) -> str:
+    """A statement of its own, since runs are told apart by their period and two of these share one."""
+    members = f"SELECT DATE '{day}' AS day, id, priority FROM scores WHERE model_version = 'v1' AND period > '202606'"
+    return f"({statement(runs('2026-06-15', day), versions(), SCORING, members)})"
+
+
+LIST_CHANGES = statement(
+    f"members AS MATERIALIZED ({' UNION ALL '.join(map(_priorities_on, ('2026-08-15', '2026-09-01', '2026-09-15')))})",
+    """
+days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM (SELECT DISTINCT day FROM members)),
+earlier AS (SELECT next_day AS day, id, priority FROM members JOIN days USING (day) WHERE next_day IS NOT NULL)""",
+    """
+SELECT day AS run_date, id,
+    CASE WHEN earlier.priority IS NULL THEN 'add' WHEN members.priority IS NULL THEN 'drop' ELSE 'move' END AS action,
+    earlier.priority AS old_priority, members.priority AS new_priority, members.id IS NOT NULL AS in_population
+FROM earlier FULL JOIN members USING (day, id) WHERE earlier.priority IS DISTINCT FROM members.priority""",
+)

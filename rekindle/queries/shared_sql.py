@@ -97,9 +97,11 @@ clean_sheets AS (
     FROM id_digits
 )"""
 
+CLV_BAND = f"regexp_replace(string_split(clv_range, '.')[2], '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')"
+
 CLV_LABELS = f"""
 clv_labels AS (
-    SELECT id, regexp_replace(string_split(clv_range, '.')[2], '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g') AS clv_band
+    SELECT id, {CLV_BAND} AS clv_band
     FROM clean_sheets WHERE sheet = 'clv' AND id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no) = 1
 )"""
@@ -319,9 +321,13 @@ def band(score: str, low: str = "cut_low", high: str = "cut_high") -> str:
         WHEN {score} BETWEEN 0 AND {high} + 1e-9 THEN 'Medium' WHEN {score} BETWEEN 0 AND 100 + 1e-9 THEN 'High' END"""
 
 
-# Both versions, fitted on their own months and applied to the features of all four monthly runs.
-MODELS = f"""{MONTHLY_RUNS}, {FEATURES},
-versions(model_version, trained_period) AS (VALUES ('v1', '202606'), ('v2', '202609')),
+def versions(second: str = "'v2', '202609', [22, 22, 22, 22, 12]") -> str:
+    """The version in use and a `second` one, each with its training period and its dimensions' weights in percent."""
+    return f"versions(model_version, trained_period, w) AS (VALUES ('v1', '202606', [22, 22, 22, 22, 12]), ({second}))"
+
+
+# The `versions`, fitted on their own months and applied to the features of all `runs`.
+SCORING = f"""{FEATURES},
 scorecard(feature, dimension, kind, inverted) AS (VALUES
     ('months_inactive', 'd1_severity', 'linear', true),
     ('arrears_ratio', 'd1_severity', 'linear', true),
@@ -382,9 +388,9 @@ unbanded AS MATERIALIZED (
         avg(scaled_value) FILTER (dimension = 'd3_recency') AS d3_recency,
         avg(scaled_value) FILTER (dimension = 'd4_bond') AS d4_bond,
         avg(scaled_value) FILTER (dimension = 'd5_external') AS d5_external,
-        22 * (d1_severity + d2_engagement + d3_recency + d4_bond) + 12 * d5_external AS score,
+        w[1] * d1_severity + w[2] * d2_engagement + w[3] * d3_recency + w[4] * d4_bond + w[5] * d5_external AS score,
         avg(scaled_value) FILTER (feature IN ('product_count', 'paid_ratio', 'balance', 'capitalized_value')) AS worth
-    FROM scaled GROUP BY model_version, period, id
+    FROM scaled JOIN versions USING (model_version) GROUP BY model_version, w, period, id
 ),
 band_cuts AS (
     SELECT model_version, avg(score) AS mean_score, stddev_samp(score) AS sd_score,
@@ -409,3 +415,5 @@ august AS (SELECT * FROM scores WHERE model_version = 'v1' AND period = '202608'
 september AS (
     SELECT *, id NOT IN (SELECT id FROM august) AS is_new FROM scores WHERE model_version = 'v1' AND period = '202609'
 )"""
+
+MODELS = f"{MONTHLY_RUNS}, {versions()}, {SCORING}"

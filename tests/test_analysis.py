@@ -1,14 +1,17 @@
 """Hand-worked cases for the analyses, at the edges that the data sets do not reach."""
 
+from datetime import date
+
 import pytest
 
 from rekindle.analysis.explanation import correlations
 from rekindle.analysis.ledger import roll_forward
-from rekindle.analysis.lifecycle import cohort_returns, forecast_states, monthly_flows, spells
+from rekindle.analysis.lifecycle import cohort_returns, forecast_states, monthly_flows, reconcile_returns, spells
 from rekindle.analysis.monitoring import measure_drift, returns_by_tier, with_previous_month
 from rekindle.analysis.products import group_changes, holder_sketches, trailing_holders
 from rekindle.operators.billing import ledger_lines
 from rekindle.operators.population import status_timelines
+from rekindle.operators.sheets import listed_returns
 from rekindle.scorecard.bounds import Bounds
 from rekindle.scorecard.definition import Feature, Scaling
 from rekindle.sources.monthly_table import MonthlyTable
@@ -48,6 +51,18 @@ def test_any_other_month_ends_a_spell(make):
     ]
 
 
+def test_listed_returns_are_checked_only_where_a_next_snapshot_exists(make):
+    entries = [("007", 2), ("7.0", 2), ("7", 1), ("9", 3), ("7", 4), ("seven", 2)]
+    rows = (dict(sheet="reactivations", id=member, reactivated_on=date(2026, month, 9)) for member, month in entries)
+    returns = listed_returns(make.source("sheet_rows", *rows, {"sheet": "reactivations"}))
+    assert listed(reconcile_returns(*statuses(make, **{"7": "IIAI", "8": "IASI"}), returns)) == [
+        ("7", "202601", 1, "unconfirmed"),
+        ("7", "202602", 2, "confirmed"),
+        ("8", "202601", 0, "unlisted"),
+        ("9", "202603", 1, "unconfirmed"),
+    ]
+
+
 def test_a_return_counts_even_if_the_member_lapses_again(make):
     assert listed(cohort_returns(*statuses(make, a="IIAI", b="IIII", newest="AAAI"))) == [
         ("202601", 1, 2, 0, 0),

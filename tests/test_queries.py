@@ -24,9 +24,11 @@ STATEMENTS = {
     jobs.raw_extract_job: jobs_sql.RAW_TABLE_SIZES,
     jobs.feature_build_job: jobs_sql.FEATURE_TABLE,
     jobs.train_job: jobs_sql.TRAINING_SCORES,
+    jobs.train_from_stored_features: jobs_sql.RETRAINED_SCORES,
     jobs.infer_job: jobs_sql.MONTHLY_SCORES,
     jobs.band_profile_job: jobs_sql.BAND_PROFILE,
     jobs.priority_worklist: jobs_sql.PRIORITY_WORKLIST,
+    jobs.worklist_change_feed: jobs_sql.LIST_CHANGES,
     jobs.master_merge: jobs_sql.MERGED_MASTER,
     jobs.master_backfill: jobs_sql.BACKFILLED_MASTER,
     jobs.delivery_export: jobs_sql.DELIVERED_ROWS,
@@ -35,6 +37,7 @@ STATEMENTS = {
     jobs.stream_frozen_scoring: jobs_sql.STREAMED_SCORES,
     loads.snapshot_census: loads_sql.SNAPSHOT_CENSUS,
     loads.resolve_snapshots: loads_sql.RESOLVED_SNAPSHOTS,
+    loads.snapshot_rejections: loads_sql.REJECTED_SNAPSHOTS,
     loads.source_quality_audit: loads_sql.LOAD_FAULTS,
     loads.repeated_member_rows: loads_sql.REPEATED_MEMBERS,
     loads.population_source_coverage: loads_sql.SOURCE_COVERAGE,
@@ -77,6 +80,7 @@ STATEMENTS = {
     monitoring.band_reactivation_backtest: monitoring_sql.RETURNS_BY_TIER,
     history.population_flows: history_sql.POPULATION_FLOWS,
     history.inactivity_spells: history_sql.INACTIVITY_SPELLS,
+    history.reactivation_list_reconcile: history_sql.RECONCILED_RETURNS,
     history.inactive_cohort_returns: history_sql.COHORT_RETURNS,
     history.inactive_population_forecast: history_sql.STATE_FORECAST,
     history.product_group_changes: history_sql.PRODUCT_GROUP_CHANGES,
