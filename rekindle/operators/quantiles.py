@@ -49,7 +49,7 @@ def exact_quantiles(series: DataFrame, keys: Sequence[str], levels: Sequence[Fra
 def column_quantiles(
     rows: DataFrame, variables: Mapping[str, Column], levels: Sequence[Fraction], by: Sequence[str] = ()
 ) -> dict[tuple, Quantiles]:
-    """`exact_quantiles` of named expressions, keyed by name and then `by`. Later passes read only the unsettled ones."""
+    """`exact_quantiles` of named expressions, keyed by name and then `by`. Later passes skip the settled ones."""
 
     def only(unsettled: Sequence[tuple]) -> DataFrame:
         return as_series(rows, {name: variables[name] for name in sorted({key[0] for key in unsettled})}, by)

@@ -13,7 +13,8 @@ from rekindle.sources.workspace import Workspace
 
 def list_changes(previous: DataFrame, current: DataFrame, population: DataFrame) -> DataFrame:
     """The members to 'add', 'drop' or 'move' between two lists, and whether each is `in_population` now."""
-    old, new = previous.selectExpr("id", "priority AS old_priority"), current.selectExpr("id", "priority AS new_priority")
+    old = previous.selectExpr("id", "priority AS old_priority")
+    new = current.selectExpr("id", "priority AS new_priority")
     changed = old.join(new, "id", "full").where("old_priority IS DISTINCT FROM new_priority")
     action = F.when(F.isnull("old_priority"), "add").when(F.isnull("new_priority"), "drop").otherwise("move")
     return changed.join(population.select("id", F.lit(True).alias("member")), "id", "left").select(

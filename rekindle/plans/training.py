@@ -73,9 +73,9 @@ def _fit_and_publish(
     features: DataFrame, workspace: Workspace, version: str, period: Month, scorecard: Scorecard, reports: bool
 ) -> Model:
     spark, training = features.sparkSession, workspace.training(version)
-    bounds = fit_bounds(features, scorecard.features)
+    scratch, bounds = Location(spark, scratch_folder(spark)), fit_bounds(features, scorecard.features)
     # Scored once, and stored by column: each of the passes that follow reads only a few of them.
-    unbanded = write_parquet(with_scores(features, scorecard, bounds), Location(spark, scratch_folder(spark)) / "scored")
+    unbanded = write_parquet(with_scores(features, scorecard, bounds), scratch / "scored")
     model = Model(version, period, scorecard, bounds, *fit_cuts(unbanded))
     scored = model.classify(unbanded)
     outputs = [

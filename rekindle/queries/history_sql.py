@@ -56,7 +56,7 @@ listed AS (
 )""",
     """
 SELECT id, period, coalesce(listed_rows, 0) AS listed_rows,
-    CASE WHEN outcome IS NULL THEN 'unconfirmed' WHEN listed_rows IS NULL THEN 'unlisted' ELSE 'confirmed' END AS finding
+    if(outcome IS NULL, 'unconfirmed', if(listed_rows IS NULL, 'unlisted', 'confirmed')) AS finding
 FROM shown FULL JOIN listed USING (id, period)
 WHERE period IN (SELECT strftime(month, '%Y%m') FROM loaded WHERE month + INTERVAL 1 MONTH IN (FROM loaded))""",
 )

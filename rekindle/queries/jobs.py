@@ -74,7 +74,7 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_from_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training scores of two versions fitted on stored features alone: June's, and the newest with other weights."""
+    """Two versions' training scores, from stored features alone: June's, and the newest with other weights."""
     workspace = new_workspace(spark)
     workspace.features.load(plan_features(Sources(spark, data_dir), [JUNE, AUGUST]))
     trial = DEFAULT_SCORECARD.with_weights(dict(zip(DEFAULT_SCORECARD.weights, (0.30, 0.25, 0.20, 0.15, 0.10))))

@@ -44,7 +44,8 @@ class MonthlyTable:
     def started_months(self) -> list[Month]:
         """Months that were ever written to, finished or not, oldest first."""
         # A month that lost its folder in the instant between two renames must not pass for one that never was.
-        names = [*self.folder.children(), *(name.partition(".")[0] for name in (self.folder / REPLACED_FOLDER).children())]
+        replaced = (name.partition(".")[0] for name in (self.folder / REPLACED_FOLDER).children())
+        names = [*self.folder.children(), *replaced]
         matches = (re.fullmatch(f"{self.column}=({PERIOD_PATTERN})", name) for name in names)
         return sorted({Month.parse(match[1]) for match in matches if match})
 

@@ -47,7 +47,7 @@ SHEET_SCHEMAS = {"clv": "id string, clv_range string", "reactivations": "id stri
 FREE_TEXT_TABLES = ("member_profiles", "contacts", "sheet_rows")
 
 
-def conformed_columns(rows: DataFrame, schema: str, source_names: Mapping[str, str] | None = None) -> list[Column | str]:
+def conformed_columns(rows: DataFrame, schema: str, source_names: Mapping[str, str] | None) -> list[Column | str]:
     """What to select from a foreign table to get a declared schema's names, order and types.
 
     `source_names` gives the table's own name for each declared column that is spelled differently.

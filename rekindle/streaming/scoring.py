@@ -30,7 +30,8 @@ class LiveScores:
         self._scores = MonthlyTable(folder / "table")
         # A stopped write leaves broken files, and a rerun moves files away. Neither kind is ever scored.
         tolerant = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
-        rows = stream_parquet(folder.spark, f"{self._features.folder}/period=*", _FEATURE_SCHEMA, files_per_batch, tolerant)
+        months = f"{self._features.folder}/period=*"
+        rows = stream_parquet(folder.spark, months, _FEATURE_SCHEMA, files_per_batch, tolerant)
         # The period comes from the path, because Spark cannot discover partitions that do not exist yet.
         period = F.regexp_extract("_metadata.file_path", "period=([0-9]{6})/[^/]+$", 1)
         self._arrivals = rows.select("*", period.alias("period"), F.col("_metadata.file_name").alias("file"))

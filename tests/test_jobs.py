@@ -292,7 +292,8 @@ def test_list_changes_are_against_the_previous_run_even_within_a_month(make, fre
         return listed(publish_changes(fresh, run_date))
 
     first = SEPTEMBER.replace(day=1)
-    assert run(AUGUST, a=1, b=2, c=3, d=3) == [(member, "add", None, p, True) for member, p in zip("abcd", (1, 2, 3, 3))]
+    additions = [(member, "add", None, priority, True) for member, priority in zip("abcd", (1, 2, 3, 3))]
+    assert run(AUGUST, a=1, b=2, c=3, d=3) == additions
     assert run(first, a=1, b=2, c=3, d=3) == []
     changes = [("b", "move", 2, 1, True), ("c", "drop", 3, None, True), ("d", "drop", 3, None, False)]
     assert run(SEPTEMBER, a=1, b=1, c=None) == run(SEPTEMBER, a=1, b=1, c=None) == changes

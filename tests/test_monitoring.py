@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from rekindle.analysis.explanation import contributions, rebanding, score_changes, weight_scenarios
 from rekindle.analysis.ledger import restatements
 from rekindle.analysis.monitoring import band_moves, compare_versions, gains, late_first_scores
@@ -76,7 +74,8 @@ def test_every_member_of_either_run_makes_exactly_one_move(make):
 
 
 def test_versions_are_compared_on_the_same_members(make):
-    members = make.table(FEATURES, ("1", 1.0, 1.0, 1.0), ("2", 0.5, 0.5, 0.5), ("3", 0.5, 0.5, 0.25), ("4", 1.0, 1.0, None))
+    rows = [("1", 1.0, 1.0, 1.0), ("2", 0.5, 0.5, 0.5), ("3", 0.5, 0.5, 0.25), ("4", 1.0, 1.0, None)]
+    members = make.table(FEATURES, *rows)
     assert listed(compare_versions(members, [model(), model("v1.1", (10, 40))])) == [
         ("High 1", "High 1", 1, 100.0, 100.0),
         ("Medium", "High 2", 2, 46.875, 46.875),

@@ -87,7 +87,8 @@ def test_half_written_master_period_stops_later_runs(make, folder):
 def test_a_rerun_that_dies_while_writing_leaves_the_month_as_it_was(make, folder, in_bulk):
     master = MonthlyTable(folder)
     master.replace(JULY, make.table("id string", "1"))
-    failing = make.spark.range(4).selectExpr("if(id = 3, raise_error('made-up failure'), '2') AS id", "'202607' AS period")
+    columns = "if(id = 3, raise_error('made-up failure'), '2') AS id", "'202607' AS period"
+    failing = make.spark.range(4).selectExpr(*columns)
     with pytest.raises(Exception, match="made-up failure"):
         master.load(failing) if in_bulk else merge_into_master(failing, master, JULY)
     assert listed(master.read_all()) == [("202607", "1")]

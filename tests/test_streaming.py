@@ -86,7 +86,8 @@ def test_the_gate_stores_only_counts_and_a_replayed_batch_adds_nothing(folder, f
 
 def test_a_run_date_added_after_a_restart_counts_earlier_arrivals(make, folder, feed):
     edges = [datetime(year, 9, 15, 0, 0, second) for year in (2025, 2026) for second in (0, 1)]
-    tickets = [{"kind": "ticket", "category": "Queja", "registered_at": at} for at in (*edges, datetime(2025, 9, 14, 23))]
+    times = [*edges, datetime(2025, 9, 14, 23)]
+    tickets = [{"kind": "ticket", "category": "Queja", "registered_at": time} for time in times]
     contacts, august = feed("contacts"), RUN_DATE.replace(month=8)
     contacts.deliver(*tickets, {"kind": "exit_intent", "period": 202608, "registered_at": datetime(2026, 1, 1)})
     live.live_contact_counts(contacts.stream, [august], folder / "live").catch_up()
