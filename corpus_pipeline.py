@@ -3,6 +3,10 @@
 Toxic documents go, one document of each group of near duplicates stays, personal data is sanitised, the sources are
 mixed to their weights, and the result is tokenised and packed. Each stage's output is written as Parquet to the
 session's shared folder and read back, so losing an executor never repeats an earlier stage.
+
+All stages but the last return the columns they were given, extra ones included, and an empty table stays empty. Texts
+are read whole, and a null one counts as empty: it is harmless, a copy of any other empty text, and a single end token
+when packed. Rows with a null id or source take part like any others. Repeated rows are copies, so one of them stays.
 """
 
 from __future__ import annotations
