@@ -103,6 +103,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
         )
 
     def scan(words: Column) -> Column:
-        return let(_matches(words, rules), lambda found: let(_detections(found), lambda kept: report(words, found, kept)))
+        matches = _matches(words, rules)
+        return let(matches, lambda found: let(_detections(found), lambda kept: report(words, found, kept)))
 
     return with_fields(documents, let(_words(whole_text()), scan))

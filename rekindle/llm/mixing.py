@@ -51,8 +51,8 @@ def _source_targets(units: DataFrame, weights: Weights, share: float, max_repeat
         weights = small_table(units.sparkSession, weights.items(), "source string, weight double")
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     sizes = units.groupBy("origin").agg(F.sum("words").alias("source_size"), F.count("*").alias("units"))
-    sources = sizes.join(usable.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight")), "origin", "left")
-    sources = checkpoint(sources.fillna({"weight": 0.0}))
+    by_origin = usable.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
+    sources = checkpoint(sizes.join(by_origin, "origin", "left").fillna({"weight": 0.0}))
 
     size, weight, level = F.col("source_size"), F.col("weight"), 0.0
     while True:
@@ -110,7 +110,8 @@ def _winners(units: DataFrame, most_units: int, fan_in: int, seed: int) -> DataF
         unsettled = settled.selectExpr("origin", f"node DIV {fan_in} AS node", "outcome.open AS unit")
         most_units = math.ceil(most_units / fan_in)
     last_draw = _uniform(F.lit(seed), F.lit(len(winners)), F.col("unit.row_key"))
-    return stack([*winners, unsettled.where(last_draw * F.col("unit.words") < F.col("unit.mass")).select("unit.row_key")])
+    last_winners = unsettled.where(last_draw * F.col("unit.words") < F.col("unit.mass"))
+    return stack([*winners, last_winners.select("unit.row_key")])
 
 
 def _plan(documents: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int, fan_in: int) -> DataFrame:

@@ -117,7 +117,7 @@ def revealing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     unsafe = revealing.select(F.col("term").alias("broader"), F.lit(True).alias("unsafe"))
     broadened = revealing.withColumn("broader", policy.broaden(F.col("term")))
     judged = join_lookup(broadened, unsafe, ["broader"], ["term"], "left")
-    return checkpoint(judged.select("term", "disclosure", F.when(F.isnull("unsafe"), F.col("broader")).alias("broader")))
+    return checkpoint(judged.selectExpr("term", "disclosure", "if(unsafe, NULL, broader) AS broader"))
 
 
 def _term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_sequences(read_table(spark, folder, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
-    return with_checksums(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    reported = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return with_checksums(pieces).select(*reported)
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

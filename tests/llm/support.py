@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def prose(seed: int, words: int) -> str:
     """Made-up words that two seeds almost never share."""
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzéü", k=chance.randint(4, 8))) for _ in range(words))
+    chance, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyzéü"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(4, 8))) for _ in range(words))
 
 
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:

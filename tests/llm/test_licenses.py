@@ -8,7 +8,7 @@ from rekindle.llm.licenses import scan_licenses
 from rekindle.llm.queries import license_report
 from tests.llm.support import assert_no_python, cluttered, tuples
 
-BASE_PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 NOTICES = {
     "Released under the MIT License.": ["mit"],
@@ -31,7 +31,7 @@ def base_report(text):
         (start, label)
         for start in range(len(words))
         for phrase, label in BASE_PHRASES.items()
-        if tuple(words[start : start + len(phrase)]) == phrase
+        if words[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
@@ -56,7 +56,8 @@ def test_priority_then_containment_then_order_resolve_overlaps(docs):
     ]
     (row,) = scan_licenses(docs("x A, b c d e f b"), rules).collect()
     assert len(row.matches) == 6
-    assert [(d.label, d.start, d.end) for d in row.detections] == [("first", 1, 3), ("neighbour", 2, 4), ("inner", 7, 8)]
+    detections = [(found.label, found.start, found.end) for found in row.detections]
+    assert detections == [("first", 1, 3), ("neighbour", 2, 4), ("inner", 7, 8)]
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -68,7 +69,8 @@ def test_the_keyword_gate_hides_no_match(matches):
 
 def test_the_report_agrees_with_a_word_by_word_scan(spark, docs, sample_documents, tmp_path):
     awkward = [None, "", "...", "CC cc_BY by", "cc by", "ALL RİGHTS RESERVED", "all\trights\x00reserved’", "😀 cc by"]
-    texts = [*awkward, *NOTICES, "x, cc by-nc. All rights reserved! " * 5000, *(row["text"] for row in sample_documents)]
+    crowded = "x, cc by-nc. All rights reserved! " * 5000
+    texts = [*awkward, *NOTICES, crowded, *(row["text"] for row in sample_documents)]
     docs(*texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(license_report(spark, str(tmp_path)).collect())
     assert [tuple(row[1:6]) for row in rows] == [base_report(text) for text in texts]

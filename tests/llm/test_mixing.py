@@ -51,7 +51,8 @@ def test_a_deep_tree_keeps_totals_and_every_documents_chance(spark, no_broadcast
 
 def test_odd_rows_are_repeated_unchanged(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "c", "x"), (None, "d", "x"), (2, None, "x"), (3, "e " * 99_994, "x")]
-    table = cluttered(small_table(spark, [*rows, (1, "a " * 100_000, "unweighted")], SCHEMA), "copies", "row_key", "size")
+    unweighted = (1, "a " * 100_000, "y")
+    table = cluttered(small_table(spark, [*rows, unweighted], SCHEMA), "copies", "row_key", "size")
     mixed = mix_sources(table, {"x": 1, "absent": 5})
     assert mixed.columns == table.columns
     assert Counter(map(tuple, mixed.collect())) == Counter(row + ("mine",) * 4 for row in rows * 2)
@@ -65,7 +66,8 @@ def test_no_rows_give_no_rows(spark):
 def test_the_report_meets_its_targets(spark, sample_dir, sample_documents):
     documents = {row["doc_id"]: row for row in sample_documents}
     plan = source_mix(spark, sample_dir).collect()
-    assert {row.doc_id: row.size for row in plan} == {n: len(row["text"].encode().split()) for n, row in documents.items()}
+    sizes = {doc_id: len(row["text"].encode().split()) for doc_id, row in documents.items()}
+    assert {row.doc_id: row.size for row in plan} == sizes
     assert_within_one_document(plan, lambda row: documents[row.doc_id]["source"])
     assert all(row.taken == row.size * row.copies <= 3 * row.size for row in plan)
     targets = {documents[row.doc_id]["source"]: row.target for row in plan}

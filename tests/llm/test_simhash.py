@@ -47,7 +47,8 @@ def test_the_report_agrees_with_comparing_all_pairs(spark, docs, sample_document
     docs(*texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = [plain_simhash(text) for text in texts]
     ids = range(len(texts))
-    groups = smallest_reachable(ids, [(a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    close = [(a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    groups = smallest_reachable(ids, close)
     expected = [(number, f"{prints[number]:016x}", groups[number]) for number in ids]
     assert sorted(map(tuple, simhash_groups(spark, str(tmp_path)).collect())) == expected
 

@@ -1,7 +1,7 @@
-import hashlib
 import os
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -13,6 +13,8 @@ from rekindle.llm.queries import repeated_substring_report
 from rekindle.llm.substrings import remove_repeated_substrings
 from tests.llm.support import cluttered, prose
 
+SHARDS = st.lists(st.text("ab", max_size=20), min_size=1, max_size=4)
+
 
 def by_dictionary(rows, window):
     """Each row's id, size, removed spans and kept bytes, from a dictionary of all windows."""
@@ -36,7 +38,7 @@ def removed_from(table, window, **sizes):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text("ab", max_size=20), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 22))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 22))
 def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, depth):
     texts = [[symbol for string in strings for symbol in (*string.encode(), END)] for strings in shards]
     built = [transform(np.array(text, np.uint16)) for text in texts]
@@ -77,5 +79,5 @@ def test_tables_without_repeats(docs, rows):
 
 def test_the_report_agrees_with_a_dictionary_of_all_windows(spark, sample_dir, sample_documents):
     exact = by_dictionary([(row["doc_id"], row["text"]) for row in sample_documents], 50)
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in exact]
+    expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in exact]
     assert sorted(map(tuple, repeated_substring_report(spark, sample_dir).collect())) == sorted(expected)

@@ -16,7 +16,8 @@ def counts_without_sharing(text, vocabulary):
             size = len(word[start].encode())
             steps = [(start + 1, size * vocabulary.byte_score, size)]
             ends = range(start + 1, min(len(word), start + 20) + 1)
-            steps += [(end, vocabulary.endings[word[start:end]], 1) for end in ends if word[start:end] in vocabulary.endings]
+            pieces = ((end, word[start:end]) for end in ends)
+            steps += [(end, vocabulary.endings[piece], 1) for end, piece in pieces if piece in vocabulary.endings]
             best[start] = max((best[end][0] + score, best[end][1] - count) for end, score, count in steps)
         tokens, total = tokens - best[0][1], total + best[0][0]
     return len(words), tokens, total

@@ -46,7 +46,8 @@ def test_graded_labels_give_graded_predictions(spark, docs):
     endings = ["", " Blarg!", " blarg, “SNORK”"]
     rows = [(number, prose(number, 12) + endings[max(0, number % 6 - 3)]) for number in range(300)]
     grades = [(number, max(0, number % 6 - 3)) for number in range(300)]
-    odd_rows, odd_grades = [(None, "x"), (300, None), rows[4]], [(None, 2), (300, 0), (0, None), (4, 1), (1, -1), (999, 2)]
+    odd_rows = [(None, "x"), (300, None), rows[4]]
+    odd_grades = [(None, 2), (300, 0), (0, None), (4, 1), (1, -1), (999, 2)]
     labels = small_table(spark, grades + odd_grades, "doc_id long, level int")
     model = fit_severity(cluttered(docs(*rows, *odd_rows), "grade"), cluttered(labels, "text"), "level")
     scored = sorted(score_toxicity(docs(*(prose(999, 30) + ending for ending in endings)), model).collect())
