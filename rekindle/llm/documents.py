@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.operators.broadcasts import broadcast_if_small
+from rekindle.session import shuffle_partitions
+
+_MOST_CHUNKS_PER_TASK = 16
 
 
 def whole_text(column: str = "text") -> Column:
@@ -67,4 +70,19 @@ def in_chunks(rows: DataFrame, size: Column, chunk_bytes: int, chunk_rows: int)
     """
     total, count = rows.agg(F.sum(size), F.count("*")).first()
     chunks = max(1, math.ceil((total or 0) / chunk_bytes), math.ceil(count / chunk_rows))
-    return rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks))), chunks
+    return rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks)).cast("int")), chunks
+
+
+def dealt_evenly(rows: DataFrame, chunk: str, chunks: int) -> DataFrame:
+    """Deal numbered chunks to tasks in turn. Hashing so few keys would give some tasks several times their share."""
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(chunks / _MOST_CHUNKS_PER_TASK))
+    return rows.repartitionById(tasks, chunk)
+
+
+def hash_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """At most `size` of `count` rows: those whose distinct `key` has the smallest hashes, in that order.
+
+    Most rows are dropped by their hash first, or every partition would send `size` rows to the final selection.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    return rows.where(draw * count <= 2 * size + 100).orderBy(draw, key).limit(size)

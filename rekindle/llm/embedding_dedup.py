@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rekindle.errors import ConfigError
 from rekindle.llm.arrays import as_matrix, column, offsets_of
 from rekindle.llm.components import local_roots, rank_by_id, with_leaders
+from rekindle.llm.documents import hash_sample
 from rekindle.llm.quantiser import ProductQuantiser
 from rekindle.llm.search import is_finite_vector
 from rekindle.operators.skew import TILE, heavy_keys, join_lookup, tile_by_key
@@ -47,8 +48,9 @@ def _described(embeddings: DataFrame) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, sample_rows: int, subspace_dimensions: int) -> ProductQuantiser:
-    sample = vectors.orderBy("digest").limit(sample_rows).select("embedding").toArrow()["embedding"]
-    lists = max(1, min(math.isqrt(vectors.count()), len(sample) // _SAMPLE_ROWS_PER_LIST))
+    count = vectors.count()
+    sample = hash_sample(vectors, "digest", sample_rows, count).select("embedding").toArrow()["embedding"]
+    lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
     return ProductQuantiser.fit(_unit_vectors(sample) if len(sample) else np.ones((1, 1)), lists, subspace_dimensions)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.llm.arrays import column, in_portions, split_words
-from rekindle.llm.documents import document_id, whole_text, with_fields
+from rekindle.llm.documents import document_id, hash_sample, whole_text, with_fields
 from rekindle.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from rekindle.session import checkpoint
 
@@ -79,8 +79,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _sample(documents: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
     graded = labels.select(document_id(), F.col(grade).cast("long").alias("grade")).where("grade >= 0")
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    graded = graded.join(documents.select(document_id()), "doc_id", "left_semi")
-    chosen = F.broadcast(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    graded = checkpoint(graded.join(documents.select(document_id()), "doc_id", "left_semi"))
+    chosen = F.broadcast(hash_sample(graded, "doc_id", max_examples, graded.count()))
     examples = documents.select(document_id(), whole_text().cast("binary").alias("text")).join(chosen, "doc_id")
     return checkpoint(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
 
