@@ -76,7 +76,10 @@ def extract_demographics(sources: Sources, snapshots: Snapshots) -> DataFrame:
 def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run's population with its `months_inactive`: a first look that needs only the status tables and the log."""
     population = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
-    inactivity = time_inactive(sources["member_records"], run_dates)
+    records = sources["member_records"]
+    if fits_broadcast(population.select("id")):
+        records = records.join(F.broadcast(population.select("id")), "id", "left_semi")
+    inactivity = time_inactive(records, run_dates)
     return population.join(inactivity, MEMBER_RUN, "left").select(*population.columns, "months_inactive")
 
 

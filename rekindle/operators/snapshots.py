@@ -112,21 +112,31 @@ def judge_snapshots(
 ) -> dict[tuple[str, Month], Verdict]:
     """The gate's verdict for each source group and run period.
 
-    An older month is only counted for a group whose newer one failed, so complete loads cost two months of each table.
+    Older months are only counted for a group whose newest one fails, so complete loads cost two months of each table.
     """
-    verdicts, members = {(group, period): Verdict(None, []) for group in groups for period in periods}, {}
-    for back in range(1, rules.max_months_back + 2):
-        trying = [(group, period, period - back) for (group, period), (found, _) in verdicts.items() if found is None]
-        loads = {(table, month - lag) for group, _, month in trying for table in SOURCE_GROUPS[group] for lag in (0, 1)}
-        if uncounted := loads - members.keys():
-            members |= _count_members(sources, uncounted)
-        for group, period, month in trying:
-            counts = ((table, members[table, month], members[table, month - 1]) for table in SOURCE_GROUPS[group])
-            if failed := next((count for count in counts if not _is_complete(*count[1:], rules)), None):
-                verdicts[group, period].rejected.append(Rejection(month, *failed))
-            else:
-                verdicts[group, period] = verdicts[group, period]._replace(snapshot=month)
-    return verdicts
+    members: dict[tuple[str, Month], int] = {}
+
+    def count(runs: Iterable[tuple[str, Month]], candidates: int) -> None:
+        months = ((group, month) for group, period in runs for month in (period - candidates - 1).through(period - 1))
+        if loads := {(table, month) for group, month in months for table in SOURCE_GROUPS[group]} - members.keys():
+            members.update(_count_members(sources, loads))
+
+    def fault(group: str, month: Month) -> Rejection | None:
+        sizes = ((table, members[table, month], members[table, month - 1]) for table in SOURCE_GROUPS[group])
+        return next((Rejection(month, *size) for size in sizes if not _is_complete(*size[1:], rules)), None)
+
+    def verdict(group: str, period: Month) -> Verdict:
+        rejected = []
+        for month in reversed((period - rules.max_months_back - 1).through(period - 1)):
+            if not (rejection := fault(group, month)):
+                return Verdict(month, rejected)
+            rejected.append(rejection)
+        return Verdict(None, rejected)
+
+    runs = [(group, period) for group in groups for period in periods]
+    count(runs, candidates=1)
+    count([(group, period) for group, period in runs if fault(group, period - 1)], rules.max_months_back + 1)
+    return {run: verdict(*run) for run in runs}
 
 
 def newest_complete(

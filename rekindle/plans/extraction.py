@@ -38,10 +38,11 @@ def run_extraction(
 
     def extract(name: str) -> None:
         store(name, extraction.table(name))
+        if name == "product_history":
+            # The current counts are part of the stored history, so the largest source need not be read again.
+            store("product_counts", newest_counts(stored[name]))
 
     together(*(partial(extract, name) for name in RAW_TABLES if name != "product_counts"))
-    # The current counts are part of the stored history, so the largest source need not be read again.
-    store("product_counts", newest_counts(stored["product_history"]))
     log.info("stored the raw tables of %s in %s", period, workspace.folder)
     return {name: stored[name] for name in RAW_TABLES}
 

@@ -90,12 +90,15 @@ def publish_scores(
     """
     scored = model.apply(features)
     stamped = scored.select(*model.score_columns, "model_version")
-    scores = workspace.scores.replace(period, flag_new(stamped, workspace.master, period))
+    scores, worklist = together(
+        lambda: workspace.scores.replace(period, flag_new(stamped, workspace.master, period)),
+        lambda: model.worklist(scored),
+    )
     on_stage("scores")
     together(
         lambda: workspace.new_members.replace(period, only_new(scores)),
         lambda: workspace.master.replace(period, only_new(scores)),
-        lambda: workspace.priorities.replace(period, model.worklist(scored)),
+        lambda: workspace.priorities.replace(period, worklist),
     )
     on_stage("outputs")
     return scores

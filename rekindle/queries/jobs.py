@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.months import Month
-from rekindle.operators.features import plan_features
+from rekindle.operators.features import compute_features, plan_features
 from rekindle.operators.population import inactive_members
 from rekindle.operators.rows import stack_named
 from rekindle.plans.delivery import run_delivery
@@ -46,6 +46,12 @@ def _workspace_with(spark: SparkSession, *models: Model) -> Workspace:
     return workspace
 
 
+def _ready_to_score(spark: SparkSession, data_dir: str) -> tuple[Sources, Workspace]:
+    """The sources, and a workspace that holds nothing but the version in use."""
+    sources = Sources(spark, data_dir)
+    return sources, _workspace_with(spark, fit_version({JUNE: compute_features(sources, [JUNE])}))
+
+
 def _sizes(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """`row_count` and distinct `members` of `rows` for each `expected` key; 0 where there are none."""
     sizes = rows.groupBy(*expected.columns).agg(
@@ -107,8 +113,7 @@ def model_version_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """September's scores after the monthly runs of August and September, with who is new."""
-    sources = Sources(spark, data_dir)
-    workspace = _workspace_with(spark, fit_version(features_on(spark, data_dir, JUNE)))
+    sources, workspace = _ready_to_score(spark, data_dir)
     run_scoring(sources, workspace, AUGUST, CURRENT_VERSION)
     return run_scoring(sources, workspace, SEPTEMBER, CURRENT_VERSION)
 
@@ -124,8 +129,7 @@ def priority_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worklist_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom to add, drop or move after August's run, a run on 1 September, and the run that replaces it mid-month."""
-    sources = Sources(spark, data_dir)
-    workspace = _workspace_with(spark, fit_version(features_on(spark, data_dir, JUNE)))
+    sources, workspace = _ready_to_score(spark, data_dir)
     for run_date in (AUGUST, SEPTEMBER.replace(day=1), SEPTEMBER):
         run_scoring(sources, workspace, run_date, CURRENT_VERSION, track_changes=True)
     return workspace.list_changes.read()
@@ -168,8 +172,7 @@ def delivery_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop September's run before the master changes, restart it, and count every output."""
-    sources = Sources(spark, data_dir)
-    workspace = _workspace_with(spark, fit_version(features_on(spark, data_dir, JUNE)))
+    sources, workspace = _ready_to_score(spark, data_dir)
 
     def stop_after_scores(stage: str) -> None:
         if stage == "scores":

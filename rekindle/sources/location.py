@@ -75,8 +75,11 @@ class Location:
             raise FileExistsError(target.path)
 
     def read_start(self, size: int) -> bytes:
-        """At most so many bytes from the start of this file."""
-        with closing(self._file_system.open(self._hadoop_path)) as stream:
+        """At most so many bytes from the start of this file, decompressed if its extension says so."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._file_system.getConf()).getCodec(self._hadoop_path)
+        stored = self._file_system.open(self._hadoop_path)
+        with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
             return bytes(stream.readNBytes(size))
 
     def read_text(self) -> str:

@@ -157,6 +157,12 @@ def test_columns_are_found_by_header_and_not_by_place(spark, tmp_path):
     assert listed(rows) == [("7", "1. Low")]
 
 
+def test_compressed_parts_are_read_too(make, folder):
+    path = (folder / "input.csv").path
+    make.table("note string, id string", ("x", "007")).write.csv(path, header=True, compression="gzip")
+    assert listed(read_hand_kept_file(make.spark, path, "id string")) == [("007",)]
+
+
 def test_parts_with_their_own_headers_are_read_in_name_order(spark, tmp_path):
     parts = {
         "clv/a z.csv": 'Office,No.,Class\nx,7,"1. Low,\nreally"\n',
