@@ -101,7 +101,7 @@ def top_inner_products(
     *,
     skip_own: bool = True,
     block_dimensions: int = 16,
-    query_rows: int = 1024,
+    query_rows: int = 8192,
     candidate_rows: int = 8192,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
