@@ -68,7 +68,8 @@ def test_the_keyword_gate_hides_no_match(matches):
 
 
 def test_the_report_agrees_with_a_word_by_word_scan(spark, docs, sample_documents, tmp_path):
-    awkward = [None, "", "...", "CC cc_BY by", "cc by", "ALL RİGHTS RESERVED", "all\trights\x00reserved’", "😀 cc by"]
+    awkward = [None, "", "...", "CC cc_BY by", "cc\u00a0by", "😀 cc by"]
+    awkward += ["ALL RİGHTS RESERVED", "all\trights\x00reserved’"]
     crowded = "x, cc by-nc. All rights reserved! " * 5000
     texts = [*awkward, *NOTICES, crowded, *(row["text"] for row in sample_documents)]
     docs(*texts).write.parquet(f"{tmp_path}/documents.parquet")

@@ -23,7 +23,7 @@ def assert_within_one_document(plan, source_of):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sources = ["B", "a", "é", "￮", "😀", None]
+    sources = ["B", "a", "é", "\uffee", "😀", None]
     table = small_table(spark, [(0, "", source) for source in sources[::-1] * 2], SCHEMA)
     assert dict(cycled_weights(table, (5, 2, 1)).collect()) == dict(zip(sources, [5, 2, 1, 5, 2, 1]))
 

@@ -97,7 +97,7 @@ def test_a_term_is_removed_if_its_broader_term_reveals_as_much(docs):
 def test_odd_rows_keep_their_columns(docs):
     long_run = "a" * 1_000_000
     changes = [
-        (None, "﻿😀 192.0.2.1﻿é", "﻿😀 [IP]﻿é"),
+        (None, "\ufeff😀 192.0.2.1\ufeffé", "\ufeff😀 [IP]\ufeffé"),
         (1, "+10.20.30.40.50 or a@b.example", "[PHONE] or [EMAIL]"),
         (1, "+10.20.30.40.50 or a@b.example", "[PHONE] or [EMAIL]"),
         (2, None, None),

@@ -42,7 +42,7 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, distance, block_siz
 
 def test_the_report_agrees_with_comparing_all_pairs(spark, docs, sample_documents, tmp_path):
     long = prose(1, 70_000)
-    awkward = [None, "", " \n", "One", "one  TWO\tthree", "É a b\x1cc d e", "a b c d e", long, long + " more"]
+    awkward = [None, "", " \n", "One", "one  TWO\tthree", "É a\u00a0b\x1cc d e", "a b c d e", long, long + " more"]
     texts = [*awkward, *(row["text"] for row in sample_documents)]
     docs(*texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = [plain_simhash(text) for text in texts]
