@@ -19,6 +19,8 @@ END = 0
 
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
+# Taking settled rows out costs a third of a pass, so it waits until no more than this share is left.
+_WORTH_SKIPPING = 0.85
 
 
 class Shard(NamedTuple):
@@ -47,10 +49,19 @@ def transform(text: np.ndarray) -> Shard:
     return Shard(text[suffixes - 1], suffixes)
 
 
+def _dealt_by_symbol(symbols: np.ndarray) -> np.ndarray:
+    """The places of the smallest symbol in ascending order, then those of the next, and so on."""
+    place_bits = len(symbols).bit_length()
+    keys = symbols.astype(np.uint32 if place_bits + _SYMBOL_BITS <= 32 else np.uint64) << place_bits
+    keys |= np.arange(len(keys), dtype=keys.dtype)
+    keys.sort()
+    return (keys & ((1 << place_bits) - 1)).astype(np.int64)
+
+
 def _one_symbol_longer(bwt: np.ndarray) -> np.ndarray:
     """For each row, the row of the suffix that starts one symbol earlier."""
-    rows = np.empty(len(bwt), np.int32)
-    rows[np.argsort(bwt, kind="stable")] = np.arange(len(bwt), dtype=np.int32)
+    rows = np.empty(len(bwt), np.int64)
+    rows[_dealt_by_symbol(bwt)] = np.arange(len(bwt))
     return rows
 
 
@@ -61,24 +72,28 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     to `depth`, of the prefix that it shares with the row before. No prefix includes an `END`.
     """
     symbols, firsts = np.concatenate(transforms), offsets_of([len(bwt) for bwt in transforms])
-    longer = np.concatenate([_one_symbol_longer(bwt) + int(first) for bwt, first in zip(transforms, firsts)])
-    interleave, common = np.arange(len(symbols), dtype=np.int32), np.full(len(symbols) + 1, depth, np.int32)
-    common[[0, -1]] = 0
-    # The places still being read, and those that their rows are written to. Both only ever shrink.
-    sources = targets = np.arange(len(symbols))
+    longer = np.concatenate([_one_symbol_longer(bwt) + first for bwt, first in zip(transforms, firsts)])
+    interleave, common = np.arange(len(symbols)), np.full(len(symbols), depth)
+    parted = np.zeros(len(symbols), bool)
+    # The places still being read, those that their rows are written to, and which of the latter are known to open
+    # a block. All three only ever shrink.
+    sources, targets, opened = np.arange(len(symbols)), np.arange(len(symbols)), parted.copy()
     for known in range(depth):
-        rows, opens_block = interleave[sources], common[sources] < depth
+        rows, opens_block = interleave.take(sources), parted.take(sources)
         preceding = symbols.take(rows)
-        dealt = np.argsort(preceding, kind="stable")
-        leading, block = preceding[dealt], np.cumsum(opens_block, dtype=np.int32)[dealt]
-        interleave[targets] = longer.take(rows[dealt])
-        parting = targets.compress(opens_run(block) | opens_run(leading) | (leading == END))
-        common[parting] = np.minimum(common[parting], known)
+        dealt = _dealt_by_symbol(preceding)
+        leading, block = preceding.take(dealt), np.cumsum(opens_block, dtype=np.int32).take(dealt)
+        interleave[targets] = longer.take(rows.take(dealt))
+        opens = opens_run(block) | opens_run(leading) | (leading == END)
+        parting = targets.compress(opens & ~opened)
+        parted[parting], common[parting], opened = True, known, opens
         unsettled = ~(opens_block & np.append(opens_block[1:], True))
-        sources, targets = sources.compress(unsettled), targets.compress(unsettled[dealt])
+        if np.count_nonzero(unsettled) < _WORTH_SKIPPING * len(sources):
+            written = np.flatnonzero(unsettled.take(dealt))
+            sources, targets, opened = sources.compress(unsettled), targets.take(written), opens.take(written)
         if not len(sources):
             break
-    return interleave, common[:-1]
+    return interleave, common
 
 
 def smallest_owners(text: np.ndarray, owners: np.ndarray, length: int, shard_symbols: int) -> np.ndarray:

@@ -16,25 +16,24 @@ exact. Between the steps, values travel as one compressed message for each pair
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rekindle.errors import ConfigError
 from rekindle.llm.arrays import column, group_indices, offsets_of, opens_run, ranges
 from rekindle.llm.bwt import END, smallest_owners
-from rekindle.llm.documents import document_id, in_chunks, whole_text
+from rekindle.llm.documents import dealt_evenly, document_id, in_chunks, whole_text
 from rekindle.llm.passages import MOST_WINDOWS, Chunk, Passages, first_copies
-from rekindle.session import shuffle_partitions
 
-_MESSAGES = pa.schema({"to": pa.int64(), "sender": pa.int64(), "topic": pa.string(), "records": pa.binary()})
+_MESSAGES = pa.schema({"to": pa.int32(), "sender": pa.int64(), "topic": pa.string(), "records": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(_SPAN), "kept": pa.binary()})
 
@@ -196,8 +195,8 @@ def remove_repeated_substrings(
     window: int = 50,
     *,
     chunk_bytes: int = 6 << 20,
-    shard_bytes: int = 1 << 15,
-    merge_bytes: int = 1 << 20,
+    shard_bytes: int = 1 << 14,
+    merge_bytes: int = 1 << 18,
     crowded_above: int = 100_000,
 ) -> DataFrame:
     """Remove each byte under a string of `window` UTF-8 bytes that a document with a smaller `doc_id` also has.
@@ -218,17 +217,18 @@ def remove_repeated_substrings(
     texts = documents.select(document_id(), whole_text().cast("binary").alias("text"))
     numbered, count = in_chunks(texts, F.length("text"), chunk_bytes, _CHUNK_ROWS)
     steps = _Steps(window, count, crowded_above, shard_bytes, merge_bytes)
-    # A stated number of tasks: messages are small beside the work they cause, and the texts are shuffled only once.
-    tasks = max(shuffle_partitions(documents.sparkSession), count // 16)
-    chunks = numbered.withColumnRenamed("chunk", "to").repartition(tasks, "to").groupBy("to")
-
-    def deliver(groups, step):
-        messages = groups.applyInArrow(step, from_arrow_schema(_MESSAGES))
-        return messages.repartition(tasks, "to").groupBy("to")
-
-    anchors = deliver(chunks, lambda key, rows: steps.list_anchors(key[0].as_py(), rows))
-    repeated = deliver(anchors, lambda key, mail: steps.find_repeated_anchors(key[0].as_py(), mail))
-    passages = deliver(chunks.cogroup(repeated), lambda key, rows, mail: steps.send_passages(key[0].as_py(), rows, mail))
-    firsts = deliver(passages, lambda key, mail: steps.find_first_documents(key[0].as_py(), mail))
+
+    def by_addressee(rows: DataFrame) -> GroupedData:
+        return dealt_evenly(rows, "to", count).groupBy("to")
+
+    def deliver(groups: GroupedData | PandasCogroupedOps, step: Callable[..., pa.Table]) -> GroupedData:
+        return by_addressee(groups.applyInArrow(step, from_arrow_schema(_MESSAGES)))
+
+    # Three steps read the chunks, all from the same shuffle.
+    chunks = by_addressee(numbered.withColumnRenamed("chunk", "to"))
+    anchors = deliver(chunks, lambda to, rows: steps.list_anchors(to[0].as_py(), rows))
+    repeated = deliver(anchors, lambda to, mail: steps.find_repeated_anchors(to[0].as_py(), mail))
+    passages = deliver(chunks.cogroup(repeated), lambda to, rows, mail: steps.send_passages(to[0].as_py(), rows, mail))
+    firsts = deliver(passages, lambda to, mail: steps.find_first_documents(to[0].as_py(), mail))
     result = from_arrow_schema(_RESULT)
     return chunks.cogroup(firsts).applyInArrow(lambda rows, mail: steps.remove_repeats(rows, mail), result)
