@@ -19,6 +19,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """`whole_text` with any bytes that are not UTF-8 replaced, for code that must decode it."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -13,18 +13,26 @@ from rekindle.llm.arrays import in_portions, offsets_of, split_words
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 1_000_000
+_CLOSING_MARKS = ".,;:!?"
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings for each word: 'Word,' gives 'word' and ',', and anything less plain gives itself and ''."""
+    last = pc.utf8_slice_codeunits(words, -1)
+    closed = pc.is_in(last, pa.array(list(_CLOSING_MARKS)))
+    stems = pc.if_else(closed, pc.utf8_slice_codeunits(words, 0, -1), words)
+    plain = pc.utf8_is_alpha(stems)
+    halves = [pc.if_else(plain, pc.ascii_lower(stems), words), pc.if_else(pc.and_(plain, closed), last, "")]
+    return pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.reshape(-1))
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, truncation or padding.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so they are remembered. Frequent
-    words turn up early, and the memory simply stops growing when it is full. Any other tokenizer sees whole texts.
+    words turn up early, and the memory simply stops growing when it is full. If the tokenizer also ignores case and
+    splits off punctuation, a word's spellings share one entry. Any other tokenizer sees whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,7 +42,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's  one,\ttwo\r\n3\x0b\x0cfour . "
-        self._by_word = self._ids(probe) == [index for word in probe.split() for index in self._ids(word)]
+        self._by_word = self._splits_alike(probe, probe.split())
+        spellings = [word + mark for word in ("A", "The", "QuixotÉ", "ÉtéS") for mark in _CLOSING_MARKS]
+        self._by_stem = self._splits_alike(" ".join(spellings), _stems_and_marks(pa.array(spellings)).to_pylist())
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[index for token, index in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,31 +60,57 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _splits_alike(self, text: str, parts: list[str]) -> bool:
+        return self._ids(text) == [index for part in parts for index in self._ids(part)]
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = pa.array([np.array(self._ids(text), np.uint32) for text in _strings(texts)], _IDS)
+        lists = pa.array([np.array(self._ids(text), np.uint32) for text in texts.to_pylist()], _IDS)
         return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        # Looking the remembered words up among this portion's keeps the hash table small.
-        seen_as = pc.index_in(self._words, words.distinct)
-        entry = np.full(len(words.distinct), -1)
+        if not len(words.index):
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+        if self._by_stem:
+            halves = _stems_and_marks(words.distinct).dictionary_encode()
+            of_half = self._recall(halves.dictionary).take(halves.indices)
+            of_word = pa.ListArray.from_arrays(of_half.offsets[::2], of_half.values)
+        else:
+            of_word = self._recall(words.distinct)
+        lists = of_word.take(words.index)
+        counts = np.bincount(words.owner, lists.value_lengths().to_numpy(), len(texts))
+        return lists.flatten().to_numpy(), counts.astype(np.int64)
+
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        # Looking the remembered words up among the wanted ones keeps the hash table small.
+        seen_as = pc.index_in(self._words, distinct)
+        entry = np.full(len(distinct), -1)
         entry[seen_as.drop_null().to_numpy()] = pc.indices_nonzero(seen_as.is_valid()).to_numpy()
+        # Words of letters alone are put together, so that most calls have nothing else and can take the short way.
         new = np.flatnonzero(entry < 0)
+        new = new[pc.sort_indices(pc.utf8_is_alpha(distinct.take(new))).to_numpy()]
         entry[new] = len(self._words) + np.arange(len(new))
-        new_words = words.distinct.take(new)
+        new_words = distinct.take(new)
         word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new_words)])
         if len(self._words) < _REMEMBERED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        lists = word_ids.take(entry).take(words.index)
-        counts = np.bincount(words.owner, lists.value_lengths().to_numpy(), len(texts))
-        return lists.flatten().to_numpy(), counts.astype(np.int64)
+        return word_ids.take(entry)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = _strings(words[start : start + _WORDS_PER_CALL])
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+            some_ids, some_counts = self._encode_together(words[start : start + _WORDS_PER_CALL].to_pylist())
+            ids.append(some_ids)
+            counts.append(some_counts)
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and how many each has. It is faster where the ids themselves show each word's end."""
+        if self._ends_word.any() and all(map(str.isalpha, words)):
+            (encoded,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words) and ends[-1] == len(ids) - 1:
+                return ids, np.diff(ends, prepend=-1)
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))

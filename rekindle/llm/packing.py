@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rekindle.errors import ConfigError
-from rekindle.llm.documents import document_id, in_chunks, whole_text
+from rekindle.llm.documents import dealt_evenly, document_id, in_chunks, valid_text
 from rekindle.llm.encoding import Encoder
-from rekindle.session import shuffle_partitions
 
 _NUMBERS = ("doc_id", "example_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -113,8 +112,8 @@ def pack_sequences(
     """
     if min(*limits, pool_bytes, pool_rows) < 1:
         raise ConfigError("limits and pool sizes must be at least 1")
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack(pool: pa.Table) -> pa.Table:
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder has learned.
@@ -122,8 +121,7 @@ def pack_sequences(
             shared.value["encoder"] = Encoder(shared.value["definition"])
         return _pack_pool(pool, shared.value["encoder"], limits, end_id)
 
-    opening = whole_text(prompt) if prompt else F.lit("")
-    examples = documents.select(document_id(), opening.alias("prompt"), whole_text().alias("text"))
+    opening = valid_text(prompt) if prompt else F.lit("")
+    examples = documents.select(document_id(), opening.alias("prompt"), valid_text().alias("text"))
     pooled, pools = in_chunks(examples, F.octet_length("prompt") + F.octet_length("text"), pool_bytes, pool_rows)
-    dealt = pooled.repartition(max(shuffle_partitions(spark), pools // 32), "chunk")
-    return dealt.groupBy("chunk").applyInArrow(pack, from_arrow_schema(_PIECES))
+    return dealt_evenly(pooled, "chunk", pools).groupBy("chunk").applyInArrow(pack, from_arrow_schema(_PIECES))

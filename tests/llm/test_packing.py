@@ -4,6 +4,8 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rekindle.llm.encoding import Encoder
@@ -12,7 +14,8 @@ from rekindle.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_pat
 from rekindle.session import small_table
 from tests.llm.support import cluttered, prose, tuples
 
-AWKWARD = ["", " \t", "It's  ΣΊΣΥΦΟΣ's 12!", "e ́a b\x1cc\x0bd", "a<|endoftext|>b <|ENDOFTEXT|>", "😀" + "z" * 9000]
+AWKWARD = ["", " \t", "It's  ΣΊΣΥΦΟΣ's 12!", "e \u0301a\u00a0b\x1cc\x0bd", "😀" + "z" * 9000]
+AWKWARD += ["a<|endoftext|>b <|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +34,8 @@ def grouped(pieces, key, position):
 
 
 def examples_of(pieces):
-    joined = ((group[0].doc_id, b"".join(piece.ids for piece in group)) for group in grouped(pieces, "example_id", "start"))
+    examples = grouped(pieces, "example_id", "start")
+    joined = ((group[0].doc_id, b"".join(piece.ids for piece in group)) for group in examples)
     return sorted(((doc_id, np.frombuffer(ids, "<u4").tolist()) for doc_id, ids in joined), key=repr)
 
 
@@ -47,6 +51,18 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, remembered)
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_no_spelling_confuses_the_encoders_memory(encode):
+    encoder = Encoder(Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)).to_str())
+    characters = st.sampled_from("aAsSJİΣé가'.,! \n\u030c\u11a8\u00a0") | st.characters(codec="utf-8")
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(st.text(characters, max_size=30))
+    def check(text):
+        assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+
+    check()
+
+
 def test_the_dot_product_pairs_heavy_loss_with_long_prompts():
     # Going by length alone would put the two long prompts together, and then need a sequence for each of the others.
     sequences, _ = place(np.array([50, 50, 45, 45]), np.array([5, 5, 45, 45]), Limits(100, 10, 50))
