@@ -1,41 +1,44 @@
 """Count tokens under a unigram vocabulary, with the dynamic programme shared through a trie.
 
-The best segmentation of a word's prefix does not depend on what follows. So a task inserts its distinct pre-tokens in
-a trie, computes the forward score and token count of each node once, and reads a word's count off its terminal node.
-Nothing is shuffled.
+The best segmentation of a word's prefix does not depend on what follows. So a task puts the distinct pre-tokens of a
+few megabytes of text in a trie of bytes, computes the forward score and token count of each node once, a whole level
+at a time, and reads a word's count off its terminal node. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
-from rekindle.llm.arrays import in_portions, split_words
-from rekindle.llm.documents import whole_text, with_fields
+from rekindle.llm.arrays import in_portions, offsets_of, opens_run, ranges, split_words
+from rekindle.llm.documents import valid_text, with_fields
 
 WORD_START = "▁"
 
-_COUNTS = "n_pretokens long, n_tokens long, log_probability double"
-_CODE_POINTS = 0x110000
 # A byte of an unknown character scores this far below the rarest piece.
 _FALLBACK_PENALTY = 10.0
 # Scores are whole multiples of this, so that their sums are exact and equal segmentations tie exactly.
 _SCORE_STEP = 2.0**-16
 
+# The pieces' endings of one, two and more bytes. An ending's key is 256 times the place of its shorter ending plus the
+# byte in front of that. Beside the keys are the scores of the endings that are whole pieces, or else minus infinity.
+Endings = list[tuple[np.ndarray, np.ndarray]]
+
 
 class UnigramVocabulary(NamedTuple):
-    """`endings` maps each piece to its log-probability, and any other ending of a piece to minus infinity."""
+    """The log-probabilities of the `pieces`, and of one byte of a character that none of them covers."""
 
-    endings: dict[str, float]
+    pieces: dict[str, float]
     byte_score: float
 
     @classmethod
@@ -44,8 +47,7 @@ class UnigramVocabulary(NamedTuple):
         pieces = {piece: round(score / _SCORE_STEP) * _SCORE_STEP for piece, score in scores.items() if piece}
         if not pieces:
             raise ConfigError("a vocabulary needs at least one piece")
-        partial = {piece[start:]: -math.inf for piece in pieces for start in range(1, len(piece))}
-        return cls(partial | pieces, min(pieces.values()) - _FALLBACK_PENALTY)
+        return cls(pieces, min(pieces.values()) - _FALLBACK_PENALTY)
 
     @classmethod
     def from_sentencepiece(cls, model_file: str) -> UnigramVocabulary:
@@ -63,79 +65,105 @@ class UnigramVocabulary(NamedTuple):
             scores = np.log(shares / shares.sum())
         return cls.from_scores(dict(zip(model.id_to_piece(ids), scores.tolist(), strict=True)))
 
+    def endings(self) -> Endings:
+        """The pieces arranged for reading backwards, with a space for `WORD_START`."""
+        scores = {piece.replace(WORD_START, " ").encode(): score for piece, score in self.pieces.items()}
+        levels, places = [], {b"": 0}
+        for size in range(1, max(map(len, scores)) + 1):
+            endings = sorted({piece[-size:] for piece in scores if len(piece) >= size})
+            keys = np.array([256 * places[ending[1:]] + ending[0] for ending in endings], np.int32)
+            levels.append((keys, np.array([scores.get(ending, -math.inf) for ending in endings])))
+            places = {ending: place for place, ending in enumerate(endings)}
+        return levels
+
+
+class PrefixTrie:
+    """A trie of non-empty words. Nodes are numbered level by level from the root at 0; `terminals` has each word's.
 
-class ScoredTrie:
-    """A trie of pre-tokens. Each node has the `scores` and `tokens` of the best segmentation of its prefix."""
+    It is built from the words in sorted order, in which a word adds a node for each byte from the first in which it
+    differs from the word before.
+    """
 
-    def __init__(self, endings: Mapping[str, float], byte_score: float):
-        self._endings, self._byte_score = endings, byte_score
-        self._children: dict[int, int] = {}
-        self.scores, self.tokens = array("d", [0.0]), array("q", [0])
+    def __init__(self, words: pa.Array):
+        order = pc.sort_indices(words).to_numpy()
+        ordered = words.take(order)
+        lengths = pc.binary_length(ordered).to_numpy()
+        offsets, self._depths = offsets_of(lengths), ranges(0, lengths)
+        self._bytes = np.frombuffer(ordered.buffers()[2], np.uint8, offsets[-1])
+        previous = np.repeat(np.append(0, lengths)[:-1], lengths)
+        differs = (self._depths >= previous) | (self._bytes != self._bytes[np.arange(offsets[-1]) - previous])
+        differences = offsets_of(differs)
+        adds_node = differences[1:] > np.repeat(differences[offsets[:-1]], lengths)
+
+        by_level = np.argsort(self._depths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        self._node_at = np.empty(offsets[-1], np.int32)
+        self._node_at[by_level] = np.cumsum(adds_node[by_level], dtype=np.int32)
+        self._last_bytes = by_level.compress(adds_node[by_level])
+        self.terminals = np.empty(len(order), np.int32)
+        self.terminals[order] = self._node_at[offsets[1:] - 1]
 
     def __len__(self) -> int:
-        return len(self.scores)
-
-    def insert(self, word: str) -> int:
-        """The word's terminal node. Only the prefixes that no earlier word had are scored."""
-        children, node, path = self._children, 0, [0]
-        for character in word:
-            edge = node * _CODE_POINTS + ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._extend(word, path)
-            path.append(node)
-        return node
-
-    def _extend(self, word: str, path: list[int]) -> int:
-        """Add the node below `path`: the best of its ancestors' scores plus the piece that leads from there to it."""
-        endings, scores, tokens, end = self._endings, self.scores, self.tokens, len(path)
-        size = len(word[end - 1].encode())
-        best, fewest = scores[path[-1]] + size * self._byte_score, tokens[path[-1]] + size
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(word[start:end])
-            if piece_score is None:
-                break
-            score = scores[path[start]] + piece_score
-            if score > best or score == best and tokens[path[start]] < fewest:
-                best, fewest = score, tokens[path[start]] + 1
-        scores.append(best)
-        tokens.append(fewest)
-        return len(scores) - 1
-
-
-def _count(texts: pa.Array, trie: ScoredTrie) -> pa.StructArray:
+        return 1 + len(self._last_bytes)
+
+    def _steps(self, endings: Endings, byte_score: float) -> list[np.ndarray]:
+        """Each piece or fallback byte that leads to a node, in node order: that node, where from, and the score."""
+        nodes, last = np.arange(1, len(self), dtype=np.int32), self._last_bytes
+        depths, places = self._depths[last], np.zeros(len(nodes), np.int32)
+
+        def ancestors(which: np.ndarray | slice, size: int) -> np.ndarray:
+            return self._node_at[last[which] - size] * (depths[which] >= size)
+
+        steps = [(nodes, ancestors(slice(None), 1), np.full(len(nodes), byte_score))]
+        for size, (keys, scores) in enumerate(endings, 1):
+            places = pc.index_in(256 * places + self._bytes[last - size + 1], pa.array(keys)).fill_null(-1).to_numpy()
+            whole = np.flatnonzero((places >= 0) & np.isfinite(scores)[places])
+            steps.append((nodes[whole], ancestors(whole, size), scores[places[whole]]))
+            going_on = np.flatnonzero((places >= 0) & (depths >= size))
+            nodes, last, depths, places = nodes[going_on], last[going_on], depths[going_on], places[going_on]
+        columns = [np.concatenate(parts) for parts in zip(*steps, strict=True)]
+        by_node = np.argsort(columns[0], kind="stable")
+        return [values[by_node] for values in columns]
+
+    def forward(self, endings: Endings, byte_score: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the score and the number of tokens of the best segmentation of its prefix."""
+        nodes, origins, scores = self._steps(endings, byte_score)
+        firsts = np.append(np.flatnonzero(opens_run(nodes)), len(nodes))
+        levels = np.append(np.flatnonzero(opens_run(self._depths[self._last_bytes])), len(self) - 1)
+        # Complex numbers compare by their real part first: the higher score wins, and then the fewer tokens.
+        best = np.zeros(len(self), complex)
+        for low, high in pairwise(levels):
+            steps = slice(firsts[low], firsts[high])
+            reached = best[origins[steps]] + (scores[steps] - 1j)
+            best[low + 1 : high + 1] = np.maximum.reduceat(reached, firsts[low:high] - steps.start)
+        return best.real, -best.imag
+
+
+def _count(texts: pa.Array, endings: Endings, byte_score: float) -> pa.StructArray:
     words = split_words(texts)
-    spellings = (word.decode(errors="replace") for word in words.distinct.cast(pa.binary()).to_pylist())
-    terminals = np.array([trie.insert(WORD_START + word) for word in spellings], np.int64)[words.index]
+    trie = PrefixTrie(pc.binary_join_element_wise(" ", pc.replace_substring(words.distinct, WORD_START, " "), ""))
+    scores, tokens = (by_node[trie.terminals] for by_node in trie.forward(endings, byte_score))
     totals = [
         np.bincount(words.owner, minlength=len(texts)),
-        np.bincount(words.owner, np.array(trie.tokens)[terminals], len(texts)).astype(np.int64),
-        np.bincount(words.owner, np.array(trie.scores)[terminals], len(texts)).astype(np.float64),
+        np.bincount(words.owner, tokens[words.index], len(texts)).astype(np.int64),
+        np.bincount(words.owner, scores[words.index], len(texts)).astype(np.float64),
     ]
     return pa.StructArray.from_arrays(totals, ["n_pretokens", "n_tokens", "log_probability"])
 
 
-def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary, max_nodes: int = 600_000) -> DataFrame:
+def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary, portion_bytes: int = 4 << 20) -> DataFrame:
     """Add `n_pretokens`, and the `n_tokens` and `log_probability` of each text's most likely segmentation.
 
     Pre-tokens are what ASCII white space separates, each behind a `WORD_START` mark. A character that no piece covers
-    is one token per UTF-8 byte. Of equally likely segmentations, the one with fewer tokens counts. A task starts a new
-    trie once it has `max_nodes`, which bounds its memory and changes no count.
+    is one token per UTF-8 byte. Of equally likely segmentations, the one with fewer tokens counts. One trie serves
+    about `portion_bytes` of text, which bounds a task's memory and changes no count.
 
     Texts and words of any length are counted whole; null and blank texts give zeros. Each row is counted on its own,
     so ids may be null or repeated. Columns with the added names are replaced, and no rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-    @F.arrow_udf(_COUNTS)
-    def unigram_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = None
-        for texts in batches:
-            counts = []
-            for portion in in_portions(texts):
-                if trie is None or len(trie) > max_nodes:
-                    trie = ScoredTrie(*shared.value)
-                counts.append(_count(portion, trie))
-            yield pa.concat_arrays(counts)
-
-    return with_fields(documents, unigram_counts(whole_text()))
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary.endings(), vocabulary.byte_score))
+
+    @F.arrow_udf("n_pretokens long, n_tokens long, log_probability double")
+    def unigram_counts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_count(portion, *shared.value) for portion in in_portions(texts, portion_bytes)])
+
+    return with_fields(documents, unigram_counts(valid_text()))

@@ -1,7 +1,8 @@
+import pyarrow as pa
 import pytest
 
 from rekindle.llm.queries import COUNTING_VOCABULARY, tokenizer_path, unigram_token_counts
-from rekindle.llm.token_counts import WORD_START, ScoredTrie, UnigramVocabulary, count_tokens
+from rekindle.llm.token_counts import WORD_START, PrefixTrie, UnigramVocabulary, count_tokens
 from tests.llm.support import cluttered, tuples
 
 SMALL = UnigramVocabulary.from_scores({"▁": -1, "a": -2, "b": -2, "c": -9, "▁a": -3, "ab": -3, "bc": -2, "▁abc": -20})
@@ -17,7 +18,7 @@ def counts_without_sharing(text, vocabulary):
             steps = [(start + 1, size * vocabulary.byte_score, size)]
             ends = range(start + 1, min(len(word), start + 20) + 1)
             pieces = ((end, word[start:end]) for end in ends)
-            steps += [(end, vocabulary.endings[piece], 1) for end, piece in pieces if piece in vocabulary.endings]
+            steps += [(end, vocabulary.pieces[piece], 1) for end, piece in pieces if piece in vocabulary.pieces]
             best[start] = max((best[end][0] + score, best[end][1] - count) for end, score, count in steps)
         tokens, total = tokens - best[0][1], total + best[0][0]
     return len(words), tokens, total
@@ -29,14 +30,14 @@ def test_the_best_segmentation_is_not_the_greedy_one(docs):
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = ScoredTrie(*SMALL)
-    terminals = [trie.insert(word) for word in ("▁abab", "▁abac", "▁ab", "▁abab")]
-    assert len(trie) == 1 + len("▁abab") + 1 and terminals[0] == terminals[3]
+    trie = PrefixTrie(pa.array([" abab", " abac", " ab", " abab"]))
+    scores, tokens = trie.forward(SMALL.endings(), SMALL.byte_score)
+    assert len(scores) == 1 + len(" abab") + 1 and tokens[trie.terminals].tolist() == [3, 4, 2, 3]
 
 
 def test_odd_rows_are_counted_whole(docs):
-    rows = [(None, "ab ab"), (1, None), (1, None), (2, ""), (3, " \t\n"), (4, "ab😀\x00c a"), (5, "abc" * 20_000)]
-    counted = count_tokens(cluttered(docs(*rows), "n_tokens"), SMALL, max_nodes=1)
+    rows = [(None, "ab ab"), (1, None), (1, None), (2, ""), (3, " \t\n"), (4, "ab😀\x00c\u00a0a"), (5, "abc" * 20_000)]
+    counted = count_tokens(cluttered(docs(*rows), "n_tokens"), SMALL, portion_bytes=4)
     expected = sorted(((doc_id, *counts_without_sharing(text, SMALL)) for doc_id, text in rows), key=repr)
     assert tuples(counted.select("doc_id", "n_pretokens", "n_tokens", "log_probability")) == expected
     assert count_tokens(docs(), SMALL).collect() == []
