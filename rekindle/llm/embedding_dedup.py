@@ -23,11 +23,12 @@ from rekindle.llm.documents import hash_sample
 from rekindle.llm.quantiser import ProductQuantiser
 from rekindle.llm.search import is_finite_vector
 from rekindle.operators.skew import TILE, heavy_keys, join_lookup, tile_by_key
-from rekindle.session import checkpoint
+from rekindle.session import checkpoint, shuffle_partitions
 
 _CODED = "home long, probes array<long>, code binary, error float"
 _ROWS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_LIST = 8
+_LEAST_BLOCK_ROWS = 128
 # Covers the rounding of single-precision distances between unit vectors.
 _ROUNDING_ALLOWANCE = 5e-3
 
@@ -47,8 +48,7 @@ def _described(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long"), label, vector).withColumns(described)
 
 
-def _fit(vectors: DataFrame, sample_rows: int, subspace_dimensions: int) -> ProductQuantiser:
-    count = vectors.count()
+def _fit(vectors: DataFrame, count: int, sample_rows: int, subspace_dimensions: int) -> ProductQuantiser:
     sample = hash_sample(vectors, "digest", sample_rows, count).select("embedding").toArrow()["embedding"]
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
     return ProductQuantiser.fit(_unit_vectors(sample) if len(sample) else np.ones((1, 1)), lists, subspace_dimensions)
@@ -139,7 +139,7 @@ def near_duplicate_vectors(
     below it is ever reported. A vector probes the lists that begin within `probe_reach` times the linking distance.
     At 1 no link can be missed, but a neighbour rarely lies straight across a border; `link_recall` measures the rest.
     The index is fitted on at most `sample_rows` vectors and holds them all. A crowded list is compared in tiles of
-    about `block_rows` a side.
+    about `block_rows` a side, or of a task's even share of the vectors if that is less.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero, or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other like any copies, and are
@@ -152,7 +152,8 @@ def near_duplicate_vectors(
     # Numbered in digest order, so that the side from which a pair is probed does not depend on partitioning.
     numbered = distinct.agg(F.count("*").alias("copies")).orderBy("digest")
     vectors = checkpoint(numbered.withColumn("node", F.monotonically_increasing_id()))
-    shared = embeddings.sparkSession.sparkContext.broadcast(tuple(_fit(vectors, sample_rows, subspace_dimensions)))
+    spark, count = embeddings.sparkSession, vectors.count()
+    shared = spark.sparkContext.broadcast(tuple(_fit(vectors, count, sample_rows, subspace_dimensions)))
     index = _indexed(vectors.drop("digest"), shared, probe_reach * _radius(threshold))
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
@@ -163,7 +164,8 @@ def near_duplicate_vectors(
     probing = index.select(*common, F.explode("probes").alias("list"))
     stored = index.select(*common, F.col("home").alias("list"), "code", "error")
     keys, schema = ["label", "width", "list"], "node long, root long, links long"
-    found = checkpoint(_compare_in_tiles(probing, stored, keys, block_rows, compare, schema))
+    side = min(block_rows, max(_LEAST_BLOCK_ROWS, count // shuffle_partitions(spark)))
+    found = checkpoint(_compare_in_tiles(probing, stored, keys, side, compare, schema))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
