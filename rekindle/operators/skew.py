@@ -13,6 +13,9 @@ from rekindle.session import checkpoint, shuffle_partitions
 
 TILE = ["left_block", "right_block"]
 
+# Salts are hashed to partitions, so with only one each some partitions would get several and others none.
+_SALTS_PER_PARTITION = 8
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -22,7 +25,7 @@ def salted_join(
     Each key's rows are salted by `spread_by`, and its lookup row is copied once for each salt that they use, so
     ordinary keys are not copied at all.
     """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
