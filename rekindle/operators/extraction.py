@@ -135,7 +135,9 @@ class Extraction:
         rows = self.unrestricted(name)
         if name == "profile":
             return self._join_members(rows, self._population.select(*MEMBER_RUN))
-        return rows if name in ("population", "clv") else of_population(rows, self._population)
+        if name in ("population", "clv"):
+            return rows
+        return of_population(rows, F.broadcast(self._population) if self._few_members else self._population)
 
     def unrestricted(self, name: str) -> DataFrame:
         """What features need of a `table`: other members may be in it too, and only a first demographics pair is."""

@@ -63,14 +63,15 @@ _ZERO_WHEN_ABSENT = (
 )
 
 
-def build_features(raw: RawReader, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def build_features(raw: RawReader, rules: Rules = DEFAULT_RULES, stored: bool = True) -> DataFrame:
     """`period, id` and the 23 features for every member of the population; `raw` gives a raw table by name.
 
     Every source is boiled down to one row per member before it is joined. The result is lazy, so store it.
+    Unless the raw tables are `stored`, the product history is read only once.
     """
     members, products, billing = together(
         lambda: _member_attributes(raw, rules),
-        lambda: summarise_holdings(raw("product_history"), rules),
+        lambda: summarise_holdings(raw("product_history"), rules, stored),
         lambda: trailing_averages(raw("billing"), rules),
     )
     across_sources = {
@@ -104,7 +105,7 @@ def plan_features(sources: Sources, run_dates: Sequence[date], rules: Rules = DE
             return checkpoint(extraction.table(name).drop("overdue_paid"))
         return extraction.table(name) if name == "product_history" else extraction.unrestricted(name)
 
-    return build_features(raw, rules)
+    return build_features(raw, rules, stored=False)
 
 
 def _attach(members: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:

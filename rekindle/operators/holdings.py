@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rekindle.functions.calendar import is_valid_period, month_index, period_index, period_text
 from rekindle.operators.broadcasts import broadcast_if_short, short_list
 from rekindle.operators.rows import identified
-from rekindle.operators.runs import MEMBER_RUN, latest_before_run, with_anchor_month
+from rekindle.operators.runs import MEMBER_RUN, anchor_months, latest_before_run, with_anchor_month
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.session import checkpoint, small_table
 
@@ -70,14 +70,15 @@ def flag_upgrades(counts: DataFrame, keys: Sequence[str], order: Sequence[str])
     return compared.withColumn("upgrade", F.expr("(product_count > previous_count) IS TRUE"))
 
 
-def summarise_holdings(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def summarise_holdings(history: DataFrame, rules: Rules = DEFAULT_RULES, stored: bool = False) -> DataFrame:
     """Per run and member, the current `product_count` and the months from the last upgrade to the history's end.
 
     Late rows can add older periods to the newest snapshot; its latest period gives the count. A member with no
-    upgrade gets the whole length of the history. The history is read once, and only the summary is checkpointed.
+    upgrade gets the whole length of the history. A `stored` history is scanned a second time to find its end. Any
+    other is read once, and the summary is checkpointed instead.
     """
     month = period_index("period")
-    members = checkpoint(
+    members = (
         flag_upgrades(history, MEMBER_RUN, ["period", "snapshot"])
         .groupBy(*MEMBER_RUN)
         .agg(
@@ -86,5 +87,9 @@ def summarise_holdings(history: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
             latest_before_run(month).alias("latest_month"),
         )
     )
+    if stored:
+        anchored = members.join(anchor_months(history, month), "run_date")
+    else:
+        anchored = with_anchor_month(checkpoint(members), F.col("latest_month"))
     distance = F.coalesce(F.col("anchor_month") - F.col("upgrade_month"), F.lit(rules.holdings_months))
-    return with_anchor_month(members, F.col("latest_month")).withColumn("months_since_upgrade", distance)
+    return anchored.withColumn("months_since_upgrade", distance)

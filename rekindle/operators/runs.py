@@ -59,12 +59,16 @@ def latest_before_run(month: Column) -> Column:
     return F.max(F.when(month < month_index("run_date"), month))
 
 
-def with_anchor_month(rows: DataFrame, month: Column) -> DataFrame:
-    """Add `anchor_month`: the latest `month` before the run's own that any of the run's rows has.
+def anchor_months(rows: DataFrame, month: Column) -> DataFrame:
+    """One row per run, marked for broadcast, with `anchor_month`: its rows' latest `month` before the run's own.
 
     Windows end there rather than at a fixed month, so they move back whole when a late load makes the run
-    use an older snapshot. With no earlier month, it is the month before the run. `rows` is read twice.
+    use an older snapshot. With no earlier month, it is the month before the run.
     """
     anchor = F.coalesce(latest_before_run(month), month_index("run_date") - 1)
-    one_row_per_run = F.broadcast(rows.groupBy("run_date").agg(anchor.alias("anchor_month")))
-    return rows.join(one_row_per_run, "run_date")
+    return F.broadcast(rows.groupBy("run_date").agg(anchor.alias("anchor_month")))
+
+
+def with_anchor_month(rows: DataFrame, month: Column) -> DataFrame:
+    """Add each run's `anchor_month`. `rows` is read twice."""
+    return rows.join(anchor_months(rows, month), "run_date")

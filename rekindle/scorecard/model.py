@@ -67,7 +67,8 @@ class Model:
     def worklist(self, scored: DataFrame) -> DataFrame:
         """The High members of `apply`'s output in contact order, numbered by `position`."""
         high_band = scored.where(F.col("band") == HIGH)
-        listed = high_band.select("id", *self.scorecard.priority_features, "priority_score", "priority")
+        # Sorting samples its input first, which would score everybody a second time.
+        listed = checkpoint(high_band.select("id", *self.scorecard.priority_features, "priority_score", "priority"))
         return with_position(listed, ["priority", F.round("priority_score", 9).desc(), "id"])
 
 
