@@ -20,18 +20,26 @@ WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 
+# A card number without spaces that has another number one space before or after it.
+_LATER_CARD_DIGITS = "(?:-?[0-9]){12,18}+(?!-?[0-9])"
+_JOINED_CARD = f"[0-9](?<![0-9]-?[0-9])(?:(?<=[0-9] [0-9]){_LATER_CARD_DIGITS}|{_LATER_CARD_DIGITS}(?= [0-9]))"
+# Of a run with too many digits for a phone number, the longest start that could be one and ends with a whole number.
+_NEXT_PHONE_DIGIT = "(?:[ ().-]*+[0-9])"
+_JOINED_PHONE = rf"\+[0-9](?={_NEXT_PHONE_DIGIT}{{15}}){_NEXT_PHONE_DIGIT}{{8,14}}(?![.-]?[0-9])"
+
 
 class Detector(NamedTuple):
     """One `kind` of personal data.
 
     `pattern` is tried on the texts that contain `needs`. `entity` gives a match in a spelling that is the same for all
-    mentions of the same thing, or null to reject it.
+    mentions of the same thing, or null to reject it. A match is replaced by `mark`, or else by its kind in brackets.
     """
 
     kind: str
     pattern: str
     entity: Callable[[Column], Column] = F.lower
     needs: str = ""
+    mark: str | None = None
 
 
 def _digits(match: Column) -> Column:
@@ -58,13 +66,20 @@ def _phone_number(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.when(F.length(digits).between(9, 15), digits))
 
 
-DETECTORS = (
+BASE_DETECTORS = (
     Detector("email", rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _address),
     Detector("card", "[0-9](?:[ -]?[0-9])++", _card_number),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_number, needs="+"),
 )
 
+# A card or phone number that stands next to another number is matched together with it, and so rejected as too long.
+DETECTORS = (
+    *BASE_DETECTORS,
+    Detector("joined_card", _JOINED_CARD, _card_number, mark="[CARD]"),
+    Detector("joined_phone", _JOINED_PHONE, _phone_number, needs="+", mark="[PHONE]"),
+)
+
 
 def phrase_detector(kind: str, phrases: Iterable[str]) -> Detector:
     """Protects the given names, diagnoses or other phrases, as whole words in any case."""
@@ -75,14 +90,15 @@ def phrase_detector(kind: str, phrases: Iterable[str]) -> Detector:
 
 
 def mentions(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
-    """The accepted matches, by detector and then position: `locate`'s spans with their `kind` and `entity`.
+    """The accepted matches, by detector and then position: `locate`'s spans with their `kind`, `entity` and `mark`.
 
     A rejected match is not searched again for a shorter one. Matches of different kinds may overlap.
     """
 
     def of_kind(detector: Detector) -> Column:
         def named(span: Column) -> Column:
-            return span.withField("kind", F.lit(detector.kind)).withField("entity", detector.entity(span.text))
+            marked = span.withField("mark", F.lit(detector.mark or f"[{detector.kind.upper()}]"))
+            return marked.withField("kind", F.lit(detector.kind)).withField("entity", detector.entity(span.text))
 
         searched = F.when(text.contains(detector.needs), text).otherwise("")
         found = F.transform(locate(searched, F.lit(detector.pattern)), named)

@@ -73,7 +73,7 @@ def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
     found = documents.select(F.inline(mentions(whole_text(), policy.detectors)))
     spaces = policy.reach + 1
     passage = F.concat(F.substring_index("before", " ", -spaces), "text", F.substring_index("after", " ", spaces))
-    distinct = found.groupBy(F.xxhash64("kind", "entity").alias("entity"), passage.alias("passage")).count()
+    distinct = found.groupBy(F.xxhash64("mark", "entity").alias("entity"), passage.alias("passage")).count()
     terms = _with_broader(_words(F.col("passage")), policy)
     return checkpoint(distinct.select("entity", terms.alias("terms"), F.col("count").alias("copies")))
 
@@ -135,7 +135,7 @@ def _spans(text: Column, hits: Column, policy: Policy) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def of_mention(mention: Column) -> Column:
-        return span(mention.kind, mention, F.concat(F.lit("["), F.upper(mention.kind), F.lit("]")))
+        return span(mention.kind, mention, mention.mark)
 
     def of_terms(words: Column) -> Column:
         def of_hit(hit: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
 from rekindle.llm.embedding_dedup import near_duplicate_vectors
-from rekindle.llm.identifiers import DETECTORS
+from rekindle.llm.identifiers import BASE_DETECTORS
 from rekindle.llm.license_rules import RULES
 from rekindle.llm.licenses import scan_licenses
 from rekindle.llm.mixing import cycled_weights, plan_mix
@@ -131,7 +131,7 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    kinds = [detector.kind for detector in DETECTORS]
+    kinds = [detector.kind for detector in BASE_DETECTORS]
     return find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),

@@ -36,6 +36,7 @@ AWKWARD = [
     "1.2.3.4.5.6.7.8 256.1.1.1.1 0000000000255.0.0.01 99999999999999.1.1.1 1.2.3",
     "4111 1111-1111 1111, 4111111111111112, 1 4111111111111111, 4111  1111 1111 1111",
     "+1 (202) 555-0100. +1 555 +4111111111111111 +10.20.30.40.50",
+    "4111111111111111 5500-0000-0000-0004 9-4111111111111111 +1 202 555 0143 1 22 333.4 +44 20 7946 0958. 10.20.30.40",
     "1 " * 50_000,
     "é a@b.example 192.0.2.1, " * 5000,
 ]
@@ -50,6 +51,19 @@ def plain_spans(text):
     ]
 
 
+def joined_spans(text):
+    """The cards and phone numbers inside longer runs of numbers, found by taking those runs apart."""
+    for run in re.finditer(PLAIN_PATTERNS["card"][0], text):
+        for part in re.finditer("[^ ]+", run[0]):
+            if part[0] != run[0] and is_card(part[0]):
+                yield f"joined_card:{run.start() + part.start()}:{run.start() + part.end()}"
+    for run in re.finditer(PLAIN_PATTERNS["phone"][0], text):
+        ends = [number.end() for number in re.finditer("[0-9]([.-]?[0-9])*", run[0])]
+        possible = [end for end in ends if 9 <= len(digits(run[0][:end])) <= 15]
+        if possible and len(digits(run[0])) > 15:
+            yield f"joined_phone:{run.start()}:{run.start() + max(possible)}"
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """'Quillon' mostly stands beside one address, 'write' is everywhere, and 'copied' is only in copies."""
@@ -64,8 +78,8 @@ def test_the_report_agrees_with_the_plain_patterns(spark, docs, sample_documents
     report = personal_data_report(spark, str(tmp_path))
     assert_no_python(report)
     for row, text in zip(sorted(report.collect()), texts, strict=True):
-        spans = plain_spans(text)
-        assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == spans
+        spans, joined = plain_spans(text), list(joined_spans(text or ""))
+        assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == spans + joined
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in spans) for kind in PLAIN_PATTERNS]
 
@@ -114,3 +128,16 @@ def test_odd_rows_keep_their_columns(docs):
 
 def test_no_rows_give_no_rows(docs):
     assert sanitise(docs()).collect() == []
+
+
+def test_identifiers_that_run_into_each_other_are_all_replaced(docs):
+    expected = {
+        "a 4111111111111111 5500000000000004 b": "a [CARD] [CARD] b",
+        "room 12 4111-1111-1111-1111.": "room 12 [CARD].",
+        "10.0.0.17 4111111111111111": "[IP] [CARD]",
+        "+1 (202) 555-0143 192.168.10.204 c": "[PHONE] [IP] c",
+        "+1 (202) 555-0144 5500000000000004": "[PHONE] [CARD]",
+    }
+    harmless = ["1990 1991 1992 1993 1994 1995", "7 4111111111111112 7777", "+12345678901234567890", "1 " * 50_000]
+    expected |= {text: text for text in harmless}
+    assert [row.text for row in sanitise(docs(*expected)).orderBy("doc_id").collect()] == list(expected.values())
