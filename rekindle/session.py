@@ -25,6 +25,13 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has one session. A class loader of its own would only send the code generator's lookups over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plan is described anew for the listeners after every stage, and the long form is slow to write out.
+    "spark.sql.ui.explainMode": "simple",
+    # One task of the feature build holds over a dozen sorts and aggregates, and each starts with a whole page, by
+    # default of up to 64 MB. A task may have 8,192 pages, so this size still lets it use 64 GB.
+    "spark.buffer.pageSize": "8m",
 }
 
 
