@@ -6,6 +6,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rekindle.errors import MissingInputError
 from rekindle.months import Month
@@ -13,7 +14,7 @@ from rekindle.plans.extraction import run_feature_build
 from rekindle.plans.reports import write_reports
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.bounds import fit_bounds
-from rekindle.scorecard.cuts import fit_cuts
+from rekindle.scorecard.cuts import HIGH, band_cuts_from, band_of, priority_cuts_from, score_spread
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.scorecard.model import Model, with_scores
 from rekindle.session import scratch_folder, together
@@ -76,15 +77,25 @@ def _fit_and_publish(
     scratch, bounds = Location(spark, scratch_folder(spark)), fit_bounds(features, scorecard.features)
     # Scored once, and stored by column: each of the passes that follow reads only a few of them.
     unbanded = write_parquet(with_scores(features, scorecard, bounds), scratch / "scored")
-    model = Model(version, period, scorecard, bounds, *fit_cuts(unbanded))
-    scored = model.classify(unbanded)
-    outputs = [
-        lambda: training.scores.replace(period, scored.select(*model.score_columns, "priority_score", "priority")),
-        lambda: training.priorities.replace(period, model.worklist(scored)),
-    ]
-    if reports:
-        outputs.append(lambda: write_reports(scored, scorecard, model.band_cuts, training.reports))
-    together(*outputs)
+    band_cuts = band_cuts_from(score_spread(unbanded))
+    banded = unbanded.withColumn("band", band_of(F.col("score"), band_cuts))
+
+    def prioritise() -> Model:
+        priority_cuts = priority_cuts_from(banded.where(F.col("band") == HIGH))
+        model = Model(version, period, scorecard, bounds, band_cuts, priority_cuts)
+        scored = model.classify(unbanded)
+        together(
+            lambda: training.scores.replace(period, scored.select(*model.score_columns, "priority_score", "priority")),
+            lambda: training.priorities.replace(period, model.worklist(scored)),
+        )
+        return model
+
+    def describe() -> None:
+        if reports:
+            write_reports(banded, scorecard, band_cuts, training.reports)
+
+    # The reports take longest and need only the bands, so they do not wait for the priorities.
+    model, _ = together(prioritise, describe)
     workspace.models.publish(model)
     log.info("published %s with band cuts at %s and %s", version, model.band_cuts.low, model.band_cuts.high)
     return model
