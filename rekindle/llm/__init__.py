@@ -12,6 +12,9 @@
 | `mixing` | repeats and drops documents to meet source weights |
 | `pii` | removes personal data and the words that give it away |
 | `substrings` | cuts out passages that an earlier document already has |
+| `sharding` | shuffles a corpus into shards of equal length |
+| `vector_codes` | compresses vectors to a byte per part |
+| `filter_audit` | counts what filters remove in every order |
 
 Documents have an integer `doc_id` and a `text`; embeddings have an integer `vec_id` and an `embedding` array.
 """

@@ -7,13 +7,16 @@ counts and digests; the operators themselves return the texts, spans and token i
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
+from rekindle.llm.documents import whole_text
 from rekindle.llm.embedding_dedup import near_duplicate_vectors
+from rekindle.llm.filter_audit import Filter, RepeatOf, audit_orders, store_failures
 from rekindle.llm.identifiers import BASE_DETECTORS
 from rekindle.llm.license_rules import RULES
 from rekindle.llm.licenses import scan_licenses
@@ -21,10 +24,14 @@ from rekindle.llm.mixing import cycled_weights, plan_mix
 from rekindle.llm.packing import pack_sequences
 from rekindle.llm.pii import find_personal_data
 from rekindle.llm.search import is_finite_vector, top_inner_products
+from rekindle.llm.sharding import assign_shards, write_shards
 from rekindle.llm.simhash import near_duplicate_groups
 from rekindle.llm.substrings import remove_repeated_substrings
 from rekindle.llm.token_counts import UnigramVocabulary, count_tokens
 from rekindle.llm.toxicity import SeverityModel, fit_severity, score_toxicity
+from rekindle.llm.vector_codes import encode_vectors, fit_codebooks
+from rekindle.operators.skew import join_lookup
+from rekindle.session import checkpoint, scratch_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +39,8 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 # The phrases that a licence report always lists, even where a more specific rule suppresses them.
 _BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+# What a stored document takes beside its text: its id and its length.
+_RECORD_HEADER_BYTES = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -149,3 +158,54 @@ def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def shard_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle the documents into 40 shards of files, and list each one's place, size and checksum as stored."""
+    sharded = assign_shards(read_table(spark, folder, "documents"), shards=40, as_stored=True)
+    return write_shards(sharded, f"{scratch_folder(spark)}/shards").select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + _RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's 16-byte code and its error, the error of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, folder, "embeddings")
+    books = fit_codebooks(embeddings, parts=16, entries=64, rounds=2, scale=256)
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    # Inside a struct, a null label joins to the other null labels.
+    label = F.struct("label").alias("label")
+    coded = checkpoint(encode_vectors(embeddings, books).select("vec_id", "code", "error", label))
+    by_label = checkpoint(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return join_lookup(coded, by_label, ["label"], ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def quality_filters() -> dict[str, Filter]:
+    """A text fails if it is short (A), repetitive (B), full of capitals (C), marked up (D) or a copy (E)."""
+    text = whole_text()
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    n_words = F.size(words).cast("long")
+    return {
+        "A": n_words < 200,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 50 * n_words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": RepeatOf(text),
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """By language, what the `quality_filters` remove at each step of each order, and how much is good or toxic."""
+    labels = read_table(spark, folder, "labels")
+    failures = store_failures(read_table(spark, folder, "documents"), quality_filters(), part=F.col("lang"))
+    audit = audit_orders(failures, {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")})
+    counts = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    return audit.select("part", F.array_join("filter_order", "").alias("filter_order"), "step", *counts)

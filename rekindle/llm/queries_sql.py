@@ -39,3 +39,44 @@ WITH texts AS (
 )
 SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256 FROM remains
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), sequences AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM sequences JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), steps AS (
+    SELECT part, quality, toxic, fails, filter_order, letter, strpos(filter_order, letter)::INT AS step,
+        coalesce(list_filter(range(1, 6), lambda place: contains(fails, filter_order[place]))[1], 6) AS removed_at
+    FROM judged, sequences, letters
+    WHERE length(filter_order) = 5
+)
+SELECT
+    part,
+    filter_order,
+    step,
+    count(*) FILTER (removed_at > step) AS kept,
+    count(*) FILTER (removed_at = step) AS removed,
+    count(*) FILTER (removed_at < step AND contains(fails, letter)) AS redundant,
+    count(*) FILTER (fails = letter) AS unique_fails,
+    count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+    count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""

@@ -8,6 +8,7 @@ from tests.comparison import assert_same_table
 STATEMENTS = {
     queries.best_inner_products: queries_sql.BEST_INNER_PRODUCTS,
     queries.repeated_substring_report: queries_sql.REPEATED_SUBSTRINGS,
+    queries.filter_interactions: queries_sql.FILTER_INTERACTIONS,
 }
 
 
@@ -15,7 +16,7 @@ STATEMENTS = {
 def test_report_matches_its_statement(spark, data_root, tmp_path, query):
     folder = f"{data_root}/sf0.01"
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": str(tmp_path)}) as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "labels"):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = pa.table(connection.sql(STATEMENTS[query]))
     assert expected.num_rows
