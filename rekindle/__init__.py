@@ -3,10 +3,12 @@
 from rekindle.months import Month
 from rekindle.operators.features import compute_features
 from rekindle.plans.delivery import run_delivery
+from rekindle.plans.erasure import run_erasure
 from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_retraining, run_training
+from rekindle.plans.validation import run_validation
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.scorecard.model import Model, fit_model
@@ -26,10 +28,12 @@ __all__ = [
     "fit_model",
     "run_backfill",
     "run_delivery",
+    "run_erasure",
     "run_extraction",
     "run_feature_build",
     "run_reports",
     "run_retraining",
     "run_scoring",
     "run_training",
+    "run_validation",
 ]

@@ -152,6 +152,30 @@ def returns_by_tier(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def concordances(outcomes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the exact share of pairs of one member who `returned` and one who did not that it puts in order.
+
+    A tie, to nine decimals, counts half; so 0.5 tells nothing, and less points the wrong way. Members without a value
+    are left out, and `concordance` is null if no pair remains. No pair is formed: each distinct value's returners beat
+    the running total of the others below it.
+    """
+    value_counts = (
+        as_series(outcomes, {name: F.col(name) for name in features}, keep=["returned"])
+        .where("value IS NOT NULL")
+        .groupBy(F.col("variable").alias("feature"), F.round("value", 9).alias("value"))
+        .agg(F.expr("count_if(returned = 1) AS back"), F.expr("count_if(returned = 0) AS away"))
+    )
+    ranked = running_totals(value_counts.withColumn("away_so_far", F.col("away")), "feature", "value", ["away_so_far"])
+    half_points = F.sum(F.col("back").cast("decimal(19,0)") * (2 * F.col("away_so_far") - F.col("away")))
+    measured = ranked.groupBy("feature").agg(
+        F.expr("sum(back + away) AS members"),
+        F.sum("back").alias("returned"),
+        F.try_divide(half_points.cast("double"), 2.0 * F.sum("back") * F.sum("away")).alias("concordance"),
+    )
+    listed = small_table(outcomes.sparkSession, zip(features), "feature string")
+    return listed.join(measured, "feature", "left").fillna(0, ["members", "returned"])
+
+
 def gains(outcomes: DataFrame, steps: int = 10) -> DataFrame:
     """Work down the scored members in `steps` equal parts, best first: how many who `returned` are reached by each?
 

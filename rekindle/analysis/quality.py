@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.calendar import is_valid_period, month_index, period_of, period_text
 from rekindle.functions.numbers import finite
+from rekindle.months import Month
 from rekindle.operators.broadcasts import broadcast_if_short
-from rekindle.operators.rows import identified, stack_named
+from rekindle.operators.rows import identified, stack, stack_named
+from rekindle.sources.monthly_table import MonthlyTable
 
 
 def snapshot_sizes(rows: DataFrame) -> DataFrame:
@@ -23,6 +25,14 @@ def snapshot_sizes(rows: DataFrame) -> DataFrame:
     )
 
 
+def revision_totals(table: MonthlyTable, month: Month, amount: str) -> DataFrame:
+    """What reloads did to a stored month: the `row_count` and summed `amount` of each kept revision, by `age`."""
+    totals = F.count("*").alias("row_count"), F.coalesce(F.sum(amount), F.lit(0)).alias(amount)
+    stored = table.revisions(month)
+    kept = [stored.read(), *map(stored.rows, stored.head().revisions[1:])]
+    return stack(rows.agg(F.lit(age).alias("age"), *totals) for age, rows in enumerate(kept))
+
+
 def audit_loads(facts: DataFrame, known_codes: DataFrame) -> DataFrame:
     """Per snapshot, how many rows lack an id, have a bad period or an unknown code, came late or are repeats.
 

@@ -11,15 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rekindle.config import Config, load_config
-from rekindle.errors import ConfigError, RekindleError
+from rekindle.errors import ConfigError, FaultyFileError, RekindleError
 from rekindle.months import Month
 from rekindle.plans.delivery import run_delivery
+from rekindle.plans.erasure import run_erasure
 from rekindle.plans.extraction import run_extraction, run_feature_build
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_retraining, run_training
+from rekindle.plans.validation import run_validation
 from rekindle.scorecard.cuts import HIGH
 from rekindle.session import build_session
+from rekindle.sources.files import read_hand_kept_file
+from rekindle.sources.schemas import SOURCE_SCHEMAS
 from rekindle.sources.workspace import Workspace
 
 log = logging.getLogger("rekindle")
@@ -34,10 +38,13 @@ _COMMANDS = {
     "report": "write a version's histogram and band profiles again",
     "deliver": "deliver a scored month's files again",
     "versions": "list the published versions",
+    "validate": "check every Parquet file of a source table and report the faulty ones",
+    "erase": "remove listed members from all stored and delivered output",
+    "leftovers": "list the expired revisions and abandoned writes that can be deleted",
 }
 
 _SETTINGS = {
-    "sources": "folder that holds the source tables as <table>.parquet",
+    "sources": "folder that holds the source tables as <table>.parquet, or in folders <table>/snapshot=YYYYMM",
     "workspace": "folder for models and all output",
     "delivery": "shared folder for the CSV files that go to the business",
     "version": "model version to train or to score with",
@@ -58,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     parsers["retrain"].add_argument("--period", type=Month.parse, help="YYYYMM; default: the newest that is stored")
     parsers["retrain"].add_argument("--features-of", metavar="VERSION", help="use that version's training features")
     parsers["backfill"].add_argument("run_dates", nargs="+", type=date.fromisoformat, help="one date for each month")
+    parsers["validate"].add_argument("table", choices=SOURCE_SCHEMAS)
+    parsers["erase"].add_argument("members", help="CSV or Parquet file with the column id")
     return parser
 
 
@@ -72,10 +81,29 @@ def _summary(scores: DataFrame) -> str:
     return "{} inactive members: {} new, {} to contact, {} without a score".format(*counts.first())
 
 
+def _validate(table: str, config: Config, workspace: Workspace) -> None:
+    spark, report = workspace.folder.spark, workspace.reports / "validation" / table
+    source = config.files_of(spark, table)
+    files = run_validation(spark, source.file, SOURCE_SCHEMAS[table], report.path, source.columns).files
+    checked, faulty = files.selectExpr("count(*)", "count(fault)").first()
+    if faulty:
+        raise FaultyFileError(f"{faulty} of the {checked} files of {table} are faulty; {report} names them")
+    print(f"all {checked} files of {table} can be loaded")
+
+
+def _erase(members_file: str, config: Config, workspace: Workspace) -> None:
+    members = read_hand_kept_file(workspace.folder.spark, members_file, "id string")
+    report, leftovers = run_erasure(workspace, members, delivery_folder=config.delivery)
+    totals = report.selectExpr("coalesce(sum(removed_rows), 0)", "count_if(removed_rows > 0)", "count(*)").first()
+    print("removed {} rows from {} of {} stored outputs".format(*totals))
+    if leftovers:
+        print("the erasure is not complete until these are deleted:", *leftovers, sep="\n")
+
+
 def _run(arguments: argparse.Namespace, config: Config) -> None:
     folder, run_date = _required(config, "workspace"), getattr(arguments, "run_date", None)
     spark = build_session()
-    workspace = Workspace(spark, folder)
+    workspace = Workspace(spark, folder, keep_revisions=config.keep_revisions, record_reads=config.record_reads)
     match arguments.command:
         case "train":
             version, sources = _required(config, "version"), config.open_sources(spark)
@@ -110,6 +138,13 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
             for model in map(workspace.models.load, workspace.models.versions()):
                 cuts = model.band_cuts
                 print(f"{model.version}: trained on {model.trained_period}, cuts at {cuts.low:g} and {cuts.high:g}")
+        case "validate":
+            _validate(arguments.table, config, workspace)
+        case "erase":
+            _erase(arguments.members, config, workspace)
+        case "leftovers":
+            for leftover in workspace.leftovers():
+                print(leftover)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

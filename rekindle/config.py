@@ -16,8 +16,10 @@ from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.scorecard.definition import DEFAULT_SCORECARD, Scorecard
 from rekindle.sources.database import Database
 from rekindle.sources.files import read_sheets
+from rekindle.sources.location import Location
+from rekindle.sources.revisions import DEFAULT_KEPT_REVISIONS
 from rekindle.sources.schemas import SOURCE_SCHEMAS
-from rekindle.sources.tables import Sources, read_source
+from rekindle.sources.tables import Source, Sources, open_source, source_path
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,8 @@ class Config:
     workspace: str | None = None
     delivery: str | None = None
     version: str | None = None
+    keep_revisions: int = DEFAULT_KEPT_REVISIONS
+    record_reads: bool = True
     rules: Rules = DEFAULT_RULES
     scorecard: Scorecard = DEFAULT_SCORECARD
     sheets: SheetsConfig | None = None
@@ -98,9 +102,17 @@ class Config:
             tables["sheet_rows"] = self.sheets.open(spark)
         return Sources(spark, self.sources, tables)
 
-    def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> DataFrame:
+    def files_of(self, spark: SparkSession, name: str) -> TableConfig:
+        """Where a table is delivered as files, and its own names for its columns."""
+        if name in self.tables and self.tables[name].file:
+            return self.tables[name]
+        if name in self.tables or not self.sources:
+            raise ConfigError(f"table {name} does not come from files")
+        return TableConfig(source_path(Location(spark, self.sources), name))
+
+    def _open_table(self, spark: SparkSession, name: str, table: TableConfig) -> Source:
         if table.file:
-            return read_source(spark, name, table.file, table.columns)
+            return open_source(spark, name, table.file, table.columns)
         database = self.databases[table.database].connect()
         return database.read(spark, table.table or name, SOURCE_SCHEMAS[name], table.columns, table.split_by)
 

@@ -13,6 +13,10 @@ class MissingInputError(RekindleError, FileNotFoundError):
     """A source, stored stage or model version is absent, or its write never finished."""
 
 
+class FaultyFileError(MissingInputError):
+    """A file of a source is unreadable, lacks a declared column, or holds one in an unusable type."""
+
+
 class UnsupportedFormatError(RekindleError, ValueError):
     """An input file has an extension that no reader handles."""
 
@@ -29,5 +33,9 @@ class FitError(RekindleError):
     """The training data gives bounds or cuts that cannot be used for scoring."""
 
 
+class ConcurrentWriteError(RekindleError):
+    """Another write replaced the same output first. Nothing of this one took effect."""
+
+
 class VersionExistsError(RekindleError, FileExistsError):
     """A model version is already published; versions are never overwritten."""

@@ -5,7 +5,10 @@ Month arithmetic uses a month index, the same integer as `Month.index`: consecut
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +54,13 @@ def loaded_in(first: Month, last: Month | None = None) -> Column:
     return (load_date >= first.first_day) & (load_date < ((last or first) + 1).first_day)
 
 
+def loaded_in_any(months: Collection[Month]) -> Column:
+    """Whether a row belongs to one of these snapshots, as one `loaded_in` for each unbroken stretch of them."""
+    firsts = sorted(month for month in months if month - 1 not in months)
+    lasts = sorted(month for month in months if month + 1 not in months)
+    return reduce(operator.or_, map(loaded_in, firsts, lasts), F.lit(False))
+
+
 def midnight(day: date) -> Column:
     """The start of `day` as a zone-less timestamp, whatever the session's time zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rekindle.functions.calendar import month_index
 from rekindle.months import Month
 from rekindle.operators.billing import ledger_lines, snapshot_totals
 from rekindle.operators.broadcasts import fits_broadcast
 from rekindle.operators.contacts import count_exit_intents, count_tickets
 from rekindle.operators.demographics import finance_rows, pair_with_every_tenure, pair_with_tenure
 from rekindle.operators.holdings import count_product_groups
-from rekindle.operators.population import require_population
+from rekindle.operators.population import require_population, status_snapshot
 from rekindle.operators.profiles import profile_rows
 from rekindle.operators.records import time_inactive
-from rekindle.operators.rows import any_of
-from rekindle.operators.runs import MEMBER_RUN, for_runs, in_snapshots, of_population, snapshots_for_runs
-from rekindle.operators.savings import summarise_plans
+from rekindle.operators.rows import any_of, stack_named
+from rekindle.operators.runs import MEMBER_RUN, for_runs, months_read, of_population, snapshots_for_runs
+from rekindle.operators.savings import plan_snapshot, summarise_plans
 from rekindle.operators.sheets import reactivation_months, value_ratings
-from rekindle.operators.skew import salted_join
+from rekindle.operators.skew import count_listed, salted_join
 from rekindle.operators.snapshots import GATED_TABLES, require_snapshots
 from rekindle.rules import DEFAULT_RULES, Rules
-from rekindle.session import together
+from rekindle.session import small_table, together
 from rekindle.sources.tables import Sources
 
 Snapshots = Mapping[date, Month]
@@ -46,7 +48,7 @@ RAW_TABLES = (
 
 def extract_holdings(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
     """Each run's product counts, from `months` snapshots up to the one that `is_newest`."""
-    counts = count_product_groups(in_snapshots(sources["holdings"], newest, months), sources["lookups"])
+    counts = count_product_groups(sources.snapshots("holdings", months_read(newest, months)), sources["lookups"])
     run_date, snapshot = F.col("run_date"), F.col("snapshot")
     is_newest = any_of((run_date == day) & (snapshot == str(month)) for day, month in newest.items())
     return snapshots_for_runs(counts, newest, months).withColumn("is_newest", is_newest)
@@ -58,24 +60,36 @@ def newest_counts(product_history: DataFrame) -> DataFrame:
 
 def extract_billing(sources: Sources, newest: Snapshots, months: int) -> DataFrame:
     """Each run's invoice and payment totals, from `months` snapshots up to its newest."""
-    lines = ledger_lines(sources["invoices"], sources["payments"], sources["lookups"])
-    return snapshots_for_runs(snapshot_totals(in_snapshots(lines, newest, months)), newest, months)
+    invoices, payments = (sources.snapshots(name, months_read(newest, months)) for name in ("invoices", "payments"))
+    return snapshots_for_runs(snapshot_totals(ledger_lines(invoices, payments, sources["lookups"])), newest, months)
 
 
 def extract_profiles(sources: Sources, snapshots: Snapshots) -> DataFrame:
     """Each run's snapshot of profiles."""
-    return snapshots_for_runs(profile_rows(in_snapshots(sources["member_profiles"], snapshots)), snapshots)
+    return snapshots_for_runs(profile_rows(sources.snapshots("member_profiles", snapshots.values())), snapshots)
 
 
 def extract_demographics(sources: Sources, snapshots: Snapshots) -> DataFrame:
     """Each run's snapshot of finances and tenure."""
-    finances = finance_rows(in_snapshots(sources["demographics"], snapshots))
-    return snapshots_for_runs(pair_with_tenure(finances, in_snapshots(sources["segments"], snapshots)), snapshots)
+    demographics, segments = (sources.snapshots(name, snapshots.values()) for name in ("demographics", "segments"))
+    return snapshots_for_runs(pair_with_tenure(finance_rows(demographics), segments), snapshots)
+
+
+def extract_population(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each run's inactive members, checkpointed. Fails if a run has nobody."""
+    statuses = sources.snapshots("member_status", map(status_snapshot, run_dates))
+    return require_population(statuses, sources["lookups"], run_dates, rules)
+
+
+def extract_plans(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each run's summary of savings plans."""
+    plans = sources.snapshots("member_plans", (plan_snapshot(day, rules) for day in run_dates))
+    return summarise_plans(plans, run_dates, rules)
 
 
 def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run's population with its `months_inactive`: a first look that needs only the status tables and the log."""
-    population = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
+    population = extract_population(sources, run_dates, rules)
     records = sources["member_records"]
     if fits_broadcast(population.select("id")):
         records = records.join(F.broadcast(population.select("id")), "id", "left_semi")
@@ -85,38 +99,51 @@ def extract_inactivity(sources: Sources, run_dates: Sequence[date], rules: Rules
 
 def _ungated_tables(sources: Sources, run_dates: Sequence[date], rules: Rules) -> dict[str, DataFrame]:
     """The extracts that need no snapshot to be chosen."""
-    tables = sources.open_all()
     return {
-        "exit_intents": count_exit_intents(tables["contacts"], run_dates, rules),
-        "reactivations": reactivation_months(tables["sheet_rows"], run_dates),
-        "plans": summarise_plans(tables["member_plans"], run_dates, rules),
-        "tickets": count_tickets(tables["contacts"], run_dates, rules),
-        "inactivity": time_inactive(tables["member_records"], run_dates),
-        "clv": for_runs(value_ratings(tables["sheet_rows"]), dict.fromkeys(run_dates, F.lit(True))),
+        "exit_intents": count_exit_intents(sources["contacts"], run_dates, rules),
+        "reactivations": reactivation_months(sources["sheet_rows"], run_dates),
+        "plans": extract_plans(sources, run_dates, rules),
+        "tickets": count_tickets(sources["contacts"], run_dates, rules),
+        "inactivity": time_inactive(sources["member_records"], run_dates),
+        "clv": for_runs(value_ratings(sources["sheet_rows"]), dict.fromkeys(run_dates, F.lit(True))),
+    }
+
+
+def _months_used(run_dates: Sequence[date], snapshots: Mapping[str, Snapshots], rules: Rules) -> dict[str, list[Month]]:
+    """The snapshots of each monthly source that feed the runs."""
+    billing, finances = months_read(snapshots["billing"], rules.billing_months), months_read(snapshots["demographics"])
+    return {
+        "member_status": sorted({status_snapshot(day) for day in run_dates}),
+        "holdings": months_read(snapshots["holdings"], rules.holdings_months),
+        "invoices": billing,
+        "payments": billing,
+        "member_profiles": months_read(snapshots["profiles"]),
+        "demographics": finances,
+        "segments": finances,
+        "member_plans": sorted({plan_snapshot(day, rules) for day in run_dates}),
     }
 
 
-def _without_outsiders(sources: Sources, population: DataFrame) -> Sources:
+def _without_outsiders(tables: dict[str, DataFrame], population: DataFrame) -> dict[str, DataFrame]:
     """Drop other people's lines right at the scan, for a population that is small enough to send to every task.
 
     This only saves work. A larger population is applied by a shuffle join, once the lines are totalled per
     member, so that an account with a large share of them never reaches that join.
     """
-    ids, tables = F.broadcast(population.select("id")), sources.open_all()
-    narrowed = {name: tables[name].join(ids, "id", "left_semi") for name in (*GATED_TABLES, "segments")}
-    return Sources(sources.spark, tables=tables | narrowed)
+    ids = F.broadcast(population.select("id"))
+    return tables | {name: tables[name].join(ids, "id", "left_semi") for name in (*GATED_TABLES, "segments")}
 
 
 class Extraction:
     """The plans for the raw tables of one or more runs. Each table has `run_date` and `id`.
 
     Creating this finds the population and the snapshots to read. It fails on a missing source, an empty
-    population or a source with no complete snapshot, so a job stops before it has written anything.
+    population, a source with no complete snapshot or a faulty file, so a job stops before it has written anything.
     """
 
     def __init__(self, sources: Sources, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES):
         def find_members() -> tuple[DataFrame, bool]:
-            members = require_population(sources["member_status"], sources["lookups"], run_dates, rules)
+            members = extract_population(sources, run_dates, rules)
             return members, fits_broadcast(members.select(*MEMBER_RUN))
 
         sources.open_all()
@@ -126,7 +153,21 @@ class Extraction:
             lambda: require_snapshots(sources, run_dates, rules=rules),
             lambda: _ungated_tables(sources, run_dates, rules),
         )
-        self._sources = _without_outsiders(sources, self._population) if self._few_members else sources
+        self._months = _months_used(run_dates, self._snapshots, rules)
+        scans = together(*(partial(sources.snapshots, name, months) for name, months in self._months.items()))
+        self._used = dict(zip(self._months, scans, strict=True))
+        tables = _without_outsiders(self._used, self._population) if self._few_members else self._used
+        self._sources = Sources(sources.spark, tables=sources.open_all() | tables)
+
+    def source_reads(self) -> DataFrame:
+        """For each `source_table` and `snapshot` in use, its `row_count` and `population_rows`; 0 if it has none."""
+        ids = {name: rows.select(month_index("load_date").alias("month"), "id") for name, rows in self._used.items()}
+        keys = ["source_table", "month"]
+        counts = count_listed(stack_named(ids), self._population.select("id").distinct(), keys, self._few_members)
+        used = [(name, month.index, str(month)) for name, months in self._months.items() for month in months]
+        expected = small_table(counts.sparkSession, used, "source_table string, month int, snapshot string")
+        record = expected.join(counts, keys, "left").fillna(0).drop("month")
+        return record.withColumnRenamed("listed_rows", "population_rows")
 
     def table(self, name: str) -> DataFrame:
         """One of `RAW_TABLES`, cut down to the population, with all repeats. The ratings stay whole and as typed."""
@@ -160,10 +201,9 @@ class Extraction:
 
     def _every_demographics_pair(self) -> DataFrame:
         """Pairing comes last, so that no pair is shuffled."""
-        snapshots = self._snapshots["demographics"]
-        finances = snapshots_for_runs(finance_rows(in_snapshots(self._sources["demographics"], snapshots)), snapshots)
+        finances = snapshots_for_runs(finance_rows(self._sources["demographics"]), self._snapshots["demographics"])
         members = self._join_members(finances, self._with_exit_intents(self._population.select(*MEMBER_RUN)))
-        return pair_with_every_tenure(members, in_snapshots(self._sources["segments"], snapshots))
+        return pair_with_every_tenure(members, self._sources["segments"])
 
     def _join_members(self, rows: DataFrame, members: DataFrame) -> DataFrame:
         """Join source rows that keep their repeats to a table with a row per member of the population."""

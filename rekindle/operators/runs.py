@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.calendar import loaded_in, month_index, period_of
+from rekindle.functions.calendar import month_index, period_of
 from rekindle.months import Month
 from rekindle.operators.rows import any_of
 
@@ -32,13 +32,13 @@ def _tag_runs(rows: DataFrame, reads: Mapping[date, Column]) -> DataFrame:
     return rows.select(F.explode(run_dates).alias("run_date"), "*").where("run_date IS NOT NULL")
 
 
-def in_snapshots(rows: DataFrame, newest: Mapping[date, Month], months: int = 1) -> DataFrame:
-    """Source rows that some run reads, when each run reads `months` snapshots up to its `newest`."""
-    return rows.where(any_of(loaded_in(last - (months - 1), last) for last in sorted(set(newest.values()))))
+def months_read(newest: Mapping[date, Month], months: int = 1) -> list[Month]:
+    """The snapshots that some run reads, when each run reads `months` of them up to its `newest`."""
+    return sorted({last - back for last in newest.values() for back in range(months)})
 
 
 def snapshots_for_runs(rows: DataFrame, newest: Mapping[date, Month], months: int = 1) -> DataFrame:
-    """Hand rows that have a `snapshot` to the runs that read it; the counterpart of `in_snapshots`."""
+    """Hand rows that have a `snapshot` to the runs that read it; the counterpart of `months_read`."""
     snapshot = F.col("snapshot")
     reads = {day: snapshot.between(str(last - (months - 1)), str(last)) for day, last in newest.items()}
     return _tag_runs(rows, reads)

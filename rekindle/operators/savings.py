@@ -15,13 +15,17 @@ from rekindle.operators.runs import MEMBER_RUN, for_runs
 from rekindle.rules import DEFAULT_RULES, Rules
 
 
+def plan_snapshot(run_date: date, rules: Rules = DEFAULT_RULES) -> Month:
+    return Month.of(run_date) - rules.plan_lag_months
+
+
 def summarise_plans(member_plans: DataFrame, run_dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per run and member, the value built up and how soon the last plan matures.
 
     Plans are read at a fixed lag instead of going through the completeness gate. A plan that has already
     matured is not near, and `maturity_near` is null for a member whose plans have no date.
     """
-    reads = {day: loaded_in(Month.of(day) - rules.plan_lag_months) for day in run_dates}
+    reads = {day: loaded_in(plan_snapshot(day, rules)) for day in run_dates}
     summary = (
         for_runs(identified(member_plans), reads)
         .groupBy(*MEMBER_RUN)

@@ -40,6 +40,20 @@ def join_lookup(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def count_listed(rows: DataFrame, members: DataFrame, keys: Sequence[str], few_members: bool) -> DataFrame:
+    """By `keys`, the `row_count` and how many are `listed_rows`: those whose `id` is one of the distinct `members`.
+
+    `few_members` must be measured, as they are then broadcast. Otherwise each id's rows are counted before the join.
+    """
+    listed = members.select("id", F.lit(1).alias("listed"))
+    if few_members:
+        sized = rows.withColumn("size", F.lit(1)).join(F.broadcast(listed), "id", "left")
+    else:
+        sized = rows.groupBy("id", *keys).agg(F.count("*").alias("size")).join(listed, "id", "left")
+    listed_rows = F.expr("sum(size * coalesce(listed, 0))")
+    return sized.groupBy(*keys).agg(F.sum("size").alias("row_count"), listed_rows.alias("listed_rows"))
+
+
 def in_tiles(rows: DataFrame, side: str, spread_by: Sequence[str], blocks: Sequence[Column]) -> DataFrame:
     """Add the `TILE` columns to the 'left' or 'right' `side` of a comparison that has so many `blocks` a side.
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.errors import IncompleteSnapshotError
-from rekindle.functions.calendar import loaded_in, month_index
+from rekindle.functions.calendar import month_index
 from rekindle.months import Month
-from rekindle.operators.rows import any_of, identified, stack_named
+from rekindle.operators.rows import identified, stack_named
 from rekindle.rules import DEFAULT_RULES, Rules
 from rekindle.sources.tables import Sources
 
@@ -102,8 +102,8 @@ def _count_members(sources: Sources, loads: set[tuple[str, Month]]) -> dict[tupl
     """The members of each pair of table and month, in one pass over those months only."""
     months = defaultdict(list)
     for table, month in sorted(loads):
-        months[table].append(loaded_in(month))
-    counts = census({table: sources[table].where(any_of(wanted)) for table, wanted in months.items()})
+        months[table].append(month)
+    counts = census({table: sources.snapshots(table, wanted) for table, wanted in months.items()})
     return dict.fromkeys(loads, 0) | {(row.source_table, Month(row.month)): row.members for row in counts.collect()}
 
 

@@ -10,6 +10,8 @@ from rekindle.sources.files import read_csv, write_csv
 from rekindle.sources.location import Location
 from rekindle.sources.workspace import Workspace
 
+DELIVERED = ("new_members", "priorities")
+
 
 def run_delivery(workspace: Workspace, period: Month, delivery_folder: str) -> dict[str, DataFrame]:
     """Write `new_members` and `priorities` under `<delivery_folder>/<period>/` and return them as delivered.

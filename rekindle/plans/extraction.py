@@ -26,8 +26,8 @@ def run_extraction(
 ) -> dict[str, DataFrame]:
     """Store the run's eleven raw tables under its period and return them as stored.
 
-    Nothing is written if a source or column is missing, the population is empty or a snapshot cannot be resolved.
-    A rerun replaces that period only.
+    Nothing is written if a source is missing, a file is faulty, the population is empty or a snapshot cannot be
+    resolved. A rerun replaces that period only. A workspace that records reads also gets the run's `source_reads`.
     """
     extraction = Extraction(sources, [run_date], rules)
     period, stored = Month.of(run_date), {}
@@ -42,7 +42,11 @@ def run_extraction(
             # The current counts are part of the stored history, so the largest source need not be read again.
             store("product_counts", newest_counts(stored[name]))
 
-    together(*(partial(extract, name) for name in RAW_TABLES if name != "product_counts"))
+    def record() -> None:
+        if workspace.record_reads:
+            workspace.source_reads.replace(period, extraction.source_reads(), feature_origin(run_date, rules))
+
+    together(record, *(partial(extract, name) for name in RAW_TABLES if name != "product_counts"))
     log.info("stored the raw tables of %s in %s", period, workspace.folder)
     return {name: stored[name] for name in RAW_TABLES}
 

@@ -10,13 +10,18 @@ from rekindle.functions.ids import normalize_id
 from rekindle.operators.billing import AMOUNTS, ledger_lines, rolling_averages, snapshot_totals, trailing_averages
 from rekindle.operators.contacts import count_exit_intents, count_tickets
 from rekindle.operators.demographics import finance_rows, pair_with_tenure, protection_to_income, summarise_demographics
-from rekindle.operators.extraction import extract_billing, extract_demographics, extract_holdings, extract_profiles
+from rekindle.operators.extraction import (
+    extract_billing,
+    extract_demographics,
+    extract_holdings,
+    extract_plans,
+    extract_population,
+    extract_profiles,
+)
 from rekindle.operators.holdings import count_product_groups, summarise_holdings
-from rekindle.operators.population import require_population
 from rekindle.operators.profiles import profile_rows, summarise_profiles
 from rekindle.operators.records import time_inactive
 from rekindle.operators.runs import MEMBER_RUN, by_period
-from rekindle.operators.savings import summarise_plans
 from rekindle.operators.sheets import reactivation_months, summarise_reactivations, value_labels, value_ratings
 from rekindle.operators.snapshots import require_snapshots
 from rekindle.queries.schedule import RUN_DATES, SEPTEMBER
@@ -27,8 +32,7 @@ from rekindle.sources.tables import Sources
 
 def inactive_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inactive members of each monthly run, and of a run on the first of September, which reads August."""
-    sources = Sources(spark, data_dir)
-    return require_population(sources["member_status"], sources["lookups"], [*RUN_DATES, SEPTEMBER.replace(day=1)])
+    return extract_population(Sources(spark, data_dir), [*RUN_DATES, SEPTEMBER.replace(day=1)])
 
 
 def normalize_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def billing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's savings and time to maturity, as each monthly run sees them."""
-    return by_period(summarise_plans(Sources(spark, data_dir)["member_plans"], RUN_DATES))
+    return by_period(extract_plans(Sources(spark, data_dir), RUN_DATES))
 
 
 def ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:

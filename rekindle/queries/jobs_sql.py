@@ -15,7 +15,7 @@ from rekindle.queries.shared_sql import (
     versions,
 )
 
-_RAW_TABLES = {
+RAW_TABLE_ROWS = {
     "population": "population",
     "product_counts": f"newest_counts {IN_POPULATION}",
     "product_history": "product_history",
@@ -38,7 +38,7 @@ RAW_TABLE_SIZES = statement(
     FEATURES,
     " UNION ALL ".join(
         f"SELECT '{name}' AS raw_table, count(*) AS row_count, count(DISTINCT id) AS members FROM {rows}"
-        for name, rows in _RAW_TABLES.items()
+        for name, rows in RAW_TABLE_ROWS.items()
     ),
 )
 

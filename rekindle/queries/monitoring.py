@@ -8,6 +8,7 @@ from rekindle.analysis.explanation import contributions, correlations, rebanding
 from rekindle.analysis.monitoring import (
     band_moves,
     compare_versions,
+    concordances,
     gains,
     late_first_scores,
     measure_drift,
@@ -93,6 +94,13 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(scale(features, _FEATURES, fit_bounds(features, _FEATURES)), [f.name for f in _FEATURES])
 
 
+def feature_direction_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scaled training feature ranks the members who came back above those who stayed away."""
+    features, names = features_on(spark, data_dir, JUNE)[JUNE], [feature.name for feature in _FEATURES]
+    scaled = scale(features, _FEATURES, fit_bounds(features, _FEATURES))
+    return concordances(with_outcomes(scaled, data_dir), names)
+
+
 def band_reactivation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of June's members in each tier were active again within three months."""
     features = features_on(spark, data_dir, JUNE)

@@ -131,3 +131,18 @@ SELECT step::INTEGER AS step, min(score) AS lowest_score, count(*) AS contacted,
     reached / (SELECT nullif(sum(back), 0) FROM ranked) AS share_reached
 FROM generate_series(1, 10) AS steps(step) JOIN ranked ON tenth < step GROUP BY step""",
 )
+
+FEATURE_CONCORDANCES = statement(
+    OUTCOME_TABLES,
+    """
+valued AS (
+    SELECT feature, round(scaled_value, 9) AS value, back FROM scaled JOIN outcomes USING (model_version, period, id)
+),
+pairs AS (
+    SELECT feature, avg((1 + sign(a.value - b.value)) / 2) AS concordance
+    FROM valued a JOIN valued b USING (feature) WHERE a.back = 1 AND b.back = 0 GROUP BY feature
+)""",
+    """
+SELECT feature, count(value) AS members, count(value) FILTER (back = 1) AS returned, concordance
+FROM valued LEFT JOIN pairs USING (feature) GROUP BY feature, concordance""",
+)

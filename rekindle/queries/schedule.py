@@ -66,7 +66,7 @@ def training_bands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cuts]
 
 def with_outcomes(training_members: DataFrame, data_dir: str) -> DataFrame:
     """Add whether each of June's members `returned` in the months that followed."""
-    sources, period = Sources(training_members.sparkSession, data_dir), Month.of(JUNE)
-    return with_returned(
-        training_members, sources["member_status"], sources["lookups"], period + 1, period + OUTCOME_MONTHS
-    )
+    sources, first = Sources(training_members.sparkSession, data_dir), Month.of(JUNE) + 1
+    last = first + (OUTCOME_MONTHS - 1)
+    statuses = sources.snapshots("member_status", first.through(last))
+    return with_returned(training_members, statuses, sources["lookups"], first, last)

@@ -10,15 +10,15 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rekindle.errors import MissingInputError, UnsupportedFormatError
+from rekindle.errors import FaultyFileError, MissingInputError, UnsupportedFormatError
 from rekindle.operators.ordering import with_position
 from rekindle.operators.rows import stack, stack_named
+from rekindle.sources.inspection import CheckedParquet
 from rekindle.sources.location import Location
 from rekindle.sources.schemas import SHEET_SCHEMAS, conformed_columns
 
@@ -26,7 +26,7 @@ FINISHED_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
 
 _MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_HEADER_BYTES = 1 << 16
+_USUAL_HEADER_BYTES = 1 << 10
 _ROW_NUMBERS_PER_SHEET = 1 << 48
 
 # The dialect that spreadsheets read and write (RFC 4180), with no trimming of outer white space.
@@ -48,50 +48,65 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(path)
 
 
+def read_csv_as_text(folder: Location) -> DataFrame:
+    """Like `read_csv`, with every column of the header as the text that was written."""
+    columns = [StructField(name, StringType()) for name in _csv_header(folder.parts()[0])]
+    return read_csv(folder.spark, folder.path, StructType(columns))
+
+
 def require_columns(present: Iterable[str], wanted: Iterable[str], source: object) -> None:
     """Spark reads a column that a file lacks as null, which would pass for members with no arrears or no products."""
     known = {name.lower() for name in present}
     if missing := [name for name in wanted if name.lower() not in known]:
-        raise MissingInputError(f"{source} lacks the columns {', '.join(missing)}")
+        raise FaultyFileError(f"{source} lacks the columns {', '.join(missing)}")
+
+
+def under_own_names(schema: str, headers: Headers | None) -> StructType:
+    """The declared columns, named as the input names them."""
+    fields = StructType.fromDDL(schema)
+    return StructType([StructField((headers or {}).get(field.name, field.name), field.dataType) for field in fields])
 
 
 def _format_of(location: Location) -> str:
-    """The extension of a file or folder; for a folder without one, the extension that all its files share."""
-    own = PurePosixPath(location.path).suffix.lower()
-    found = {own} if own else {PurePosixPath(part.path).suffix.lower() for part in location.parts()}
+    """The extension of a file or folder, or else the one that all its files share. Partition folders hold Parquet."""
+
+    def extension(part: Location) -> str:
+        return PurePosixPath(part.path).suffix.lower()
+
+    own = extension(location)
+    found = {own} if own else {extension(part) or (".parquet" if "=" in part.name else "") for part in location.parts()}
     if found not in ({".csv"}, {".parquet"}):
         raise UnsupportedFormatError(f"cannot read {location}: only .csv and .parquet are supported")
     return found.pop()
 
 
-def _csv_scans(location: Location, wanted: StructType, free_text: bool, label: str | None) -> list[DataFrame]:
-    """One scan for each layout of columns that the parts have."""
+def _csv_header(part: Location) -> list[str]:
+    """The first record, however long. It is known to be whole once another follows it or the file ends."""
+    size = _USUAL_HEADER_BYTES
+    while True:
+        opening = part.read_start(size)
+        records = filter(None, csv.reader(io.StringIO(opening.decode("utf-8-sig", "replace"), newline="")))
+        header = next(records, [])
+        if len(opening) < size or next(records, None):
+            return header
+        size *= 4
+
+
+def csv_scans(parts: Sequence[Location], wanted: StructType, free_text: bool, label: str | None) -> list[DataFrame]:
+    """One scan for each layout of columns that the parts have. Fails, naming the part, if one lacks a column."""
     layouts, types = defaultdict(list), {field.name.lower(): field.dataType for field in wanted}
-    for part in location.parts():
-        opening = io.StringIO(part.read_start(_HEADER_BYTES).decode("utf-8-sig", "replace"), newline="")
-        header = next(filter(None, csv.reader(opening)), [])
-        require_columns(header, wanted.names, label or part)
+    for part in parts:
+        header = _csv_header(part)
+        require_columns(header, wanted.names, f"{part} of {label}" if label else part)
         layouts[tuple(header)].append(part.path)
-    if not layouts:
-        raise MissingInputError(f"input {location} has no files")
 
-    def schema(header: Sequence[str]) -> StructType:
+    def scan(header: Sequence[str], paths: list[str]) -> DataFrame:
         # The other columns may have no name or the same one, so they are known by their place.
         names = (name if name.lower() in types else f"unused {place}" for place, name in enumerate(header))
-        return StructType([StructField(name, types.get(name.lower(), StringType())) for name in names])
+        schema = StructType([StructField(name, types.get(name.lower(), StringType())) for name in names])
+        return parts[0].spark.read.options(**_CSV_DIALECT).csv(paths, schema, mode="FAILFAST", multiLine=free_text)
 
-    reader = location.spark.read.options(**_CSV_DIALECT, mode="FAILFAST", multiLine=free_text)
-    return [reader.schema(schema(header)).csv(paths) for header, paths in layouts.items()]
-
-
-def _parquet_scan(location: Location, wanted: StructType, label: str | None) -> DataFrame:
-    """The columns are checked in the first and the last part, since one renamed upstream shows in the newest."""
-    rows = location.spark.read.parquet(location.path)
-    require_columns(rows.columns, wanted.names, label or location)
-    if len(parts := rows.inputFiles()) > 1:
-        last = location.spark.read.option("basePath", location.path).parquet(unquote(max(parts)))
-        require_columns(last.columns, wanted.names, label or location)
-    return rows
+    return [scan(header, paths) for header, paths in layouts.items()]
 
 
 def read_file(
@@ -106,24 +121,28 @@ def read_file(
 ) -> DataFrame:
     """The declared columns of a file, or of a folder of parts, in the format that the extension names in any case.
 
-    Other columns are ignored; a missing one is an error about `label`, or else about the file. CSV with `free_text`
-    may hold line breaks, so each part is read by one task; other CSV is split. `with_place` adds a column `place`
-    that sorts rows by file name and then by their order in the file.
+    Other columns are ignored. Every part is checked, and a faulty one is an error about `label` that names the part.
+    CSV with `free_text` may hold line breaks, so each part is read by one task; other CSV is split. `with_place` adds
+    a column `place` that sorts rows by file name and then by their order in the file.
     """
-    location, headers = Location(spark, path), headers or {}
+    location, wanted = Location(spark, path), under_own_names(schema, headers)
     if not location.exists():
         raise MissingInputError(f"input {location} does not exist")
-    wanted = StructType([StructField(headers.get(f.name, f.name), f.dataType) for f in StructType.fromDDL(schema)])
     if _format_of(location) == ".csv":
-        scans, serial = _csv_scans(location, wanted, free_text or with_place, label), F.monotonically_increasing_id()
+        scans = csv_scans(location.parts(), wanted, free_text or with_place, label)
+        serial = F.monotonically_increasing_id()
     else:
-        scans, serial = [_parquet_scan(location, wanted, label)], F.col("_metadata.row_index")
-    place = [F.struct(_file_name().alias("file"), serial.alias("serial")).alias("place")] if with_place else []
+        scans, serial = CheckedParquet(location, wanted, label).scans([location]), F.col("_metadata.row_index")
+    if not scans:
+        raise MissingInputError(f"input {location} has no files")
+    file = decoded_name(F.col("_metadata.file_name"))
+    place = [F.struct(file.alias("file"), serial.alias("serial")).alias("place")] if with_place else []
     return stack(scan.select(*conformed_columns(scan, schema, headers), *place) for scan in scans)
 
 
-def _file_name() -> Column:
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def decoded_name(encoded: Column) -> Column:
+    """A file or folder name from its spelling in a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _blanks_as_null(rows: DataFrame) -> DataFrame:
@@ -171,29 +190,23 @@ def swap_in(draft: Location, folder: Location) -> None:
             earlier.move_to(folder)
 
 
-def draft_in(folder: Location) -> Location:
-    return folder / f"_draft-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def replacing(folder: Location) -> Iterator[Location]:
     """Where to write the next content of `folder`. A write that fails leaves the present content as it is."""
-    draft = draft_in(folder.parent)
+    draft = folder.parent / f"_draft-{uuid.uuid4().hex}"
     yield draft
     swap_in(draft, folder)
 
 
-def write_parquet(
-    rows: DataFrame, folder: Location, *, replace: bool = False, beside: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Write `rows` to a new folder, unless told to `replace` an earlier output, and return them as stored.
+def abandoned_in(folder: Location) -> list[Location]:
+    """What was set aside in `folder`, and the working folders that stopped writes left there."""
+    return [folder / name for name in folder.children(f"{{{REPLACED_FOLDER},_draft-*,_temporary}}")]
 
-    `beside` holds small text files, by name, that belong with the rows.
-    """
+
+def write_parquet(rows: DataFrame, folder: Location, *, replace: bool = False) -> DataFrame:
+    """Write `rows` to a new folder, unless told to `replace` an earlier output, and return them as stored."""
     with replacing(folder) if replace else nullcontext(folder) as target:
         rows.write.options(**_MARK_WHEN_FINISHED).parquet(target.path)
-        for name, text in (beside or {}).items():
-            (target / name).publish_text(text)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

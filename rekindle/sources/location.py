@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 from rekindle.errors import ConfigError
 
+# The names that this process has thought up, each with the folder that it is meant for. Nothing else is ever removed.
+_own_names: dict[str, str] = {}
+
 
 class Location:
     """A file or folder, for the little bookkeeping that DataFrame readers and writers do not cover."""
@@ -43,20 +48,42 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def encoded_path(self) -> str:
+        """The absolute path, as it stands in the URIs that Spark gives for the files here."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().getRawPath()
+
+    def names_below(self, uri: str) -> list[str]:
+        """The names of the folders that lead from here to a file, and then its own."""
+        return unquote(urlsplit(uri).path.removeprefix(self.encoded_path)).split("/")[1:]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def children(self) -> list[str]:
-        """The names inside this folder; none if the folder is absent."""
-        if not self.exists():
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names inside this folder that match a glob pattern, in order; none if there is no such folder."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        if not self._file_system.isDirectory(self._hadoop_path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path, matching))
 
     def parts(self) -> list[Location]:
         """This file, or what this folder holds apart from markers and hidden files, in name order."""
-        if self._file_system.getFileStatus(self._hadoop_path).isFile():
-            return [self]
-        return [self / name for name in self.children() if not name.startswith(("_", "."))]
+        return [self] if self.is_file() else [self / name for name in self.children("[!_.]*")]
+
+    def own_name(self, prefix: str) -> str:
+        """A name that has never been used, for folders that this process is about to make below this one."""
+        name = f"{prefix}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        _own_names[name] = self.path
+        return name
+
+    def discard_if_own(self) -> bool:
+        """Remove this folder if this process made it under an `own_name`, and tell whether it did."""
+        own = self.name in _own_names and self.path.startswith(f"{_own_names[self.name]}/")
+        return own and self._file_system.delete(self._hadoop_path, True)
 
     def touch(self) -> None:
         self._file_system.createNewFile(self._hadoop_path)
@@ -82,6 +109,13 @@ class Location:
         with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
             return bytes(stream.readNBytes(size))
 
+    def read_end(self, size: int) -> bytes:
+        """At most so many bytes from the end of this file."""
+        length = self._file_system.getFileStatus(self._hadoop_path).getLen()
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            stream.seek(max(0, length - size))
+            return bytes(stream.readAllBytes())
+
     def read_text(self) -> str:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

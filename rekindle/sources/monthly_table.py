@@ -2,52 +2,43 @@
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
-from rekindle.errors import MissingInputError
 from rekindle.months import PERIOD_PATTERN, Month
 from rekindle.session import small_table
-from rekindle.sources.files import FINISHED_MARKER, REPLACED_FOLDER, draft_in, is_finished, swap_in, write_parquet
 from rekindle.sources.location import Location
-
-_ORIGIN_FILE = "_origin.json"
-
-# Whatever tells one write of a month from another, such as the run date and the rules that it was made with.
-Origin = Mapping[str, Any]
-
-
-def _as_text(origin: Origin) -> str:
-    return json.dumps(origin, indent=2, sort_keys=True, default=str)
-
-
-class MonthlyTable:
-    """A table with one `<column>=YYYYMM` folder per month. One writer at a time.
-
-    A month counts only once its write has finished, so readers never see the remains of a stopped run. A new
-    write takes the month's place only when it is complete, and the earlier one is kept under `_replaced`.
+from rekindle.sources.revisions import (
+    DEFAULT_KEPT_REVISIONS,
+    REVISION_COLUMN,
+    Commit,
+    Draft,
+    Origin,
+    RevisedTable,
+    Revision,
+    as_stored,
+)
+
+
+class MonthlyTable(RevisedTable):
+    """A table with one `<column>=YYYYMM` folder per month, which also holds the month's `keep` last revisions.
+
+    A month is replaced in one step, so readers never see the remains of a stopped run, a gap or a mix.
     """
 
-    def __init__(self, folder: Location, column: str = "period"):
-        self.folder = folder
-        self.column = column
+    def __init__(self, folder: Location, column: str = "period", keep: int = DEFAULT_KEPT_REVISIONS):
+        super().__init__(folder, column, keep)
 
     def month_folder(self, month: Month) -> Location:
-        return self.folder / f"{self.column}={month}"
+        return self.revisions(month).folder
 
     def started_months(self) -> list[Month]:
         """Months that were ever written to, finished or not, oldest first."""
-        # A month that lost its folder in the instant between two renames must not pass for one that never was.
-        replaced = (name.partition(".")[0] for name in (self.folder / REPLACED_FOLDER).children())
-        names = [*self.folder.children(), *replaced]
-        matches = (re.fullmatch(f"{self.column}=({PERIOD_PATTERN})", name) for name in names)
-        return sorted({Month.parse(match[1]) for match in matches if match})
+        return [Month.parse(value) for value in self.started() if re.fullmatch(PERIOD_PATTERN, value)]
 
     def months(self) -> list[Month]:
         """Finished months, oldest first."""
@@ -55,50 +46,56 @@ class MonthlyTable:
 
     def has(self, month: Month, origin: Origin | None = None) -> bool:
         """Whether the month is finished and, if an `origin` is given, was stored with exactly that one."""
-        folder = self.month_folder(month)
-        stored = folder / _ORIGIN_FILE
-        return is_finished(folder) and (origin is None or stored.exists() and stored.read_text() == _as_text(origin))
+        kept = self.revisions(month).head().revisions
+        return bool(kept) and (origin is None or kept[0].origin == as_stored(origin))
+
+    def labelled(self, month: Month, stored: DataFrame) -> DataFrame:
+        """A month's stored rows with the month, which only their folder names, as the first column."""
+        return stored.select(F.lit(str(month)).alias(self.column), "*")
 
     def replace(self, month: Month, rows: DataFrame, origin: Origin | None = None) -> DataFrame:
         """Make `rows` the whole content of one month, even if there are none, and return them as stored."""
-        beside = None if origin is None else {_ORIGIN_FILE: _as_text(origin)}
-        stored = write_parquet(rows.drop(self.column), self.month_folder(month), replace=True, beside=beside)
-        return stored.select(F.lit(str(month)).alias(self.column), "*")
+        stored = self.revisions(month)
+        return self.labelled(month, stored.commit(stored.stage(rows.drop(self.column), origin)))
 
     def load(self, rows: DataFrame) -> DataFrame:
-        """Replace every month that occurs in `rows`, in one pass with no shuffle, and return them as stored."""
-        drafts = MonthlyTable(draft_in(self.folder), self.column)
-        drafts.folder.make_temporary_folder()
-        rows.write.mode("append").partitionBy(self.column).parquet(drafts.folder.path)
-        months = [Month.parse(part.name.partition("=")[2]) for part in drafts.folder.parts()]
+        """Replace every month that occurs in `rows`, in one pass with no shuffle, and return them as stored.
+
+        The months take effect one by one, once all are written. A value that is no month stops all of them.
+        """
+        bases = {month: self.revisions(month).head() for month in self.started_months()}
+        revision = Revision(self.folder.own_name(f"{REVISION_COLUMN}="), rows.drop(self.column).schema.toDDL())
+        writer = rows.withColumn(REVISION_COLUMN, F.lit(revision.name.partition("=")[2])).write.mode("append")
+        try:
+            writer.partitionBy(self.column, REVISION_COLUMN).parquet(self.folder.path)
+            written = (value for value in self.started() if (self.revisions(value).folder / revision.name).exists())
+            months = [Month.parse(value) for value in written]
+        except Exception:
+            for value in self.started():
+                (self.revisions(value).folder / revision.name).discard_if_own()
+            raise
         for month in months:
-            (drafts.month_folder(month) / FINISHED_MARKER).touch()
-            swap_in(drafts.month_folder(month), self.month_folder(month))
-        return self._scan(months, rows.drop(self.column).schema)
+            self.revisions(month).commit(Draft(revision, bases.get(month, Commit(0, []))))
+        if not months:
+            return small_table(self.folder.spark, [], f"{self.column} string, {revision.columns}")
+        return self.read_months(months)
 
     def read(self, month: Month | None = None) -> DataFrame:
         """The named month, or else the newest finished one."""
         return self.read_months([month] if month else self.months()[-1:])
 
+    def read_revision(self, month: Month, age: int) -> DataFrame:
+        """The month as it was `age` replacements ago. Fails if that revision is no longer kept."""
+        return self.labelled(month, self.revisions(month).read(age))
+
     def read_history(self, first: Month, last: Month) -> DataFrame:
         """The finished months from `first` to `last`."""
-        return self.read_months([month for month in self.months() if first <= month <= last])
+        started = (month for month in self.started_months() if first <= month <= last)
+        return self.read_months([month for month in started if self.has(month)])
 
     def read_all(self) -> DataFrame:
         return self.read_months(self.months())
 
     def read_months(self, months: Sequence[Month]) -> DataFrame:
         """Exactly these months, with the month as the first column, in text. Each must be finished."""
-        if not months:
-            raise MissingInputError(f"{self.folder} has no finished month to read")
-        for month in months:
-            if not self.has(month):
-                raise MissingInputError(f"{self.month_folder(month)} is missing or was never finished")
-        return self._scan(months, self.folder.spark.read.parquet(self.month_folder(max(months)).path).schema)
-
-    def _scan(self, months: Sequence[Month], stored: StructType) -> DataFrame:
-        schema = StructType([StructField(self.column, StringType()), *stored.fields])
-        if not months:
-            return small_table(self.folder.spark, [], schema.toDDL())
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.month_folder(month).path for month in months)).select(*schema.names)
+        return self._read_current(sorted(months), StringType())

@@ -2,39 +2,30 @@
 
 from __future__ import annotations
 
-import re
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType
 
-from rekindle.errors import MissingInputError
-from rekindle.sources.files import is_finished, write_parquet
 from rekindle.sources.location import Location
+from rekindle.sources.revisions import DEFAULT_KEPT_REVISIONS, RevisedTable
 
 
-class RunTable:
+class RunTable(RevisedTable):
     """A table with one `run_date=YYYY-MM-DD` folder per run. A run counts once its write has finished."""
 
-    def __init__(self, folder: Location):
-        self.folder = folder
-
-    def _run_folder(self, run_date: date) -> Location:
-        return self.folder / f"run_date={run_date}"
+    def __init__(self, folder: Location, keep: int = DEFAULT_KEPT_REVISIONS):
+        super().__init__(folder, "run_date", keep)
 
     def run_dates(self) -> list[date]:
         """Finished runs, oldest first."""
-        matches = (re.fullmatch("run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", name) for name in self.folder.children())
-        started = (date.fromisoformat(match[1]) for match in matches if match)
-        return [day for day in started if is_finished(self._run_folder(day))]
+        return [date.fromisoformat(day) for day in self.started() if self.revisions(day).head().revisions]
 
     def replace(self, run_date: date, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of one run, even if there are none, and return them as stored."""
-        return write_parquet(rows, self._run_folder(run_date), replace=True)
+        stored = self.revisions(run_date)
+        return stored.commit(stored.stage(rows))
 
     def read(self, *run_dates: date) -> DataFrame:
         """These runs, or else all finished ones, with `run_date` as the first column."""
-        paths = [self._run_folder(day).path for day in run_dates or self.run_dates()]
-        if not paths:
-            raise MissingInputError(f"{self.folder} has no finished run to read")
-        rows = self.folder.spark.read.option("basePath", self.folder.path).parquet(*paths)
-        return rows.selectExpr("date(run_date) AS run_date", "* EXCEPT (run_date)")
+        return self._read_current(sorted(run_dates or self.run_dates()), DateType())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -40,12 +41,39 @@ SOURCE_SCHEMAS = {
     "sheet_rows": "row_no bigint, sheet string, id string, clv_range string, reactivated_on date",
 }
 
+# The tables that are loaded as monthly snapshots.
+SNAPSHOT_TABLES = tuple(name for name, schema in SOURCE_SCHEMAS.items() if "load_date" in schema)
+
 # The two hand-kept sheets that `sheet_rows` is made of.
 SHEET_SCHEMAS = {"clv": "id string, clv_range string", "reactivations": "id string, reactivated_on date"}
 
 # The tables with columns that people type into, and that may therefore hold line breaks.
 FREE_TEXT_TABLES = ("member_profiles", "contacts", "sheet_rows")
 
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+_TIMES = ("date", "timestamp", "timestamp_ntz")
+
+
+def _decimals(kind: str) -> float | None:
+    """How many digits a numeric type has after the point; None for any other type."""
+    if decimal := re.fullmatch(r"decimal\([0-9]+,([0-9]+)\)", kind):
+        return int(decimal[1])
+    return 0 if kind in _WHOLE_NUMBERS else float("inf") if kind in ("float", "double") else None
+
+
+def can_conform(stored: str, declared: str) -> bool:
+    """Whether a file's column of one type may stand for a declared one, both by Spark's names.
+
+    Numbers may, if no digit after the point is lost; one that does not fit fails the read. Ids and flags may be kept as
+    numbers or booleans. Text never stands for a number or a date, because how it is spelled cannot be known.
+    """
+    if stored in (declared, "void") or (stored in _TIMES and declared in _TIMES):
+        return True
+    given, wanted = _decimals(stored), _decimals(declared)
+    if declared == "string":
+        return stored == "boolean" or given is not None
+    return given is not None and wanted is not None and given <= wanted
+
 
 def conformed_columns(rows: DataFrame, schema: str, source_names: Mapping[str, str] | None) -> list[Column | str]:
     """What to select from a foreign table to get a declared schema's names, order and types.

@@ -2,56 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rekindle.errors import ConfigError, MissingInputError
+from rekindle.functions.calendar import loaded_in_any
+from rekindle.months import Month
 from rekindle.operators.broadcasts import held_if_short
 from rekindle.session import together
 from rekindle.sources.files import Headers, read_file, require_columns
-from rekindle.sources.schemas import FREE_TEXT_TABLES, SOURCE_SCHEMAS
+from rekindle.sources.location import Location
+from rekindle.sources.schemas import FREE_TEXT_TABLES, SNAPSHOT_TABLES, SOURCE_SCHEMAS
+from rekindle.sources.snapshot_folders import SnapshotFolders, has_snapshot_folders
 
+Source = DataFrame | SnapshotFolders
 
-def read_source(spark: SparkSession, name: str, path: str, headers: Headers | None = None) -> DataFrame:
-    """A source table from a file or a folder of parts. Fails if a declared column is missing."""
-    free_text = name in FREE_TEXT_TABLES
-    return read_file(spark, path, SOURCE_SCHEMAS[name], headers, free_text=free_text, label=f"table {name}")
+
+def open_source(spark: SparkSession, name: str, path: str, headers: Headers | None = None) -> Source:
+    """A source table from a file, a folder of parts, or a folder of months, whose files are not looked at yet."""
+    folder, schema = Location(spark, path), SOURCE_SCHEMAS[name]
+    options = {"free_text": name in FREE_TEXT_TABLES, "label": f"table {name}"}
+    if name in SNAPSHOT_TABLES and has_snapshot_folders(folder):
+        return SnapshotFolders(folder, schema, headers or {}, **options)
+    return read_file(spark, path, schema, headers, **options)
+
+
+def source_path(folder: Location, name: str) -> str:
+    """Where a sources folder keeps a table: as `<name>.parquet`, or else in a folder `<name>`."""
+    file, plain = folder / f"{name}.parquet", folder / name
+    return plain.path if not file.exists() and plain.exists() else file.path
 
 
 class Sources:
     """Source tables by name, opened on first use with their declared schemas.
 
-    A table comes from `<folder>/<name>.parquet`, unless `tables` gives it another file or a ready DataFrame, such
-    as one read from a database. Either way, opening it fails if it lacks a declared column.
+    A table comes from its `source_path` in `folder`, unless `tables` gives it another path or a ready DataFrame, such
+    as one read from a database. Every file is checked before it is read, and a faulty one is an error that names it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, str | DataFrame] | None = None
-    ):
-        given = {name: f"{folder}/{name}.parquet" for name in SOURCE_SCHEMAS if folder} | dict(tables or {})
-        if unknown := sorted(set(given) - set(SOURCE_SCHEMAS)):
+    def __init__(self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, str | Source] | None = None):
+        if unknown := sorted(set(tables or {}) - set(SOURCE_SCHEMAS)):
             raise ConfigError(f"not source tables: {', '.join(unknown)}")
         self.spark = spark
-        self._given, self._opened = given, {}
+        self._folder, self._given, self._opened = folder, dict(tables or {}), {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        """The whole table."""
+        source = self._source(name)
+        return source.read(source.months) if isinstance(source, SnapshotFolders) else source
+
+    def snapshots(self, name: str, months: Iterable[Month]) -> DataFrame:
+        """The rows that were loaded in these months. Of a table kept in month folders, no other folder is opened."""
+        source, months = self._source(name), set(months)
+        return (source.read(months) if isinstance(source, SnapshotFolders) else source).where(loaded_in_any(months))
+
+    def open_all(self) -> dict[str, Source]:
+        """Fail now if any table is missing."""
+        together(*(partial(self._source, name) for name in SOURCE_SCHEMAS if name not in self._opened))
+        return {name: self._source(name) for name in SOURCE_SCHEMAS}
+
+    def _source(self, name: str) -> Source:
         if name not in self._opened:
-            rows = self._open(name)
-            self._opened[name] = held_if_short(rows) if name == "lookups" else rows
+            source = self._open(name)
+            self._opened[name] = held_if_short(source) if name == "lookups" else source
         return self._opened[name]
 
-    def _open(self, name: str) -> DataFrame:
-        if name not in self._given:
-            raise MissingInputError(f"no source is given for table {name}")
-        source = self._given[name]
-        if not isinstance(source, DataFrame):
-            return read_source(self.spark, name, str(source))
-        require_columns(source.columns, StructType.fromDDL(SOURCE_SCHEMAS[name]).names, f"table {name}")
-        return source
-
-    def open_all(self) -> dict[str, DataFrame]:
-        together(*(partial(self.__getitem__, name) for name in SOURCE_SCHEMAS if name not in self._opened))
-        return {name: self[name] for name in SOURCE_SCHEMAS}
+    def _open(self, name: str) -> Source:
+        match self._given.get(name):
+            case None if self._folder and name in SOURCE_SCHEMAS:
+                return open_source(self.spark, name, source_path(Location(self.spark, self._folder), name))
+            case None:
+                raise MissingInputError(f"no source is given for table {name}")
+            case DataFrame() as rows:
+                require_columns(rows.columns, StructType.fromDDL(SOURCE_SCHEMAS[name]).names, f"table {name}")
+                return rows
+            case SnapshotFolders() as folders:
+                return folders
+            case path:
+                return open_source(self.spark, name, str(path))

@@ -9,6 +9,7 @@ from rekindle.scorecard.definition import Scorecard
 from rekindle.sources.location import Location
 from rekindle.sources.model_store import ModelStore, checked_version
 from rekindle.sources.monthly_table import MonthlyTable
+from rekindle.sources.revisions import DEFAULT_KEPT_REVISIONS, RevisedTable
 from rekindle.sources.run_table import RunTable
 
 
@@ -17,22 +18,33 @@ class Workspace:
 
     ```
     raw/<table>/run_period=YYYYMM/    what each run read from the sources
+    source_reads/period=YYYYMM/       which snapshots fed each run, if `record_reads` asks for that further scan
     features/period=YYYYMM/           and likewise scores, new_members, master and priorities
     list_changes/run_date=YYYY-MM-DD/ how each run changed the priority list; issued_lists holds the lists
     models/<version>.json             published model versions
     training/<version>/               a training run's own raw, features, scores, priorities and reports
     ```
+
+    Every period keeps the `keep_revisions` newest of the contents that reruns have replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = Location(spark, folder)
-        self.features = MonthlyTable(self.folder / "features")
-        self.scores = MonthlyTable(self.folder / "scores")
-        self.new_members = MonthlyTable(self.folder / "new_members")
-        self.master = MonthlyTable(self.folder / "master")
-        self.priorities = MonthlyTable(self.folder / "priorities")
-        self.issued_lists = RunTable(self.folder / "issued_lists")
-        self.list_changes = RunTable(self.folder / "list_changes")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        keep_revisions: int = DEFAULT_KEPT_REVISIONS,
+        record_reads: bool = False,
+    ):
+        self.folder, self.keep_revisions, self.record_reads = Location(spark, folder), keep_revisions, record_reads
+        self.source_reads = MonthlyTable(self.folder / "source_reads", keep=keep_revisions)
+        self.features = MonthlyTable(self.folder / "features", keep=keep_revisions)
+        self.scores = MonthlyTable(self.folder / "scores", keep=keep_revisions)
+        self.new_members = MonthlyTable(self.folder / "new_members", keep=keep_revisions)
+        self.master = MonthlyTable(self.folder / "master", keep=keep_revisions)
+        self.priorities = MonthlyTable(self.folder / "priorities", keep=keep_revisions)
+        self.issued_lists = RunTable(self.folder / "issued_lists", keep=keep_revisions)
+        self.list_changes = RunTable(self.folder / "list_changes", keep=keep_revisions)
         self.reports = self.folder / "reports"
         self.models = ModelStore(self.folder / "models")
 
@@ -47,13 +59,29 @@ class Workspace:
             "priorities": self.priorities,
         }
 
+    @property
+    def member_tables(self) -> dict[str, RevisedTable]:
+        """All tables here that have rows about single members, by name. Those of training runs are not among them."""
+        raw = {name: self.raw(name) for name in (self.folder / "raw").children()}
+        return raw | self.monthly_outputs | {"issued_lists": self.issued_lists, "list_changes": self.list_changes}
+
     def scoring_input(self, scorecard: Scorecard, period: Month | None = None) -> DataFrame:
         """The keys and scored features of `period`, or else of the newest period whose write finished."""
         return self.features.read(period).select("period", "id", *(feature.name for feature in scorecard.features))
 
     def raw(self, table: str) -> MonthlyTable:
-        return MonthlyTable(self.folder / "raw" / table, "run_period")
+        return MonthlyTable(self.folder / "raw" / table, "run_period", self.keep_revisions)
 
     def training(self, version: str) -> Workspace:
         """The separate workspace of one version's training run, which leaves monthly output and the master alone."""
-        return Workspace(self.folder.spark, (self.folder / "training" / checked_version(version)).path)
+        folder = self.folder / "training" / checked_version(version)
+        return Workspace(folder.spark, folder.path, keep_revisions=self.keep_revisions, record_reads=self.record_reads)
+
+    def training_runs(self) -> list[str]:
+        """The versions whose training was ever started, published or not."""
+        return (self.folder / "training").children("[!_.]*")
+
+    def leftovers(self) -> list[Location]:
+        """Expired revisions and abandoned drafts, training runs included. Delete them while no job is running."""
+        own = [left for table in (*self.member_tables.values(), self.source_reads) for left in table.leftovers()]
+        return own + [left for version in self.training_runs() for left in self.training(version).leftovers()]

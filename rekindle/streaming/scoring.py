@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rekindle.operators.features import FEATURE_TYPES
+from rekindle.operators.rows import stack
 from rekindle.session import small_table
 from rekindle.sources.location import Location
 from rekindle.sources.monthly_table import MonthlyTable
@@ -18,52 +19,55 @@ _SCORE_COLUMNS = ("period", "id", "score", "band", "priority_score", "priority",
 
 
 class LiveScores:
-    """Follows a workspace's feature table with one frozen version, and keeps the scores by period under `folder`.
+    """Follows a workspace's feature table with one frozen version, and keeps the scores in a `table` under `folder`.
 
-    A month is scored once its write has finished, and always as a whole. Its scores are stored with the names of the
-    files they came from. So a month that is built again replaces its scores, members who left it included, and a
-    batch that is replayed after a stop changes nothing.
+    A month is scored once its write has taken effect, and always as a whole. Its scores are stored with the name of
+    the revision they came from. So a month that is built again replaces its scores, members who left it included, and
+    a batch that is replayed after a stop changes nothing.
     """
 
     def __init__(self, workspace: Workspace, version: str, folder: Location, files_per_batch: int | None = None):
         self._model, self._features, self._folder = workspace.models.load(version), workspace.features, folder
-        self._scores = MonthlyTable(folder / "table")
-        # A stopped write leaves broken files, and a rerun moves files away. Neither kind is ever scored.
-        tolerant = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+        self.table = MonthlyTable(folder / "table", keep=workspace.keep_revisions)
+        # A stopped write leaves broken files, and an expired revision goes away. Neither kind is ever scored.
+        options = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true", "recursiveFileLookup": "true"}
         months = f"{self._features.folder}/period=*"
-        rows = stream_parquet(folder.spark, months, _FEATURE_SCHEMA, files_per_batch, tolerant)
+        rows = stream_parquet(folder.spark, months, _FEATURE_SCHEMA, files_per_batch, options)
         # The period comes from the path, because Spark cannot discover partitions that do not exist yet.
-        period = F.regexp_extract("_metadata.file_path", "period=([0-9]{6})/[^/]+$", 1)
-        self._arrivals = rows.select("*", period.alias("period"), F.col("_metadata.file_name").alias("file"))
-
-    def _no_arrivals(self) -> DataFrame:
-        return small_table(self._folder.spark, [], self._arrivals.schema.toDDL())
+        period, home = (F.regexp_extract("_metadata.file_path", ".*/period=([0-9]{6})/([^/]+)", n) for n in (1, 2))
+        self._arrivals = rows.select("*", period.alias("period"), home.alias("home"))
 
     def _score(self, arrived: DataFrame) -> None:
         for month in self._features.months():
-            files = [part.name for part in self._features.month_folder(month).parts()]
-            origin = {"version": self._model.version, "files": files}
-            if self._scores.has(month, origin):
+            revisions = self._features.revisions(month)
+            current = revisions.head().revisions[0]
+            homes = [path.name for path in revisions.paths(current)]
+            origin = {"version": self._model.version, "features": homes}
+            if self.table.has(month, origin):
                 continue
-            streamed = arrived.where((F.col("period") == str(month)) & F.col("file").isin(files))
-            stored = self._features.read(month)
+            streamed = arrived.where((F.col("period") == str(month)) & F.col("home").isin(homes))
+            stored = self._features.labelled(month, revisions.rows(current))
             # A month that this batch holds only in part does not wait for the others.
             features = streamed if streamed.count() == stored.count() else stored
-            self._scores.replace(month, self._model.apply(features).select(*_SCORE_COLUMNS), origin)
+            self.table.replace(month, self._model.apply(features).select(*_SCORE_COLUMNS), origin)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Follow the features, with a batch `every` so often (say '5 minutes'), or else until caught up."""
-        writer = self._arrivals.writeStream.foreachBatch(lambda arrived, _: self._score(arrived))
+        """Follow the features, with a batch `every` so often (say '5 minutes'), or else until caught up.
+
+        A month takes effect some time after its files land, so every trigger runs a batch even if no file is new.
+        """
+        ticks = self._folder.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        arrivals = stack([self._arrivals, ticks.select(F.lit(None).cast("string").alias("period"))])
+        writer = arrivals.writeStream.foreachBatch(lambda arrived, _: self._score(arrived))
         return with_progress(writer, self._folder, every).start()
 
     def catch_up(self) -> None:
         """Score everything that has been stored, then stop."""
         self.start().awaitTermination()
-        # Another writer may mark a month as finished after its files were seen, and a marker starts no batch.
-        self._score(self._no_arrivals())
 
     def read(self) -> DataFrame:
         """The scores of all months; empty before the first."""
-        if self._scores.months():
-            return self._scores.read_all()
-        return self._model.apply(self._no_arrivals()).select(*_SCORE_COLUMNS)
+        if self.table.months():
+            return self.table.read_all()
+        nothing = small_table(self._folder.spark, [], self._arrivals.schema.toDDL())
+        return self._model.apply(nothing).select(*_SCORE_COLUMNS)

@@ -1,10 +1,13 @@
 """The jobs end to end, on the smallest data set."""
 
 import csv
+import time
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,13 +28,17 @@ from rekindle import (
 )
 from rekindle.cli import main
 from rekindle.errors import EmptyPopulationError, IncompleteSnapshotError, MissingInputError, VersionExistsError
+from rekindle.functions.calendar import period_of
 from rekindle.operators.extraction import RAW_TABLES
 from rekindle.operators.features import build_features
 from rekindle.plans import training
 from rekindle.plans.changes import publish_changes
 from rekindle.plans.scoring import publish_scores
 from rekindle.queries.features import billing_reconcile
-from rekindle.sources.schemas import SOURCE_SCHEMAS
+from rekindle.session import together
+from rekindle.sources import inspection
+from rekindle.sources.monthly_table import MonthlyTable
+from rekindle.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from rekindle.streaming.scoring import LiveScores
 from tests.builders import listed
 
@@ -208,7 +215,10 @@ def test_a_missing_source_stops_the_run_before_any_write(spark, sources, tmp_pat
 
 def test_a_renamed_column_is_not_read_as_nulls(spark, source_dir, sources, fresh, tmp_path_factory):
     folder = tmp_path_factory.mktemp("renamed")
-    sources["invoices"].withColumnRenamed("overdue", "arrears").write.parquet(f"{folder}/invoices.parquet")
+    invoices = sources["invoices"].toArrow()
+    (folder / "invoices.parquet").mkdir()
+    for number, part in enumerate([invoices[:9], invoices[9:99].rename_columns({"overdue": "arrears"}), invoices[99:]]):
+        pq.write_table(part, folder / "invoices.parquet" / f"part-{number}.parquet")
     for table in SOURCE_SCHEMAS.keys() - {"invoices"}:
         (folder / f"{table}.parquet").symlink_to(f"{source_dir}/{table}.parquet")
     for job in (
@@ -217,11 +227,30 @@ def test_a_renamed_column_is_not_read_as_nulls(spark, source_dir, sources, fresh
         lambda: compute_features(Sources(spark, folder), [SEPTEMBER]),
         lambda: billing_reconcile(spark, str(folder)),
     ):
-        with pytest.raises(MissingInputError, match="invoices lacks the columns overdue"):
+        with pytest.raises(MissingInputError, match="invoices lacks the columns overdue, in .*part-1.parquet"):
             job()
     assert fresh.folder.children() == ["models"]
 
 
+def test_sources_stored_by_month_give_the_same_features_from_fewer_files(sources, deployed, folder, monkeypatch):
+    def store(name: str) -> tuple[str, str]:
+        MonthlyTable(folder / name, "snapshot").load(sources[name].withColumn("snapshot", period_of("load_date")))
+        return name, (folder / name).path
+
+    by_month = dict(together(*(partial(store, name) for name in SNAPSHOT_TABLES)))
+    opened, read_footers = [], inspection.read_footers
+    stored = Sources(sources.spark, tables=sources.open_all() | by_month)
+    monkeypatch.setattr(inspection, "read_footers", lambda *given: opened.extend(given[1]) or read_footers(*given))
+    workspace = Workspace(sources.spark, (folder / "workspace").path, record_reads=True)
+    assert listed(run_feature_build(stored, workspace, SEPTEMBER)) == listed(deployed.features.read())
+    record = listed(workspace.source_reads.read())
+    assert record == listed(deployed.source_reads.read()) and len(record) == 29
+
+    months = {(file.parts[-4], file.parts[-3].removeprefix("snapshot=")) for file in map(Path, opened)}
+    only_counted = months - {(table, snapshot) for _, table, snapshot, *_ in record}
+    assert all("202605" <= month <= "202608" for _, month in only_counted) and len(opened) == len(set(opened))
+
+
 def test_every_job_stores_the_same_raw_tables_with_their_repeats(spark, rough_dir, fresh, configure):
     def raw_tables(workspace: Workspace) -> dict[str, list]:
         return {name: listed(workspace.raw(name).read()) for name in RAW_TABLES}
@@ -267,6 +296,26 @@ def test_live_scores_follow_a_rewritten_month_and_wait_for_an_unfinished_one(dep
         (unfinished / "_SUCCESS").touch()
 
 
+def test_a_running_stream_scores_a_month_that_takes_effect_after_its_files_were_seen(deployed, fresh):
+    def wait_until(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert stream.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    august, live = Month.of(AUGUST), LiveScores(fresh, "v1", fresh.folder / "live")
+    draft = fresh.features.revisions(august).stage(deployed.features.read(august).drop("period"))
+    stream = live.start(every="500 milliseconds")
+    try:
+        wait_until(lambda: stream.lastProgress)
+        assert not live.table.has(august)
+        fresh.features.revisions(august).commit(draft)
+        wait_until(lambda: live.table.has(august))
+    finally:
+        stream.stop()
+    assert listed(live.read(), "id", "score") == listed(deployed.scores.read(august), "id", "score")
+
+
 def test_retraining_from_stored_features_equals_a_full_training(deployed, fresh):
     with pytest.raises(MissingInputError):
         run_retraining(fresh, "v2")

@@ -1,10 +1,13 @@
 """Hand-worked cases, and the laws they must obey, for the reports on scores and on the monthly loads."""
 
+import random
 from datetime import datetime
 
+import pytest
+
 from rekindle.analysis.explanation import contributions, rebanding, score_changes, weight_scenarios
 from rekindle.analysis.ledger import restatements
-from rekindle.analysis.monitoring import band_moves, compare_versions, gains, late_first_scores
+from rekindle.analysis.monitoring import band_moves, compare_versions, concordances, gains, late_first_scores
 from rekindle.analysis.quality import audit_loads, repeated_members, source_coverage
 from rekindle.months import Month
 from rekindle.operators.billing import ledger_lines, rolling_averages
@@ -151,3 +154,21 @@ def test_ticket_groups_go_by_the_exact_label(make):
     contacts = make.source("contacts", *(ticket | {"category": label} for label in labels), *odd)
     volumes = [("complaint", 2, 1), ("external", 1, 1), ("other", 2, 1), ("request", 2, 1)]
     assert listed(monthly_ticket_volumes(contacts)) == [("202607", *volume) for volume in volumes]
+
+
+def test_concordance_equals_counting_every_pair(make):
+    chance = random.Random(0)
+    members = [(chance.choice([None, 0.1 + 0.2, 0.3, chance.random()]), n % 3 // 2) for n in range(90)]
+    known = [(round(value, 9), returned) for value, returned in members if value is not None]
+    pairs = [(a > b) + (a == b) / 2 for a, back in known if back for b, also_back in known if not also_back]
+    derived = {"up": "x", "down": "1 - x", "flat": "x * 0", "unknown": "NULL", "one_sided": "if(returned = 1, 1, NULL)"}
+    outcomes = make.table("x double, returned int", *members)
+    outcomes = outcomes.selectExpr("returned", *(f"{formula} AS {name}" for name, formula in derived.items()))
+    counts, share = (len(known), sum(back for _, back in known)), sum(pairs) / len(pairs)
+    assert listed(concordances(outcomes, list(derived))) == [
+        ("down", *counts, pytest.approx(1 - share)),
+        ("flat", *counts, 0.5),
+        ("one_sided", 30, 30, None),
+        ("unknown", 0, 0, None),
+        ("up", *counts, pytest.approx(share)),
+    ]

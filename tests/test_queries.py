@@ -77,6 +77,7 @@ STATEMENTS = {
     monitoring.score_contributions: monitoring_sql.SCORE_CONTRIBUTIONS,
     monitoring.weight_sensitivity: monitoring_sql.WEIGHT_SENSITIVITY,
     monitoring.feature_correlations: monitoring_sql.FEATURE_CORRELATIONS,
+    monitoring.feature_direction_check: monitoring_sql.FEATURE_CONCORDANCES,
     monitoring.band_reactivation_backtest: monitoring_sql.RETURNS_BY_TIER,
     history.population_flows: history_sql.POPULATION_FLOWS,
     history.inactivity_spells: history_sql.INACTIVITY_SPELLS,

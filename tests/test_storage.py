@@ -25,7 +25,6 @@ from rekindle.sources.files import (
     read_hand_kept_file,
     read_numbered_sheets,
     read_sheets,
-    set_aside,
     write_csv,
     write_parquet,
 )
@@ -96,10 +95,9 @@ def test_a_rerun_that_dies_while_writing_leaves_the_month_as_it_was(make, folder
     assert listed(make.spark.read.parquet(folder.path), "id") == [("3",)]
 
 
-def test_a_month_lost_between_two_renames_stops_later_runs(make, folder):
+def test_a_first_write_that_never_took_effect_stops_later_runs(make, folder):
     master = MonthlyTable(folder)
-    master.replace(JULY, make.table("id string", "1"))
-    set_aside(master.month_folder(JULY))
+    master.revisions(JULY).stage(make.table("id string", "1"))
     with pytest.raises(MissingInputError, match="202607"):
         merge_into_master(make.table("id string", "1"), master, AUGUST)
 
