@@ -93,7 +93,8 @@ def _prefix_counts(failures: Failures, losses: Mapping[str, DataFrame]) -> DataF
     """The counts for each `part`, `prefix`, and the `bit` of any other filter that may run next."""
     bits = [1 << number for number in range(len(failures.failing))]
     tables = zip(bits, failures.failing.values(), strict=True)
-    failing = stack(rows.select("id", "part", F.lit(bit).alias("bit")) for bit, rows in tables)
+    # Over a plain union, Spark would push each join down to every table and then misjudge how they are partitioned.
+    failing = checkpoint(stack(rows.select("id", "part", F.lit(bit).alias("bit")) for bit, rows in tables))
     tasks = max(shuffle_partitions(failing.sparkSession), math.ceil(failing.count() / _FAILURES_PER_TASK))
     failing, documents = (rows.repartition(tasks, "id") for rows in (failing, failures.documents.select("id", "part")))
     blocking = failing.selectExpr("id AS blocked", "bit AS blocker").hint("shuffle_hash")
