@@ -1,7 +1,11 @@
 """Cumulative-link ordinal regression on sparse features.
 
-An example has one score, the weighted sum of its features. Its grade is above `k` with the probability
-`sigmoid(score - thresholds[k])`, so all grades share the weights and differ only in their rising thresholds.
+An example has one score. Its grade is above `k` with the probability `sigmoid(score - thresholds[k])`, so all grades
+share the weights and differ only in their rising thresholds.
+
+An example consists of one or more windows. Each is scored by the weighted sum of its features, and the example's odds
+are the mean of theirs. Weak signs scattered over a long example thus do not add up, while one strong window among `n`
+loses only `log(n)` of its score.
 """
 
 from __future__ import annotations
@@ -10,21 +14,33 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rekindle.llm.arrays import offsets_of
+
 _STEPS = 500
 _FIRST_STEP_SIZE = 0.5
 _LEAST_GAP = 1e-3
 
 
 class SparseRows(NamedTuple):
-    """The non-zero cells of a matrix of examples by features."""
+    """The non-zero cells of a matrix of windows by features. Each example has so many consecutive `windows`."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    shape: tuple[int, int]
+    windows: np.ndarray
+    features: int
+
+    def pooled(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each example's score, and each window's share in its example's odds."""
+        offsets = offsets_of(self.windows)
+        own = np.bincount(self.rows, self.values * weights[self.columns], offsets[-1])
+        highest = np.maximum.reduceat(own, offsets[:-1])
+        odds = np.exp(own - np.repeat(highest, self.windows))
+        totals = np.add.reduceat(odds, offsets[:-1])
+        return highest + np.log(totals / self.windows), odds / np.repeat(totals, self.windows)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        return self.pooled(weights)[0]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -38,10 +54,11 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 def loss_gradient(examples: SparseRows, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """The gradient of the negative log-likelihood, for the weights and then the thresholds."""
-    scores, edges = examples.scores(weights), np.concatenate(([-np.inf], thresholds, [np.inf]))
+    (scores, shares), edges = examples.pooled(weights), np.concatenate(([-np.inf], thresholds, [np.inf]))
     too_high, too_low = _sigmoid(scores - edges[grades + 1]), _sigmoid(edges[grades] - scores)
     narrowness = (1 / np.expm1(np.diff(edges)))[grades]
-    by_weight = np.bincount(examples.columns, examples.values * (too_high - too_low)[examples.rows], len(weights))
+    by_window = np.repeat(too_high - too_low, examples.windows) * shares
+    by_weight = np.bincount(examples.columns, examples.values * by_window[examples.rows], len(weights))
     from_above = np.bincount(grades, too_low + narrowness, len(edges) - 1)[1:]
     from_below = np.bincount(grades, too_high + narrowness, len(edges) - 1)[:-1]
     return np.concatenate((by_weight, from_above - from_below))
@@ -52,7 +69,7 @@ def fit_ordinal(examples: SparseRows, grades: np.ndarray, penalty: float) -> tup
 
     Weights cannot be negative, and each unit of weight costs `penalty`, so most of them end at exactly zero.
     """
-    features = examples.shape[1]
+    features = examples.features
     position = np.concatenate((np.zeros(features), np.arange(max(1, grades.max()), dtype=float)))
     drift, spread = np.zeros_like(position), np.zeros_like(position)
     weights, thresholds = position[:features], position[features:]

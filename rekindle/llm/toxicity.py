@@ -1,8 +1,8 @@
 """Grade toxicity with a cumulative-link ordinal model over words and word stems.
 
 Spark counts the features of a bounded sample of labelled documents and keeps those that go with toxicity. The model
-is fitted on that small sparse matrix, and scoring is then one pass over whole texts with no shuffle. A feature can
-only raise the severity, so abuse is not diluted by harmless text around it.
+is fitted on that small sparse matrix, and scoring is then one pass over whole texts with no shuffle. A text is read in
+windows that overlap by half, so neither does its length make it toxic, nor does harmless text hide a toxic passage.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.llm.arrays import column, in_portions, split_words
+from rekindle.errors import ConfigError
+from rekindle.llm.arrays import column, in_portions, offsets_of, ranges, split_words
 from rekindle.llm.documents import document_id, hash_sample, whole_text, with_fields
 from rekindle.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from rekindle.session import checkpoint
@@ -28,21 +30,34 @@ _TYPOGRAPHIC_MARKS = "‘’‚“”„«»‹›…–—¡¿"
 # A feature is worth fitting if it is in this many toxic examples, and this many standard errors above chance.
 _LEAST_EXAMPLES = 3
 _LEAST_SIGNIFICANCE = 3.0
+_STRIDE = 128
 
 
 @dataclass(frozen=True)
 class SeverityModel:
     """`weights` by feature, where a stem ends in '*', and one rising threshold for each grade above 0.
 
-    It holds only plain values, so `dataclasses.asdict` is enough to store it as JSON.
+    A window starts every `stride` words and is twice as long. The model holds only plain values, so
+    `dataclasses.asdict` is enough to store it as JSON.
     """
 
     weights: dict[str, float]
     thresholds: list[float]
+    stride: int = _STRIDE
 
 
-def _feature_matrix(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """One plus the logarithm of each feature's count in each text; for a `vocabulary`, or for all that occur."""
+class _Occurrences(NamedTuple):
+    """Feature number `features[i]` of the `vocabulary` is a form of word `places[i]` of text `texts[i]`."""
+
+    texts: np.ndarray
+    places: np.ndarray
+    features: np.ndarray
+    words_per_text: np.ndarray
+    vocabulary: pa.Array
+
+
+def _occurrences(texts: pa.Array, vocabulary: pa.Array | None = None) -> _Occurrences:
+    """Where the features of a `vocabulary` stand, or else all that occur."""
     plain = [text.as_py().translate(_PUNCTUATION_TO_SPACES).decode(errors="replace") for text in texts]
     words = split_words(pa.array(plain, pa.string()))
     spellings = pc.utf8_lower(pc.utf8_trim(words.distinct, _TYPOGRAPHIC_MARKS))
@@ -55,9 +70,27 @@ def _feature_matrix(texts: pa.Array, vocabulary: pa.Array | None = None) -> tupl
         vocabulary = forms.unique().drop_null()
     features = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).T
     known = (features >= 0).any(axis=1)[words.index]
-    of_word, width = features[words.index[known]], max(1, len(vocabulary))
-    cells, counts = np.unique((words.owner[known, None] * width + of_word)[of_word >= 0], return_counts=True)
-    return SparseRows(*np.divmod(cells, width), 1 + np.log(counts), (len(texts), len(vocabulary))), vocabulary
+    of_word, lengths = features[words.index[known]], np.bincount(words.owner, minlength=len(texts))
+    at = np.flatnonzero(known)[np.nonzero(of_word >= 0)[0]]
+    return _Occurrences(words.owner[at], ranges(0, lengths)[at], of_word[of_word >= 0], lengths, vocabulary)
+
+
+def _counted(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and feature, and how often each occurs."""
+    width = features.max(initial=0) + 1
+    cells, counts = np.unique(rows * width + features, return_counts=True)
+    return *np.divmod(cells, width), counts
+
+
+def _feature_matrix(texts: pa.Array, vocabulary: pa.Array, stride: int) -> SparseRows:
+    """One plus the logarithm of each feature's count in each window of the texts. An empty text has one window."""
+    found = _occurrences(texts, vocabulary)
+    windows = np.maximum(1, (found.words_per_text - 1) // stride)
+    window = found.places // stride - np.array([[0], [1]])
+    exists = (window >= 0) & (window < windows[found.texts])
+    rows = offsets_of(windows)[found.texts] + window
+    rows, features, counts = _counted(rows[exists], np.broadcast_to(found.features, rows.shape)[exists])
+    return SparseRows(rows, features, 1 + np.log(counts), windows, len(vocabulary))
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,10 +103,11 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in _portions(batches):
-        cells, features = _feature_matrix(examples["text"])
-        toxic = cells.columns[column(examples, "grade")[cells.rows] > 0]
-        counts = (np.bincount(columns, minlength=len(features)) for columns in (cells.columns, toxic))
-        yield pa.record_batch([features, *counts], ["feature", "examples", "toxic"])
+        found = _occurrences(examples["text"])
+        texts, features, _ = _counted(found.texts, found.features)
+        toxic = features[column(examples, "grade")[texts] > 0]
+        counts = (np.bincount(seen, minlength=len(found.vocabulary)) for seen in (features, toxic))
+        yield pa.record_batch([found.vocabulary, *counts], ["feature", "examples", "toxic"])
 
 
 def _sample(documents: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
@@ -85,25 +119,32 @@ def _sample(documents: DataFrame, labels: DataFrame, grade: str, max_examples: i
     return checkpoint(examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
 
 
-def _telling_features(sample: DataFrame, toxic_share: float, max_features: int) -> pa.Array:
+def _telling_features(sample: DataFrame, toxic_share: float) -> pa.Array:
     counts = sample.mapInArrow(_count_features, "feature string, examples long, toxic long").groupBy("feature")
     expected = F.sum("examples") * toxic_share
     significance = (F.sum("toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
     scored = counts.agg(F.sum("toxic").alias("toxic"), significance.alias("significance"))
     telling = scored.where((F.col("toxic") >= _LEAST_EXAMPLES) & (F.col("significance") >= _LEAST_SIGNIFICANCE))
-    return telling.orderBy(F.desc("significance"), "feature").limit(max_features).toArrow()["feature"].combine_chunks()
+    return telling.select("feature").toArrow()["feature"].combine_chunks().sort()
+
 
+def _sample_matrix(sample: DataFrame, ids: np.ndarray, vocabulary: pa.Array, stride: int) -> SparseRows:
+    names = ["doc_id", "windows", "window", "feature", "value"]
 
-def _sample_matrix(sample: DataFrame, ids: np.ndarray, vocabulary: pa.Array) -> SparseRows:
     def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for examples in _portions(batches):
-            (rows, columns, values, _), _ = _feature_matrix(examples["text"], vocabulary)
-            yield pa.record_batch([examples["doc_id"].take(rows), columns, values], ["doc_id", "feature", "value"])
+            rows, features, values, windows, _ = _feature_matrix(examples["text"], vocabulary, stride)
+            texts, window = np.repeat(np.arange(len(windows)), windows)[rows], ranges(0, windows)[rows]
+            numbers = (array.astype(np.int32) for array in (windows[texts], window, features))
+            yield pa.record_batch([examples["doc_id"].take(texts), *numbers, values], names)
 
-    cells = sample.mapInArrow(cells_of, "doc_id long, feature long, value double").toArrow()
-    cells = cells.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
-    rows = np.searchsorted(ids, column(cells, "doc_id"))
-    return SparseRows(rows, column(cells, "feature"), column(cells, "value"), (len(ids), len(vocabulary)))
+    cells = sample.mapInArrow(cells_of, "doc_id long, windows int, window int, feature int, value double").toArrow()
+    cells = cells.sort_by([(name, "ascending") for name in ("doc_id", "window", "feature")])
+    # An example with no feature scores the same however many windows it has.
+    examples, windows = np.searchsorted(ids, column(cells, "doc_id")), np.ones(len(ids), np.int64)
+    windows[examples] = column(cells, "windows")
+    rows = offsets_of(windows)[examples] + column(cells, "window")
+    return SparseRows(rows, column(cells, "feature").astype(np.int64), column(cells, "value"), windows, len(vocabulary))
 
 
 def fit_severity(
@@ -113,32 +154,35 @@ def fit_severity(
     *,
     split_top_grade: bool = False,
     max_examples: int = 20_000,
-    max_features: int = 4096,
+    stride: int = _STRIDE,
     penalty: float = 1.0,
 ) -> SeverityModel:
     """Fit a model to the `grade` column of `labels`: 0 for harmless, and higher integers for worse.
 
-    The fit sees at most `max_examples` labelled documents, chosen by a hash of `doc_id`, and the `max_features` most
-    telling features. Labels that only say toxic or not give a score that cannot tell bad from worse. For those,
+    The fit sees at most `max_examples` labelled documents, chosen by a hash of `doc_id`, and every feature that goes
+    with toxicity in them. Labels that only say toxic or not give a score that cannot tell bad from worse. For those,
     `split_top_grade` fits once, promotes the half of the top grade with the stronger evidence, and fits again.
 
     Labels with a null id, a null or negative grade, or no document are ignored. A repeated id counts once, with its
     highest grade. A null text is empty. Without both harmless and toxic examples there is nothing to learn, and the
     model finds every text harmless.
     """
+    if min(max_examples, stride) < 1:
+        raise ConfigError("max_examples and stride must be at least 1")
     sample = _sample(documents, labels, grade, max_examples)
     graded = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
     ids, grades = column(graded, "doc_id"), column(graded, "grade")
     if grades.all() or not grades.any():
         return SeverityModel({}, [])
-    vocabulary = _telling_features(sample, float(np.mean(grades > 0)), max_features)
-    examples = _sample_matrix(sample, ids, vocabulary)
+    vocabulary = _telling_features(sample, float(np.mean(grades > 0)))
+    examples = _sample_matrix(sample, ids, vocabulary, stride)
     weights, thresholds = fit_ordinal(examples, grades, penalty)
     if split_top_grade:
         scores, top = examples.scores(weights), grades == grades.max()
         weights, thresholds = fit_ordinal(examples, grades + (top & (scores > np.median(scores[top]))), penalty)
     used = np.flatnonzero(weights)
-    return SeverityModel(dict(zip(vocabulary.take(used).to_pylist(), weights[used].tolist())), thresholds.tolist())
+    by_feature = dict(zip(vocabulary.take(used).to_pylist(), weights[used].tolist(), strict=True))
+    return SeverityModel(by_feature, thresholds.tolist(), stride)
 
 
 def _predictions(model: SeverityModel) -> Column:
@@ -147,7 +191,7 @@ def _predictions(model: SeverityModel) -> Column:
 
     @F.arrow_udf("severity double, toxic_probability double, grade int")
     def severity(texts: pa.Array) -> pa.Array:
-        scores = [_feature_matrix(portion, vocabulary)[0].scores(weights) for portion in in_portions(texts)]
+        scores = [_feature_matrix(portion, vocabulary, model.stride).scores(weights) for portion in in_portions(texts)]
         above = chances_above(np.concatenate(scores), thresholds)
         fields = [above.sum(axis=1), above.max(axis=1, initial=0), (above > 0.5).sum(axis=1, dtype=np.int32)]
         return pa.StructArray.from_arrays(fields, ["severity", "toxic_probability", "grade"])

@@ -1,3 +1,7 @@
+import math
+import string
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +13,19 @@ from rekindle.session import small_table
 from tests.llm.support import cluttered, prose, tuples
 
 # The insults "blarg" and "snork" are made up for these tests.
-MODEL = SeverityModel({"blarg": 4.0, "snor*": 8.0}, [2.0, 6.0])
+MODEL = SeverityModel({"blarg": 12.0, "snor*": 16.0}, [2.0, 14.0])
 
 
-def sparse(matrix):
+def sparse(matrix, windows):
     rows, columns = np.nonzero(matrix)
-    return SparseRows(rows, columns, matrix[rows, columns].astype(float), matrix.shape)
+    return SparseRows(rows, columns, matrix[rows, columns].astype(float), windows, matrix.shape[1])
 
 
 @pytest.fixture(scope="module")
 def simulated():
     chance = np.random.default_rng(0)
-    examples = sparse(chance.random((6000, 4)) < 0.3)
+    windows = np.tile([1, 1, 1, 2, 1, 3], 1000)
+    examples = sparse(chance.random((windows.sum(), 4)) < 0.3, windows)
     latent = examples.scores(np.array([0.0, 1.0, 2.0, 3.0])) + chance.logistic(size=6000)
     return examples, np.searchsorted([1.0, 2.5, 4.0], latent)
 
@@ -55,11 +60,52 @@ def test_graded_labels_give_graded_predictions(spark, docs):
     assert [row.severity for row in scored] == pytest.approx([0, 1, 2], abs=0.15)
 
 
-def test_held_out_documents_are_classified_well(spark, data_root):
+@pytest.fixture(scope="module")
+def fitted(spark, data_root):
+    """A model of three quarters of the labels, and the labelled documents of the other quarter."""
     documents, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     model = fit_severity(documents, labels.where(~held_out), split_top_grade=True)
-    scored = score_toxicity(documents.join(labels.where(held_out), "doc_id"), model).select("toxic", "grade").collect()
+    return model, documents.join(labels.where(held_out), "doc_id")
+
+
+def plain_severity(text, model):
+    words = text.lower().translate(dict.fromkeys(map(ord, string.punctuation), " ")).split()
+    odds = []
+    for start in range(0, max(1, len(words) - model.stride), model.stride):
+        window = words[start : start + 2 * model.stride]
+        counts = Counter(window + [f"{word[:n]}*" for word in window for n in (4, 5, 6) if len(word) >= n])
+        odds.append(math.exp(sum(model.weights.get(form, 0) * (1 + math.log(n)) for form, n in counts.items())))
+    return sum(1 / (1 + math.exp(threshold) * len(odds) / sum(odds)) for threshold in model.thresholds)
+
+
+def test_scores_agree_with_plain_python(fitted):
+    model, held_out = fitted
+    scored = score_toxicity(held_out, model).collect()
+    assert [row.severity for row in scored] == pytest.approx([plain_severity(row.text, model) for row in scored])
+
+
+def test_length_neither_makes_a_text_toxic_nor_hides_a_toxic_passage(docs, fitted):
+    model, held_out = fitted
+    scored = sorted(score_toxicity(held_out, model).collect())
+    harmless = "\n".join(row.text for row in scored if not row.toxic and not row.grade)
+    passage = next(row.text for row in scored if row.toxic and row.grade == 2)
+    texts = [harmless[:100_000], harmless[:1_000_000], harmless, f"{harmless[:500_000]} {passage} {harmless[-500_000:]}"]
+    assert len(harmless) > 1_000_000
+    assert [row.grade > 0 for row in sorted(score_toxicity(docs(*texts), model).collect())] == [False] * 3 + [True]
+
+
+def test_no_telling_feature_is_left_out(spark, docs):
+    insults = prose(1, 2000)
+    texts = [insults] * 4 + [prose(number, 3) for number in range(2, 40)]
+    labels = small_table(spark, [(n, int(text == insults)) for n, text in enumerate(texts)], "doc_id long, toxic int")
+    model = fit_severity(docs(*texts), labels, penalty=0.0)
+    assert set(insults.split()) <= set(model.weights) and len(model.weights) > 6000
+
+
+def test_held_out_documents_are_classified_well(fitted):
+    model, held_out = fitted
+    scored = score_toxicity(held_out, model).select("toxic", "grade").collect()
     caught = sum(row.toxic and row.grade > 0 for row in scored)
     assert len(model.thresholds) == 2 and {row.grade for row in scored} == {0, 1, 2}
     assert caught / sum(row.toxic for row in scored) > 0.9 and caught / sum(row.grade > 0 for row in scored) > 0.9
