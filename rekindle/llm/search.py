@@ -18,8 +18,8 @@ from pyspark.sql.types import IntegralType
 
 from rekindle.errors import ConfigError
 from rekindle.llm.arrays import as_matrix, column
-from rekindle.operators.skew import TILE, in_tiles
-from rekindle.session import shuffle_partitions
+from rekindle.llm.documents import dealt_evenly
+from rekindle.operators.skew import in_tiles
 
 # Bounds are widened by this share of the largest possible score, which is far more than rounding can move one.
 _ROUNDING_ALLOWANCE = 1e-9
@@ -70,7 +70,10 @@ def _exact_scores(query: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return np.cumsum(candidates * query, axis=1)[:, -1]
     if (np.abs(candidates.astype(float)) @ np.abs(query.astype(float)) < _LONG.max / 2).all():
         return candidates @ query
-    return np.clip(candidates.astype(object) @ query.astype(object), -_LONG.max, _LONG.max).astype(np.int64)
+    exact = candidates.astype(object) @ query.astype(object)
+    if not _LONG.min <= exact.min() <= exact.max() <= _LONG.max:
+        raise OverflowError("an inner product does not fit a long; scale the vectors down or search them as doubles")
+    return exact.astype(np.int64)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, block_dimensions: int, skip_own: bool) -> pa.Table:
@@ -90,8 +93,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, block_dimensio
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
 
 
 def top_inner_products(
@@ -107,11 +109,12 @@ def top_inner_products(
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. With `skip_own`, the candidate with the
-    query's own id is left out. Ties go to the smaller id. Integer vectors give exact long scores, clipped where they
-    would overflow; others give doubles. A tile holds about `query_rows` and `candidate_rows` vectors.
+    query's own id is left out. Ties go to the smaller id. Integer vectors give exact long scores, and an error if
+    one overflows; others give doubles. A tile holds about `query_rows` and `candidate_rows` vectors.
 
-    A row takes no part if its id or vector is null, or a component is null or not finite. A repeated id counts once,
-    with its smallest vector. A short vector is padded with zeros. An empty table on either side gives no rows.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Every other candidate counts,
+    also if it repeats an id or a whole row, and queries with the same id share one ranking. A short vector is padded
+    with zeros. An empty table on either side gives no rows.
     """
     if min(k, block_dimensions, query_rows, candidate_rows) < 1:
         raise ConfigError("k and the block sizes must be at least 1")
@@ -119,12 +122,13 @@ def top_inner_products(
     integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in sides)
     number = "long" if integral else "double"
     counts = [max(1, math.ceil(queries.count() / query_rows)), max(1, math.ceil(candidates.count() / candidate_rows))]
-    # A tile's work is far larger than its input, so Spark must not size the tasks by their input.
-    tasks = max(shuffle_partitions(queries.sparkSession), math.prod(counts) // 16)
 
     def tiles(vectors: DataFrame, side: str) -> GroupedData:
-        dealt = in_tiles(_usable(vectors, number), side, ["vec_id"], [F.lit(count) for count in counts])
-        return dealt.repartition(tasks, *TILE).groupBy(*TILE)
+        # Rows that are equal throughout are spread by the partition that they come from.
+        rows = _usable(vectors, number).withColumn("origin", F.spark_partition_id())
+        dealt = in_tiles(rows, side, rows.columns, [F.lit(count) for count in counts])
+        tile = (F.col("left_block") * counts[1] + F.col("right_block")).cast("int").alias("tile")
+        return dealt_evenly(dealt.select("vec_id", "embedding", tile), "tile", math.prod(counts)).groupBy("tile")
 
     def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(wanted, offered, k, block_dimensions, skip_own)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from rekindle.llm.queries import best_inner_products
 from rekindle.llm.search import VerticalBlock, top_inner_products
@@ -39,15 +40,23 @@ def test_bounds_leave_only_the_best():
     assert sorted(block.contenders(block, 0, np.arange(2000), 5)) == sorted(np.argsort(vectors @ vectors[0])[-5:])
 
 
-def test_scores_beyond_double_precision_are_exact_and_overflow_is_clipped(spark):
-    candidates = [(number, [2**30, number]) for number in range(1, 30)] + [(30, [2**40, 0])]
+def test_scores_beyond_double_precision_are_exact_and_overflow_is_an_error(spark):
+    candidates = [(number, [2**30, number]) for number in range(1, 30)] + [(30, [2**33, -1])]
     assert search(spark, [(0, [2**30, 1])], candidates, k=2) == [(0, 1, 30, 2**63 - 1), (0, 2, 29, 2**60 + 29)]
+    with pytest.raises(PythonException, match="does not fit a long"):
+        search(spark, [(0, [2**30, 1])], [*candidates, (31, [2**33, 0])], k=2)
+
+
+def test_every_row_of_a_repeated_id_is_a_candidate(spark):
+    queries, candidates = [(0, [1, 1])], [(1, [1, 0]), (1, [9, 9]), (2, [3, 3]), (2, [3, 3]), (3, [2, 2])]
+    assert search(spark, queries, candidates, k=4, candidate_rows=2) == brute_force(queries, candidates, 4)
+    assert search(spark, [(0, [1, 0]), (0, [0, 2])], candidates, k=2) == [(0, 1, 1, 18), (0, 2, 1, 9)]
 
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [1.0, 1.0, 9.0])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (None, [5.0, 5.0])]
-    rows = [*usable, *unusable, (1, [3.0]), (3, [2.0])]
+    rows = [*usable, *unusable]
     assert search(spark, rows, rows, "double", query_rows=3, candidate_rows=3) == brute_force(usable, usable, 5)
     assert search(spark, [], rows, "double") == search(spark, rows, [], "double") == []
 
