@@ -2,7 +2,8 @@
 
 A sequence has three capacities: tokens, segments, and tokens that bear loss. It is filled by taking, again and again,
 the fitting piece whose demand has the largest dot product with the room that is left, both as shares of the limits.
-So a sequence that is short of room for loss draws prompt-heavy examples, and the other way round.
+So a sequence that is short of room for loss draws prompt-heavy examples, and the other way round. Where no piece fits
+any more and much room is left, the head of a plain document fills it.
 
 Examples are hashed into pools of bounded size, and each pool is tokenised and packed by one task.
 """
@@ -32,7 +33,7 @@ class Limits(NamedTuple):
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 1024
     loss_tokens: int = 2048
 
 
@@ -49,40 +50,70 @@ def cut(size: int, prompt_size: int, limits: Limits) -> Iterator[tuple[int, int,
         start = end
 
 
-def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's sequence, numbered from 0, and its offset there. Of equally good pieces the first is placed."""
-    sequences, offsets = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
-    sequence = 0
-    while len(fitting := np.flatnonzero(sequences < 0)):
-        tokens, segments, loss_tokens = limits
-        while segments and len(fitting):
-            # Every piece takes one segment, so that term of the dot product is the same for all of them.
-            length, loss = lengths[fitting], losses[fitting]
-            best = np.argmax(length * (tokens / limits.tokens**2) + loss * (loss_tokens / limits.loss_tokens**2))
-            sequences[fitting[best]], offsets[fitting[best]] = sequence, limits.tokens - tokens
-            tokens, segments, loss_tokens = tokens - length[best], segments - 1, loss_tokens - loss[best]
-            fits = (length <= tokens) & (loss <= loss_tokens)
-            fits[best] = False
-            fitting = fitting[fits]
+class Placed(NamedTuple):
+    """The tokens of a `piece` from `start` on, of which the last `loss` bear loss, and where they lie."""
+
+    piece: int
+    start: int
+    length: int
+    loss: int
+    sequence: int
+    offset: int
+
+
+def _heads(lengths: np.ndarray, losses: np.ndarray, room: Limits) -> tuple[np.ndarray, np.ndarray]:
+    """The length and loss of the longest start of each piece that fits the `room`."""
+    prompts = lengths - losses
+    heads = np.minimum(prompts + np.minimum(losses, room.loss_tokens), room.tokens)
+    return heads, np.maximum(heads - prompts, 0)
+
+
+def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits, max_padding: int) -> Iterator[Placed]:
+    """Fill sequences, numbered from 0, with pieces that each fit the `limits`. Of equally good ones the first is taken.
+
+    A piece is cut only to close a sequence that has over `max_padding` tokens of room, but not enough for a whole one.
+    """
+    waiting, waiting_loss, sequence = lengths.copy(), losses.copy(), 0
+
+    def take_best(pieces: np.ndarray, length: np.ndarray, loss: np.ndarray, room: Limits) -> Placed:
+        # Every piece takes one segment, so that term of the dot product is the same for all of them.
+        best = np.argmax(length * (room.tokens / limits.tokens**2) + loss * (room.loss_tokens / limits.loss_tokens**2))
+        piece, offset = pieces[best], limits.tokens - room.tokens
+        taken = Placed(piece, lengths[piece] - waiting[piece], length[best], loss[best], sequence, offset)
+        waiting[piece] -= taken.length
+        waiting_loss[piece] -= taken.loss
+        return taken
+
+    while len(fitting := np.flatnonzero(waiting)):
+        room = limits
+        while room.segments and len(fitting):
+            length, loss = waiting[fitting], waiting_loss[fitting]
+            yield (taken := take_best(fitting, length, loss, room))
+            room = Limits(room.tokens - taken.length, room.segments - 1, room.loss_tokens - taken.loss)
+            fitting = fitting[(length <= room.tokens) & (loss <= room.loss_tokens) & (fitting != taken.piece)]
+        if room.segments and room.tokens > max_padding:
+            length, loss = _heads(waiting, waiting_loss, room)
+            if length.any():
+                yield take_best(np.arange(len(waiting)), length, loss, room)
         sequence += 1
-    return sequences, offsets
 
 
-def _pack_pool(pool: pa.Table, encoder: Encoder, limits: Limits, end_id: int) -> pa.Table:
+def _pack_pool(pool: pa.Table, encoder: Encoder, limits: Limits, max_padding: int, end_id: int) -> pa.Table:
     pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "prompt", "text")])
     prompt_ids, prompt_at = encoder.encode(pool["prompt"].combine_chunks())
     text_ids, text_at = encoder.encode(pool["text"].combine_chunks())
-    end, pieces, contents = np.array([end_id], np.uint32), [], []
+    end, pieces, ids_of = np.array([end_id], np.uint32), [], []
     for example in range(len(pool)):
         prompt = prompt_ids[prompt_at[example] : prompt_at[example + 1]]
         ids = np.concatenate((prompt, text_ids[text_at[example] : text_at[example + 1]], end), dtype="<u4")
-        for start, length, loss in cut(len(ids), len(prompt), limits):
-            pieces.append((example, start, length, loss, len(ids)))
-            contents.append(ids[start : start + length].tobytes())
-    examples, starts, lengths, losses, sizes = np.array(pieces, np.int64).T.copy()
-    sequences, offsets = place(lengths, losses, limits)
+        pieces += [(example, *piece, len(ids)) for piece in cut(len(ids), len(prompt), limits)]
+        ids_of.append(ids)
+    owners, begins, *demands, sizes = np.array(pieces, np.int64).T.copy()
+    piece, skipped, lengths, losses, sequences, offsets = np.array(list(place(*demands, limits, max_padding))).T.copy()
+    examples, starts = owners[piece], begins[piece] + skipped
+    contents = [ids_of[example][start:end].tobytes() for example, start, end in zip(examples, starts, starts + lengths)]
     first = pool["chunk"][0].as_py() * _NUMBERS_PER_POOL
-    numbers = [first + examples, starts, lengths, losses, sizes, first + sequences, offsets]
+    numbers = [first + examples, starts, lengths, losses, sizes[piece], first + sequences, offsets]
     return pa.table([pool["doc_id"].take(examples), *numbers, contents], schema=_PIECES)
 
 
@@ -93,14 +124,16 @@ def pack_sequences(
     *,
     end_id: int = 1,
     prompt: str | None = None,
+    max_padding: int = 16,
     pool_bytes: int = 7 << 20,
     pool_rows: int = 8192,
 ) -> DataFrame:
     """One row per piece, with every token of every example in exactly one piece.
 
     An example is the ids of its `prompt` column, if one is named, then those of `text`, then `end_id`. All but the
-    prompt bear loss. It is cut only where it exceeds `limits` on its own. `tokenizer_file` is a `tokenizers`
-    definition on the submitting machine.
+    prompt bear loss. Examples with a `prompt` are cut only where they exceed `limits` on their own. Plain documents
+    are also cut to fill a sequence that would otherwise have more than `max_padding` unused tokens. `tokenizer_file`
+    is a `tokenizers` definition on the submitting machine.
 
     A piece has `doc_id`, `example_id`, its `start` and `length` in the example's `doc_tokens`, its `loss_tokens` (the
     last ones), its `sequence_id` and gapless `offset` there, and `ids` as little-endian unsigned 32-bit integers.
@@ -119,7 +152,7 @@ def pack_sequences(
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder has learned.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        return _pack_pool(pool, shared.value["encoder"], limits, end_id)
+        return _pack_pool(pool, shared.value["encoder"], limits, limits.tokens if prompt else max_padding, end_id)
 
     opening = valid_text(prompt) if prompt else F.lit("")
     examples = documents.select(document_id(), opening.alias("prompt"), valid_text().alias("text"))

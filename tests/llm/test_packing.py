@@ -1,3 +1,4 @@
+import operator
 import zlib
 from collections import defaultdict
 
@@ -65,8 +66,51 @@ def test_no_spelling_confuses_the_encoders_memory(encode):
 
 def test_the_dot_product_pairs_heavy_loss_with_long_prompts():
     # Going by length alone would put the two long prompts together, and then need a sequence for each of the others.
-    sequences, _ = place(np.array([50, 50, 45, 45]), np.array([5, 5, 45, 45]), Limits(100, 10, 50))
-    assert sequences.tolist() == [0, 1, 0, 1]
+    placed = place(np.array([50, 50, 45, 45]), np.array([5, 5, 45, 45]), Limits(100, 10, 50), max_padding=100)
+    assert [piece.sequence for piece in sorted(placed)] == [0, 1, 0, 1]
+
+
+def plain_placement(pieces, limits, max_padding):
+    """The heuristic on lists that say of each token whether it bears loss, with all three terms of the product."""
+    waiting, placed, sequence = [[0] * prompt + [1] * answer for prompt, answer in pieces], [], 0
+
+    def demand(tokens):
+        return len(tokens), 1, sum(tokens)
+
+    def take_best(offers):
+        fitting = [(n, some) for n, some in offers if some and all(map(operator.le, demand(some), room))]
+        if fitting:
+            weights = [left / limit**2 for left, limit in zip(room, limits)]
+            number, some = max(fitting, key=lambda offer: sum(map(operator.mul, demand(offer[1]), weights)))
+            start = sum(pieces[number]) - len(waiting[number])
+            placed.append((number, start, len(some), sum(some), sequence, limits.tokens - room[0]))
+            room[:], waiting[number] = map(operator.sub, room, demand(some)), waiting[number][len(some) :]
+        return fitting
+
+    while any(waiting):
+        room = list(limits)
+        while take_best(enumerate(waiting)):
+            pass
+        if room[0] > max_padding:
+            take_best((number, tokens[:end]) for number, tokens in enumerate(waiting) for end in range(len(tokens)))
+        sequence += 1
+    return placed
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 16), st.integers(1, 16)), min_size=1), st.sampled_from([0, 3, 32]))
+def test_placement_agrees_with_the_plain_heuristic(pieces, max_padding):
+    prompts, answers = np.array(pieces).T
+    limits = Limits(32, 4, 16)
+    assert list(place(prompts + answers, answers, limits, max_padding)) == plain_placement(pieces, limits, max_padding)
+
+
+@pytest.mark.parametrize(("count", "tokens"), [(400, 1101), (8000, 5)])
+def test_awkward_lengths_still_fill_their_sequences(docs, encode, count, tokens):
+    text = "the " * (tokens - 2) + "end"
+    pieces = pack_sequences(docs(*[text] * count), tokenizer_path(PACKING_TOKENIZER)).collect()
+    assert examples_of(pieces) == sorted(zip(range(count), [encode(text) + [1]] * count), key=repr)
+    assert count * tokens / (2048 * len(grouped(pieces, "sequence_id", "offset"))) > 0.95
 
 
 def test_all_three_limits_hold_and_nothing_is_lost(spark, encode):
@@ -82,6 +126,8 @@ def test_all_three_limits_hold_and_nothing_is_lost(spark, encode):
         for group in grouped(pieces, "sequence_id", "offset")
     ]
     assert tuple(np.max(loads, axis=0)) == limits
+    short = {n for n, ask, answer in rows if len(encode(answer)) < 40 and len(encode(f"{ask} {answer}")) < 96}
+    assert short and all(piece.length == piece.doc_tokens for piece in pieces if piece.doc_id in short)
 
 
 def test_odd_rows_are_all_examples_and_partitioning_does_not_matter(docs, encode):
