@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.operators.broadcasts import broadcast_if_small
+from rekindle.operators.ordering import with_position
 from rekindle.session import shuffle_partitions
 
 _MOST_CHUNKS_PER_TASK = 16
@@ -58,6 +59,18 @@ def with_results(documents: DataFrame, key: Column, results: DataFrame, how: str
     return keyed.join(broadcast_if_small(results).withColumnRenamed("row_key", name), name, how).drop(name)
 
 
+def with_row_numbers(documents: DataFrame, name: str, key: Column) -> DataFrame:
+    """Number the rows from 0 by their `row_key` and then by content, in a column that replaces any of that `name`.
+
+    Rows that are equal throughout are interchangeable, so any serial may tell them apart and spread them out.
+    """
+    row, serial = F.struct("*"), F.monotonically_increasing_id().alias("copy")
+    others = F.xxhash64(F.to_json(row.dropFields("text"))).alias("others")
+    keyed = documents.drop(name).select(row.alias("row"), key, others, serial)
+    ordered = with_position(keyed, ["row_key.doc_id", "row_key.digest", "others", "copy"])
+    return ordered.select("row.*", (F.col("position") - 1).alias(name))
+
+
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """Replace `text`, and keep `n_chars` in step with it if the table has that column."""
     changes = {"text": text}

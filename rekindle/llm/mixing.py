@@ -1,10 +1,13 @@
 """Mix sources to target weights by pivotal dependent rounding, in DataFrame operations only.
 
 A source's target fixes how many copies each of its documents is worth, say 1.4. The whole part is certain. The
-fractions are settled in pairs: words move at random from one document to the other until one of them is at 0 or 1,
-and the other meets the next partner. Each move keeps the total, and on average moves nothing. So every document keeps
-its exact chance, yet a source misses its target by less than one document. Groups settle side by side, and the one
-open fraction that each leaves moves up a reduction tree.
+fractions are settled in duels: words move at random from one side to the other until one of them is at 0 or 1. Each
+move keeps the total, and on average moves nothing, so every document keeps its exact chance.
+
+A duel pairs a group's largest unsettled document with the pooled fraction of all its smaller ones. A single small
+partner could hardly move a large document; the pool can, so what is left open in the end is small. Groups settle side
+by side, and the one open fraction that each leaves moves up a reduction tree. A source misses its target by less than
+the document that is open at the root.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
-from rekindle.llm.documents import row_key, unused_name, whole_text, with_results
+from rekindle.llm.documents import row_key, unused_name, whole_text, with_results, with_row_numbers
 from rekindle.llm.spans import let
 from rekindle.operators.ordering import with_position
 from rekindle.operators.rows import stack
@@ -26,6 +29,8 @@ from rekindle.session import checkpoint, small_table
 Weights = DataFrame | Mapping[str | None, float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# Mass is counted in so many whole steps per word, so that no rounding error can leave a second fraction open.
+_STEPS_PER_WORD = 1 << 20
 
 
 def _origin() -> Column:
@@ -64,69 +69,100 @@ def _source_targets(units: DataFrame, weights: Weights, share: float, max_repeat
         level = words_per_weight
 
 
-def _duel(state: Column, challenger: Column, draw: Column) -> Column:
-    """Settle either the `open` unit or its challenger. Each holds a `mass` between 0 and its number of `words`."""
-    holder, total = state.open, state.open.mass + challenger.mass
-    least, most = total - F.least(challenger.words, total), F.least(holder.words, total)
-    holder_gains = draw * (most - least) < holder.mass - least
+def _duel(pool: Column, unit: Column, draw: Column) -> Column:
+    """Take `unit` out of the `pool`, and add the mass with which it ends to the pool's `outcomes`.
+
+    Both hold a `mass` between 0 and their `capacity`. The pool's members give in proportion to what they hold and take
+    in proportion to their room, so each one's fraction is always `scale` times its original one, plus `shift`.
+    """
+    held, capacity = pool.scale * unit.mass + pool.shift * unit.capacity, pool.capacity - unit.capacity
+    least, most = F.greatest(pool.mass - capacity, F.lit(0)), F.least(pool.mass, unit.capacity)
+
+    def transfer(gains: Column) -> Column:
+        outcome = F.when(gains, most).otherwise(least)
+        before, after = pool.mass - held, pool.mass - outcome
+        ratio = F.when(gains, F.try_divide(after, before)).otherwise(F.try_divide(capacity - after, capacity - before))
+        kept = F.coalesce(ratio, F.lit(0.0))
+        shift = F.when(gains, pool.shift * kept).otherwise(1 - (1 - pool.shift) * kept)
+        return _pool(after, capacity, pool.scale * kept, shift, F.concat(pool.outcomes, F.array(outcome)))
+
+    return let(draw * (most - least) < held - least, transfer)
 
-    def transfer(pair: Column) -> Column:
-        gainer, giver = F.get(pair, 0), F.get(pair, 1)
-        filled = total >= gainer.words
-        still_open = F.when(filled, giver.withField("mass", total - gainer.words))
-        return F.struct(
-            still_open.otherwise(gainer.withField("mass", total)).alias("open"),
-            F.when(filled, F.concat(state.winners, F.array(gainer.row_key))).otherwise(state.winners).alias("winners"),
-        )
 
-    return let(F.when(holder_gains, F.array(holder, challenger)).otherwise(F.array(challenger, holder)), transfer)
+def _pool(*fields: Column) -> Column:
+    names = ("mass", "capacity", "scale", "shift", "outcomes")
+    return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
 
 
 def _settle(entrants: Column, seed: int, level: int) -> Column:
-    """Duel a group's units in turn: the `winners` of a further copy, and the one unit that stays `open`."""
+    """A group's units after their duels, without the emptied ones. All but at most one of the others are full."""
 
-    def step(state: Column, challenger: Column) -> Column:
-        return _duel(state, challenger, _uniform(F.lit(seed), F.lit(level), challenger.row_key))
+    def step(pool: Column, unit: Column) -> Column:
+        return _duel(pool, unit, _uniform(F.lit(seed), F.lit(level), unit.row_key))
 
     def fold(units: Column) -> Column:
-        start = F.struct(F.get(units, 0).alias("open"), F.slice(units.row_key, 1, 0).alias("winners"))
-        return F.aggregate(F.slice(units, 2, F.size(units)), start, step)
+        totals = (F.aggregate(units[name], F.lit(0).cast("long"), lambda a, b: a + b) for name in ("mass", "capacity"))
+        start = _pool(*totals, F.lit(1.0), F.lit(0.0), F.array().cast("array<long>"))
+        return F.zip_with(units, F.aggregate(units, start, step).outcomes, lambda unit, to: unit.withField("mass", to))
 
-    return let(F.sort_array(entrants), fold)
+    return F.filter(let(F.sort_array(entrants, asc=False), fold), lambda unit: unit.mass > 0)
 
 
 def _winners(units: DataFrame, most_units: int, fan_in: int, seed: int) -> DataFrame:
-    """The `row_key` of each unit whose fraction of a copy is rounded up. No group holds much over `fan_in` units."""
-    mass = ((F.col("rate") - F.floor("rate")) * F.col("words")).alias("mass")
-    turn = F.xxhash64(F.lit(seed), "row_key").alias("turn")
-    leaf = F.pmod(turn, F.ceil(F.col("units") / fan_in)).alias("node")
-    unsettled = units.select("origin", leaf, F.struct(turn, "row_key", "words", mass).alias("unit"))
+    """The `row_key` of each unit whose `fraction` of a copy is rounded up. No group holds much over `fan_in` units."""
+    capacity = (F.col("size") * _STEPS_PER_WORD).alias("capacity")
+    mass = F.round(F.col("fraction") * capacity).cast("long").alias("mass")
+    leaf = F.pmod("turn", F.ceil(F.col("units") / fan_in)).alias("node")
+    unsettled = units.select("origin", leaf, F.struct(capacity, "turn", "row_key", mass).alias("unit"))
     unsettled, winners = unsettled.where("unit.mass > 0"), []
     while most_units > 1:
         groups = unsettled.groupBy("origin", "node").agg(F.collect_list("unit").alias("entrants"))
-        outcome = _settle(F.col("entrants"), seed, level=len(winners)).alias("outcome")
-        settled = checkpoint(groups.select("origin", "node", outcome))
-        winners.append(settled.select(F.explode("outcome.winners").alias("row_key")))
-        unsettled = settled.selectExpr("origin", f"node DIV {fan_in} AS node", "outcome.open AS unit")
-        most_units = math.ceil(most_units / fan_in)
+        outcome = F.explode(_settle(F.col("entrants"), seed, level=len(winners))).alias("unit")
+        settled = checkpoint(groups.select("origin", F.expr(f"node DIV {fan_in}").alias("node"), outcome))
+        winners.append(settled.where("unit.mass = unit.capacity"))
+        unsettled, most_units = settled.where("unit.mass < unit.capacity"), math.ceil(most_units / fan_in)
     last_draw = _uniform(F.lit(seed), F.lit(len(winners)), F.col("unit.row_key"))
-    last_winners = unsettled.where(last_draw * F.col("unit.words") < F.col("unit.mass"))
-    return stack([*winners, last_winners.select("unit.row_key")])
+    last_winners = unsettled.where(last_draw * F.col("unit.capacity") < F.col("unit.mass"))
+    return stack(rows.select("unit.row_key") for rows in (*winners, last_winners))
 
 
 def _plan(documents: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int, fan_in: int) -> DataFrame:
+    """By `row_key`, the `copies` that all its `rows` get, and how many of them get an `extra` one.
+
+    Equal rows are one unit. The whole copies that their fractions add up to are certain, and only the rest duels.
+    """
     if not (0 <= share < math.inf and max_repeats >= 1 and fan_in >= 2):
         raise ConfigError("the share must not be negative, max_repeats at least 1 and fan_in at least 2")
     sized = documents.select(row_key("source"), _origin(), F.regexp_count(whole_text(), F.lit(_WORD)).alias("size"))
-    sizes = F.max("size").cast("long").alias("size"), F.sum("size").alias("words")
+    sizes = F.max("size").cast("long").alias("size"), F.sum("size").alias("words"), F.count("*").alias("rows")
     units = checkpoint(sized.groupBy("row_key", "origin").agg(*sizes))
     targets = _source_targets(units, weights, share, max_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    units = join_lookup(units, targets.withColumn("rate", rate), ["origin"], ["row_key"])
+    worth = F.when(F.col("size") > 0, rate).otherwise(F.floor(rate)) * F.col("rows")
+    shares = {"certain": F.floor(worth), "fraction": worth % 1, "turn": F.xxhash64(F.lit(seed), "row_key")}
+    units = join_lookup(units, targets, ["origin"], ["row_key"]).withColumns(shares)
     winners = _winners(units, targets.agg(F.max("units")).first()[0] or 0, fan_in, seed)
-    decided = units.join(winners.withColumn("extra", F.lit(1)), "row_key", "left")
-    copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).alias("copies")
-    return checkpoint(decided.select("row_key", "size", "source_size", "target", copies))
+    decided = units.join(winners.withColumn("won", F.lit(1)), "row_key", "left")
+    dealt = decided.withColumn("total", F.expr("certain + coalesce(won, 0)"))
+    numbers = "total DIV rows AS copies", "total % rows AS extra", "rows", "pmod(turn, rows) AS turn"
+    return checkpoint(dealt.selectExpr("row_key", "size", "source_size", "target", *numbers))
+
+
+def _with_plan(documents: DataFrame, plan: DataFrame, name: str, *others: str) -> DataFrame:
+    """Add a struct of each row's own `copies` and the plan's `others`. A row that the plan lacks is dropped."""
+
+    def joined(part: DataFrame, *fields: str) -> DataFrame:
+        return with_results(documents, row_key("source"), part.select("row_key", F.struct(*fields).alias(name)))
+
+    uniform, uneven = joined(plan.where("extra = 0"), "copies", *others), plan.where("extra > 0")
+    if uneven.isEmpty():
+        return uniform
+    # A unit's rows get consecutive numbers, which leave each remainder exactly once.
+    number, unit = unused_name(), F.col(name)
+    numbered = with_row_numbers(joined(uneven, "copies", "extra", "rows", "turn", *others), number, row_key("source"))
+    copies = unit.copies + ((F.col(number) + unit.turn) % unit.rows < unit.extra).cast("long")
+    own = F.struct(copies.alias("copies"), *(unit[other].alias(other) for other in others))
+    return uniform.union(numbered.withColumn(name, own).drop(number))
 
 
 def plan_mix(
@@ -139,17 +175,18 @@ def plan_mix(
 
     Texts of any length count whole. A null or blank one has size 0 and gets the whole part of its source's copies,
     which is none if the source has no words. Null is a source like any other, and a source without a positive weight
-    gets nothing. Rows equal in id, text and source are rounded together; other rows with a repeated or null id are
-    rounded apart. Columns with the added names are replaced, and no rows give no rows.
+    gets nothing. Every row has a chance of its own, also if its id is null or it repeats another row. Columns with the
+    added names are replaced, and no rows give no rows.
     """
-    return with_results(documents, row_key("source"), _plan(documents, weights, share, max_repeats, seed, fan_in))
+    name, facts = unused_name(), ("size", "source_size", "target")
+    planned = _with_plan(documents, _plan(documents, weights, share, max_repeats, seed, fan_in), name, *facts)
+    return planned.withColumns({field: F.col(name)[field] for field in (*facts, "copies")}).drop(name)
 
 
 def mix_sources(
     documents: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0, fan_in: int = 64
 ) -> DataFrame:
     """The mix itself: each row, with its id and all its columns unchanged, as many times as `plan_mix` says."""
-    copies = unused_name()
-    plan = _plan(documents, weights, share, max_repeats, seed, fan_in).where("copies > 0")
-    taken = with_results(documents, row_key("source"), plan.select("row_key", F.col("copies").alias(copies)))
-    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    name, plan = unused_name(), _plan(documents, weights, share, max_repeats, seed, fan_in)
+    taken = _with_plan(documents, plan.where("copies + extra > 0"), name)
+    return taken.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name).copies.cast("int")))).drop(name)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
-from rekindle.llm.documents import row_key, unused_name, with_fields, with_results
+from rekindle.llm.documents import row_key, unused_name, with_fields, with_results, with_row_numbers
 from rekindle.llm.feistel import Permutation
 from rekindle.llm.spans import let
-from rekindle.operators.ordering import running_totals, with_position
+from rekindle.operators.ordering import running_totals
 from rekindle.session import checkpoint
 
 
@@ -69,12 +69,7 @@ def _numbered_as_stored(documents: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _numbered_by_id(documents: DataFrame) -> tuple[DataFrame, int]:
-    """Rows that are equal throughout are interchangeable, so any serial may tell them apart and spread them out."""
-    row, serial = F.struct("*"), F.monotonically_increasing_id().alias("copy")
-    others = F.xxhash64(F.to_json(row.dropFields("text"))).alias("others")
-    keyed = documents.drop("row_number").select(row.alias("row"), row_key(), others, serial)
-    ordered = with_position(keyed, ["row_key.doc_id", "row_key.digest", "others", "copy"])
-    return ordered.select("row.*", (F.col("position") - 1).alias("row_number")), documents.count()
+    return with_row_numbers(documents, "row_number", row_key()), documents.count()
 
 
 def assign_shards(documents: DataFrame, shards: int, seed: int = 0, *, as_stored: bool = False) -> Sharded:

@@ -1,10 +1,13 @@
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from rekindle.llm.documents import row_key
 from rekindle.llm.mixing import cycled_weights, mix_sources, plan_mix
-from rekindle.llm.queries import source_mix
+from rekindle.llm.queries import read_table, source_mix
 from rekindle.session import small_table
 from tests.llm.support import assert_no_python, cluttered
 
@@ -49,6 +52,58 @@ def test_a_deep_tree_keeps_totals_and_every_documents_chance(spark, no_broadcast
     assert sorted(plan_mix(table.repartition(5), weights, fan_in=7).collect()) == plan
 
 
+def plain_duels(sizes, fraction, draws, last_draws):
+    """The documents that win, with every fraction updated after every duel in exact arithmetic."""
+    chances, order = dict.fromkeys(sizes, fraction), sorted(sizes, key=sizes.get, reverse=True)
+    for place, largest in enumerate(order):
+        pool, size = order[place + 1 :], sizes[largest]
+        held, room = (sum(sizes[other] * abs(full - chances[other]) for other in pool) for full in (0, 1))
+        gain, loss = min(size * (1 - chances[largest]), held), min(size * chances[largest], room)
+        if gain and draws[largest] * (gain + loss) < loss:
+            chances |= {other: chances[other] * (1 - gain / held) for other in pool}
+            chances[largest] += gain / size
+        elif gain and loss:
+            chances |= {other: 1 - (1 - chances[other]) * (1 - loss / room) for other in pool}
+            chances[largest] -= loss / size
+    assert sum(0 < chance < 1 for chance in chances.values()) <= 1
+    return {number for number, chance in chances.items() if last_draws[number] < chance}
+
+
+@pytest.mark.parametrize("fraction", [Fraction(1, 16), Fraction(5, 8)])
+def test_the_duels_agree_with_plain_python(spark, fraction):
+    sizes = {number: 1 + number**2 for number in range(30)}
+    table = small_table(spark, [(number, "w " * size, "x") for number, size in sizes.items()], SCHEMA)
+    hashes = (F.xxhash64(F.lit(7), F.lit(level), row_key("source")) for level in (0, 1))
+    draws = (dict(table.select("doc_id", F.shiftrightunsigned(bits, 11) / 2**53).collect()) for bits in hashes)
+    mixed = mix_sources(table, {"x": 1}, share=float(fraction), seed=7)
+    assert {row.doc_id for row in mixed.collect()} == plain_duels(sizes, fraction, *draws)
+
+
+def test_a_document_that_dwarfs_its_source_keeps_its_chance(spark):
+    sizes = (300, 40, 30, 5, 1)
+    rows = [(number, "w " * sizes[number % 5], f"s{number // 5}") for number in range(10_000)]
+    table = small_table(spark, rows, SCHEMA)
+    chances = plan_mix(table, cycled_weights(table, (1,)), share=0.3).groupBy("size").avg("copies")
+    assert dict(chances.collect()) == pytest.approx(dict.fromkeys(sizes, 0.3), abs=0.035)
+
+
+def test_equal_rows_share_their_copies(spark):
+    table = cluttered(small_table(spark, [(1, "w " * 10, "x")] * 1000 + [(2, "w " * 10, "y")], SCHEMA), "rows", "turn")
+    weights = {"x": 571.4, "y": 1}
+    plan = plan_mix(table, weights, share=572.4 / 1001).where("source = 'x'").collect()
+    assert plan[0].target == pytest.approx(5714) and {row.copies for row in plan} == {0, 1}
+    assert sum(row.size * row.copies for row in plan) in (5710, 5720)
+    mixed = mix_sources(table, weights, share=572.4 / 1001)
+    assert mixed.columns == table.columns and mixed.where("source = 'x'").count() == sum(row.copies for row in plan)
+
+
+def test_every_source_comes_near_its_target(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    plan = source_mix(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    for _, taken, target in plan.groupBy("source").agg(F.sum("taken"), F.max("target")).collect():
+        assert taken == pytest.approx(target, rel=0.05)
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "c", "x"), (None, "d", "x"), (2, None, "x"), (3, "e " * 99_994, "x")]
     unweighted = (1, "a " * 100_000, "y")
