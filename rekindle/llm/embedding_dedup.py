@@ -1,23 +1,27 @@
 """Near-duplicate embeddings through a product-quantised inverted index, reranked by exact cosine.
 
-Equal vectors are indexed once. Each vector is stored in one inverted list and probes every list whose border is near
-enough to hide a neighbour. Within a list, table lookups give the distance to each member's code. A member is reranked
-unless that distance, less the member's own coding error, is too large, so only the choice of probes can miss a link.
+Equal vectors are indexed once. Each vector is stored in one inverted list, and probes that one and every later list
+whose border is near enough to hide a neighbour; a neighbour in an earlier list looks for it instead. Within a list,
+table lookups give the distance to each member's code. A member is reranked unless that distance, less the member's own
+coding error, is too large, so only the choice of probes can miss a link.
+
+Neighbouring lists form regions, and a vector travels once to each region that it probes, as query and member at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
-from rekindle.llm.arrays import as_matrix, column, offsets_of
+from rekindle.llm.arrays import as_matrix, column, group_indices, offsets_of
 from rekindle.llm.components import local_roots, rank_by_id, with_leaders
 from rekindle.llm.documents import hash_sample
 from rekindle.llm.quantiser import ProductQuantiser
@@ -25,10 +29,12 @@ from rekindle.llm.search import is_finite_vector
 from rekindle.operators.skew import TILE, heavy_keys, join_lookup, tile_by_key
 from rekindle.session import checkpoint, shuffle_partitions
 
-_CODED = "home long, probes array<long>, code binary, error float"
+_CODED = "own_list long, probes array<int>, code binary, error float"
 _ROWS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_LIST = 8
-_LEAST_BLOCK_ROWS = 128
+_COMPARABLE = ["label", "width"]
+_REGION = [*_COMPARABLE, "region"]
+_NO_LINKS = pa.schema(dict.fromkeys(("node", "root", "links"), pa.int64())).empty_table()
 # Covers the rounding of single-precision distances between unit vectors.
 _ROUNDING_ALLOWANCE = 5e-3
 
@@ -48,8 +54,9 @@ def _described(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long"), label, vector).withColumns(described)
 
 
-def _fit(vectors: DataFrame, count: int, sample_rows: int, subspace_dimensions: int) -> ProductQuantiser:
-    sample = hash_sample(vectors, "digest", sample_rows, count).select("embedding").toArrow()["embedding"]
+def _fit(vectors: DataFrame, sample_rows: int, subspace_dimensions: int) -> ProductQuantiser:
+    keyed, count = vectors.withColumn("key", F.struct("vec_id", "digest")), vectors.count()
+    sample = hash_sample(keyed, "key", sample_rows, count).select("embedding").toArrow()["embedding"]
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
     return ProductQuantiser.fit(_unit_vectors(sample) if len(sample) else np.ones((1, 1)), lists, subspace_dimensions)
 
@@ -59,10 +66,11 @@ def _indexed(vectors: DataFrame, shared: Broadcast, margin: float) -> DataFrame:
         quantiser = ProductQuantiser(*shared.value)
         units = quantiser.conform(_unit_vectors(portion))
         home, probed = quantiser.probe(units, margin)
+        probed &= np.arange(probed.shape[1]) >= home[:, None]
         codes, error = quantiser.encode(units, home)
-        probes = pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1])
+        probes = pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1].astype(np.int32))
         fields = [home, probes, pa.array(map(bytes, codes), pa.binary()), error]
-        return pa.StructArray.from_arrays(fields, ["home", "probes", "code", "error"])
+        return pa.StructArray.from_arrays(fields, ["own_list", "probes", "code", "error"])
 
     @F.arrow_udf(_CODED)
     def code(batch: pa.Array) -> pa.Array:
@@ -72,36 +80,72 @@ def _indexed(vectors: DataFrame, shared: Broadcast, margin: float) -> DataFrame:
     return checkpoint(vectors.withColumn("coded", code("embedding")).select(*vectors.columns, "coded.*"))
 
 
-def _compare_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    block_rows: int,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call `compare` on the rows that share `keys`, about `block_rows` of each side at a time."""
-    heavy = heavy_keys(left, right, keys, block_rows)
-
-    def tiles(rows: DataFrame, side: str) -> GroupedData:
-        tiled = tile_by_key(rows, side, keys, ["node"], heavy)
-        # Naming the columns anew tells Spark that the two sides are different tables.
-        return tiled.toDF(*tiled.columns).groupBy(*keys, *TILE)
+def _in_regions(index: DataFrame, lists: int, block_rows: int) -> DataFrame:
+    """A row for each vector and `region` that it probes, with its `probes` there, and any `home` list there.
 
-    return tiles(left, "left").cogroup(tiles(right, "right")).applyInArrow(compare, schema)
+    A label that fits one tile is one region. A larger one gets regions that fill half a tile on average.
+    """
+    large = index.groupBy(*_COMPARABLE).agg(F.count("*").alias("rows"), F.sum(F.size("probes")).alias("probes"))
+    needed = F.least(F.ceil(2 * F.col("probes") / block_rows), F.lit(lists)).alias("regions")
+    split = checkpoint(large.where(F.col("rows") > block_rows).select(*_COMPARABLE, needed))
+
+    def region_of(inverted_list: Column) -> Column:
+        return F.floor(inverted_list * F.coalesce("regions", F.lit(1)) / lists)
+
+    def is_here(inverted_list: Column) -> Column:
+        return region_of(inverted_list) == F.col("region")
+
+    sized = join_lookup(index, split, _COMPARABLE, ["node"], "left")
+    visits = sized.withColumn("region", F.explode(F.array_distinct(F.transform("probes", region_of))))
+    home = F.when(is_here(F.col("own_list")), F.col("own_list"))
+    return visits.withColumns({"probes": F.filter("probes", is_here), "home": home}).drop("regions")
+
+
+def _in_tiles(visits: DataFrame, block_rows: int) -> DataFrame:
+    """Add `tile`. A crowded region is a grid, in which each block of queries meets each block of members once."""
+    is_member = F.col("home").isNotNull()
+    crowded = heavy_keys(visits, visits.where(is_member), _REGION, block_rows)
+    height, width = (F.coalesce(name, F.lit(1)) for name in ("left_blocks", "right_blocks"))
+    row, place = (F.pmod(F.xxhash64("node"), blocks) for blocks in (height, width))
+    as_query = F.sequence(row * width, (row + 1) * width - 1)
+    as_member = F.when(is_member, F.sequence(place, height * width - 1, width)).otherwise(F.array())
+    sized, tile = join_lookup(visits, crowded, _REGION, ["node"], "left"), F.col("tile")
+    roles = {
+        "probes": F.when(F.floor(tile / width) == row, F.col("probes")),
+        "home": F.when(tile % width == place, F.col("home")),
+    }
+    tiled = sized.withColumn("tile", F.explode(F.array_union(as_query, as_member)))
+    return tiled.withColumns(roles).select(*visits.columns, "tile")
+
+
+def _links_in_tile(rows: pa.Table, quantiser: ProductQuantiser, threshold: float) -> pa.Table:
+    """The `_summarise_links` of each list that is probed in a tile, taken a portion of each side at a time."""
+    rows = rows.combine_chunks()
+    probed, probing = (part(rows["probes"]).to_numpy() for part in (pc.list_flatten, pc.list_parent_indices))
+    home, summaries = column(rows, "home"), [_NO_LINKS]
+
+    def portions(numbers: np.ndarray) -> list[pa.Table]:
+        return [rows.take(numbers[start : start + _ROWS_AT_ONCE]) for start in range(0, len(numbers), _ROWS_AT_ONCE)]
+
+    for probes in group_indices(probed):
+        inverted_list = probed[probes[0]]
+        for queries, members in product(portions(probing[probes]), portions(np.flatnonzero(home == inverted_list))):
+            pairs = _links_in_list(queries, members, inverted_list, quantiser, threshold)
+            if len(pairs[0]):
+                summaries.append(_summarise_links(queries, members, *pairs))
+    return pa.concat_tables(summaries).combine_chunks()
 
 
 def _links_in_list(
-    queries: pa.Table, members: pa.Table, quantiser: ProductQuantiser, threshold: float
+    queries: pa.Table, members: pa.Table, inverted_list: int, quantiser: ProductQuantiser, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the linked pairs. A pair is looked for only from its smaller node, so it is found once."""
-    if not (len(queries) and len(members)):
-        return np.empty(0, int), np.empty(0, int)
+    """The row numbers of the linked pairs. Of two members of the list, only the smaller node looks for the other."""
     units = _unit_vectors(queries["embedding"])
     codes = np.frombuffer(b"".join(members["code"].to_pylist()), np.uint8).reshape(len(members), -1)
-    estimated = quantiser.distances(quantiser.conform(units), queries["list"][0].as_py(), codes)
+    estimated = quantiser.distances(quantiser.conform(units), inverted_list, codes)
     plausible = estimated - column(members, "error") <= _radius(threshold) + _ROUNDING_ALLOWANCE
-    plausible &= column(queries, "node")[:, None] < column(members, "node")
+    visiting = column(queries, "own_list") != inverted_list
+    plausible &= np.where(visiting, -1, column(queries, "node"))[:, None] < column(members, "node")
     rows, columns = np.flatnonzero(plausible.any(axis=1)), np.flatnonzero(plausible.any(axis=0))
     if not len(rows):
         return rows, columns
@@ -131,15 +175,15 @@ def near_duplicate_vectors(
     probe_reach: float = 0.35,
     sample_rows: int = 32_768,
     subspace_dimensions: int = 8,
-    block_rows: int = 1024,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """One row per input row: `vec_id`, `n_links`, `component_id` (the smallest id it reaches) and `kept`.
 
     Rows link when their `label` is equal and their cosine, in double precision, is at least `threshold`. No link
     below it is ever reported. A vector probes the lists that begin within `probe_reach` times the linking distance.
     At 1 no link can be missed, but a neighbour rarely lies straight across a border; `link_recall` measures the rest.
-    The index is fitted on at most `sample_rows` vectors and holds them all. A crowded list is compared in tiles of
-    about `block_rows` a side, or of a task's even share of the vectors if that is less.
+    The index is fitted on at most `sample_rows` vectors and holds them all. A task compares at most about
+    `block_rows` queries with as many members at a time, however crowded a label or a list is.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero, or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other like any copies, and are
@@ -148,28 +192,24 @@ def near_duplicate_vectors(
     if not (-1 <= threshold <= 1 and probe_reach >= 0 and min(sample_rows, subspace_dimensions, block_rows) >= 1):
         raise ConfigError("the threshold must be a cosine, the reach not negative, and the sizes at least 1")
     rows = _described(embeddings)
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "label", "width", "embedding")
-    # Numbered in digest order, so that the side from which a pair is probed does not depend on partitioning.
-    numbered = distinct.agg(F.count("*").alias("copies")).orderBy("digest")
-    vectors = checkpoint(numbered.withColumn("node", F.monotonically_increasing_id()))
-    spark, count = embeddings.sparkSession, vectors.count()
-    shared = spark.sparkContext.broadcast(tuple(_fit(vectors, count, sample_rows, subspace_dimensions)))
-    index = _indexed(vectors.drop("digest"), shared, probe_reach * _radius(threshold))
-
-    def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
-        pairs = _links_in_list(queries, members, ProductQuantiser(*shared.value), threshold)
-        return _summarise_links(queries, members, *pairs)
-
-    common = ["label", "width", "node", "copies", "embedding"]
-    probing = index.select(*common, F.explode("probes").alias("list"))
-    stored = index.select(*common, F.col("home").alias("list"), "code", "error")
-    keys, schema = ["label", "width", "list"], "node long, root long, links long"
-    side = min(block_rows, max(_LEAST_BLOCK_ROWS, count // shuffle_partitions(spark)))
-    found = checkpoint(_compare_in_tiles(probing, stored, keys, side, compare, schema))
+    spark, usable = embeddings.sparkSession, rows.where("digest IS NOT NULL")
+    quantiser = _fit(usable, sample_rows, subspace_dimensions)
+    shared = spark.sparkContext.broadcast(tuple(quantiser))
+    distinct = usable.groupBy("digest", *_COMPARABLE, "embedding").agg(F.count("*").alias("copies"))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    index = _indexed(numbered, shared, probe_reach * _radius(threshold))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, ProductQuantiser(*shared.value), threshold)
+
+    tiles = _in_tiles(_in_regions(index.drop("digest"), len(quantiser.centres), block_rows), block_rows)
+    # A stated number of partitions, or Spark would merge the tiles again: it sizes tasks by input, not by work.
+    dealt = tiles.repartition(shuffle_partitions(spark), *_REGION, "tile").groupBy(*_REGION, "tile")
+    found = checkpoint(dealt.applyInArrow(compare, "node long, root long, links long"))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    nodes = checkpoint(vectors.join(degrees, "node", "left").select("digest", "node", n_links))
+    nodes = checkpoint(index.join(degrees, "node", "left").select("digest", "node", n_links))
     ranked = rows.select("digest", rank_by_id(F.col("vec_id"), F.col("digest")).alias("rank"))
     grouped = with_leaders(join_lookup(ranked, nodes, ["digest"], ["rank"], "left"), found.select("node", "root"))
     return grouped.select(
@@ -188,7 +228,14 @@ def link_recall(
     The rows whose id is divisible by `every` are compared with all rows by brute force. Ids must be unique.
     """
     rows = _described(embeddings).where("digest IS NOT NULL").select("label", "width", "embedding", "vec_id")
-    rows, keys = rows.withColumnRenamed("vec_id", "node"), ["label", "width"]
+    rows = rows.withColumnRenamed("vec_id", "node")
+    queries = checkpoint(rows.where(F.col("node") % every == 0))
+    heavy = heavy_keys(queries, rows, _COMPARABLE, block_rows)
+
+    def tiles(vectors: DataFrame, side: str) -> GroupedData:
+        tiled = tile_by_key(vectors, side, _COMPARABLE, ["node"], heavy)
+        # Naming the columns anew tells Spark that the two sides are different tables.
+        return tiled.toDF(*tiled.columns).groupBy(*_COMPARABLE, *TILE)
 
     def count_links(queries: pa.Table, others: pa.Table) -> pa.Table:
         if not (len(queries) and len(others)):
@@ -196,7 +243,7 @@ def link_recall(
         close = _unit_vectors(queries["embedding"]) @ _unit_vectors(others["embedding"]).T >= threshold
         return pa.table({"links": [(close & (column(queries, "node")[:, None] != column(others, "node"))).sum()]})
 
-    queries = checkpoint(rows.where(F.col("node") % every == 0))
-    true = _compare_in_tiles(queries, rows, keys, block_rows, count_links, "links long").agg(F.sum("links")).first()[0]
+    paired = tiles(queries, "left").cogroup(tiles(rows, "right"))
+    true = paired.applyInArrow(count_links, "links long").agg(F.sum("links")).first()[0]
     found = groups.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()[0]
     return found / true if true else 1.0

@@ -34,8 +34,18 @@ def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """The centres in the order of a tree that halves them, again and again, across their widest spread."""
+    if len(centres) <= 2:
+        return centres
+    centred = centres - centres.mean(axis=0)
+    widest = np.linalg.svd(centred, full_matrices=False).Vh[0]
+    halves = np.array_split(centres[np.argsort(centred @ widest, kind="stable")], 2)
+    return np.concatenate([_neighbours_together(half) for half in halves])
+
+
 class ProductQuantiser(NamedTuple):
-    """`centres` has a row per inverted list, and `codebooks` a table of codewords per subspace."""
+    """`centres` has a row per inverted list, near ones together, and `codebooks` a table of codewords per subspace."""
 
     centres: np.ndarray
     codebooks: list[np.ndarray]
@@ -44,7 +54,7 @@ class ProductQuantiser(NamedTuple):
     def fit(cls, sample: np.ndarray, lists: int, subspace_dimensions: int) -> ProductQuantiser:
         """Fit at most so many `lists` and their codebooks to a `sample` of unit vectors in random order."""
         sample = sample.astype(np.float32)
-        centres = _k_means(sample, lists)
+        centres = _neighbours_together(_k_means(sample, lists))
         residuals = sample - centres[_nearest(sample, centres)]
         subspaces = np.array_split(residuals, math.ceil(sample.shape[1] / subspace_dimensions), axis=1)
         return cls(centres, [_k_means(part, _CODEWORDS) for part in subspaces])
