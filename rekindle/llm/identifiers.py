@@ -1,4 +1,4 @@
-"""Patterns and validity checks for personal data that can be recognised by its form alone.
+"""Patterns and validity checks for personal data and secrets that can be recognised by their form alone.
 
 The quantifiers are possessive, and a match only starts where a run of its characters does. That finds what the plain
 patterns find, but in linear time and without recursion, however long a run of letters or digits is.
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
 from rekindle.llm.spans import let, locate
+from rekindle.operators.rows import any_of
 
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
+_EMAIL = rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
 # A card number without spaces that has another number one space before or after it.
 _LATER_CARD_DIGITS = "(?:-?[0-9]){12,18}+(?!-?[0-9])"
@@ -27,18 +29,34 @@ _JOINED_CARD = f"[0-9](?<![0-9]-?[0-9])(?:(?<=[0-9] [0-9]){_LATER_CARD_DIGITS}|{
 _NEXT_PHONE_DIGIT = "(?:[ ().-]*+[0-9])"
 _JOINED_PHONE = rf"\+[0-9](?={_NEXT_PHONE_DIGIT}{{15}}){_NEXT_PHONE_DIGIT}{{8,14}}(?![.-]?[0-9])"
 
+# The value assigned to a name such as 'password', or a long hexadecimal string in quotes. The cheap tests come first.
+_SECRET_NAME = "(?i:token|secret|password|passwd|(?:api|access|private|secret)[_-]?key)"
+_ASSIGNMENT = "[=:] {0,2}[\"']?"
+_ASSIGNED = rf"""(?<={_ASSIGNMENT})(?<={_SECRET_NAME}["']? {{0,2}}{_ASSIGNMENT})[^\s"',;]{{8,}}+"""
+_SECRET = f"""(?<=[=: "'])(?:{_ASSIGNED}|(?<=["'])[0-9A-Fa-f]{{32,}}+(?=["']))"""
+# Credentials in published formats, by the prefix with which they announce themselves.
+_KEY_FORMATS = {
+    "AKIA": "[0-9A-Z]{16}",
+    "ghp_": "[0-9A-Za-z]{36,}+",
+    "xox": "[abprs]-[0-9A-Za-z-]{10,}+",
+    "eyJ": r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "-----BEGIN ": r"[A-Z ]{0,20}PRIVATE KEY-----[0-9A-Za-z+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+}
+_KEY = rf"(?<![\w-])(?:{'|'.join(prefix + rest for prefix, rest in _KEY_FORMATS.items())})"
+
 
 class Detector(NamedTuple):
     """One `kind` of personal data.
 
-    `pattern` is tried on the texts that contain `needs`. `entity` gives a match in a spelling that is the same for all
-    mentions of the same thing, or null to reject it. A match is replaced by `mark`, or else by its kind in brackets.
+    `pattern` is tried on the texts that contain one of `needs`. `entity` gives a match in a spelling that is the same
+    for all mentions of the same thing, or null to reject it. A match is replaced by `mark`, or else by its kind in
+    brackets.
     """
 
     kind: str
     pattern: str
     entity: Callable[[Column], Column] = F.lower
-    needs: str = ""
+    needs: tuple[str, ...] = ("",)
     mark: str | None = None
 
 
@@ -66,18 +84,25 @@ def _phone_number(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.when(F.length(digits).between(9, 15), digits))
 
 
+def _unguessable(match: Column) -> Column:
+    """Leaves out plain words, as in 'password: required'."""
+    return F.when(match.rlike("[0-9]|.{20}"), match)
+
+
 BASE_DETECTORS = (
-    Detector("email", rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
+    Detector("email", _EMAIL, needs=("@",)),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _address),
     Detector("card", "[0-9](?:[ -]?[0-9])++", _card_number),
-    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_number, needs="+"),
+    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_number, needs=("+",)),
 )
 
 # A card or phone number that stands next to another number is matched together with it, and so rejected as too long.
 DETECTORS = (
     *BASE_DETECTORS,
     Detector("joined_card", _JOINED_CARD, _card_number, mark="[CARD]"),
-    Detector("joined_phone", _JOINED_PHONE, _phone_number, needs="+", mark="[PHONE]"),
+    Detector("joined_phone", _JOINED_PHONE, _phone_number, needs=("+",), mark="[PHONE]"),
+    Detector("secret", _SECRET, _unguessable, needs=tuple("=:\"'")),
+    Detector("key", _KEY, needs=tuple(_KEY_FORMATS), mark="[SECRET]"),
 )
 
 
@@ -100,7 +125,7 @@ def mentions(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
             marked = span.withField("mark", F.lit(detector.mark or f"[{detector.kind.upper()}]"))
             return marked.withField("kind", F.lit(detector.kind)).withField("entity", detector.entity(span.text))
 
-        searched = F.when(text.contains(detector.needs), text).otherwise("")
+        searched = F.when(any_of(map(text.contains, detector.needs)), text).otherwise("")
         found = F.transform(locate(searched, F.lit(detector.pattern)), named)
         return F.filter(found, lambda mention: mention.entity.isNotNull())
 

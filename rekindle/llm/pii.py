@@ -3,17 +3,20 @@
 Removing an address is not enough if the name beside it identifies the same person. So the corpus is used to estimate
 how strongly each term gives a protected entity away. For a word picked at random, let `p(c)` be the chance that it
 stands near a mention of entity `c`. Learning that tells `-log p(c)`, and learning that the word is term `t` tells
-`log p(c|t) / p(c)` of it. The ratio is the term's *disclosure*, which is 1 for a term that occurs nowhere else.
+`log p(c|t) / p(c)` of it. The ratio is the term's *disclosure*, which nears 1 for a term that occurs nowhere else.
 
 A term that discloses too much is replaced wherever it stands: by a broader term if that one is safe by the same
 measure, and otherwise by a mark. Copies of a passage are a single piece of evidence, so duplicated documents do not
-make their ordinary words look revealing.
+make their ordinary words look revealing. Nor are the pieces of an identifier terms: they go with the identifier.
+
+The texts are read three times: to count words and note identifiers, to find the revealing terms, and to add the spans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from rekindle.errors import ConfigError
 from rekindle.llm.documents import row_key, unused_name, whole_text, with_fields, with_results, with_text
 from rekindle.llm.identifiers import DETECTORS, WORD_CHARACTER, Detector, mentions
-from rekindle.llm.spans import let, locate, rewrite
+from rekindle.llm.spans import cut_around, let, locate, overlap_groups, rewrite
+from rekindle.operators.rows import stack
 from rekindle.operators.skew import join_lookup
 from rekindle.session import checkpoint
 
@@ -40,20 +44,22 @@ def initial(term: Column) -> Column:
 class Policy:
     """What is protected, and how much may be given away about it.
 
-    A term is near a mention within `reach` spaces of it, up to the next match of the same kind. It is revealing at a
-    disclosure of `max_disclosure` or more, if it was seen in at least `min_contexts` different passages around one
-    entity. `broaden` maps a lower-case term to a broader one, or to null if there is none.
+    A term is near a mention within `reach` spaces of it, up to the next identifier. It is revealing at a disclosure of
+    `max_disclosure` or more. `broaden` maps a lower-case term to a broader one, or to null if there is none.
+
+    Some rare word stands beside every identifier, so one sighting of a pair proves nothing, and each further one is
+    taken to be chance with the probability `coincidence`. `p(c|t)` is smoothed towards `p(c)` by the doubt that is left.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     reach: int = 8
     max_disclosure: float = 0.95
-    min_contexts: int = 3
+    coincidence: float = 0.05
     broaden: Callable[[Column], Column] = initial
 
     def __post_init__(self) -> None:
-        if not (self.detectors and self.reach >= 1 and self.min_contexts >= 1 and 0 < self.max_disclosure <= 1):
-            raise ConfigError("a policy needs a detector, a positive reach and support, and a disclosure up to 1")
+        if not (self.detectors and self.reach >= 1 and 0 < self.max_disclosure <= 1 and 0 <= self.coincidence <= 1):
+            raise ConfigError("a policy needs a detector, a positive reach, and a disclosure and a coincidence up to 1")
 
 
 DEFAULT_POLICY = Policy()
@@ -68,19 +74,67 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     return F.array_distinct(F.array_compact(both))
 
 
-def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct passages around each `entity`: their `terms`, and how many `copies` the corpus has of them."""
-    found = documents.select(F.inline(mentions(whole_text(), policy.detectors)))
-    spaces = policy.reach + 1
-    passage = F.concat(F.substring_index("before", " ", -spaces), "text", F.substring_index("after", " ", spaces))
-    distinct = found.groupBy(F.xxhash64("mark", "entity").alias("entity"), passage.alias("passage")).count()
-    terms = _with_broader(_words(F.col("passage")), policy)
-    return checkpoint(distinct.select("entity", terms.alias("terms"), F.col("count").alias("copies")))
+def _span(kind: Column, place: Column, replacement: Column) -> Column:
+    fields = {"kind": kind, "start": place.start, "end": place.end, "replacement": replacement}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _note(text: Column, policy: Policy) -> Column:
+    """A text's identifiers, or null: their `spans`, the text that they `cover`, and each entity's `passages`."""
+
+    def placed(mention: Column) -> Column:
+        entity = F.xxhash64(mention.mark, mention.entity)
+        return F.struct(mention.start.alias("start"), mention.end.alias("end"), entity.alias("entity"))
+
+    def describe(found: Column, groups: Column, pieces: Column) -> Column:
+        def around(group: Column, i: Column) -> Column:
+            before = F.substring_index(F.get(pieces, 2 * i), " ", -policy.reach - 1)
+            after = F.substring_index(F.get(pieces, 2 * i + 2), " ", policy.reach + 1)
+            passage = F.concat_ws(" ", before, after)
+            return F.struct(F.array_distinct(group.entity).alias("entities"), passage.alias("passage"))
+
+        return F.struct(
+            row_key(),
+            F.transform(found, lambda mention: _span(mention.kind, mention, mention.mark)).alias("spans"),
+            F.array_join(F.filter(pieces, lambda _, i: i % 2 == 1), " ").alias("cover"),
+            F.transform(groups, around).alias("passages"),
+        )
+
+    def of_mentions(found: Column) -> Column:
+        def of_groups(groups: Column) -> Column:
+            return let(cut_around(text, groups), lambda pieces: describe(found, groups, pieces))
+
+        return F.when(F.size(found) > 0, let(overlap_groups(F.sort_array(F.transform(found, placed))), of_groups))
+
+    return let(mentions(text, policy.detectors), of_mentions)
 
 
-def _term_counts(documents: DataFrame) -> DataFrame:
-    words = documents.select(F.explode(_words(whole_text())).alias("word"))
-    return checkpoint(words.groupBy(F.lower("word").alias("term")).agg(F.count("*").alias("total")))
+class _Census(NamedTuple):
+    """The `total` of each `term`, to be summed over its rows; and each distinct `_note` with its `copies`."""
+
+    counts: DataFrame
+    notes: DataFrame
+
+
+def _census(documents: DataFrame, policy: Policy) -> _Census:
+    """One pass gives both tables, because a text's note travels as one more word, which is null."""
+    noted = documents.select("text", F.explode(F.array(_note(whole_text(), policy))).alias("note"))
+    words = F.concat(_words(whole_text()), F.array(F.lit(None).cast("string")))
+    items = noted.select("note", F.explode(words).alias("word"))
+    counted = items.groupBy(F.lower("word").alias("term"), F.when(F.isnull("word"), F.col("note")).alias("note"))
+    stored = checkpoint(counted.agg(F.count("*").alias("total")))
+    notes = checkpoint(stored.where("note IS NOT NULL").select("note.*", F.col("total").alias("copies")))
+    covered = notes.select(F.explode(_words(F.col("cover"))).alias("word"), "copies")
+    uncounted = covered.selectExpr("lower(word) AS term", "-copies AS total")
+    return _Census(stack([stored.where("term IS NOT NULL").drop("note"), uncounted]), notes)
+
+
+def _contexts(notes: DataFrame, policy: Policy) -> DataFrame:
+    """The distinct passages around each `entity`: their `terms`, and how many `copies` the corpus has of them."""
+    passages = notes.select("copies", F.inline("passages")).withColumn("entity", F.explode("entities"))
+    distinct = passages.groupBy("entity", "passage").agg(F.sum("copies").alias("copies"))
+    terms = _with_broader(_words(F.col("passage")), policy)
+    return checkpoint(distinct.select("entity", terms.alias("terms"), "copies"))
 
 
 def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -96,21 +150,25 @@ def revealing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
     `broader` is null if there is none, or if it is revealing too.
     """
-    contexts, counts = _contexts(documents, policy), _term_counts(documents)
-    corpus_words = counts.agg(F.sum("total")).first()[0] or 1
+    return _revealing(_census(documents, policy), policy)
+
+
+def _revealing(census: _Census, policy: Policy) -> DataFrame:
+    contexts, counts = _contexts(census.notes, policy), census.counts
+    corpus_words = max(1, counts.agg(F.sum("total")).first()[0] or 0)
     sightings = contexts.select("entity", "copies", F.explode("terms").alias("term")).groupBy("entity", "term")
     near = sightings.agg(F.count("*").alias("joint"), F.sum("copies").alias("with_copies"))
-    near = checkpoint(near.where(F.col("joint") >= policy.min_contexts))
+    near = checkpoint(near.where("joint > 1"))
     forms = counts.select(F.explode(_with_broader(F.array("term"), policy)).alias("term"), "total")
     totals = checkpoint(_sieved(forms, near).groupBy("term").agg(F.sum("total").alias("total")))
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("contexts"))
-    entities = entities.where(F.col("contexts") >= policy.min_contexts)
+    entities = contexts.groupBy("entity").agg(F.count("*").alias("contexts")).where("contexts > 1")
     pairs = join_lookup(join_lookup(near, totals, ["term"], ["entity"]), entities, ["entity"], ["term"])
 
-    elsewhere = F.greatest(F.col("total") - F.col("with_copies"), F.lit(0))
-    given_term = F.col("joint") / (F.col("joint") + elsewhere)
+    joint, elsewhere = F.col("joint"), F.greatest(F.col("total") - F.col("with_copies"), F.lit(0))
     # An entity that is near most words of a tiny corpus is still taken to be worth one bit.
     prior = F.least(F.col("contexts") * 2 * policy.reach / corpus_words, F.lit(0.5))
+    doubt = F.pow(F.lit(policy.coincidence), joint - 1)
+    given_term = (1 - doubt) * joint / (joint + elsewhere) + doubt * prior
     scored = pairs.groupBy("term").agg(F.max(1 - F.log(given_term) / F.log(prior)).alias("disclosure"))
     revealing = checkpoint(scored.where(F.col("disclosure") >= policy.max_disclosure))
 
@@ -122,36 +180,30 @@ def revealing_terms(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 
 def _term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """For each `row_key` with revealing terms, its `hits`: which `word` of the text, and the `broader` term for it."""
-    words = documents.select(row_key(), whole_text().alias("text"))
+    words = documents.select(row_key(), whole_text().alias("text")).where(F.lit(not terms.isEmpty()))
     words = words.select("row_key", F.posexplode(_words(F.col("text"))).alias("word", "term"))
     suspects = checkpoint(_sieved(words.withColumn("term", F.lower("term")), terms))
     hits = join_lookup(suspects, terms, ["term"], ["row_key"]).groupBy("row_key")
     return checkpoint(hits.agg(F.sort_array(F.collect_set(F.struct("word", "broader"))).alias("hits")))
 
 
-def _spans(text: Column, hits: Column, policy: Policy) -> Column:
-    def span(kind: Column, place: Column, replacement: Column) -> Column:
-        fields = {"kind": kind, "start": place.start, "end": place.end, "replacement": replacement}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def of_mention(mention: Column) -> Column:
-        return span(mention.kind, mention, mention.mark)
-
-    def of_terms(words: Column) -> Column:
+def _term_spans(text: Column, hits: Column) -> Column:
+    def of_words(words: Column) -> Column:
         def of_hit(hit: Column) -> Column:
-            return span(F.lit("term"), F.get(words, hit.word), F.coalesce(hit.broader, F.lit(_REMOVED)))
+            return _span(F.lit("term"), F.get(words, hit.word), F.coalesce(hit.broader, F.lit(_REMOVED)))
 
         return F.transform(hits, of_hit)
 
-    terms = F.when(hits.isNotNull(), let(locate(text, F.lit(_WORD)), of_terms)).otherwise(F.array())
-    return F.concat(F.transform(mentions(text, policy.detectors), of_mention), terms)
+    return F.when(hits.isNotNull(), let(locate(text, F.lit(_WORD)), of_words)).otherwise(F.array())
 
 
 def _with_spans(documents: DataFrame, policy: Policy, name: str) -> DataFrame:
-    hits = unused_name()
-    found = _term_hits(documents, revealing_terms(documents, policy)).withColumnRenamed("hits", hits)
-    spans = F.struct(_spans(whole_text(), F.col(hits), policy).alias(name))
-    return with_fields(with_results(documents, row_key(), found, "left"), spans).drop(hits)
+    census, found = _census(documents, policy), unused_name()
+    hits = _term_hits(documents, _revealing(census, policy))
+    both = census.notes.join(hits, "row_key", "full").select("row_key", F.struct("spans", "hits").alias(found))
+    spans = F.concat(F.coalesce(F.col(found).spans, F.array()), _term_spans(whole_text(), F.col(found).hits))
+    joined = with_results(documents, row_key(), checkpoint(both), "left")
+    return with_fields(joined, F.struct(spans.alias(name))).drop(found)
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -36,18 +36,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def locate(text: Column, pattern: Column, measure: Callable[[Column], Column] = F.length) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match nothing, as spans in units of `measure`.
 
-    Each span also has the matched `text`, and what stands `before` and `after` it, up to the neighbouring matches.
+    Each span also has the matched `text`.
     """
 
     def place(found: Column, gaps: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            return F.struct(
-                (end - measure(F.get(found, i))).alias("start"),
-                end.alias("end"),
-                F.get(found, i).alias("text"),
-                F.get(gaps, i).alias("before"),
-                F.get(gaps, i + 1).alias("after"),
-            )
+            match = F.get(found, i)
+            return F.struct((end - measure(match)).alias("start"), end.alias("end"), match.alias("text"))
 
         steps = F.transform(found, lambda match, i: measure(F.get(gaps, i)) + measure(match))
         return F.transform(running(steps, operator.add), span)
@@ -77,29 +72,38 @@ def overlap_groups(spans: Column) -> Column:
     return let(spans, group)
 
 
-def rewrite(text: Column, spans: Column) -> Column:
-    """Put each span's `replacement` in its place. Overlapping spans give way together to the first and longest.
+def cut_around(text: Column, groups: Column) -> Column:
+    """The text in pieces: what stands before the first of some `overlap_groups`, what that covers, and so on.
 
     Positions are code points. The text is cut in a fixed-width encoding, where finding a position takes no search.
     """
 
+    def pieces(edges: Column, wide: Column) -> Column:
+        def piece(start: Column, i: Column) -> Column:
+            until = F.coalesce(F.get(edges, i + 1), F.shiftright(F.length(wide), 2))
+            # The decoder drops one leading byte order mark, which must not be a character of the text.
+            marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (until - start)))
+            return F.decode(marked, "UTF-32")
+
+        return F.transform(edges, piece)
+
+    bounds = F.flatten(F.transform(groups, lambda group: F.array(F.get(group, 0).start, F.array_max(group.end))))
+    edges = F.concat(F.array(F.lit(0)), bounds)
+    return let(edges, lambda bound: let(F.encode(text, "UTF-32"), lambda wide: pieces(bound, wide)))
+
+
+def rewrite(text: Column, spans: Column) -> Column:
+    """Put each span's `replacement` in its place. Overlapping spans give way together to the first and longest."""
+
     def ranked(span: Column) -> Column:
         fields = {"start": span.start, "shortness": -span.end, "end": span.end, "replacement": span.replacement}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def splice(groups: Column, wide: Column) -> Column:
-        def after(index: Column, until: Column) -> Column:
-            start = F.coalesce(F.array_max(F.get(groups, index).end), F.lit(0))
-            # The decoder drops one leading byte order mark, which must not be a character of the text.
-            piece = F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (until - start)))
-            return F.decode(piece, "UTF-32")
-
-        def through(group: Column, i: Column) -> Column:
-            return F.concat(after(i - 1, F.get(group, 0).start), F.get(group, 0).replacement)
+    def splice(groups: Column) -> Column:
+        def replaced(piece: Column, i: Column) -> Column:
+            return F.when(i % 2 == 0, piece).otherwise(F.get(F.get(groups, F.shiftright(i, 1)), 0).replacement)
 
-        tail = after(F.size(groups) - 1, F.shiftright(F.length(wide), 2))
-        return F.concat(F.array_join(F.transform(groups, through), ""), tail)
+        return F.array_join(F.transform(cut_around(text, groups), replaced), "")
 
-    groups = overlap_groups(F.sort_array(F.transform(spans, ranked)))
-    changed = let(groups, lambda bound: let(F.encode(text, "UTF-32"), lambda wide: splice(bound, wide)))
+    changed = let(overlap_groups(F.sort_array(F.transform(spans, ranked))), splice)
     return F.when(F.size(spans) > 0, changed).otherwise(text)

@@ -1,15 +1,17 @@
-"""Every address, number and name here is made up for these tests."""
+"""Every address, number, name and credential here is made up for these tests."""
 
 import hashlib
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from rekindle.llm.identifiers import DETECTORS, phrase_detector
 from rekindle.llm.pii import Policy, revealing_terms, sanitise
-from rekindle.llm.queries import personal_data_report
+from rekindle.llm.queries import personal_data_report, read_table
 from tests.llm.support import assert_no_python, cluttered, prose, tuples
 
 
@@ -79,17 +81,82 @@ def test_the_report_agrees_with_the_plain_patterns(spark, docs, sample_documents
     assert_no_python(report)
     for row, text in zip(sorted(report.collect()), texts, strict=True):
         spans, joined = plain_spans(text), list(joined_spans(text or ""))
-        assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == spans + joined
+        secrets = [f"secret:{m.start(1)}:{m.end(1)}" for m in re.finditer('"([0-9a-fA-F]{40})"', text or "")]
+        found = [span for span in row.spans.split(",") if span and not span.startswith("term")]
+        assert found == spans + joined + secrets
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in spans) for kind in PLAIN_PATTERNS]
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(docs, corpus):
     terms = {row.term: row for row in revealing_terms(docs(*corpus)).collect()}
-    corpus_words = sum(len(re.findall(r"\w+", text)) for text in corpus)
-    prior = 6 * 16 / corpus_words
+    prior = 6 * 16 / sum("@" not in word for text in corpus for word in text.split())
     assert terms["quillon"].disclosure == pytest.approx(math.log(6 / 7 / prior) / -math.log(prior))
-    assert set(terms) == {"quillon", "zq", "mail", "example"}
+    assert set(terms) == {"quillon"}
+
+
+def plain_disclosures(texts, policy):
+    """Each term's highest disclosure, for texts of single-spaced words in which addresses are the only identifiers."""
+    totals, passages, highest = Counter(), Counter(), {}
+    for words in map(str.split, texts):
+        totals.update(form for word in words if "@" not in word for form in (word, f"{word[0]}*"))
+        places = [-1, *(place for place, word in enumerate(words) if "@" in word), len(words)]
+        for previous, place, following in zip(places, places[1:], places[2:]):
+            before, after = words[previous + 1 : place][-policy.reach :], words[place + 1 : following][: policy.reach]
+            passages[words[place], tuple(before), tuple(after)] += 1
+    for entity, contexts in Counter(entity for entity, *_ in passages).items():
+        prior = min(0.5, contexts * 2 * policy.reach / (totals.total() / 2))
+        around = [(before + after, copies) for (about, before, after), copies in passages.items() if about == entity]
+        for term, total in totals.items():
+            near = [copies for words, copies in around if any(term in (word, f"{word[0]}*") for word in words)]
+            doubt = policy.coincidence ** max(0, len(near) - 1)
+            chance = (1 - doubt) * len(near) / (len(near) + max(0, total - sum(near))) + doubt * prior
+            highest[term] = max(highest.get(term, 0), math.log(chance / prior) / -math.log(prior))
+    return highest
+
+
+@pytest.mark.parametrize("coincidence", [0.0, 0.3])
+def test_all_disclosures_agree_with_plain_counting(docs, coincidence):
+    chance, vocabulary = random.Random(0), prose(0, 150).split()
+    addresses = [f"user{number}@mail.example" for number in range(5)]
+    texts = [" ".join(chance.choices(vocabulary + addresses * (number < 40), k=30)) for number in range(120)]
+    policy = Policy(reach=3, max_disclosure=0.01, coincidence=coincidence)
+    expected = {term: value for term, value in plain_disclosures(texts + texts[:9], policy).items() if value >= 0.01}
+    found = dict(revealing_terms(docs(*texts, *texts[:9]), policy).select("term", "disclosure").collect())
+    assert len(expected) > 20 and found == pytest.approx(expected)
+
+
+def test_a_name_seen_twice_goes_and_the_pieces_of_an_identifier_stay(docs):
+    hosts = [f"{prose(number, 9)} 10.240.7.9 {prose(-number, 9)}" for number in range(1, 5)]
+    named = [f"{prose(number, 9)} Ysolde Varnhagen varnhagen@mail.example {prose(number + 9, 9)}" for number in (5, 6)]
+    others = ["The trip is 240 km long.", "Mail an example.", prose(20, 500)]
+    texts = [row.text for row in sorted(sanitise(docs(*hosts, *named, *others)).collect())]
+    assert texts[:4] == [text.replace("10.240.7.9", "[IP]") for text in hosts] and texts[6:] == others
+    assert texts[4:6] == [f"{prose(number, 9)} y* v* [EMAIL] {prose(number + 9, 9)}" for number in (5, 6)]
+
+
+def test_secrets_are_replaced_and_talk_of_them_is_not(docs):
+    secrets = {
+        'token = "{}" and more': "0123456789abcdef" * 2,
+        "export DB_PASSWORD={}; run": "hunter2-hunter2",
+        '{{"apiKey": "{}", "page": 12345678}}': "made-up-and-long-enough",
+        "a digest of '{}'": "F" * 40,
+        "sign in as {} today": "AKIA" + "X" * 16,
+        "Bearer {}": "eyJ" + ".".join(["madeupmadeup"] * 3),
+        "my key:\n{}\nthanks": "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
+    }
+    harmless = ["password: required", "a token of 12345678 thanks", "total = 123456789", "token=" + " " * 100_000]
+    texts = [row.text for row in sorted(sanitise(docs(*map(str.format, *zip(*secrets.items())), *harmless)).collect())]
+    assert texts == [frame.format("[SECRET]") for frame in secrets] + harmless
+
+
+def test_no_secret_of_the_sample_survives_and_hardly_a_clean_text_changes(spark, data_root):
+    documents = read_table(spark, f"{data_root}/sf0.01", "documents")
+    before, after = (dict(table.select("doc_id", "text").collect()) for table in (documents, sanitise(documents)))
+    secret = re.compile("[0-9a-fA-F]{40}")
+    assert any(map(secret.search, before.values())) and not any(map(secret.search, after.values()))
+    changed = [after[doc_id] != text for doc_id, text in before.items() if not re.search("[0-9]", text)]
+    assert sum(changed) < 0.005 * len(changed)
 
 
 def test_a_revealing_term_is_generalised_wherever_it_stands(docs, corpus, no_broadcasts):
