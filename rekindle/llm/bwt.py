@@ -1,8 +1,8 @@
 """Burrows-Wheeler transforms of shards of strings, and their merge by interleave refinement.
 
-The merge is that of Holt and McMillan (2014). It orders the suffixes of all shards by one more symbol per pass,
-without comparing any text. The pass in which two neighbours part gives the length of their common prefix, and rows
-that have parted from both neighbours are skipped from then on, as Egidi and Manzini (2017) describe.
+The merge is that of Holt and McMillan (2014). Each pass orders the suffixes of all shards by a few more symbols, which
+it takes from the transforms alone. The pass in which two neighbours part gives the length of their common prefix, and
+rows that have parted from both neighbours are skipped from then on, as Egidi and Manzini (2017) describe.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from rekindle.llm.arrays import offsets_of, opens_run
 # A text is made of 16-bit symbols: each byte plus one, and this after every string.
 END = 0
 
+_ALPHABET = 257
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
 # Taking settled rows out costs a third of a pass, so it waits until no more than this share is left.
@@ -49,42 +50,63 @@ def transform(text: np.ndarray) -> Shard:
     return Shard(text[suffixes - 1], suffixes)
 
 
-def _dealt_by_symbol(symbols: np.ndarray) -> np.ndarray:
-    """The places of the smallest symbol in ascending order, then those of the next, and so on."""
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` without the check of bounds, which takes as long as the lookup itself."""
+    return values.take(places, mode="wrap")
+
+
+def _dealt_by_symbol(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the smallest symbol in ascending order, then those of the next, and so on; and their symbols."""
     place_bits = len(symbols).bit_length()
-    keys = symbols.astype(np.uint32 if place_bits + _SYMBOL_BITS <= 32 else np.uint64) << place_bits
+    keys = symbols.astype(np.uint32 if int(symbols.max()) << place_bits < 1 << 32 else np.int64) << place_bits
     keys |= np.arange(len(keys), dtype=keys.dtype)
     keys.sort()
-    return (keys & ((1 << place_bits) - 1)).astype(np.int64)
+    return (keys & ((1 << place_bits) - 1)).astype(np.int64, copy=False), keys >> place_bits
 
 
 def _one_symbol_longer(bwt: np.ndarray) -> np.ndarray:
     """For each row, the row of the suffix that starts one symbol earlier."""
     rows = np.empty(len(bwt), np.int64)
-    rows[_dealt_by_symbol(bwt)] = np.arange(len(bwt))
+    rows[_dealt_by_symbol(bwt)[0]] = np.arange(len(bwt))
     return rows
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the shards' rows in the order of their suffixes' first `depth` symbols.
+def _widened(transforms: Sequence[np.ndarray], step: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the `step` symbols before its suffix as one number, odd if one is an `END`; and their own row."""
+    bwt, firsts = np.concatenate(transforms).astype(np.int64), offsets_of([len(shard) for shard in transforms])
+    one_longer = np.concatenate([_one_symbol_longer(shard) + first for shard, first in zip(transforms, firsts)])
+    symbols, ended, longer = bwt.copy(), bwt == END, one_longer
+    for distance in range(1, step):
+        earlier = _at(bwt, longer)
+        ended |= earlier == END
+        symbols += earlier * _ALPHABET**distance
+        longer = _at(one_longer, longer)
+    return 2 * symbols + ended, longer
+
+
+def widest_step(rows: int, depth: int) -> int:
+    """The most symbols per pass that add up to `depth`, and that fit one sort key together with a row number."""
+    return max(step for step in range(1, 8) if depth % step == 0 and 2 * _ALPHABET**step << rows.bit_length() < 1 << 63)
+
+
+def merge(transforms: Sequence[np.ndarray], depth: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the shards' rows in the order of their suffixes' first `depth` symbols, `step` more in each pass.
 
-    Rows are numbered through the shards one after another. Returns the row at each merged place, and the length, up
-    to `depth`, of the prefix that it shares with the row before. No prefix includes an `END`.
+    Rows are numbered through the shards one after another. Returns the row at each merged place, and the length, in
+    whole steps up to `depth`, of the prefix that it shares with the row before. No prefix includes an `END`.
     """
-    symbols, firsts = np.concatenate(transforms), offsets_of([len(bwt) for bwt in transforms])
-    longer = np.concatenate([_one_symbol_longer(bwt) + first for bwt, first in zip(transforms, firsts)])
+    symbols, longer = _widened(transforms, step)
     interleave, common = np.arange(len(symbols)), np.full(len(symbols), depth)
     parted = np.zeros(len(symbols), bool)
     # The places still being read, those that their rows are written to, and which of the latter are known to open
     # a block. All three only ever shrink.
     sources, targets, opened = np.arange(len(symbols)), np.arange(len(symbols)), parted.copy()
-    for known in range(depth):
-        rows, opens_block = interleave.take(sources), parted.take(sources)
-        preceding = symbols.take(rows)
-        dealt = _dealt_by_symbol(preceding)
-        leading, block = preceding.take(dealt), np.cumsum(opens_block, dtype=np.int32).take(dealt)
-        interleave[targets] = longer.take(rows.take(dealt))
-        opens = opens_run(block) | opens_run(leading) | (leading == END)
+    for known in range(0, depth, step):
+        rows, opens_block = _at(interleave, sources), _at(parted, sources)
+        dealt, leading = _dealt_by_symbol(_at(symbols, rows))
+        block = _at(np.cumsum(opens_block, dtype=np.int32), dealt)
+        interleave[targets] = _at(longer, _at(rows, dealt))
+        opens = opens_run(block) | opens_run(leading) | (leading & 1).astype(bool)
         parting = targets.compress(opens & ~opened)
         parted[parting], common[parting], opened = True, known, opens
         unsettled = ~(opens_block & np.append(opens_block[1:], True))
@@ -106,7 +128,7 @@ def smallest_owners(text: np.ndarray, owners: np.ndarray, length: int, shard_sym
     starts = np.concatenate(([0], ends[:-1]))
     cuts = starts[opens_run(starts // shard_symbols)]
     shards = [transform(part) for part in np.split(text, cuts[1:])]
-    interleave, common = merge([shard.bwt for shard in shards], length)
+    interleave, common = merge([shard.bwt for shard in shards], length, widest_step(len(text), length))
     positions = np.concatenate([shard.suffixes + cut for shard, cut in zip(shards, cuts, strict=True)])[interleave]
     intervals, smallest = np.flatnonzero(common < length), np.empty_like(owners)
     sizes = np.diff(intervals, append=len(text))

@@ -10,8 +10,8 @@ into chunks, and the job alternates between chunks and buckets:
    first document of every window.
 4. A chunk removes the windows whose first document is an earlier one.
 
-Hashes only decide where a window is sent. Whether two windows are equal is decided on their bytes, so the result is
-exact. Between the steps, values travel as one compressed message for each pair of chunk and bucket.
+Hashes only decide where a window is sent. Whether the windows of two chunks are equal is decided by the merge alone, on
+their bytes, so the result is exact. Between the steps, values travel by `mail`.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,9 +30,9 @@ from rekindle.errors import ConfigError
 from rekindle.llm.arrays import column, group_indices, offsets_of, opens_run, ranges
 from rekindle.llm.bwt import END, smallest_owners
 from rekindle.llm.documents import dealt_evenly, document_id, in_chunks, whole_text
+from rekindle.llm.mail import MESSAGES, Mail, received
 from rekindle.llm.passages import MOST_WINDOWS, Chunk, Passages, first_copies
 
-_MESSAGES = pa.schema({"to": pa.int32(), "sender": pa.int64(), "topic": pa.string(), "records": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(_SPAN), "kept": pa.binary()})
 
@@ -50,22 +49,6 @@ def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays(fields, dtype=kind).view(np.ndarray)
 
 
-def _post(sender: int, topic: str, records: np.ndarray, addressees: np.ndarray) -> pa.Table:
-    """One message for each addressee, with its records."""
-    compress, groups = zstandard.ZstdCompressor(level=1).compress, group_indices(addressees)
-    bodies = [compress(records.take(group).tobytes()) for group in groups]
-    to = [int(addressees[group[0]]) for group in groups]
-    return pa.table([to, [sender] * len(to), [topic] * len(to), bodies], schema=_MESSAGES)
-
-
-def _open(messages: pa.Table, topic: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all messages on a topic, and the sender of each."""
-    messages, decompress = messages.filter(column(messages, "topic") == topic), zstandard.ZstdDecompressor().decompress
-    bodies = [decompress(body) for body in messages["records"].to_pylist()]
-    counts = np.array([len(body) // kind.itemsize for body in bodies], np.int64)
-    return np.frombuffer(b"".join(bodies), kind), np.repeat(column(messages, "sender"), counts)
-
-
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
@@ -109,6 +92,7 @@ class _Steps:
     crowded_above: int
     shard_bytes: int
     merge_bytes: int
+    mail: Mail
 
     @property
     def _passage(self) -> np.dtype:
@@ -120,17 +104,18 @@ class _Steps:
 
     def list_anchors(self, number: int, texts: pa.Table) -> pa.Table:
         addresses, counts = np.unique(self._addresses(Chunk(texts, self.window).passages()), return_counts=True)
-        return _post(number, "anchors", _records(_ANCHOR, addresses, counts), addresses >> 32)
+        return self.mail.post(number, "anchors", _records(_ANCHOR, addresses, counts), addresses >> 32)
 
     def find_repeated_anchors(self, number: int, messages: pa.Table) -> pa.Table:
-        listed, chunks = _open(messages, "anchors", _ANCHOR)
+        listed, chunks = received(messages, "anchors", _ANCHOR)
         places = np.unique(listed["anchor"], return_inverse=True)[1]
         totals = np.bincount(places, listed["count"])[places]
         capped = np.where(totals > self.crowded_above, self.crowded_above + 1, 2)
-        return _post(number, "anchors", _records(_ANCHOR, listed["anchor"], capped)[totals > 1], chunks[totals > 1])
+        answers = _records(_ANCHOR, listed["anchor"], capped)
+        return self.mail.post(number, "anchors", answers[totals > 1], chunks[totals > 1])
 
     def send_passages(self, number: int, texts: pa.Table, messages: pa.Table) -> pa.Table:
-        chunk, (answers, buckets) = Chunk(texts, self.window), _open(messages, "anchors", _ANCHOR)
+        chunk, (answers, buckets) = Chunk(texts, self.window), received(messages, "anchors", _ANCHOR)
         repeated, passages = buckets << 32 | answers["anchor"], chunk.passages()
         passages = passages.select(_among(self._addresses(passages), repeated))
         distinct, passage_copies = _without_copies(chunk, passages)
@@ -142,49 +127,46 @@ class _Steps:
         records = _records(self._passage, chunk.cells(sent), chunk.owners(sent.starts), sent.starts, sent.anchors)
         # The notes on copies come back unread, by way of the bucket with this chunk's number.
         notes = zip(_COPY_TOPICS, (window_copies, passage_copies), strict=True)
-        kept = [_post(number, topic, copies, np.full(len(copies), number)) for topic, copies in notes]
-        return pa.concat_tables([_post(number, "passages", records, self._addresses(sent) >> 32), *kept])
+        kept = [self.mail.post(number, topic, copies, np.full(len(copies), number)) for topic, copies in notes]
+        return pa.concat_tables([self.mail.post(number, "passages", records, self._addresses(sent) >> 32), *kept])
 
     def find_first_documents(self, number: int, messages: pa.Table) -> pa.Table:
-        received, chunks = _open(messages, "passages", self._passage)
+        sent, chunks = received(messages, "passages", self._passage)
         answers, addressees = [np.empty(0, _FIRST)], [chunks[:0]]
         # Equal windows share an anchor, so a large bucket can be indexed a few anchors at a time.
-        for part in group_indices(received["anchor"].astype(np.int64) % (1 + received.nbytes // self.merge_bytes)):
-            runs, passages = self._first_documents(received.take(part))
+        for part in group_indices(sent["anchor"].astype(np.int64) % (1 + sent.nbytes // self.merge_bytes)):
+            runs, passages = self._first_documents(sent.take(part))
             answers.append(runs)
             addressees.append(chunks[part[passages]])
-        notes = messages.filter(column(messages, "topic") != "passages").cast(_MESSAGES)
-        return pa.concat_tables([_post(number, "firsts", np.concatenate(answers), np.concatenate(addressees)), notes])
+        notes = messages.filter(column(messages, "topic") != "passages").cast(MESSAGES)
+        firsts = self.mail.post(number, "firsts", np.concatenate(answers), np.concatenate(addressees))
+        return pa.concat_tables([firsts, notes])
 
-    def _first_documents(self, received: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _first_documents(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Runs of windows that share their first document, and the number of each run's passage."""
-        cells = np.ascontiguousarray(received["cells"])
-        windows, (distinct, places) = cells[:, -1].astype(np.int64), first_copies(cells)
-        owners = received["doc_id"][distinct]
-        np.minimum.at(owners, places, np.ascontiguousarray(received["doc_id"]))
-
-        symbols, sizes = cells[distinct].astype(np.uint16) + 1, windows[distinct] + self.window
+        symbols, windows = passages["cells"].astype(np.uint16) + 1, passages["cells"][:, -1].astype(np.int64)
+        sizes = windows + self.window
         symbols[np.arange(len(sizes)), sizes - 1] = END
         text = symbols[np.arange(symbols.shape[1]) < sizes[:, None]]
-        smallest = smallest_owners(text, np.repeat(owners, sizes), self.window, self.shard_bytes)
+        smallest = smallest_owners(text, np.repeat(passages["doc_id"], sizes), self.window, self.shard_bytes)
 
-        firsts, begins = smallest[ranges(offsets_of(sizes)[places], windows)], offsets_of(windows)[:-1]
+        firsts, begins = smallest[ranges(offsets_of(sizes)[:-1], windows)], offsets_of(windows)[:-1]
         opens = opens_run(firsts)
         opens[begins] = True
         runs = np.flatnonzero(opens)
-        passages = np.searchsorted(begins, runs, side="right") - 1
-        starts = received["start"][passages] + runs - begins[passages]
-        return _records(_FIRST, starts, np.diff(runs, append=len(firsts)), firsts[runs]), passages
+        homes = np.searchsorted(begins, runs, side="right") - 1
+        starts = passages["start"][homes] + runs - begins[homes]
+        return _records(_FIRST, starts, np.diff(runs, append=len(firsts)), firsts[runs]), homes
 
     def remove_repeats(self, texts: pa.Table, messages: pa.Table) -> pa.Table:
         chunk = Chunk(texts, self.window)
         # Texts are in id order, so a window's first document becomes the position from which on it is a repeat.
         ids, repeats_from = chunk.doc_ids.drop_null().to_numpy(), np.full(chunk.size, chunk.size, np.uint32)
-        for runs in _portions(_open(messages, "firsts", _FIRST)[0]):
+        for runs in _portions(received(messages, "firsts", _FIRST)[0]):
             later_texts = chunk.offsets[np.searchsorted(ids, runs["doc_id"], side="right")]
             repeats_from[ranges(runs["start"], runs["windows"])] = np.repeat(later_texts, runs["windows"])
         for topic in _COPY_TOPICS:
-            for copies in _portions(_open(messages, topic, _COPY)[0]):
+            for copies in _portions(received(messages, topic, _COPY)[0]):
                 originals = ranges(copies["original"], copies["windows"])
                 repeats_from[ranges(copies["start"], copies["windows"])] = repeats_from[originals]
         return _cut_out(chunk, np.arange(chunk.size, dtype=np.uint32) >= repeats_from)
@@ -196,8 +178,9 @@ def remove_repeated_substrings(
     *,
     chunk_bytes: int = 6 << 20,
     shard_bytes: int = 1 << 14,
-    merge_bytes: int = 1 << 18,
+    merge_bytes: int = 1 << 16,
     crowded_above: int = 100_000,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Remove each byte under a string of `window` UTF-8 bytes that a document with a smaller `doc_id` also has.
 
@@ -207,28 +190,32 @@ def remove_repeated_substrings(
 
     A task holds about `chunk_bytes` of text, or one longer text. It merges about `merge_bytes` of passages at a time,
     from shards of `shard_bytes`. The passages of an anchor that occurs more than `crowded_above` times are spread out
-    window by window. None of these sizes changes the result.
+    window by window. With more than `fan_out` chunks, messages are relayed, which takes further shuffles but keeps
+    them large. None of these sizes changes the result.
 
     A null text is empty, and one shorter than `window` is kept whole. Rows with the same id remove nothing from each
     other. A row without an id is kept whole and removes nothing. Other columns are ignored; no rows give no rows.
     """
-    if window < 2 or crowded_above < 2 or min(chunk_bytes, shard_bytes, merge_bytes) < 1:
-        raise ConfigError("window and crowded_above must be at least 2, and the sizes at least 1")
+    if min(window, crowded_above, fan_out) < 2 or min(chunk_bytes, shard_bytes, merge_bytes) < 1:
+        raise ConfigError("window, crowded_above and fan_out must be at least 2, and the sizes at least 1")
     texts = documents.select(document_id(), whole_text().cast("binary").alias("text"))
     numbered, count = in_chunks(texts, F.length("text"), chunk_bytes, _CHUNK_ROWS)
-    steps = _Steps(window, count, crowded_above, shard_bytes, merge_bytes)
+    mail = Mail.among(count, fan_out)
+    steps = _Steps(window, count, crowded_above, shard_bytes, merge_bytes, mail)
 
     def by_addressee(rows: DataFrame) -> GroupedData:
-        return dealt_evenly(rows, "to", count).groupBy("to")
+        return dealt_evenly(rows, "to", mail.stations).groupBy("to")
 
-    def deliver(groups: GroupedData | PandasCogroupedOps, step: Callable[..., pa.Table]) -> GroupedData:
-        return by_addressee(groups.applyInArrow(step, from_arrow_schema(_MESSAGES)))
+    def deliver(groups: GroupedData | PandasCogroupedOps, step: Callable[..., pa.Table], hop: int = 1) -> GroupedData:
+        moved = by_addressee(groups.applyInArrow(step, from_arrow_schema(MESSAGES)))
+        if hop == mail.hops:
+            return moved
+        return deliver(moved, lambda to, inbox: mail.relay(to[0].as_py(), inbox, hop), hop + 1)
 
     # Three steps read the chunks, all from the same shuffle.
     chunks = by_addressee(numbered.withColumnRenamed("chunk", "to"))
     anchors = deliver(chunks, lambda to, rows: steps.list_anchors(to[0].as_py(), rows))
-    repeated = deliver(anchors, lambda to, mail: steps.find_repeated_anchors(to[0].as_py(), mail))
-    passages = deliver(chunks.cogroup(repeated), lambda to, rows, mail: steps.send_passages(to[0].as_py(), rows, mail))
-    firsts = deliver(passages, lambda to, mail: steps.find_first_documents(to[0].as_py(), mail))
-    result = from_arrow_schema(_RESULT)
-    return chunks.cogroup(firsts).applyInArrow(lambda rows, mail: steps.remove_repeats(rows, mail), result)
+    repeated = chunks.cogroup(deliver(anchors, lambda to, inbox: steps.find_repeated_anchors(to[0].as_py(), inbox)))
+    passages = deliver(repeated, lambda to, rows, inbox: steps.send_passages(to[0].as_py(), rows, inbox))
+    firsts = chunks.cogroup(deliver(passages, lambda to, inbox: steps.find_first_documents(to[0].as_py(), inbox)))
+    return firsts.applyInArrow(lambda rows, inbox: steps.remove_repeats(rows, inbox), from_arrow_schema(_RESULT))

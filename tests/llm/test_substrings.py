@@ -2,13 +2,16 @@ import os
 import random
 import re
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rekindle.llm.bwt import END, merge, transform
+from rekindle.llm.mail import Mail, received
 from rekindle.llm.queries import repeated_substring_report
 from rekindle.llm.substrings import remove_repeated_substrings
 from tests.llm.support import cluttered, prose
@@ -38,15 +41,38 @@ def removed_from(table, window, **sizes):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 22))
-def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, depth):
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 22), st.integers(1, 6))
+def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, passes, step):
+    depth = passes * step
     texts = [[symbol for string in strings for symbol in (*string.encode(), END)] for strings in shards]
     built = [transform(np.array(text, np.uint16)) for text in texts]
     prefixes = [text[at : text.index(END, at)][:depth] for text, shard in zip(texts, built) for at in shard.suffixes]
-    interleave, common = merge([shard.bwt for shard in built], depth)
+    interleave, common = merge([shard.bwt for shard in built], depth, step)
     merged = [prefixes[row] for row in interleave]
     assert sorted(interleave) == list(range(len(prefixes))) and merged == sorted(prefixes)
-    assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:]))]
+    assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) // step * step for pair in pairwise(merged))]
+
+
+def test_only_the_merge_finds_what_two_chunks_share(docs, monkeypatch):
+    table = docs(*[prose(1, 40)] * 3)
+    assert [len(row[2]) for row in removed_from(table, 50, chunk_bytes=10)] == [0, 1, 1]
+    monkeypatch.setattr("rekindle.llm.substrings.smallest_owners", lambda text, owners, *sizes: owners)
+    assert [len(row[2]) for row in removed_from(table, 50, chunk_bytes=10)] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("parties", [1, 50, 51, 2500, 170_000])
+def test_messages_per_sender_are_bounded_and_every_record_arrives(parties):
+    mail, sender = Mail.among(parties, fan_out=50), parties // 3
+    addressees = np.random.default_rng(0).integers(0, parties, 400)
+    in_transit = mail.post(sender, "numbers", addressees, addressees)
+    assert len(in_transit) <= 50
+    for hop in range(1, mail.hops):
+        stations = enumerate(in_transit["to"].to_pylist())
+        in_transit = pa.concat_tables(mail.relay(station, in_transit.slice(row, 1), hop) for row, station in stations)
+    for row, station in enumerate(in_transit["to"].to_pylist()):
+        records, senders = received(in_transit.slice(row, 1), "numbers", addressees.dtype)
+        assert records.tolist() == [station] * np.count_nonzero(addressees == station) and set(senders) == {sender}
+    assert len(in_transit) == len(set(addressees))
 
 
 def test_strings_are_judged_on_the_input_and_never_cross_documents(docs):
@@ -55,14 +81,14 @@ def test_strings_are_judged_on_the_input_and_never_cross_documents(docs):
     assert kept == [b"abcd", b"efgh", b"cdef", b"xy", b"z", b"", b"qrstqrst"]
 
 
-@pytest.mark.parametrize("window", [2, 9, 50])
-def test_tiny_chunks_shards_and_crowds_give_the_exact_result(docs, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(2, 100), (9, 2), (11, 100), (50, 4)])
+def test_tiny_chunks_shards_and_crowds_give_the_exact_result(docs, window, fan_out):
     chance = random.Random(window)
     phrases = [prose(number, chance.randint(1, 14)) for number in range(25)] + ["a" * 120, "\x00" * 70, "ab" * 45, "😀"]
     texts = ["".join(chance.choices(phrases, k=chance.randint(0, 6)))[chance.randrange(9) :] for _ in range(200)]
     rows = list(zip(chance.sample(range(-500, 500), 200), texts))
     sizes = {"chunk_bytes": 3000, "shard_bytes": 700, "merge_bytes": 20_000, "crowded_above": 25}
-    assert removed_from(docs(*rows), window, **sizes) == by_dictionary(rows, window)
+    assert removed_from(docs(*rows), window, fan_out=fan_out, **sizes) == by_dictionary(rows, window)
 
 
 def test_odd_rows(docs):
