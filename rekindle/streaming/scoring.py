@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rekindle.operators.features import FEATURE_TYPES
-from rekindle.operators.rows import stack
+from rekindle.operators.rows import computed_once, stack
 from rekindle.session import small_table
 from rekindle.sources.location import Location
 from rekindle.sources.monthly_table import MonthlyTable
@@ -30,12 +30,15 @@ class LiveScores:
         self._model, self._features, self._folder = workspace.models.load(version), workspace.features, folder
         self.table = MonthlyTable(folder / "table", keep=workspace.keep_revisions)
         # A stopped write leaves broken files, and an expired revision goes away. Neither kind is ever scored.
-        options = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true", "recursiveFileLookup": "true"}
+        options = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+        options |= {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
         months = f"{self._features.folder}/period=*"
         rows = stream_parquet(folder.spark, months, _FEATURE_SCHEMA, files_per_batch, options)
         # The period comes from the path, because Spark cannot discover partitions that do not exist yet.
         period, home = (F.regexp_extract("_metadata.file_path", ".*/period=([0-9]{6})/([^/]+)", n) for n in (1, 2))
-        self._arrivals = rows.select("*", period.alias("period"), home.alias("home"))
+        placed = rows.select("*", period.alias("period"), home.alias("home"))
+        # Under a union, the planner would restate the check for missing columns for every mix of old and new names.
+        self._arrivals = computed_once(placed, placed.columns)
 
     def _score(self, arrived: DataFrame) -> None:
         for month in self._features.months():
