@@ -134,7 +134,8 @@ def judge_snapshots(
         return Verdict(None, rejected)
 
     runs = [(group, period) for group in groups for period in periods]
-    count(runs, candidates=1)
+    # Many runs cover most of each other's fallback months anyway, so a second pass would save little.
+    count(runs, candidates=1 if len(periods) <= rules.max_months_back else rules.max_months_back + 1)
     count([(group, period) for group, period in runs if fault(group, period - 1)], rules.max_months_back + 1)
     return {run: verdict(*run) for run in runs}
 
