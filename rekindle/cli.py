@@ -21,8 +21,9 @@ from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_retraining, run_training
 from rekindle.plans.validation import run_validation
 from rekindle.scorecard.cuts import HIGH
-from rekindle.session import build_session
+from rekindle.session import build_session, share_by_default
 from rekindle.sources.files import read_hand_kept_file
+from rekindle.sources.revisions import RevisedFolder
 from rekindle.sources.schemas import SOURCE_SCHEMAS
 from rekindle.sources.workspace import Workspace
 
@@ -38,8 +39,10 @@ _COMMANDS = {
     "report": "write a version's histogram and band profiles again",
     "deliver": "deliver a scored month's files again",
     "versions": "list the published versions",
-    "validate": "check every Parquet file of a source table and report the faulty ones",
+    "validate": "check every file of a source table and report the faulty ones",
     "erase": "remove listed members from all stored and delivered output",
+    "revisions": "list the kept revisions of one month of an output, and how each differs from the current one",
+    "restore": "make a kept revision of one month of an output the current one again",
     "leftovers": "list the expired revisions and abandoned writes that can be deleted",
 }
 
@@ -67,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     parsers["backfill"].add_argument("run_dates", nargs="+", type=date.fromisoformat, help="one date for each month")
     parsers["validate"].add_argument("table", choices=SOURCE_SCHEMAS)
     parsers["erase"].add_argument("members", help="CSV or Parquet file with the column id")
+    for name in ("revisions", "restore"):
+        parsers[name].add_argument("output", help="features, scores, new_members, master or priorities")
+        parsers[name].add_argument("period", type=Month.parse, help="YYYYMM")
+    parsers["restore"].add_argument("--age", type=int, default=1, help="default: 1, the one that was replaced last")
     return parser
 
 
@@ -82,7 +89,7 @@ def _summary(scores: DataFrame) -> str:
 
 
 def _validate(table: str, config: Config, workspace: Workspace) -> None:
-    spark, report = workspace.folder.spark, workspace.reports / "validation" / table
+    spark, report = workspace.folder.spark, workspace.validation_reports / table
     source = config.files_of(spark, table)
     files = run_validation(spark, source.file, SOURCE_SCHEMAS[table], report.path, source.columns).files
     checked, faulty = files.selectExpr("count(*)", "count(fault)").first()
@@ -100,10 +107,25 @@ def _erase(members_file: str, config: Config, workspace: Workspace) -> None:
         print("the erasure is not complete until these are deleted:", *leftovers, sep="\n")
 
 
+def _stored_month(arguments: argparse.Namespace, workspace: Workspace) -> RevisedFolder:
+    if arguments.output not in workspace.monthly_outputs:
+        raise ConfigError(f"{arguments.output} is none of {', '.join(workspace.monthly_outputs)}")
+    return workspace.monthly_outputs[arguments.output].revisions(arguments.period)
+
+
+def _list_revisions(stored: RevisedFolder) -> None:
+    print(f"current: {stored.read().count()} rows")
+    for age in range(1, len(stored.head().revisions)):
+        sums = (f"coalesce(sum(greatest({sign}net_copies, 0)), 0)" for sign in "+-")
+        added, removed = stored.changes(age).selectExpr(*sums).first()
+        print(f"age {age}: {stored.read(age).count()} rows; since then {added} were added and {removed} removed")
+
+
 def _run(arguments: argparse.Namespace, config: Config) -> None:
     folder, run_date = _required(config, "workspace"), getattr(arguments, "run_date", None)
     spark = build_session()
     workspace = Workspace(spark, folder, keep_revisions=config.keep_revisions, record_reads=config.record_reads)
+    share_by_default(workspace.folder / "_scratch")
     match arguments.command:
         case "train":
             version, sources = _required(config, "version"), config.open_sources(spark)
@@ -142,6 +164,10 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
             _validate(arguments.table, config, workspace)
         case "erase":
             _erase(arguments.members, config, workspace)
+        case "revisions":
+            _list_revisions(_stored_month(arguments, workspace))
+        case "restore":
+            _stored_month(arguments, workspace).restore(arguments.age)
         case "leftovers":
             for leftover in workspace.leftovers():
                 print(leftover)

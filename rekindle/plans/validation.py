@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from rekindle.errors import MissingInputError
 from rekindle.operators.rows import stack
 from rekindle.session import small_table
-from rekindle.sources.files import Headers, decoded_name, under_own_names, write_csv
+from rekindle.sources.csv_inspection import inspect_csv, is_csv
+from rekindle.sources.files import Headers, csv_scans, decoded_name, under_own_names, write_csv
 from rekindle.sources.inspection import CheckedParquet, Finding
 from rekindle.sources.location import Location
+from rekindle.sources.revisions import current_files
 from rekindle.sources.schemas import conformed_columns
 
 _COLUMN_LISTS = ("missing_columns", "mistyped_columns", "extra_columns")
@@ -50,7 +52,7 @@ def _by_part(files: DataFrame) -> DataFrame:
 def run_validation(
     spark: SparkSession, source: str, schema: str, report_folder: str, headers: Headers | None = None
 ) -> Validation:
-    """Check every Parquet file under `source` against the declared `schema`, and write the findings as a CSV report.
+    """Check every Parquet or CSV file under `source` against the declared `schema`, and write a CSV report.
 
     A part is a file or folder right under `source`; the folder `snapshot=202601` is the part '202601'. It is accepted
     unless one of its files is unreadable, lacks a declared column, or holds one in a type that could not be converted
@@ -60,8 +62,12 @@ def run_validation(
     given = Location(spark, source)
     if not given.exists():
         raise MissingInputError(f"input {given} does not exist")
-    checked, root = CheckedParquet(given, under_own_names(schema, headers)), given.parent if given.is_file() else given
-    findings = checked.inspect(checked.all_files())
+    wanted, root = under_own_names(schema, headers), given.parent if given.is_file() else given
+    checked = CheckedParquet(given, wanted)
+    listed = current_files(spark, checked.all_files())
+    of_parquet = checked.inspect([file for file in listed if not is_csv(file)])
+    of_csv = inspect_csv(spark, [file for file in listed if is_csv(file)], wanted)
+    findings = of_parquet + of_csv
 
     def part_of(finding: Finding) -> str:
         return root.names_below(finding.file)[0].rpartition("=")[2]
@@ -73,6 +79,9 @@ def run_validation(
     write_csv(report.sortWithinPartitions(F.isnull("fault"), "file"), Location(spark, report_folder), replace=True)
 
     rejected = {part_of(finding) for finding in findings if finding.fault}
-    scans = checked.scans_of(finding for finding in findings if part_of(finding) not in rejected)
-    loaded = [scan.select(_part_of_row(root).alias("part"), *conformed_columns(scan, schema, headers)) for scan in scans]
+    scans = checked.scans_of(finding for finding in of_parquet if part_of(finding) not in rejected)
+    sound_csv = [Location(spark, unquote(finding.file)) for finding in of_csv if part_of(finding) not in rejected]
+    scans += csv_scans(sound_csv, wanted, free_text=True, label=None)
+    part = _part_of_row(root).alias("part")
+    loaded = [scan.select(part, *conformed_columns(scan, schema, headers)) for scan in scans]
     return Validation(files, _by_part(files), stack(loaded or [small_table(spark, [], f"part string, {schema}")]))

@@ -45,15 +45,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for all executors: its checkpoint folder, or else its SQL warehouse."""
-    context = spark.sparkContext
-    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
-        return folder
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
-        raise ConfigError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return warehouse
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+
+
+def _temporary_folder(parent: Location) -> str:
+    folder = parent / f"rekindle-{uuid.uuid4().hex}"
+    folder.make_temporary_folder()
+    return folder.path
+
+
+def share_by_default(parent: Location) -> None:
+    """Keep intermediate data under `parent`, which all executors must reach, unless the session names a folder."""
+    if not _named_folder(parent.spark):
+        parent.spark.sparkContext.setCheckpointDir(_temporary_folder(parent))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -66,9 +71,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named folder in shared space; it goes away when the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"rekindle-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+    if not (shared := _named_folder(spark)):
+        raise ConfigError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _temporary_folder(Location(spark, shared))
 
 
 def together(*steps: Callable[[], Any]) -> list[Any]:

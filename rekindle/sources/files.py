@@ -7,6 +7,7 @@ import io
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
@@ -27,10 +28,11 @@ REPLACED_FOLDER = "_replaced"
 
 _MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _USUAL_HEADER_BYTES = 1 << 10
+_HEADERS_AT_ONCE = 16
 _ROW_NUMBERS_PER_SHEET = 1 << 48
 
 # The dialect that spreadsheets read and write (RFC 4180), with no trimming of outer white space.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -45,7 +47,7 @@ Headers = Mapping[str, str]
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back what `write_csv` wrote: a header that differs from the schema, or a malformed row, is an error."""
     strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
-    return spark.read.schema(schema).options(**_CSV_DIALECT, **strict).csv(path)
+    return spark.read.schema(schema).options(**CSV_DIALECT, **strict).csv(path)
 
 
 def read_csv_as_text(folder: Location) -> DataFrame:
@@ -92,21 +94,28 @@ def _csv_header(part: Location) -> list[str]:
         size *= 4
 
 
+def by_header(parts: Sequence[Location]) -> dict[tuple[str, ...], list[Location]]:
+    """CSV files grouped by their headers, which are fetched side by side."""
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for part, header in zip(parts, pool.map(_csv_header, parts), strict=True):
+            layouts[tuple(header)].append(part)
+    return layouts
+
+
 def csv_scans(parts: Sequence[Location], wanted: StructType, free_text: bool, label: str | None) -> list[DataFrame]:
     """One scan for each layout of columns that the parts have. Fails, naming the part, if one lacks a column."""
-    layouts, types = defaultdict(list), {field.name.lower(): field.dataType for field in wanted}
-    for part in parts:
-        header = _csv_header(part)
-        require_columns(header, wanted.names, f"{part} of {label}" if label else part)
-        layouts[tuple(header)].append(part.path)
+    layouts, types = by_header(parts), {field.name.lower(): field.dataType for field in wanted}
+    for header, (first, *_) in layouts.items():
+        require_columns(header, wanted.names, f"{first} of {label}" if label else first)
 
     def scan(header: Sequence[str], paths: list[str]) -> DataFrame:
         # The other columns may have no name or the same one, so they are known by their place.
         names = (name if name.lower() in types else f"unused {place}" for place, name in enumerate(header))
         schema = StructType([StructField(name, types.get(name.lower(), StringType())) for name in names])
-        return parts[0].spark.read.options(**_CSV_DIALECT).csv(paths, schema, mode="FAILFAST", multiLine=free_text)
+        return parts[0].spark.read.options(**CSV_DIALECT).csv(paths, schema, mode="FAILFAST", multiLine=free_text)
 
-    return [scan(header, paths) for header, paths in layouts.items()]
+    return [scan(header, [part.path for part in alike]) for header, alike in layouts.items()]
 
 
 def read_file(
@@ -213,7 +222,7 @@ def write_parquet(rows: DataFrame, folder: Location, *, replace: bool = False) -
 def write_csv(rows: DataFrame, folder: Location, *, replace: bool = False) -> None:
     """Like `write_parquet`, but as one UTF-8 file per partition, named in partition order."""
     with replacing(folder) if replace else nullcontext(folder) as target:
-        rows.write.options(**_MARK_WHEN_FINISHED, **_CSV_DIALECT).csv(target.path)
+        rows.write.options(**_MARK_WHEN_FINISHED, **CSV_DIALECT).csv(target.path)
 
 
 def is_finished(folder: Location) -> bool:

@@ -2,11 +2,14 @@
 
 ```
 period=202607/_revision=<time>-<random>/part-….parquet    each write goes into a new folder
-              _commits/00000003.json                      the highest number lists the revisions that count
+              _commits=log/00000003.json                  the highest number lists the revisions that count
 ```
 
 A write takes effect when its small commit file appears, so wherever it stops, a reader finds all of the old rows or all
 of the new. That holds on object stores too, where renaming a folder means copying it file by file.
+
+A plain Parquet read of such a table would mix its revisions. The commit folder is named like a partition of another
+column, so that Spark refuses that read.
 """
 
 from __future__ import annotations
@@ -15,9 +18,12 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from rekindle.errors import ConcurrentWriteError, ConfigError, MissingInputError
@@ -28,6 +34,7 @@ from rekindle.sources.location import Location
 log = logging.getLogger(__name__)
 
 REVISION_COLUMN = "_revision"
+COMMIT_FOLDER = "_commits=log"
 DEFAULT_KEPT_REVISIONS = 1
 
 # Whatever tells one write from another, such as the run date and the rules that it was made with.
@@ -75,7 +82,7 @@ class RevisedFolder:
 
     def __init__(self, folder: Location, keep: int = DEFAULT_KEPT_REVISIONS):
         self.folder, self.keep = folder, keep
-        self._commits = folder / "_commits"
+        self._commits = folder / COMMIT_FOLDER
 
     def head(self) -> Commit:
         """The newest commit. It has no revisions if no write has finished."""
@@ -96,10 +103,22 @@ class RevisedFolder:
 
     def read(self, age: int = 0) -> DataFrame:
         """The current revision, or the one that was current `age` replacements ago. Fails if that has expired."""
-        kept = self.head().revisions
-        if not 0 <= age < len(kept):
-            raise MissingInputError(f"{self.folder} has no revision of age {age}: it has expired or never existed")
-        return self.rows(kept[age])
+        return self.rows(self._of_age(self.head(), age))
+
+    def changes(self, age: int = 1) -> DataFrame:
+        """Each distinct row that was added or removed since the revision of that age, with its signed `net_copies`."""
+        head = self.head()
+        old, new = self.rows(self._of_age(head, age)), self.rows(head.revisions[0])
+        both = stack([new.withColumn("_sign", F.lit(1)), old.withColumn("_sign", F.lit(-1))])
+        net = both.groupBy(*both.drop("_sign").columns).agg(F.sum("_sign").alias("_sign"))
+        return net.where("_sign != 0").withColumnRenamed("_sign", "net_copies")
+
+    def restore(self, age: int = 1) -> DataFrame:
+        """Make a kept revision the current one again, without copying a row. The one that it replaces gets age 1."""
+        head = self.head()
+        chosen = self._of_age(head, age)
+        self._publish(head, [chosen, *(revision for revision in head.revisions if revision != chosen)])
+        return self.rows(chosen)
 
     def stage(self, rows: DataFrame, origin: Origin | None = None) -> Draft:
         """Write `rows` where no reader looks until they are committed."""
@@ -127,6 +146,11 @@ class RevisedFolder:
         superseded = self.folder.parts() if head.number and PLAIN not in head.revisions else []
         return [*superseded, *self._other_than(head.revisions)]
 
+    def _of_age(self, head: Commit, age: int) -> Revision:
+        if not 0 <= age < len(head.revisions):
+            raise MissingInputError(f"{self.folder} has no revision of age {age}: it has expired or never existed")
+        return head.revisions[age]
+
     def _other_than(self, revisions: Iterable[Revision]) -> list[Location]:
         names = set(self.folder.children(f"{REVISION_COLUMN}=*")) - {revision.name for revision in revisions}
         return [self.folder / name for name in sorted(names)]
@@ -143,6 +167,19 @@ class RevisedFolder:
             log.info("%s holds %d outdated folders of earlier runs, which can be deleted", self.folder, len(remaining))
 
 
+def current_files(spark: SparkSession, files: Iterable[str]) -> list[str]:
+    """These URIs, without those of commits and of revisions that were replaced or never took effect."""
+
+    @cache
+    def counts(folder: str) -> bool:
+        home = Location(spark, unquote(folder))
+        if not home.name.startswith(f"{REVISION_COLUMN}="):
+            return home.name != COMMIT_FOLDER
+        return any(current.name == home.name for current in RevisedFolder(home.parent).head().revisions[:1])
+
+    return [file for file in files if counts(file.rpartition("/")[0])]
+
+
 class RevisedTable:
     """A table with a `RevisedFolder` named `<column>=<value>` for each value of one column."""
 

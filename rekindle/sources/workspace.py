@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rekindle.months import Month
 from rekindle.scorecard.definition import Scorecard
+from rekindle.sources.files import abandoned_in
 from rekindle.sources.location import Location
 from rekindle.sources.model_store import ModelStore, checked_version
 from rekindle.sources.monthly_table import MonthlyTable
@@ -46,6 +47,7 @@ class Workspace:
         self.issued_lists = RunTable(self.folder / "issued_lists", keep=keep_revisions)
         self.list_changes = RunTable(self.folder / "list_changes", keep=keep_revisions)
         self.reports = self.folder / "reports"
+        self.validation_reports = self.reports / "validation"
         self.models = ModelStore(self.folder / "models")
 
     @property
@@ -84,4 +86,5 @@ class Workspace:
     def leftovers(self) -> list[Location]:
         """Expired revisions and abandoned drafts, training runs included. Delete them while no job is running."""
         own = [left for table in (*self.member_tables.values(), self.source_reads) for left in table.leftovers()]
+        own += abandoned_in(self.reports) + abandoned_in(self.validation_reports)
         return own + [left for version in self.training_runs() for left in self.training(version).leftovers()]

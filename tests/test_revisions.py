@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from rekindle.analysis.quality import revision_totals
+from rekindle.cli import main
 from rekindle.errors import ConcurrentWriteError, ConfigError, MissingInputError
 from rekindle.months import Month
 from rekindle.sources import location
@@ -79,6 +80,29 @@ def test_the_set_number_of_revisions_stays_readable_and_never_moves(make, member
         MonthlyTable(folder, keep=-1)
 
 
+def test_a_kept_revision_can_be_compared_and_restored_without_a_copy(members, folder):
+    table = MonthlyTable(folder, keep=2)
+    for names in (["a", "a", None], ["a", "b"], []):
+        table.replace(JULY, members(*names))
+    stored, folders = table.revisions(JULY), revision_folders(table)
+    assert listed(stored.changes()) == [("a", -1), ("b", -1)] and stored.changes(0).isEmpty()
+    assert stored.restore(2).count() == table.read(JULY).count() == 3
+    assert [stored.read(age).count() for age in range(3)] == [3, 0, 2] and revision_folders(table) == folders
+    assert set(listed(stored.changes(2))) == {("a", 1), ("b", -1), (None, 1)}
+    with pytest.raises(MissingInputError, match="expired"):
+        stored.restore(3)
+
+
+def test_the_command_line_shows_and_undoes_a_rerun(members, folder, capsys):
+    table, where = MonthlyTable(folder / "features"), ["features", "202607", "--workspace", folder.path]
+    table.replace(JULY, members("a", "b", "c"))
+    table.replace(JULY, members("c", "d"))
+    assert main(["revisions", *where]) == main(["restore", *where]) == 0
+    assert "age 1: 3 rows; since then 1 were added and 2 removed" in capsys.readouterr().out
+    assert ids(table.read(JULY)) == ["a", "b", "c"]
+    assert main(["restore", *where, "--age", "2"]) == main(["restore", "nothing", *where[1:]]) == 1
+
+
 def test_an_abandoned_draft_is_no_revision_and_cannot_overtake_a_later_write(members, folder):
     table = MonthlyTable(folder)
     draft = table.revisions(JULY).stage(members("abandoned").drop("period"))

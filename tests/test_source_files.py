@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rekindle import Month, Sources, run_validation
 from rekindle.cli import main
@@ -176,6 +177,52 @@ def test_validation_rejects_whole_parts_and_reports_each_file(spark, plans, tmp_
     assert {file: file.read_bytes() for file in plans.rglob("*") if file.is_file()} == delivered
 
 
+def test_csv_is_validated_by_its_values_exactly_where_a_run_would_fail(spark, plans, tmp_path):
+    header, row = "id,capitalized,maturity_date,load_date\n", "1,1.50,2030-01-01,2026-07-01\n"
+    contents = {
+        "bare.csv": header,
+        "blank.csv": "",
+        "other.CSV": 'Note,LOAD_DATE,maturity_date,capitalized,id\n"two\nlines",2026-07-01,,2.25,007\n',
+        "ragged.csv": header + row + "2,1.50\n",
+        "renamed.csv": header.replace("capitalized", "value") + row,
+        "sound.csv": header + row * 2,
+        "worded.csv": header + row + "2,plenty,soon,2026-07-01\n",
+    }
+    plans.mkdir(parents=True)
+    for name, content in contents.items():
+        (plans / name).write_text(content)
+    validation = run_validation(spark, str(plans), SOURCE_SCHEMAS["member_plans"], f"{tmp_path}/report")
+    assert listed(validation.totals(["capitalized"])) == [
+        ("bare.csv", True, "", "", "", 0, None),
+        ("blank.csv", False, "capitalized,id,load_date,maturity_date", "", "", 0, None),
+        ("other.CSV", True, "", "", "Note", 1, Decimal("2.25")),
+        ("ragged.csv", False, "", "", "", 2, None),
+        ("renamed.csv", False, "capitalized", "", "value", 1, None),
+        ("sound.csv", True, "", "", "", 2, Decimal("3.00")),
+        ("worded.csv", False, "", "capitalized,maturity_date", "", 2, None),
+    ]
+    for name in ("blank.csv", "ragged.csv", "renamed.csv", "worded.csv"):
+        with pytest.raises((FaultyFileError, Py4JJavaError), match=name):
+            read_file(spark, str(plans / name), SOURCE_SCHEMAS["member_plans"]).collect()
+
+
+def test_parts_of_different_layouts_still_add_up_after_a_shuffled_join(spark, sources, plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for month, amount in ((MAY, [1]), (JUNE, pa.array([2], pa.int32())), (JULY, pa.array([4], pa.int16()))):
+        write_plans(plans / f"snapshot={month}" / "7.parquet", month, capitalized=amount)
+    members = spark.range(100).selectExpr("string(id) AS id")
+    totals = sources["member_plans"].join(members, "id", "left_semi").groupBy("id").sum("capitalized")
+    assert listed(totals) == listed(totals.join(members, "id")) == [("7", Decimal(7))]
+
+
+def test_validation_of_a_revised_source_sees_its_current_rows_only(spark, make, folder):
+    stored = MonthlyTable(folder / "plans", "snapshot")
+    for amount in (1, 2):
+        stored.replace(JULY, make.table("amount long", (amount,)))
+    validation = run_validation(spark, stored.folder.path, "amount long", f"{folder}/report")
+    assert listed(validation.totals(["amount"])) == [("202607", True, "", "", "", 1, 2)]
+
+
 def test_validation_needs_a_source_but_no_files(spark, plans, tmp_path):
     with pytest.raises(MissingInputError):
         run_validation(spark, str(plans), "id string", f"{tmp_path}/report")

@@ -6,7 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError, MissingInputError, UnsupportedFormatError, VersionExistsError
@@ -18,7 +18,7 @@ from rekindle.scorecard.bounds import Bounds
 from rekindle.scorecard.cuts import Cuts
 from rekindle.scorecard.definition import DEFAULT_SCORECARD
 from rekindle.scorecard.model import Model
-from rekindle.session import scratch_folder, together
+from rekindle.session import scratch_folder, share_by_default, together
 from rekindle.sources.database import Database
 from rekindle.sources.files import (
     read_csv,
@@ -92,7 +92,9 @@ def test_a_rerun_that_dies_while_writing_leaves_the_month_as_it_was(make, folder
         master.load(failing) if in_bulk else merge_into_master(failing, master, JULY)
     assert listed(master.read_all()) == [("202607", "1")]
     master.replace(JULY, make.table("id string", "3"))
-    assert listed(make.spark.read.parquet(folder.path), "id") == [("3",)]
+    assert listed(MonthlyTable(folder).read_all(), "id") == [("3",)]
+    with pytest.raises(SparkRuntimeException, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
+        make.spark.read.parquet(folder.path)
 
 
 def test_a_first_write_that_never_took_effect_stops_later_runs(make, folder):
@@ -232,12 +234,21 @@ def test_root_and_wildcard_paths_are_refused(spark, path):
         Location(spark, path)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    # A made-up stand-in for a cluster session that has no checkpoint folder.
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}, sparkContext=context)
+def test_a_session_must_name_its_shared_folder():
+    # A made-up stand-in for a session that has no checkpoint folder.
+    bare = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster)
+        scratch_folder(bare)
+
+
+def test_a_default_shared_folder_is_used_only_where_the_session_names_none(spark, folder, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    share_by_default(folder)
+    assert chosen == folder.children() == []
+    monkeypatch.setattr("rekindle.session._named_folder", lambda _: None)
+    share_by_default(folder)
+    assert chosen == [(folder / name).path for name in folder.children()] != []
 
 
 def test_a_failing_step_waits_for_the_others(spark):
