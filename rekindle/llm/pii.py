@@ -198,12 +198,13 @@ def _term_spans(text: Column, hits: Column) -> Column:
 
 
 def _with_spans(documents: DataFrame, policy: Policy, name: str) -> DataFrame:
+    """The few term hits are placed first, so that the join with the many identifiers has no use for the texts."""
     census, found = _census(documents, policy), unused_name()
-    hits = _term_hits(documents, _revealing(census, policy))
-    both = census.notes.join(hits, "row_key", "full").select("row_key", F.struct("spans", "hits").alias(found))
-    spans = F.concat(F.coalesce(F.col(found).spans, F.array()), _term_spans(whole_text(), F.col(found).hits))
-    joined = with_results(documents, row_key(), checkpoint(both), "left")
-    return with_fields(joined, F.struct(spans.alias(name))).drop(found)
+    hits = _term_hits(documents, _revealing(census, policy)).withColumnRenamed("hits", found)
+    of_terms = F.struct(_term_spans(whole_text(), F.col(found)).alias(name))
+    placed = with_fields(with_results(documents, row_key(), hits, "left"), of_terms)
+    joined = with_results(placed, row_key(), census.notes.select("row_key", F.col("spans").alias(found)), "left")
+    return joined.withColumn(name, F.concat(F.coalesce(found, F.array()), name)).drop(found)
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
