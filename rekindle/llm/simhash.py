@@ -15,12 +15,13 @@ from itertools import pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.errors import ConfigError
 from rekindle.llm.components import rank_by_id, spanning_links, with_leaders
 from rekindle.llm.documents import row_key, unused_name, whole_text
+from rekindle.operators.broadcasts import broadcast_if_small
 from rekindle.session import checkpoint
 
 BITS = 64
@@ -155,9 +156,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     A tie between rows with the same id, or with none, is settled by a hash of their content.
     """
-    leaders = _grouped(documents, shingle_words, max_distance).where("rank = leader")
-    key, copy = unused_name(), unused_name()
-    keys = leaders.select(F.struct(F.col("rank.id").alias("doc_id"), F.col("rank.tiebreak").alias("digest")).alias(key))
-    kept = documents.withColumn(key, row_key()).join(keys.hint("merge"), key, "left_semi")
-    same_id_and_text = Window.partitionBy(key).orderBy(F.struct("*").dropFields("text").cast("string"))
-    return kept.withColumn(copy, F.row_number().over(same_id_and_text)).where(F.col(copy) == 1).drop(key, copy)
+    key, groups = unused_name(), _grouped(documents, shingle_words, max_distance)
+    as_key = F.struct(F.col("rank.id").alias("doc_id"), F.col("rank.tiebreak").alias("digest")).alias(key)
+    # Only the keys that lose rows are joined to the texts, which stay where they are if those keys are few.
+    losing = checkpoint(groups.groupBy(as_key).agg(F.expr("count_if(rank = leader)").alias("led")).where("led != 1"))
+    keyed, repeated = documents.withColumn(key, row_key()), losing.where("led > 1").select(key)
+    kept = keyed.join(broadcast_if_small(losing.select(key)), key, "left_anti").drop(key)
+    if repeated.isEmpty():
+        return kept
+    row = F.struct("*").dropFields(key)
+    equal = keyed.join(broadcast_if_small(repeated), key, "left_semi").select(key, row.alias("row"))
+    chosen = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    return kept.union(equal.groupBy(key).agg(chosen).select("row.*"))
