@@ -71,9 +71,25 @@ def _one_symbol_longer(bwt: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _fits_key(largest: int, rows: int) -> bool:
+    """Whether a number, one more bit and a row number make one sort key."""
+    return 2 * largest << rows.bit_length() < 1 << 63
+
+
+def _doubled(symbols: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`_widened` for twice the step. Each half goes by its rank, which keeps the order in fewer bits."""
+    (dealt, ordered), ranks = _dealt_by_symbol(symbols), np.empty_like(symbols)
+    ranks[dealt] = np.cumsum(opens_run(ordered)) - 1
+    ended = (symbols | _at(symbols, longer)) & 1
+    return 2 * (_at(ranks, longer) * len(ranks) + ranks) + ended, _at(longer, longer)
+
+
 def _widened(transforms: Sequence[np.ndarray], step: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the `step` symbols before its suffix as one number, odd if one is an `END`; and their own row."""
-    bwt, firsts = np.concatenate(transforms).astype(np.int64), offsets_of([len(shard) for shard in transforms])
+    firsts = offsets_of([len(shard) for shard in transforms])
+    if not _fits_key(_ALPHABET**step, int(firsts[-1])):
+        return _doubled(*_widened(transforms, step // 2))
+    bwt = np.concatenate(transforms).astype(np.int64)
     one_longer = np.concatenate([_one_symbol_longer(shard) + first for shard, first in zip(transforms, firsts)])
     symbols, ended, longer = bwt.copy(), bwt == END, one_longer
     for distance in range(1, step):
@@ -85,8 +101,11 @@ def _widened(transforms: Sequence[np.ndarray], step: int) -> tuple[np.ndarray, n
 
 
 def widest_step(rows: int, depth: int) -> int:
-    """The most symbols per pass that add up to `depth`, and that fit one sort key together with a row number."""
-    return max(step for step in range(1, 8) if depth % step == 0 and 2 * _ALPHABET**step << rows.bit_length() < 1 << 63)
+    """The most symbols per pass that add up to `depth`, and that fit one sort key as they are or as two ranks."""
+    steps = [step for step in range(1, _SYMBOLS_PER_KEY + 1) if _fits_key(_ALPHABET**step, rows)]
+    if _fits_key(rows**2, rows):
+        steps += [2 * step for step in steps]
+    return max(step for step in steps if depth % step == 0)
 
 
 def merge(transforms: Sequence[np.ndarray], depth: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:

@@ -41,7 +41,7 @@ def removed_from(table, window, **sizes):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 22), st.integers(1, 6))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 22), st.sampled_from([1, 2, 3, 5, 8, 10]))
 def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, passes, step):
     depth = passes * step
     texts = [[symbol for string in strings for symbol in (*string.encode(), END)] for strings in shards]
