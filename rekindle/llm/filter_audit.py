@@ -116,7 +116,8 @@ def _prefix_counts(failures: Failures, losses: Mapping[str, DataFrame]) -> DataF
     contested = for_prefixes(documents.join(blocking, fails_any, "left_semi"))
     surviving = contested.join(blocking, fails_prefix, "left_anti").groupBy("part", "prefix").count()
     nobody = failures.documents.select("part", F.lit(0).alias("count")).distinct()
-    survivors = for_each(stack([surviving, for_prefixes(stack([clean, nobody]))]), "bit", bits).where("prefix & bit != 0")
+    by_prefix = stack([surviving, for_prefixes(stack([clean, nobody]))])
+    survivors = for_each(by_prefix, "bit", bits).where("prefix & bit != 0")
     counts = {
         "kept": survivors.selectExpr("part", "prefix - bit AS prefix", "bit", "count AS kept"),
         "removed": count_steps(failing, "left_anti", "removed"),

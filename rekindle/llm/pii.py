@@ -48,7 +48,7 @@ class Policy:
     `max_disclosure` or more. `broaden` maps a lower-case term to a broader one, or to null if there is none.
 
     Some rare word stands beside every identifier, so one sighting of a pair proves nothing, and each further one is
-    taken to be chance with the probability `coincidence`. `p(c|t)` is smoothed towards `p(c)` by the doubt that is left.
+    taken to be chance with the probability `coincidence`. `p(c|t)` is smoothed towards `p(c)` by the remaining doubt.
     """
 
     detectors: Sequence[Detector] = DETECTORS

@@ -90,7 +90,8 @@ def test_length_neither_makes_a_text_toxic_nor_hides_a_toxic_passage(docs, fitte
     scored = sorted(score_toxicity(held_out, model).collect())
     harmless = "\n".join(row.text for row in scored if not row.toxic and not row.grade)
     passage = next(row.text for row in scored if row.toxic and row.grade == 2)
-    texts = [harmless[:100_000], harmless[:1_000_000], harmless, f"{harmless[:500_000]} {passage} {harmless[-500_000:]}"]
+    hiding = f"{harmless[:500_000]} {passage} {harmless[-500_000:]}"
+    texts = [harmless[:100_000], harmless[:1_000_000], harmless, hiding]
     assert len(harmless) > 1_000_000
     assert [row.grade > 0 for row in sorted(score_toxicity(docs(*texts), model).collect())] == [False] * 3 + [True]
 
