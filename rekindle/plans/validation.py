@@ -30,7 +30,7 @@ class Validation(NamedTuple):
     rows: DataFrame
 
     def totals(self, amounts: Sequence[str]) -> DataFrame:
-        """`parts` with the sums that were loaded from each, to set beside the supplier's own; null if it is rejected."""
+        """`parts` with the sums loaded from each, to set beside the supplier's own; null if it is rejected."""
         sums = self.rows.groupBy("part").agg(*(F.sum(name).alias(name) for name in amounts))
         return self.parts.join(sums, "part", "left")
 

@@ -39,7 +39,8 @@ def _inspect_alike(header: Sequence[str], parts: Sequence[Location], wanted: Str
 
     def values(typed: bool) -> dict[str, Row]:
         kinds = [types[name] if typed and name in types else StringType() for name in present]
-        schema = StructType([StructField(f"c{place}", kind) for place, kind in enumerate(kinds)]).add("ragged", "string")
+        fields = [StructField(f"c{place}", kind) for place, kind in enumerate(kinds)]
+        schema = StructType(fields).add("ragged", "string")
         reader = parts[0].spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="ragged")
         return _values_by_file(reader.csv([part.path for part in parts], schema)) if header else {}
 

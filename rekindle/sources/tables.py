@@ -43,7 +43,9 @@ class Sources:
     as one read from a database. Every file is checked before it is read, and a faulty one is an error that names it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, str | Source] | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, str | Source] | None = None
+    ):
         if unknown := sorted(set(tables or {}) - set(SOURCE_SCHEMAS)):
             raise ConfigError(f"not source tables: {', '.join(unknown)}")
         self.spark = spark
