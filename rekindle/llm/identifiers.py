@@ -22,9 +22,18 @@ WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
-# A card number without spaces that has another number one space before or after it.
+# A card number that has another number one space before or after it. These parts follow its first digit.
 _LATER_CARD_DIGITS = "(?:-?[0-9]){12,18}+(?!-?[0-9])"
-_JOINED_CARD = f"[0-9](?<![0-9]-?[0-9])(?:(?<=[0-9] [0-9]){_LATER_CARD_DIGITS}|{_LATER_CARD_DIGITS}(?= [0-9]))"
+_AFTER_NUMBER = "(?<=[0-9] [0-9])"
+_UNSPACED = f"{_AFTER_NUMBER}{_LATER_CARD_DIGITS}|{_LATER_CARD_DIGITS}(?= [0-9])"
+# Cards are printed in groups of 4-4-4-4 or 4-6-5. Neighbours of four digits look like groups, and are matched too.
+_BEFORE_NUMBER = "(?=[0-9]{3}(?:(?: [0-9]{4}){3}| [0-9]{6} [0-9]{5}) [0-9])"
+_LATER_GROUPS = "[0-9]{3}(?:(?: [0-9]{4}(?!-?[0-9])){3,}+| [0-9]{6} [0-9]{5}(?!-?[0-9]))"
+_JOINED_CARD = f"[0-9](?<![0-9]-?[0-9])(?:{_UNSPACED}|(?:{_AFTER_NUMBER}|{_BEFORE_NUMBER}){_LATER_GROUPS})"
+# How the numbers of payment cards begin, and years do not.
+_CARD_ISSUER = "^(?:2[2-7]|[3-6])"
+# A card's four groups and two neighbours. A longer row of four-digit numbers is taken to be a table.
+_MOST_CARD_GROUPS = 6
 # Of a run with too many digits for a phone number, the longest start that could be one and ends with a whole number.
 _NEXT_PHONE_DIGIT = "(?:[ ().-]*+[0-9])"
 _JOINED_PHONE = rf"\+[0-9](?={_NEXT_PHONE_DIGIT}{{15}}){_NEXT_PHONE_DIGIT}{{8,14}}(?![.-]?[0-9])"
@@ -80,6 +89,18 @@ def _card_number(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.when(F.length(digits).between(13, 19) & _passes_luhn(digits), digits))
 
 
+def _joined_card_number(match: Column) -> Column:
+    """The number of a match without spaces, or the first that the printed groups of a card make among its groups."""
+
+    def among(groups: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(groups) - 3, F.lit(1)))
+        numbers = F.transform(starts, lambda start: _card_number(F.array_join(F.slice(groups, start, 4), "")))
+        issued = F.filter(numbers, lambda number: (F.size(groups) == 1) | number.rlike(_CARD_ISSUER))
+        return F.when(F.size(groups) <= _MOST_CARD_GROUPS, F.get(issued, 0))
+
+    return let(F.split(match, " "), among)
+
+
 def _phone_number(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.when(F.length(digits).between(9, 15), digits))
 
@@ -99,7 +120,7 @@ BASE_DETECTORS = (
 # A card or phone number that stands next to another number is matched together with it, and so rejected as too long.
 DETECTORS = (
     *BASE_DETECTORS,
-    Detector("joined_card", _JOINED_CARD, _card_number, mark="[CARD]"),
+    Detector("joined_card", _JOINED_CARD, _joined_card_number, mark="[CARD]"),
     Detector("joined_phone", _JOINED_PHONE, _phone_number, needs=("+",), mark="[PHONE]"),
     Detector("secret", _SECRET, _unguessable, needs=tuple("=:\"'")),
     Detector("key", _KEY, needs=tuple(_KEY_FORMATS), mark="[SECRET]"),
