@@ -8,11 +8,13 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.operators.broadcasts import broadcast_if_small
+from rekindle.operators.broadcasts import fits_broadcast
 from rekindle.operators.ordering import with_position
 from rekindle.session import shuffle_partitions
 
 _MOST_CHUNKS_PER_TASK = 16
+_ROWS_PER_SALT = 10_000
+_MOST_SALTED_KEYS = 100_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -52,11 +54,35 @@ def with_fields(documents: DataFrame, result: Column) -> DataFrame:
 
 
 def with_results(documents: DataFrame, key: Column, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of `results`, which has one row per `row_key`, replacing those of the same name."""
-    name = unused_name()
-    added = [column for column in results.columns if column != "row_key"]
-    keyed = documents.withColumn(name, key).drop(*added)
-    return keyed.join(broadcast_if_small(results).withColumnRenamed("row_key", name), name, how).drop(name)
+    """Add the columns of `results`, replacing those of the same name.
+
+    `results` has one row per `row_key`, with the number of `rows` that have that key; these two are not added. Results
+    that are measured as small are broadcast. Otherwise both sides are shuffled, and a key of many rows is salted.
+    """
+    name, answers = unused_name(), results.drop("rows")
+    keyed = documents.withColumn(name, key).drop(*answers.drop("row_key").columns)
+    lookup = results.withColumnRenamed("row_key", name)
+    if fits_broadcast(answers):
+        return keyed.join(F.broadcast(lookup.drop("rows")), name, how).drop(name)
+    return _join_counted(keyed, lookup, name, how).drop(name)
+
+
+def _join_counted(documents: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A salted join that reads `documents` only once, because `lookup` tells how many `rows` each key has.
+
+    Equal rows have nothing to be hashed by, so the salt comes from their partition. Unlike a serial number, that stays
+    the same when a lost task is run again and meets its rows in another order.
+    """
+    total, most = (count or 0 for count in lookup.agg(F.sum("rows"), F.max("rows")).first())
+    # Fewer than _MOST_SALTED_KEYS keys can each exceed this share, which bounds the broadcast below.
+    share = max(_ROWS_PER_SALT, math.ceil(total / _MOST_SALTED_KEYS))
+    if most <= share:
+        return documents.join(lookup.drop("rows"), key, how)
+    salt, salts = unused_name(), F.ceil(F.col("rows") / share)
+    crowded = F.broadcast(lookup.where(salts > 1).select(key, salts.alias(salt)))
+    salted = documents.join(crowded, key, "left").withColumn(salt, F.spark_partition_id() % F.coalesce(salt, F.lit(1)))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop("rows")
+    return salted.join(copied, [key, salt], how).drop(salt)
 
 
 def with_row_numbers(documents: DataFrame, name: str, key: Column) -> DataFrame:

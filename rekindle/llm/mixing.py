@@ -152,7 +152,8 @@ def _with_plan(documents: DataFrame, plan: DataFrame, name: str, *others: str) -
     """Add a struct of each row's own `copies` and the plan's `others`. A row that the plan lacks is dropped."""
 
     def joined(part: DataFrame, *fields: str) -> DataFrame:
-        return with_results(documents, row_key("source"), part.select("row_key", F.struct(*fields).alias(name)))
+        results = part.select("row_key", "rows", F.struct(*fields).alias(name))
+        return with_results(documents, row_key("source"), results)
 
     uniform, uneven = joined(plan.where("extra = 0"), "copies", *others), plan.where("extra > 0")
     if uneven.isEmpty():

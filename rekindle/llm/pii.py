@@ -179,12 +179,13 @@ def _revealing(census: _Census, policy: Policy) -> DataFrame:
 
 
 def _term_hits(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each `row_key` with revealing terms, its `hits`: which `word` of the text, and the `broader` term for it."""
+    """For each `row_key` with revealing terms, its `rows` and `hits`: which `word`, and the `broader` term for it."""
     words = documents.select(row_key(), whole_text().alias("text")).where(F.lit(not terms.isEmpty()))
     words = words.select("row_key", F.posexplode(_words(F.col("text"))).alias("word", "term"))
     suspects = checkpoint(_sieved(words.withColumn("term", F.lower("term")), terms))
     hits = join_lookup(suspects, terms, ["term"], ["row_key"]).groupBy("row_key")
-    return checkpoint(hits.agg(F.sort_array(F.collect_set(F.struct("word", "broader"))).alias("hits")))
+    distinct = F.sort_array(F.collect_set(F.struct("word", "broader")))
+    return checkpoint(hits.agg(distinct.alias("hits"), (F.count("*") / F.size(distinct)).cast("long").alias("rows")))
 
 
 def _term_spans(text: Column, hits: Column) -> Column:
@@ -203,7 +204,8 @@ def _with_spans(documents: DataFrame, policy: Policy, name: str) -> DataFrame:
     hits = _term_hits(documents, _revealing(census, policy)).withColumnRenamed("hits", found)
     of_terms = F.struct(_term_spans(whole_text(), F.col(found)).alias(name))
     placed = with_fields(with_results(documents, row_key(), hits, "left"), of_terms)
-    joined = with_results(placed, row_key(), census.notes.select("row_key", F.col("spans").alias(found)), "left")
+    identifiers = census.notes.select("row_key", F.col("copies").alias("rows"), F.col("spans").alias(found))
+    joined = with_results(placed, row_key(), identifiers, "left")
     return joined.withColumn(name, F.concat(F.coalesce(found, F.array()), name)).drop(found)
 
 

@@ -62,7 +62,7 @@ def _numbered_as_stored(documents: DataFrame) -> tuple[DataFrame, int]:
     if total != stored:
         raise ConfigError("rows can be numbered as stored only if none has been filtered out")
     ends = running_totals(files.withColumn("corpus", F.lit(0)), "corpus", "row_key", ["end"])
-    starts = checkpoint(ends.select("row_key", (F.col("end") - F.col("rows")).alias(first)))
+    starts = checkpoint(ends.select("row_key", "rows", (F.col("end") - F.col("rows")).alias(first)))
     placed = documents.withColumn("row_number", F.struct(origin.file_path, origin.row_index))
     numbered = with_results(placed, F.col("row_number.file_path"), starts)
     return numbered.withColumn("row_number", F.col(first) + F.col("row_number.row_index")).drop(first), total or 0
@@ -77,8 +77,8 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0, *, as_stored
 
     Shards differ by at most one row, and the first ones are the longer. Rows are numbered by `doc_id` and then by
     content, so the result depends on the rows and the `seed` only; that takes a sort. With `as_stored`, `documents`
-    must come straight from Parquet files, and are numbered by file name and place in the file. That moves no row, and
-    gives the same result for the same files however they are split among tasks.
+    must come straight from Parquet files, and are numbered by file name and place in the file. That gives the same
+    result however the files are split among tasks, and moves no row as long as the list of files fits a broadcast.
 
     Every row gets a place of its own, also if its id or text is null or it repeats another. Texts are carried
     unchanged, whatever their length. Columns with the added names are replaced, and no rows give no rows.
