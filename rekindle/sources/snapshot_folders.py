@@ -53,7 +53,7 @@ class SnapshotFolders:
         if stored.folder.children(f"{REVISION_COLUMN}=*"):
             current = next(iter(stored.head().revisions), PLAIN)
             return "parquet" if current == PLAIN else "revisions", stored.paths(current)
-        if stored.folder.children("*.[cC][sS][vV]*"):
+        if stored.folder.children("[!_.]*.[cC][sS][vV]*"):
             return "csv", stored.folder.parts()
         return "parquet", [stored.folder]
 

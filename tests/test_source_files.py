@@ -148,6 +148,13 @@ def test_months_may_be_plain_csv_or_revised_and_keep_their_revision_for_a_run(ma
     assert listed(sources.snapshots("member_plans", [JULY]), "id") == [("current",)]
 
 
+@pytest.mark.parametrize("sidecar", ["_manifest.csv", ".earlier.csv.crc"])
+def test_a_hidden_file_does_not_decide_a_months_format(sources, plans, sidecar):
+    write_plans(plans / f"snapshot={JULY}" / "a.parquet")
+    (plans / f"snapshot={JULY}" / sidecar).write_text("file,rows\na.parquet,1\n")
+    assert [row.id for row in sources.snapshots("member_plans", [JULY]).collect()] == ["a"]
+
+
 def test_a_folder_that_names_no_month_is_not_passed_over(sources, plans):
     write_plans(plans / "snapshot=2026-07" / "a.parquet")
     with pytest.raises(UnsupportedFormatError, match="2026-07"):
