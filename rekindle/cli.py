@@ -90,8 +90,8 @@ def _summary(scores: DataFrame) -> str:
 
 def _validate(table: str, config: Config, workspace: Workspace) -> None:
     spark, report = workspace.folder.spark, workspace.validation_reports / table
-    source = config.files_of(spark, table)
-    files = run_validation(spark, source.file, SOURCE_SCHEMAS[table], report.path, source.columns).files
+    source, schema = config.files_of(spark, table), SOURCE_SCHEMAS[table]
+    files = run_validation(spark, source.file, schema, report.path, source.columns, dated_by="load_date").files
     checked, faulty = files.selectExpr("count(*)", "count(fault)").first()
     if faulty:
         raise FaultyFileError(f"{faulty} of the {checked} files of {table} are faulty; {report} names them")

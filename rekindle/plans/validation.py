@@ -50,7 +50,13 @@ def _by_part(files: DataFrame) -> DataFrame:
 
 
 def run_validation(
-    spark: SparkSession, source: str, schema: str, report_folder: str, headers: Headers | None = None
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    report_folder: str,
+    headers: Headers | None = None,
+    *,
+    dated_by: str = "",
 ) -> Validation:
     """Check every Parquet or CSV file under `source` against the declared `schema`, and write a CSV report.
 
@@ -58,15 +64,18 @@ def run_validation(
     unless one of its files is unreadable, lacks a declared column, or holds one in a type that could not be converted
     faithfully. Accepted parts are loaded by column name, whatever their order or extra columns. The report has a line
     for each file, the faulty ones first. The delivered files are only read.
+
+    If `dated_by` names a date column, a file in a month folder is also faulty if that has a day of another month.
     """
     given = Location(spark, source)
     if not given.exists():
         raise MissingInputError(f"input {given} does not exist")
     wanted, root = under_own_names(schema, headers), given.parent if given.is_file() else given
-    checked = CheckedParquet(given, wanted)
+    dated_by = (headers or {}).get(dated_by, dated_by)
+    checked = CheckedParquet(given, wanted, dated_by=dated_by)
     listed = current_files(spark, checked.all_files())
     of_parquet = checked.inspect([file for file in listed if not is_csv(file)])
-    of_csv = inspect_csv(spark, [file for file in listed if is_csv(file)], wanted)
+    of_csv = inspect_csv(root, [file for file in listed if is_csv(file)], wanted, dated_by)
     findings = of_parquet + of_csv
 
     def part_of(finding: Finding) -> str:

@@ -10,12 +10,12 @@ import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rekindle.sources.files import CSV_DIALECT, by_header
-from rekindle.sources.inspection import Finding
+from rekindle.sources.inspection import Finding, stray_day
 from rekindle.sources.location import Location
 
 
@@ -24,25 +24,29 @@ def is_csv(file: str) -> bool:
     return bool(re.search(r"\.csv(\.\w+)?$", file, re.IGNORECASE))
 
 
-def _values_by_file(rows: DataFrame) -> dict[str, Row]:
-    """Each file's `rows`, and how many `known` values each of its columns has."""
-    counts = F.count("*").alias("rows"), F.array(*map(F.count, rows.columns)).alias("known")
+def _values_by_file(rows: DataFrame, dates: Sequence[str]) -> dict[str, Row]:
+    """Each file's `rows`, the `known` values in each of its columns, and the first and last `days` of its `dates`."""
+    days = F.array(*(end(name).cast("string") for name in dates for end in (F.min, F.max))).alias("days")
+    counts = F.count("*").alias("rows"), F.array(*map(F.count, rows.columns)).alias("known"), days
     return {urlsplit(row.file_path).path: row for row in rows.groupBy("_metadata.file_path").agg(*counts).collect()}
 
 
-def _inspect_alike(header: Sequence[str], parts: Sequence[Location], wanted: StructType) -> Iterator[Finding]:
+def _inspect_alike(
+    root: Location, header: Sequence[str], parts: Sequence[Location], wanted: StructType, dated_by: str
+) -> Iterator[Finding]:
     """The findings for files that share a header."""
     types, present = {field.name.lower(): field.dataType for field in wanted}, [name.lower() for name in header]
     places = {name: present.index(name.lower()) for name in wanted.names if name.lower() in present}
     missing = tuple(sorted(set(wanted.names) - set(places)))
     extra = tuple(sorted(name for name in header if name.lower() not in types))
+    dates = [f"c{places[dated_by]}"] if dated_by in places else []
 
     def values(typed: bool) -> dict[str, Row]:
         kinds = [types[name] if typed and name in types else StringType() for name in present]
         fields = [StructField(f"c{place}", kind) for place, kind in enumerate(kinds)]
         schema = StructType(fields).add("ragged", "string")
-        reader = parts[0].spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="ragged")
-        return _values_by_file(reader.csv([part.path for part in parts], schema)) if header else {}
+        reader = root.spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="ragged")
+        return _values_by_file(reader.csv([part.path for part in parts], schema), dates) if header else {}
 
     as_text, as_declared = values(typed=False), values(typed=True)
     for part in parts:
@@ -52,12 +56,14 @@ def _inspect_alike(header: Sequence[str], parts: Sequence[Location], wanted: Str
         parsed, ragged = as_declared[part.encoded_path].known, text.known[-1]
         mistyped = tuple(sorted(name for name, place in places.items() if parsed[place] < text.known[place]))
         problem = f"{ragged} of its rows do not match its header" if ragged else None
-        yield Finding(part.path, text.rows, problem, missing, mistyped, extra, tuple((name, "text") for name in places))
+        layout = tuple((name, "text") for name in places)
+        stray = stray_day(root, part.encoded_path, as_declared[part.encoded_path].days)
+        yield Finding(part.path, text.rows, problem, missing, mistyped, extra, layout, stray)
 
 
-def inspect_csv(spark: SparkSession, files: Sequence[str], wanted: StructType) -> list[Finding]:
-    """The finding for each of these files, which are named by URIs as `DataFrame.inputFiles` gives them."""
+def inspect_csv(root: Location, files: Sequence[str], wanted: StructType, dated_by: str = "") -> list[Finding]:
+    """The finding for each of these files under `root`, which are named by URIs as `DataFrame.inputFiles` gives them."""
     uris = {unquote(file): file for file in files}
-    layouts = by_header([Location(spark, path) for path in uris])
-    findings = (finding for header, parts in layouts.items() for finding in _inspect_alike(header, parts, wanted))
+    layouts = by_header([Location(root.spark, path) for path in uris])
+    findings = (finding for alike in layouts.items() for finding in _inspect_alike(root, *alike, wanted, dated_by))
     return [finding._replace(file=uris[finding.file]) for finding in findings]

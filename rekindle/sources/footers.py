@@ -16,6 +16,7 @@ from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
@@ -39,11 +40,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Footer(NamedTuple):
-    """A file's rows and its `columns`, a JSON object of Spark's type names; or the `problem` that hides them."""
+    """A file's rows and its `columns`, a JSON object of Spark's type names; or the `problem` that hides them.
+
+    `dates` is a JSON object with the first and last day of each date column, as far as the file's statistics tell.
+    """
 
     row_count: int | None
     columns: str | None
     problem: str | None = None
+    dates: str = "{}"
 
 
 def _type_name(kind: pa.DataType) -> str:
@@ -56,10 +61,21 @@ def _type_name(kind: pa.DataType) -> str:
         return str(kind)
 
 
+def _date_ranges(metadata: pq.FileMetaData) -> dict[str, list[str]]:
+    def first_and_last(place: int) -> list[str]:
+        groups = (metadata.row_group(number).column(place).statistics for number in range(metadata.num_row_groups))
+        days = sorted(day for group in groups if group and group.has_min_max for day in (group.min_raw, group.max_raw))
+        return [str(np.datetime64(day, "D")) for day in days[:1] + days[-1:]]
+
+    leaves = enumerate(metadata.schema)
+    return {leaf.path.lower(): first_and_last(place) for place, leaf in leaves if leaf.logical_type.type == "DATE"}
+
+
 def _describe(metadata: pq.FileMetaData) -> Footer:
     types = {field.name: _type_name(field.type) for field in metadata.schema.to_arrow_schema()}
     instants = {leaf.path: "timestamp" for leaf in metadata.schema if leaf.physical_type == "INT96"}
-    return Footer(metadata.num_rows, json.dumps({name: instants.get(name, kind) for name, kind in types.items()}))
+    columns = {name: instants.get(name, kind) for name, kind in types.items()}
+    return Footer(metadata.num_rows, json.dumps(columns), dates=json.dumps(_date_ranges(metadata)))
 
 
 def _fetch(file: Location) -> Footer:
@@ -84,9 +100,10 @@ def _fetch_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for file in files:
                 with suppress(pa.ArrowInvalid):
                     path = unquote(file).removeprefix(unquote(files[0]).removesuffix(first))
-                    found.append((file, *_describe(pq.read_metadata(path, filesystem=system))[:2]))
+                    footer = _describe(pq.read_metadata(path, filesystem=system))
+                    found.append((file, footer.row_count, footer.columns, footer.dates))
         if found:
-            yield pa.record_batch(list(map(pa.array, zip(*found, strict=True))), ["file", "row_count", "columns"])
+            yield pa.record_batch(list(map(pa.array, zip(*found, strict=True))), ["file", "rows", "columns", "dates"])
 
 
 def read_footers(spark: SparkSession, files: Sequence[str]) -> dict[str, Footer]:
@@ -94,8 +111,8 @@ def read_footers(spark: SparkSession, files: Sequence[str]) -> dict[str, Footer]
     footers = {}
     if len(files) > FILES_PER_TASK:
         listing = small_table(spark, zip(files), "file string").repartition(len(files) // FILES_PER_TASK + 1)
-        fetched = listing.mapInArrow(_fetch_in_task, "file string, row_count long, columns string")
-        footers = {file: Footer(rows, sys.intern(columns)) for file, rows, columns in fetched.collect()}
+        fetched = listing.mapInArrow(_fetch_in_task, "file string, rows long, columns string, dates string").collect()
+        footers = {file: Footer(rows, sys.intern(columns), dates=dates) for file, rows, columns, dates in fetched}
     others = [file for file in files if file not in footers]
     with ThreadPoolExecutor(_THREADS) as pool:
         footers.update(zip(others, pool.map(_fetch, (Location(spark, unquote(file)) for file in others)), strict=True))

@@ -22,6 +22,9 @@ from rekindle.sources.footers import Footer, read_footers
 from rekindle.sources.location import Location
 from rekindle.sources.schemas import can_conform
 
+SNAPSHOT_COLUMN = "snapshot"
+STRAY_FAULT = "has a row of %s in the folder of another month"
+
 _MOST_FILES_NAMED = 10
 
 # The name and type of each declared column.
@@ -38,6 +41,7 @@ class Finding(NamedTuple):
     mistyped: tuple[str, ...] = ()
     extra: tuple[str, ...] = ()
     layout: Layout = ()
+    stray_day: str | None = None
 
     @property
     def fault(self) -> str | None:
@@ -47,10 +51,22 @@ class Finding(NamedTuple):
             self.problem and f"cannot be read, because {self.problem}",
             self.missing and f"lacks the columns {', '.join(self.missing)}",
             self.mistyped and f"holds {mistyped}",
+            self.stray_day and STRAY_FAULT % self.stray_day,
         )
         return " and ".join(filter(None, faults)) or None
 
 
+def stray_day(root: Location, file: str, days: Iterable[str | None]) -> str | None:
+    """The first of a file's ISO `days` that is not in the month of its folder under `root`, if that names a month.
+
+    A read of the day's own month never opens that folder, so it would miss the row without a sign.
+    """
+    column, _, month = next(iter(root.names_below(file)[:-1]), "").partition("=")
+    if column != SNAPSHOT_COLUMN:
+        return None
+    return next((day for day in days if day and day[:-3].replace("-", "") != month), None)
+
+
 @lru_cache(maxsize=256)
 def _compare(columns: str, in_path: frozenset[str], declared: Layout) -> dict[str, tuple]:
     """Names match in any case, as they do for Spark. A column that folder names give has the declared type."""
@@ -68,10 +84,13 @@ def _compare(columns: str, in_path: frozenset[str], declared: Layout) -> dict[st
 
 
 class CheckedParquet:
-    """The Parquet files under `root`, of which the `wanted` columns are needed. Each footer is fetched once."""
+    """The Parquet files under `root`, of which the `wanted` columns are needed. Each footer is fetched once.
+
+    In a month folder, the date column `dated_by` must stay within that month.
+    """
 
-    def __init__(self, root: Location, wanted: StructType, label: str | None = None):
-        self.root, self.label = root, label or root.path
+    def __init__(self, root: Location, wanted: StructType, label: str | None = None, dated_by: str = ""):
+        self.root, self.label, self._dated_by = root, label or root.path, dated_by.lower()
         self._declared = tuple((field.name, field.dataType.simpleString()) for field in wanted)
         self._footers: dict[str, Footer] = {}
 
@@ -89,12 +108,13 @@ class CheckedParquet:
         self._footers |= read_footers(self.root.spark, [file for file in files if file not in self._footers])
 
         def finding(file: str) -> Finding:
-            row_count, columns, problem = self._footers[file]
+            row_count, columns, problem, dates = self._footers[file]
             if problem:
                 return Finding(file, row_count, problem)
             folders = self.root.names_below(file)[:-1]
             in_path = frozenset(name.partition("=")[0].lower() for name in folders if "=" in name)
-            return Finding(file, row_count, **_compare(columns, in_path, self._declared))
+            stray = stray_day(self.root, file, json.loads(dates).get(self._dated_by, ()))
+            return Finding(file, row_count, stray_day=stray, **_compare(columns, in_path, self._declared))
 
         return [finding(file) for file in files]
 

@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.errors import UnsupportedFormatError
+from rekindle.functions.calendar import period_of
 from rekindle.months import PERIOD_PATTERN, Month
 from rekindle.operators.rows import stack
 from rekindle.session import small_table
-from rekindle.sources.files import Headers, csv_scans, under_own_names
-from rekindle.sources.inspection import CheckedParquet
+from rekindle.sources.files import Headers, csv_scans, decoded_name, under_own_names
+from rekindle.sources.inspection import SNAPSHOT_COLUMN, STRAY_FAULT, CheckedParquet
 from rekindle.sources.location import Location
-from rekindle.sources.revisions import PLAIN, REVISION_COLUMN, RevisedTable
+from rekindle.sources.revisions import PLAIN, REVISION_COLUMN, RevisedTable, Revision
 from rekindle.sources.schemas import conform
 
-SNAPSHOT_COLUMN = "snapshot"
-
 # Where Spark puts rows whose partition value is null. They have no load date, and so belong to no snapshot.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -29,19 +28,28 @@ def has_snapshot_folders(folder: Location) -> bool:
     return bool(folder.children(f"{SNAPSHOT_COLUMN}=*"))
 
 
+def _refusing_strays(scan: DataFrame, dated_by: str) -> DataFrame:
+    """CSV has no footer that tells its dates, so each one is compared with its folder's month as it is read."""
+    day, file = scan[f"`{dated_by}`"], F.col("_metadata.file_path")
+    stray = F.contains(file, F.concat(F.lit(f"/{SNAPSHOT_COLUMN}="), period_of(day), F.lit("/"))).eqNullSafe(False)
+    fault = F.format_string(f"a source {STRAY_FAULT}, in %s", day.cast("string"), decoded_name(file))
+    return scan.withColumn(dated_by, F.when(stray, F.raise_error(fault)).otherwise(day))
+
+
 class SnapshotFolders:
     """A source whose rows lie in `snapshot=YYYYMM` folders, named after the month of their `load_date`.
 
-    A folder holds Parquet or CSV files, or the revisions of a `MonthlyTable`. In that case the revision that is current
-    when the month is first read stays in use, so a reload cannot come between a run's completeness check and its
-    extraction.
+    A folder holds Parquet or CSV files, or the revisions of a `MonthlyTable`. Whichever is current when the month
+    is first read stays in use, so a new revision cannot come between a run's completeness check and its extraction.
+    A file with a `load_date` of another month is faulty; in Parquet, that is told by the statistics of a date column.
     """
 
     def __init__(self, folder: Location, schema: str, headers: Headers, free_text: bool, label: str):
         self._table, self._schema, self._headers = RevisedTable(folder, SNAPSHOT_COLUMN), schema, headers
-        self._free_text, self._label = free_text, label
-        self._parquet = CheckedParquet(folder, under_own_names(f"{schema}, {SNAPSHOT_COLUMN} string", headers), label)
-        self._found: dict[Month, tuple[str, list[Location]]] = {}
+        self._free_text, self._label, self._dated_by = free_text, label, headers.get("load_date", "load_date")
+        wanted = under_own_names(f"{schema}, {SNAPSHOT_COLUMN} string", headers)
+        self._parquet = CheckedParquet(folder, wanted, label, self._dated_by)
+        self._in_use: dict[Month, Revision] = {}
         names = [name for name in self._table.started() if name != _NO_MONTH]
         if odd := [name for name in names if not re.fullmatch(PERIOD_PATTERN, name)]:
             raise UnsupportedFormatError(f"{folder}/{SNAPSHOT_COLUMN}={odd[0]} is not named for a month, as YYYYMM")
@@ -50,21 +58,23 @@ class SnapshotFolders:
     def _locate(self, month: Month) -> tuple[str, list[Location]]:
         """How a month is kept, and what to scan for it. Only months that are kept alike can share a scan."""
         stored = self._table.revisions(month)
-        if stored.folder.children(f"{REVISION_COLUMN}=*"):
-            current = next(iter(stored.head().revisions), PLAIN)
-            return "parquet" if current == PLAIN else "revisions", stored.paths(current)
+        if month not in self._in_use:
+            self._in_use.setdefault(month, next(iter(stored.head().revisions), PLAIN))
+        if self._in_use[month] != PLAIN:
+            return "revisions", stored.paths(self._in_use[month])
         if stored.folder.children("[!_.]*.[cC][sS][vV]*"):
             return "csv", stored.folder.parts()
-        return "parquet", [stored.folder]
+        return "parquet", stored.folder.parts() if stored.folder.children(f"{REVISION_COLUMN}=*") else [stored.folder]
 
     def read(self, months: Iterable[Month]) -> DataFrame:
         """The declared columns of these months. One without a folder is empty; a faulty file in one is an error."""
         present, kept_as = sorted(set(months).intersection(self.months)), defaultdict(list)
         for month in present:
-            kind, paths = self._found.get(month) or self._found.setdefault(month, self._locate(month))
+            kind, paths = self._locate(month)
             kept_as[kind] += paths
         wanted = under_own_names(self._schema, self._headers)
-        scans = csv_scans(kept_as.pop("csv", []), wanted, self._free_text, self._label)
+        of_csv = csv_scans(kept_as.pop("csv", []), wanted, self._free_text, self._label)
+        scans = [_refusing_strays(scan, self._dated_by) for scan in of_csv]
         in_months = F.col(SNAPSHOT_COLUMN).isin([str(month) for month in present])
         scans += [scan.where(in_months) for paths in kept_as.values() if paths for scan in self._parquet.scans(paths)]
         if not scans:

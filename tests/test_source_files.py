@@ -6,9 +6,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from rekindle import Month, Sources, run_validation
 from rekindle.cli import main
@@ -16,6 +18,7 @@ from rekindle.errors import FaultyFileError, MissingInputError, UnsupportedForma
 from rekindle.functions.calendar import period_of
 from rekindle.sources import footers
 from rekindle.sources.files import read_file
+from rekindle.sources.location import Location
 from rekindle.sources.monthly_table import MonthlyTable
 from rekindle.sources.schemas import SOURCE_SCHEMAS, can_conform
 from tests.builders import listed
@@ -155,6 +158,44 @@ def test_a_hidden_file_does_not_decide_a_months_format(sources, plans, sidecar):
     assert [row.id for row in sources.snapshots("member_plans", [JULY]).collect()] == ["a"]
 
 
+def write_dated_plans(file: Path, *days: date | None) -> None:
+    """A plan for each of these load dates, as CSV or as Parquet with a row group for each."""
+    blank = pa.nulls(len(days))
+    table = pa.table({"id": [file.stem] * len(days), "capitalized": blank, "maturity_date": blank})
+    table = table.append_column("load_date", pa.array(days, pa.date32()))
+    file.parent.mkdir(parents=True, exist_ok=True)
+    arrow_csv.write_csv(table, file) if file.suffix == ".csv" else pq.write_table(table, file, row_group_size=1)
+
+
+@pytest.mark.parametrize("extension", ["parquet", "csv"])
+def test_a_delivered_month_stays_whole_while_it_is_being_replaced(spark, make, sources, plans, extension):
+    def seen_by(run: Sources) -> list[tuple]:
+        return listed(run.snapshots("member_plans", [JULY]), "id")
+
+    write_dated_plans(plans / f"snapshot={JULY}" / f"old.{extension}", JULY.first_day)
+    assert seen_by(sources) == [("old",)]
+    stored = MonthlyTable(Location(spark, str(plans)), "snapshot").revisions(JULY)
+    draft = stored.stage(make.source("member_plans", {"id": "new", "load_date": JULY.first_day}))
+    assert seen_by(Sources(spark, str(plans.parent))) == seen_by(sources) == [("old",)]
+    stored.commit(draft)
+    assert (seen_by(sources), seen_by(Sources(spark, str(plans.parent)))) == ([("old",)], [("new",)])
+
+
+@pytest.mark.parametrize("extension", ["parquet", "csv"])
+@pytest.mark.parametrize("stray", [date(2026, 6, 30), date(2026, 8, 1)])
+def test_a_row_in_the_folder_of_another_month_stops_the_run(spark, sources, plans, tmp_path, extension, stray):
+    july = plans / f"snapshot={JULY}"
+    write_dated_plans(july / f"sound.{extension}", JULY.first_day, None, date(2026, 7, 31))
+    assert Sources(spark, str(plans.parent)).snapshots("member_plans", [JULY]).count() == 2
+    write_dated_plans(july / f"stray.{extension}", JULY.first_day, stray, JULY.first_day)
+    with pytest.raises((FaultyFileError, PySparkException), match=f"{stray}.*stray.{extension}"):
+        sources.snapshots("member_plans", [JULY]).count()
+    report = f"{tmp_path}/report"
+    files = run_validation(spark, str(plans), SOURCE_SCHEMAS["member_plans"], report, dated_by="load_date").files
+    ((file, fault),) = listed(files.where("fault IS NOT NULL"), "file", "fault")
+    assert Path(file).stem == "stray" and str(stray) in fault
+
+
 def test_a_folder_that_names_no_month_is_not_passed_over(sources, plans):
     write_plans(plans / "snapshot=2026-07" / "a.parquet")
     with pytest.raises(UnsupportedFormatError, match="2026-07"):
