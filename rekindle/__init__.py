@@ -5,6 +5,7 @@ from rekindle.operators.features import compute_features
 from rekindle.plans.delivery import run_delivery
 from rekindle.plans.erasure import run_erasure
 from rekindle.plans.extraction import run_extraction, run_feature_build
+from rekindle.plans.loading import run_source_load
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_retraining, run_training
@@ -34,6 +35,7 @@ __all__ = [
     "run_reports",
     "run_retraining",
     "run_scoring",
+    "run_source_load",
     "run_training",
     "run_validation",
 ]

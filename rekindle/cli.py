@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rekindle.config import Config, load_config
 from rekindle.errors import ConfigError, FaultyFileError, RekindleError
@@ -16,6 +16,7 @@ from rekindle.months import Month
 from rekindle.plans.delivery import run_delivery
 from rekindle.plans.erasure import run_erasure
 from rekindle.plans.extraction import run_extraction, run_feature_build
+from rekindle.plans.loading import run_source_load, source_store
 from rekindle.plans.reports import run_reports
 from rekindle.plans.scoring import run_backfill, run_scoring
 from rekindle.plans.training import run_retraining, run_training
@@ -23,8 +24,10 @@ from rekindle.plans.validation import run_validation
 from rekindle.scorecard.cuts import HIGH
 from rekindle.session import build_session, share_by_default
 from rekindle.sources.files import read_hand_kept_file
-from rekindle.sources.revisions import RevisedFolder
-from rekindle.sources.schemas import SOURCE_SCHEMAS
+from rekindle.sources.inspection import SNAPSHOT_COLUMN
+from rekindle.sources.location import Location
+from rekindle.sources.revisions import RevisedFolder, RevisedTable
+from rekindle.sources.schemas import SNAPSHOT_TABLES, SOURCE_SCHEMAS
 from rekindle.sources.workspace import Workspace
 
 log = logging.getLogger("rekindle")
@@ -40,6 +43,7 @@ _COMMANDS = {
     "deliver": "deliver a scored month's files again",
     "versions": "list the published versions",
     "validate": "check every file of a source table and report the faulty ones",
+    "load": "check a delivery of a source table and make it the content of its months in the sources folder",
     "erase": "remove listed members from all stored and delivered output",
     "revisions": "list the kept revisions of one month of an output, and how each differs from the current one",
     "restore": "make a kept revision of one month of an output the current one again",
@@ -69,9 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     parsers["retrain"].add_argument("--features-of", metavar="VERSION", help="use that version's training features")
     parsers["backfill"].add_argument("run_dates", nargs="+", type=date.fromisoformat, help="one date for each month")
     parsers["validate"].add_argument("table", choices=SOURCE_SCHEMAS)
+    parsers["load"].add_argument("table", choices=SNAPSHOT_TABLES)
+    parsers["load"].add_argument("files", help="Parquet or CSV file, or a folder of them")
+    parsers["load"].add_argument("--force", action="store_true", help="replace months even with far fewer rows")
     parsers["erase"].add_argument("members", help="CSV or Parquet file with the column id")
     for name in ("revisions", "restore"):
-        parsers[name].add_argument("output", help="features, scores, new_members, master or priorities")
+        parsers[name].add_argument("output", help="features, scores, new_members, master, priorities or a source")
         parsers[name].add_argument("period", type=Month.parse, help="YYYYMM")
     parsers["restore"].add_argument("--age", type=int, default=1, help="default: 1, the one that was replaced last")
     return parser
@@ -98,6 +105,19 @@ def _validate(table: str, config: Config, workspace: Workspace) -> None:
     print(f"all {checked} files of {table} can be loaded")
 
 
+def _load(arguments: argparse.Namespace, config: Config, spark: SparkSession) -> None:
+    options = {"keep_revisions": config.keep_revisions, "rules": config.rules, "force": arguments.force}
+    loaded = run_source_load(spark, arguments.table, arguments.files, _required(config, "sources"), **options)
+    for snapshot, rows in loaded.collect():
+        print(f"{arguments.table} {snapshot}: {rows} rows")
+
+
+def _leftovers(config: Config, workspace: Workspace) -> list[Location]:
+    folders = [Location(workspace.folder.spark, config.sources) / table for table in SNAPSHOT_TABLES if config.sources]
+    of_sources = (left for folder in folders for left in RevisedTable(folder, SNAPSHOT_COLUMN).leftovers())
+    return [*workspace.leftovers(), *of_sources]
+
+
 def _erase(members_file: str, config: Config, workspace: Workspace) -> None:
     members = read_hand_kept_file(workspace.folder.spark, members_file, "id string")
     report, leftovers = run_erasure(workspace, members, delivery_folder=config.delivery)
@@ -107,9 +127,12 @@ def _erase(members_file: str, config: Config, workspace: Workspace) -> None:
         print("the erasure is not complete until these are deleted:", *leftovers, sep="\n")
 
 
-def _stored_month(arguments: argparse.Namespace, workspace: Workspace) -> RevisedFolder:
+def _stored_month(arguments: argparse.Namespace, config: Config, workspace: Workspace) -> RevisedFolder:
+    if arguments.output in SNAPSHOT_TABLES:
+        sources = Location(workspace.folder.spark, _required(config, "sources"))
+        return source_store(sources, arguments.output).revisions(arguments.period)
     if arguments.output not in workspace.monthly_outputs:
-        raise ConfigError(f"{arguments.output} is none of {', '.join(workspace.monthly_outputs)}")
+        raise ConfigError(f"{arguments.output} is none of {', '.join([*workspace.monthly_outputs, *SNAPSHOT_TABLES])}")
     return workspace.monthly_outputs[arguments.output].revisions(arguments.period)
 
 
@@ -162,14 +185,16 @@ def _run(arguments: argparse.Namespace, config: Config) -> None:
                 print(f"{model.version}: trained on {model.trained_period}, cuts at {cuts.low:g} and {cuts.high:g}")
         case "validate":
             _validate(arguments.table, config, workspace)
+        case "load":
+            _load(arguments, config, spark)
         case "erase":
             _erase(arguments.members, config, workspace)
         case "revisions":
-            _list_revisions(_stored_month(arguments, workspace))
+            _list_revisions(_stored_month(arguments, config, workspace))
         case "restore":
-            _stored_month(arguments, workspace).restore(arguments.age)
+            _stored_month(arguments, config, workspace).restore(arguments.age)
         case "leftovers":
-            for leftover in workspace.leftovers():
+            for leftover in _leftovers(config, workspace):
                 print(leftover)
 
 

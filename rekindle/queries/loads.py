@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.analysis.quality import audit_loads, repeated_members, source_coverage
-from rekindle.functions.calendar import period_text
+from rekindle.functions.calendar import period_of, period_text
 from rekindle.months import Month
 from rekindle.operators.population import inactive_members
 from rekindle.operators.rows import stack_named
@@ -18,9 +20,12 @@ from rekindle.operators.snapshots import (
     judge_snapshots,
     newest_complete,
 )
+from rekindle.plans.loading import run_source_load
 from rekindle.queries.schedule import JUNE, SEPTEMBER
-from rekindle.session import checkpoint, small_table
-from rekindle.sources.tables import Sources
+from rekindle.session import checkpoint, scratch_folder, small_table, together
+from rekindle.sources.location import Location
+from rekindle.sources.schemas import SNAPSHOT_TABLES
+from rekindle.sources.tables import Sources, source_path
 
 _JUNE_TO_NOVEMBER = Month.of(JUNE).through(Month.of(SEPTEMBER) + 2)
 
@@ -86,3 +91,13 @@ def population_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     population = checkpoint(inactive_members(sources["member_status"], sources["lookups"], [SEPTEMBER]).select("id"))
     return source_coverage({name: sources[name] for name in (*GATED_TABLES, "segments", "member_plans")}, population)
+
+
+def source_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every table with a load date into month folders, and count the rows and members that runs find in each."""
+    delivered, lake = Location(spark, data_dir), scratch_folder(spark)
+    together(*(partial(run_source_load, spark, name, source_path(delivered, name), lake) for name in SNAPSHOT_TABLES))
+    loaded = Sources(spark, lake)
+    rows = stack_named({name: loaded[name].select("id", "load_date") for name in SNAPSHOT_TABLES}, "source_table")
+    counts = F.count("*").alias("row_count"), F.count_distinct("id").alias("members")
+    return rows.groupBy("source_table", period_of("load_date").alias("snapshot")).agg(*counts)

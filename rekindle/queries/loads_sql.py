@@ -10,6 +10,7 @@ from rekindle.queries.shared_sql import (
     runs,
     statement,
 )
+from rekindle.sources.schemas import SNAPSHOT_TABLES
 
 SNAPSHOT_CENSUS = statement(
     CENSUS, "SELECT source_table, strftime(month, '%Y%m') AS snapshot, members, previous_members, complete FROM census"
@@ -104,3 +105,12 @@ FROM counted LEFT JOIN resolved USING (run_period, source_group)
 WHERE (newest IS NULL OR candidate > newest) AND (members = 0 OR 10 * members < 9 * previous_members)
 QUALIFY row_number() OVER (PARTITION BY run_period, source_group, candidate ORDER BY source_table) = 1""",
 )
+
+LOADED_MONTHS = "\nUNION ALL".join(
+    f"""
+SELECT '{table}' AS source_table, strftime(load_date, '%Y%m') AS snapshot, count(*) AS row_count,
+    count(DISTINCT id) AS members
+FROM {table}
+GROUP BY snapshot"""
+    for table in SNAPSHOT_TABLES
+)

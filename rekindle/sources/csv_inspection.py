@@ -62,7 +62,7 @@ def _inspect_alike(
 
 
 def inspect_csv(root: Location, files: Sequence[str], wanted: StructType, dated_by: str = "") -> list[Finding]:
-    """The finding for each of these files under `root`, which are named by URIs as `DataFrame.inputFiles` gives them."""
+    """The finding for each of these files under `root`, named by URIs as `DataFrame.inputFiles` gives them."""
     uris = {unquote(file): file for file in files}
     layouts = by_header([Location(root.spark, path) for path in uris])
     findings = (finding for alike in layouts.items() for finding in _inspect_alike(root, *alike, wanted, dated_by))

@@ -41,6 +41,7 @@ STATEMENTS = {
     loads.source_quality_audit: loads_sql.LOAD_FAULTS,
     loads.repeated_member_rows: loads_sql.REPEATED_MEMBERS,
     loads.population_source_coverage: loads_sql.SOURCE_COVERAGE,
+    loads.source_month_load: loads_sql.LOADED_MONTHS,
     features.inactive_population: features_sql.INACTIVE_POPULATION,
     features.normalize_member_ids: features_sql.CLEAN_MEMBER_IDS,
     features.product_counts: features_sql.PRODUCT_COUNTS,
