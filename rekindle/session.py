@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +20,11 @@ from rekindle.errors import ConfigError
 from rekindle.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Four years of months. Each open Parquet file takes a few megabytes besides its compressed rows.
+_OPEN_FILES_PER_TASK = 48
+_unsorted_writes, _unsorted_writes_lock = Counter(), threading.Lock()
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,6 +53,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a partitioned write keep a file open for each folder, where it would first sort all of a task's rows.
+
+    A task that meets more folders than it may keep open sorts the rest. Spark offers this for a whole session only, so
+    it holds until the last of any overlapping writes ends. A session that has its own setting keeps it.
+    """
+    with _unsorted_writes_lock:
+        if managed := spark in _unsorted_writes or spark.conf.get(OPEN_FILES, None) is None:
+            spark.conf.set(OPEN_FILES, _OPEN_FILES_PER_TASK)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if managed:
+            with _unsorted_writes_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(OPEN_FILES)
+
+
 def _named_folder(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
 

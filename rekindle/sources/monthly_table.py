@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rekindle.months import PERIOD_PATTERN, Month
-from rekindle.session import small_table
+from rekindle.session import small_table, unsorted_writes
 from rekindle.sources.location import Location
 from rekindle.sources.revisions import (
     DEFAULT_KEPT_REVISIONS,
@@ -59,7 +59,7 @@ class MonthlyTable(RevisedTable):
         return self.labelled(month, stored.commit(stored.stage(rows.drop(self.column), origin)))
 
     def load(self, rows: DataFrame) -> DataFrame:
-        """Replace every month that occurs in `rows`, in one pass with no shuffle, and return them as stored.
+        """Replace every month that occurs in `rows`, in one pass with no shuffle or sort, and return them as stored.
 
         The months take effect one by one, once all are written. A value that is no month stops all of them.
         """
@@ -67,7 +67,8 @@ class MonthlyTable(RevisedTable):
         revision = Revision(self.folder.own_name(f"{REVISION_COLUMN}="), rows.drop(self.column).schema.toDDL())
         writer = rows.withColumn(REVISION_COLUMN, F.lit(revision.name.partition("=")[2])).write.mode("append")
         try:
-            writer.partitionBy(self.column, REVISION_COLUMN).parquet(self.folder.path)
+            with unsorted_writes(rows.sparkSession):
+                writer.partitionBy(self.column, REVISION_COLUMN).parquet(self.folder.path)
             written = (value for value in self.started() if (self.revisions(value).folder / revision.name).exists())
             months = [Month.parse(value) for value in written]
         except Exception:
