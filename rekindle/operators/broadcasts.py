@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.session import small_table
@@ -34,14 +34,19 @@ def broadcast_if_short(codes: DataFrame) -> DataFrame:
     return codes if short_list(codes.select()) is None else F.broadcast(codes)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's own limit for broadcasts in bytes, which is not positive if they are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ("bkmgtp".index(unit or "b"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of `rows` is within the session's own limit for broadcasts.
 
     A row counts as its JSON text, whose column names and punctuation stand in for the overhead of a hash table.
     """
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * 1024 ** ("bkmgtp".index(unit or "b"))
+    limit = broadcast_limit(rows.sparkSession)
     return limit > 0 and (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 

@@ -23,10 +23,11 @@ from rekindle.operators.rows import any_of, stack_named
 from rekindle.operators.runs import MEMBER_RUN, for_runs, months_read, of_population, snapshots_for_runs
 from rekindle.operators.savings import plan_snapshot, summarise_plans
 from rekindle.operators.sheets import reactivation_months, value_ratings
+from rekindle.operators.sieve import Sieve
 from rekindle.operators.skew import count_listed, salted_join
 from rekindle.operators.snapshots import GATED_TABLES, require_snapshots
 from rekindle.rules import DEFAULT_RULES, Rules
-from rekindle.session import small_table, together
+from rekindle.session import checkpoint, small_table, together
 from rekindle.sources.tables import Sources
 
 Snapshots = Mapping[date, Month]
@@ -124,14 +125,17 @@ def _months_used(run_dates: Sequence[date], snapshots: Mapping[str, Snapshots],
     }
 
 
-def _without_outsiders(tables: dict[str, DataFrame], population: DataFrame) -> dict[str, DataFrame]:
-    """Drop other people's lines right at the scan, for a population that is small enough to send to every task.
+def _without_outsiders(tables: dict[str, DataFrame], population: DataFrame, few_members: bool) -> dict[str, DataFrame]:
+    """Drop other people's lines right at the scan: by the ids of `few_members`, or else nearly all by a `Sieve`.
 
-    This only saves work. A larger population is applied by a shuffle join, once the lines are totalled per
+    This only saves work. A larger population is applied exactly by a shuffle join, once the lines are totalled per
     member, so that an account with a large share of them never reaches that join.
     """
-    ids = F.broadcast(population.select("id"))
-    return tables | {name: tables[name].join(ids, "id", "left_semi") for name in (*GATED_TABLES, "segments")}
+    ids, monthly = population.select("id"), (*GATED_TABLES, "segments")
+    if few_members:
+        return tables | {name: tables[name].join(F.broadcast(ids), "id", "left_semi") for name in monthly}
+    sieve, sifted = Sieve(ids), (*monthly, "member_plans", "member_records", "contacts")
+    return tables | {name: sieve.sift(tables[name]) for name in sifted}
 
 
 class Extraction:
@@ -148,16 +152,15 @@ class Extraction:
 
         sources.open_all()
         self._rules = rules
-        (self._population, self._few_members), self._snapshots, self._ungated = together(
-            find_members,
-            lambda: require_snapshots(sources, run_dates, rules=rules),
-            lambda: _ungated_tables(sources, run_dates, rules),
+        (self._population, self._few_members), self._snapshots = together(
+            find_members, lambda: require_snapshots(sources, run_dates, rules=rules)
         )
         self._months = _months_used(run_dates, self._snapshots, rules)
         scans = together(*(partial(sources.snapshots, name, months) for name, months in self._months.items()))
         self._used = dict(zip(self._months, scans, strict=True))
-        tables = _without_outsiders(self._used, self._population) if self._few_members else self._used
-        self._sources = Sources(sources.spark, tables=sources.open_all() | tables)
+        tables = _without_outsiders(sources.open_all() | self._used, self._population, self._few_members)
+        self._sources = Sources(sources.spark, tables=tables)
+        self._ungated = _ungated_tables(self._sources, run_dates, rules)
 
     def source_reads(self) -> DataFrame:
         """For each `source_table` and `snapshot` in use, its `row_count` and `population_rows`; 0 if it has none."""
@@ -203,7 +206,8 @@ class Extraction:
         """Pairing comes last, so that no pair is shuffled."""
         finances = snapshots_for_runs(finance_rows(self._sources["demographics"]), self._snapshots["demographics"])
         members = self._join_members(finances, self._with_exit_intents(self._population.select(*MEMBER_RUN)))
-        return pair_with_every_tenure(members, self._sources["segments"])
+        # Pairing reads them twice, which would repeat the shuffles of a large population's join.
+        return pair_with_every_tenure(members if self._few_members else checkpoint(members), self._sources["segments"])
 
     def _join_members(self, rows: DataFrame, members: DataFrame) -> DataFrame:
         """Join source rows that keep their repeats to a table with a row per member of the population."""
