@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rekindle.months import PERIOD_PATTERN, Month
+from rekindle.months import Month
 
 
 def month_index(day: Column | str) -> Column:
@@ -42,7 +42,12 @@ def _six_digits(number: Column) -> Column:
 
 def is_valid_period(period: Column) -> Column:
     """Whether the text is exactly six digits that name a real month."""
-    return period.rlike(rf"\A{PERIOD_PATTERN}\z")
+    # Every source line is tested, and a pattern would decode its text first. Between two digits, a sign or a space
+    # no longer reads as part of a number.
+    text = period.cast("string")
+    number = F.coalesce(F.concat(F.lit("0"), text, F.lit("0")).try_cast("int"), F.lit(0))
+    names_month = (number % 1000).isin([10 * month for month in range(1, 13)])
+    return F.when(F.octet_length(text) == 6, names_month).when(text.isNotNull(), False)
 
 
 def loaded_in(first: Month, last: Month | None = None) -> Column:

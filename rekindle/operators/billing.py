@@ -14,6 +14,7 @@ from rekindle.rules import DEFAULT_RULES, Rules
 AMOUNTS = ("overdue", "billed", "overdue_paid", "paid")
 
 _NEGLIGIBLE_AMOUNT = 1e-9
+_MILLION = 1_000_000
 
 
 def ledger_lines(invoices: DataFrame, payments: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -27,9 +28,27 @@ def ledger_lines(invoices: DataFrame, payments: DataFrame, lookups: DataFrame) -
     return lines.where(is_valid_period(F.col("period"))).join(concepts, "concept", "left_semi")
 
 
+def _money_sum(amount: str) -> Column:
+    """Exactly `sum` of a `decimal(18,2)` column, with the whole millions and the rest added up apart.
+
+    Spark adds decimals of up to eight digits as longs. For wider ones it builds a big number anew on every line.
+    """
+    small = F.col(amount).try_cast("decimal(8,2)")
+    rest = F.sum(F.coalesce(small, (F.col(amount) % _MILLION).cast("decimal(8,2)")))
+    millions = F.sum(F.when(small.isNull(), F.expr(f"{amount} div {_MILLION}")))
+    large = millions.cast("decimal(19,0)") * _MILLION + rest
+    return F.coalesce(large.cast("decimal(28,2)"), rest.cast("decimal(28,2)"))
+
+
 def period_totals(lines: DataFrame, *also_by: Column) -> DataFrame:
     """The lines' amounts summed per `period, id`. A sum with nothing to add, as on a missing side, is null."""
-    sums = (F.sum(amount).alias(amount) for amount in AMOUNTS if amount in lines.columns)
+    kinds = dict(lines.dtypes)
+
+    def summed(amount: str) -> Column:
+        # A stream's stored state holds plain sums.
+        return _money_sum(amount) if kinds[amount] == "decimal(18,2)" and not lines.isStreaming else F.sum(amount)
+
+    sums = (summed(amount).alias(amount) for amount in AMOUNTS if amount in kinds)
     return lines.groupBy(*also_by, "period", "id").agg(*sums)
 
 
