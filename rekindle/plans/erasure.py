@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
@@ -15,6 +16,7 @@ from rekindle.functions.ids import normalize_id
 from rekindle.operators.broadcasts import fits_broadcast
 from rekindle.operators.ordering import with_position
 from rekindle.operators.rows import computed_once, identified, stack
+from rekindle.operators.sieve import Sieve
 from rekindle.operators.skew import count_listed, salted_join
 from rekindle.plans.delivery import DELIVERED
 from rekindle.session import checkpoint, small_table, together
@@ -79,20 +81,30 @@ def _delivered_outputs(periods: Iterable[Location]) -> Iterator[_Output]:
         yield _Output(None, name, period, partial(read, folder), partial(amend, folder))
 
 
+def _stored_ids(outputs: Sequence[_Output], contents: Sequence[Sequence[DataFrame]]) -> DataFrame:
+    """The member's `id` on every row, with the `number` of its output and the `age` of its revision."""
+    return stack(
+        rows.select(F.lit(number), F.lit(age), outputs[number].member).toDF("number", "age", "id")
+        for number, revisions in enumerate(contents)
+        for age, rows in enumerate(revisions)
+    )
+
+
+def _row_counts(ids: DataFrame) -> Counter:
+    """The sizes by output number and age, for which no stored column is read."""
+    return Counter({(number, age): size for number, age, size in ids.groupBy("number", "age").count().collect()})
+
+
 class _Eraser:
     def __init__(self, members: DataFrame):
         self._members = checkpoint(identified(conform(members, "id string")).distinct())
         self._few = fits_broadcast(self._members)
+        self._sieve = None if self._few else Sieve(self._members)
 
-    def _count(self, outputs: Sequence[_Output], contents: Sequence[Sequence[DataFrame]]) -> dict[tuple, tuple]:
-        """The rows, and how many of them are the members', by output number and age. Only ids are read."""
-        ids = {
-            (number, age): rows.select(F.lit(number), F.lit(age), outputs[number].member).toDF("number", "age", "id")
-            for number, revisions in enumerate(contents)
-            for age, rows in enumerate(revisions)
-        }
-        counts = count_listed(stack(ids.values()), self._members, ["number", "age"], self._few).collect()
-        return dict.fromkeys(ids, (0, 0)) | {(row.number, row.age): (row.row_count, row.listed_rows) for row in counts}
+    def _affected(self, ids: DataFrame) -> set[tuple]:
+        """The output number and age of each revision that holds one of the members. Only ids are read."""
+        counts = count_listed(ids if self._few else self._sieve.sift(ids), self._members, ["number", "age"], self._few)
+        return {(row.number, row.age) for row in counts.collect() if row.listed_rows}
 
     def _remaining(self, output: _Output, rows: DataFrame) -> DataFrame:
         keyed = computed_once(rows.withColumn("erased_id", output.member), ["erased_id"])
@@ -100,7 +112,8 @@ class _Eraser:
         if self._few:
             others = keyed.join(F.broadcast(listed), "erased_id", "left_anti")
         else:
-            others = salted_join(keyed, listed, ["erased_id"], rows.columns, "left").where("erased IS NULL")
+            compared = salted_join(self._sieve.sift(keyed, "erased_id"), listed, ["erased_id"], rows.columns, "left")
+            others = stack([self._sieve.held_back(keyed, "erased_id"), compared.where("erased IS NULL")])
         if "position" in rows.columns:
             earlier = others.withColumn("earlier", F.col("position").cast("long")).drop("position")
             others = with_position(earlier, ["earlier"])
@@ -109,16 +122,19 @@ class _Eraser:
     def erase(self, outputs: Sequence[_Output]) -> Iterator[tuple]:
         """Rewrite the revisions that hold one of the members, and no others. Gives the rows of the report."""
         contents = [output.read() for output in outputs]
-        before = self._count(outputs, contents)
+        ids = _stored_ids(outputs, contents)
+        before, affected = together(partial(_row_counts, ids), partial(self._affected, ids))
 
         def rewrite(number: int, output: _Output) -> None:
-            held = {age: rows for age, rows in enumerate(contents[number]) if before[number, age][1]}
+            held = {age: rows for age, rows in enumerate(contents[number]) if (number, age) in affected}
             if held:
                 output.amend({age: self._remaining(output, rows) for age, rows in held.items()})
 
         together(*(partial(rewrite, number, output) for number, output in enumerate(outputs)))
-        for (number, age), (row_count, _) in self._count(outputs, [output.read() for output in outputs]).items():
-            yield *outputs[number][:3], age, before[number, age][0] - row_count, row_count
+        after = _row_counts(_stored_ids(outputs, [output.read() for output in outputs]))
+        for number, output in enumerate(outputs):
+            for age in range(len(contents[number])):
+                yield *output[:3], age, before[number, age] - after[number, age], after[number, age]
 
 
 def run_erasure(
