@@ -32,22 +32,36 @@ class Shard(NamedTuple):
 
 
 def transform(text: np.ndarray) -> Shard:
-    """Sort one shard's suffixes, doubling the compared length for those that still tie."""
+    """Sort one shard's suffixes. Those that still tie are compared again, by as many ranks in a row as fit one key."""
     size = len(text)
-    padded, keys = np.concatenate((text + 1, np.zeros(_SYMBOLS_PER_KEY, text.dtype))), np.zeros(size, np.int64)
-    for shift in range(_SYMBOLS_PER_KEY):
+    rank_bits = max(size.bit_length(), 1)
+    depth, ranks_per_key = (63 - rank_bits) // _SYMBOL_BITS, 63 // rank_bits
+    padded, keys = np.concatenate((text + 1, np.zeros(depth, np.int64))), np.zeros(size, np.int64)
+    for shift in range(depth):
         keys <<= _SYMBOL_BITS
         keys |= padded[shift : shift + size]
-    suffixes, tied, rank, depth = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64), _SYMBOLS_PER_KEY
+    suffixes, keys = _dealt_by_symbol(keys)
+    tied, ordered, rank = np.arange(size), suffixes, np.zeros(size + 1, np.int64)
     while len(tied):
-        order = np.argsort(keys)
-        suffixes[tied] = ordered = suffixes[tied][order]
-        opens = opens_run(keys[order])
-        rank[ordered] = np.maximum.accumulate(tied * opens) + 1
-        still_tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        tied, ordered = tied[still_tied], ordered[still_tied]
-        keys, depth = rank[ordered] * (size + 1) + rank[np.minimum(ordered + depth, size)], 2 * depth
-    return Shard(text[suffixes - 1], suffixes)
+        opens = opens_run(keys)
+        rank[ordered] = keys = np.maximum.accumulate(tied * opens) + 1
+        still_tied = np.flatnonzero(_shares_block(opens))
+        tied, ordered, keys = _at(tied, still_tied), _at(ordered, still_tied), _at(keys, still_tied)
+        for ahead in range(depth, ranks_per_key * depth, depth):
+            keys <<= rank_bits
+            keys |= rank[min(ahead, size) :].take(ordered, mode="clip")
+        # Only the rows inside each tie are out of order, which a stable sort makes use of.
+        order = np.argsort(keys, kind="stable")
+        suffixes[tied] = ordered = _at(ordered, order)
+        keys, depth = _at(keys, order), ranks_per_key * depth
+    return Shard(_at(text, suffixes - 1), suffixes)
+
+
+def _shares_block(opens: np.ndarray) -> np.ndarray:
+    """Whether each row has company in its block, given which rows open one."""
+    shares = ~opens
+    shares[:-1] |= ~opens[1:]
+    return shares
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -58,19 +72,42 @@ def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _dealt_by_symbol(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the smallest symbol in ascending order, then those of the next, and so on; and their symbols."""
     place_bits = len(symbols).bit_length()
-    keys = symbols.astype(np.uint32 if int(symbols.max()) << place_bits < 1 << 32 else np.int64) << place_bits
-    keys |= np.arange(len(keys), dtype=keys.dtype)
+    keys = symbols.astype(np.int64, copy=False) << place_bits
+    keys |= np.arange(len(keys))
     keys.sort()
-    return (keys & ((1 << place_bits) - 1)).astype(np.int64, copy=False), keys >> place_bits
+    return keys & ((1 << place_bits) - 1), keys >> place_bits
+
+
+def _dealt(symbols: np.ndarray) -> np.ndarray:
+    """Only the places of `_dealt_by_symbol`. NumPy orders symbols of up to 16 bits by counting, in linear time."""
+    return np.argsort(symbols, kind="stable") if symbols.itemsize <= 2 else _dealt_by_symbol(symbols)[0]
+
+
+def _ranks(dealt: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """For each place, the number of the block that it was `dealt` into, in the narrowest type that holds them all."""
+    ranks = np.empty(len(dealt), np.min_scalar_type(np.count_nonzero(opens)))
+    ranks[dealt] = np.cumsum(opens, dtype=ranks.dtype) - 1
+    return ranks
 
 
 def _one_symbol_longer(bwt: np.ndarray) -> np.ndarray:
     """For each row, the row of the suffix that starts one symbol earlier."""
     rows = np.empty(len(bwt), np.int64)
-    rows[_dealt_by_symbol(bwt)[0]] = np.arange(len(bwt))
+    rows[_dealt(bwt)] = np.arange(len(bwt))
     return rows
 
 
+def _by_leading_symbols(symbols: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `longer` rows in the order of the `symbols` that their suffixes begin with, and those symbols.
+
+    Each shard's rows are in that order already, so a stable sort only has to merge them.
+    """
+    leading = np.empty_like(symbols)
+    leading[longer] = symbols
+    rows = np.argsort(leading, kind="stable")
+    return rows, _at(leading, rows)
+
+
 def _fits_key(largest: int, rows: int) -> bool:
     """Whether a number, one more bit and a row number make one sort key."""
     return 2 * largest << rows.bit_length() < 1 << 63
@@ -78,10 +115,10 @@ def _fits_key(largest: int, rows: int) -> bool:
 
 def _doubled(symbols: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`_widened` for twice the step. Each half goes by its rank, which keeps the order in fewer bits."""
-    (dealt, ordered), ranks = _dealt_by_symbol(symbols), np.empty_like(symbols)
-    ranks[dealt] = np.cumsum(opens_run(ordered)) - 1
-    ended = (symbols | _at(symbols, longer)) & 1
-    return 2 * (_at(ranks, longer) * len(ranks) + ranks) + ended, _at(longer, longer)
+    rows, leading = _by_leading_symbols(symbols, longer)
+    ranks, ended = _at(_ranks(rows, opens_run(leading)), longer), symbols.astype(np.uint8) & 1
+    pairs = _at(ranks, longer).astype(np.int64) * len(ranks) + ranks
+    return pairs << 1 | (ended | _at(ended, longer)), _at(longer, longer)
 
 
 def _widened(transforms: Sequence[np.ndarray], step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,15 +126,15 @@ def _widened(transforms: Sequence[np.ndarray], step: int) -> tuple[np.ndarray, n
     firsts = offsets_of([len(shard) for shard in transforms])
     if not _fits_key(_ALPHABET**step, int(firsts[-1])):
         return _doubled(*_widened(transforms, step // 2))
-    bwt = np.concatenate(transforms).astype(np.int64)
+    bwt = np.concatenate(transforms)
     one_longer = np.concatenate([_one_symbol_longer(shard) + first for shard, first in zip(transforms, firsts)])
-    symbols, ended, longer = bwt.copy(), bwt == END, one_longer
+    symbols, ended, longer = bwt.astype(np.int64), bwt == END, one_longer
     for distance in range(1, step):
         earlier = _at(bwt, longer)
         ended |= earlier == END
-        symbols += earlier * _ALPHABET**distance
+        symbols += _at(np.arange(_ALPHABET) * _ALPHABET**distance, earlier)
         longer = _at(one_longer, longer)
-    return 2 * symbols + ended, longer
+    return symbols << 1 | ended, longer
 
 
 def widest_step(rows: int, depth: int) -> int:
@@ -115,23 +152,26 @@ def merge(transforms: Sequence[np.ndarray], depth: int, step: int = 1) -> tuple[
     whole steps up to `depth`, of the prefix that it shares with the row before. No prefix includes an `END`.
     """
     symbols, longer = _widened(transforms, step)
-    interleave, common = np.arange(len(symbols)), np.full(len(symbols), depth)
-    parted = np.zeros(len(symbols), bool)
+    # The first pass parts rows wherever their symbols differ or hold an `END`. Later ones need only the symbols' order.
+    interleave, leading = _by_leading_symbols(symbols, longer)
+    differs = opens_run(leading)
+    ranks, opened = _at(_ranks(interleave, differs), longer), differs | (leading.astype(np.uint8) & 1).view(bool)
+    parted, common = opened.copy(), np.where(opened, 0, depth)
     # The places still being read, those that their rows are written to, and which of the latter are known to open
     # a block. All three only ever shrink.
-    sources, targets, opened = np.arange(len(symbols)), np.arange(len(symbols)), parted.copy()
-    for known in range(0, depth, step):
+    sources = targets = np.arange(len(symbols))
+    for known in range(step, depth, step):
         rows, opens_block = _at(interleave, sources), _at(parted, sources)
-        dealt, leading = _dealt_by_symbol(_at(symbols, rows))
+        dealt = _dealt(_at(ranks, rows))
         block = _at(np.cumsum(opens_block, dtype=np.int32), dealt)
         interleave[targets] = _at(longer, _at(rows, dealt))
-        opens = opens_run(block) | opens_run(leading) | (leading & 1).astype(bool)
+        opens = opened | opens_run(block)
         parting = targets.compress(opens & ~opened)
         parted[parting], common[parting], opened = True, known, opens
-        unsettled = ~(opens_block & np.append(opens_block[1:], True))
-        if np.count_nonzero(unsettled) < _WORTH_SKIPPING * len(sources):
-            written = np.flatnonzero(unsettled.take(dealt))
-            sources, targets, opened = sources.compress(unsettled), targets.take(written), opens.take(written)
+        unsettled = _shares_block(opens_block)
+        if known + step < depth and np.count_nonzero(unsettled) < _WORTH_SKIPPING * len(sources):
+            read, written = np.flatnonzero(unsettled), np.flatnonzero(_at(unsettled, dealt))
+            sources, targets, opened = _at(sources, read), _at(targets, written), _at(opened, written)
         if not len(sources):
             break
     return interleave, common

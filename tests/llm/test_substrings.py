@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rekindle.llm.bwt import END, merge, transform
+from rekindle.llm import bwt
+from rekindle.llm.bwt import END, merge, smallest_owners, transform
 from rekindle.llm.mail import Mail, received
 from rekindle.llm.queries import repeated_substring_report
 from rekindle.llm.substrings import remove_repeated_substrings
@@ -53,6 +54,33 @@ def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, pass
     assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) // step * step for pair in pairwise(merged))]
 
 
+@pytest.mark.parametrize("size", [1, 700, 40_000, 2_200_000])
+def test_suffixes_are_sorted_whatever_room_a_shard_leaves_in_the_keys(size):
+    text = np.random.default_rng(size).choice(np.array([END, 1, 255, 256], np.uint16), size)
+    text[size - size // 100 :] = text[: size // 100]
+    suffixes, rank = transform(text).suffixes, np.zeros(size + 1, np.int64)
+    rank[suffixes] = np.arange(1, size + 1)
+    assert rank[:-1].all() and (np.diff(text[suffixes] * np.int64(size + 1) + rank[suffixes + 1]) > 0).all()
+
+
+@pytest.mark.parametrize("strings", [3, 300, 3000])
+def test_first_owners_are_found_among_any_number_of_distinct_symbols(strings):
+    cells = np.random.default_rng(strings).integers(1, 257, (strings, 51), np.uint16)
+    cells[:, -1] = END
+    text, owners = np.tile(cells.reshape(-1), 2), np.repeat(np.arange(2 * strings), 51)
+    expected = np.where(np.arange(len(text)) % 51, owners, owners % strings)
+    assert np.array_equal(smallest_owners(text, owners, 50, 1 << 14), expected)
+
+
+def test_a_deeper_merge_takes_no_more_comparison_sorts(monkeypatch):
+    shards = [transform(np.array([*prose(1, 40).encode(), END], np.uint16)).bwt] * 2
+    sorts, sort = [], bwt._dealt_by_symbol
+    monkeypatch.setattr(bwt, "_dealt_by_symbol", lambda symbols: sorts.append(depth) or sort(symbols))
+    for depth in (10, 50):
+        merge(shards, depth, 10)
+    assert sorts.count(50) == sorts.count(10)
+
+
 def test_only_the_merge_finds_what_two_chunks_share(docs, monkeypatch):
     table = docs(*[prose(1, 40)] * 3)
     assert [len(row[2]) for row in removed_from(table, 50, chunk_bytes=10)] == [0, 1, 1]
