@@ -12,17 +12,14 @@ from rekindle.functions.numbers import finite
 from rekindle.months import Month
 from rekindle.operators.broadcasts import broadcast_if_short
 from rekindle.operators.rows import identified, stack, stack_named
+from rekindle.operators.sizes import group_sizes
 from rekindle.sources.monthly_table import MonthlyTable
 
 
 def snapshot_sizes(rows: DataFrame) -> DataFrame:
     """The rows, distinct members and first and last load date of each `snapshot`."""
-    return rows.groupBy("snapshot").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("members"),
-        F.min("load_date").alias("first_load"),
-        F.max("load_date").alias("last_load"),
-    )
+    loads = F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load")
+    return group_sizes(rows, ["snapshot"], *loads)
 
 
 def revision_totals(table: MonthlyTable, month: Month, amount: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rekindle.functions.calendar import period_of, period_text
 from rekindle.months import Month
 from rekindle.operators.population import inactive_members
 from rekindle.operators.rows import stack_named
+from rekindle.operators.sizes import group_sizes
 from rekindle.operators.snapshots import (
     GATED_TABLES,
     census,
@@ -99,5 +100,4 @@ def source_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     together(*(partial(run_source_load, spark, name, source_path(delivered, name), lake) for name in SNAPSHOT_TABLES))
     loaded = Sources(spark, lake)
     rows = stack_named({name: loaded[name].select("id", "load_date") for name in SNAPSHOT_TABLES}, "source_table")
-    counts = F.count("*").alias("row_count"), F.count_distinct("id").alias("members")
-    return rows.groupBy("source_table", period_of("load_date").alias("snapshot")).agg(*counts)
+    return group_sizes(rows.withColumn("snapshot", period_of("load_date")), ["source_table", "snapshot"])
