@@ -43,8 +43,10 @@ def _busy_members_once(named: DataFrame, sampled: DataFrame) -> DataFrame:
 def _members_by_group(named: DataFrame, tasks: int) -> DataFrame:
     """Each member's rows meet in one task and are folded into a bit for each group, and those bits are counted."""
     word, bit = F.expr(f"group_no div {_WORD_BITS}"), F.expr(f"shiftleft(1L, int(group_no % {_WORD_BITS}))")
+    # Grouping by text would reserve a page for an extra hash table, too small for a task's members; bytes do not.
+    as_bytes = named.withColumn("id", F.col("id").cast("string").cast("binary"))
     # A stated number of partitions, or Spark would merge them by their compressed size.
-    words = named.repartition(tasks, "id").groupBy("id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    words = as_bytes.repartition(tasks, "id").groupBy("id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     counts = F.expr(f"array({', '.join(f'sum(getbit(bits, {place}))' for place in range(_WORD_BITS))})")
     counted = words.groupBy("word").agg(counts.alias("counts"))
     by_bit = counted.select("word", F.posexplode("counts").alias("place", "members"))

@@ -18,6 +18,7 @@ class Stage:
     written_rows: int = 0
     shuffled_rows: int = 0
     task_memory: int = 0
+    task_heap: int = 0
 
 
 @contextmanager
@@ -52,4 +53,5 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
             stage.written_rows += task["Output Metrics"]["Records Written"]
             stage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             stage.task_memory = max(stage.task_memory, task["Peak Execution Memory"])
+            stage.task_heap = max(stage.task_heap, task["Peak On Heap Execution Memory"])
     stages += by_number.values()

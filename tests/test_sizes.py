@@ -49,6 +49,24 @@ def test_snapshot_sizes_take_no_more_memory_for_more_members(spark):
     assert most_task_memory(spark, sizes, MANY) < 1.25 * most_task_memory(spark, sizes, FEW)
 
 
+def test_a_counting_task_reserves_no_more_heap_for_more_members(spark):
+    """Unlike the peak that operators report, this takes in every page that a task has reserved."""
+
+    def most_task_heap(members: int) -> int:
+        with recorded_stages(spark) as stages:
+            sizes = group_sizes(every_month(spark, members), ["load_date"])
+            assert listed(sizes, "row_count", "members") == [(members, members)] * MONTHS
+        return max(stage.task_heap for stage in stages)
+
+    assert most_task_heap(MANY) < 1.1 * most_task_heap(FEW)
+
+
+@pytest.mark.parametrize(("kind", "ids"), [("string", ["a", "A", "\u00e9", "e\u0301", "a\0"]), ("long", [-7, 0, 7])])
+def test_members_are_told_apart_by_their_exact_ids(make, kind, ids):
+    rows = make.table(f"month int, id {kind}", *((1, member) for member in [*ids, *ids, None]))
+    assert listed(group_sizes(rows, ["month"])) == [(1, 2 * len(ids) + 1, len(ids))]
+
+
 @pytest.mark.parametrize("rows_per_task", [400, 2_000, 1_000_000])
 def test_sizes_are_exact_for_null_keys_repeats_and_more_groups_than_a_word_has_bits(spark, make, rows_per_task):
     drawn = spark.range(0, 9_000, 1, 3).selectExpr(
